@@ -1,0 +1,81 @@
+"""The entry point for schedulers: run one of the five whole jobs by its number."""
+
+import argparse
+import sys
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from watchmill.jobs import binge_ranking, catalogue_cleaning, error_report, genre_ranking, warehouse_loading
+from watchmill.jobs.context import JobContext, Report
+from watchmill.session import build_session
+
+
+class Job(NamedTuple):
+    """A whole job, and the path options that it cannot do without."""
+
+    name: str
+    run: Callable[[JobContext], DataFrame]
+    needs: tuple[str, ...]
+
+
+class Outcome(NamedTuple):
+    """What came of one call. ``status`` is ``done``, ``unknown_job`` or ``usage``."""
+
+    argument: str
+    job: str | None
+    status: str
+    exit_code: int
+    result_rows: int | None
+
+
+JOBS = {
+    "1": Job("log_error_report", error_report.run, ("logs", "output")),
+    "2": Job("catalogue_clean", catalogue_cleaning.run, ("catalogue", "output")),
+    "3": Job("genre_watch_time", genre_ranking.run, ("logs", "catalogue", "output")),
+    "4": Job("top_binge_users", binge_ranking.run, ("logs", "output")),
+    "5": Job("warehouse_build", warehouse_loading.run, ("logs", "catalogue", "output")),
+}
+
+_LINE_ENDS = {"any": None, "lf": "\n", "crlf": "\r\n"}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="watchmill", description=__doc__)
+    parser.add_argument("number", nargs="?", help=", ".join(f"{n} {job.name}" for n, job in JOBS.items()))
+    parser.add_argument("--logs", help="text files of the server log")
+    parser.add_argument("--catalogue", help="CSV files of the movie catalogue")
+    parser.add_argument("--output", help="the folder below which the job writes")
+    parser.add_argument("--line-ends", choices=_LINE_ENDS, default="any", help="what ends a line of input")
+    return parser
+
+
+def dispatch(
+    arguments: Sequence[str], report: Report, get_session: Callable[[], SparkSession] = build_session
+) -> Outcome:
+    """Run the job that command-line ``arguments`` choose. Spark is not started unless they choose one."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.number is None:
+        report.say(parser.format_help())
+        return Outcome("", None, "usage", 1, None)
+    job = JOBS.get(options.number)
+    if job is None:
+        report.say(f"There is no job {options.number}; the jobs are {', '.join(JOBS)}.")
+        return Outcome(options.number, None, "unknown_job", 0, None)
+    missing = [f"--{name}" for name in job.needs if not getattr(options, name)]
+    if missing:
+        report.say(f"{parser.format_usage()}Job {options.number} needs {' and '.join(missing)}.")
+        return Outcome(options.number, None, "usage", 1, None)
+
+    line_separator = _LINE_ENDS[options.line_ends]
+    context = JobContext(get_session(), options.output, options.logs, options.catalogue, line_separator, report)
+    result_rows = job.run(context).count()
+    report.say(f"{job.name} is done: {result_rows} rows below {options.output}")
+    return Outcome(options.number, job.name, "done", 0, result_rows)
+
+
+def main() -> int:
+    """Run from the command line, and return the exit code."""
+    return dispatch(sys.argv[1:], Report(sys.stdout)).exit_code
