@@ -67,6 +67,13 @@ def with_gaps(plays: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     return window.finish(_gaps(window))
 
 
+def with_binge_record(plays: DataFrame) -> DataFrame:
+    """``with_gaps``, plus the play's ``position`` among the user's and the ``binges_so_far``, itself included."""
+    window = _in_play_order(plays)
+    record = {"position": F.lit(1), "binges_so_far": F.col("is_binge").cast("int")}
+    return window.finish(window.with_running(_gaps(window), sums=record))
+
+
 def binge_counts(gaps: DataFrame) -> DataFrame:
     """The number of binge plays of each user who has any."""
     return gaps.where("is_binge").groupBy("user_id").agg(F.count("*").alias("binge_count"))
@@ -81,8 +88,7 @@ def top_binge_users(gaps: DataFrame, count: int = 10) -> DataFrame:
 def user_timelines(plays: DataFrame, user_ids: Sequence[int]) -> DataFrame:
     """All plays of the chosen users, numbered in order, with gaps, binge flags and overlaps."""
     chosen = plays.where(F.col("user_id").isin(list(user_ids))).select("user_id", *PLAY_ORDER)
-    window = _in_play_order(checkpoint(chosen))
-    return window.with_running(_gaps(window), sums={"position": F.lit(1)}).select(
+    return with_binge_record(checkpoint(chosen)).select(
         "user_id",
         "position",
         "timestamp",
@@ -95,8 +101,7 @@ def user_timelines(plays: DataFrame, user_ids: Sequence[int]) -> DataFrame:
 
 def binge_sessions(plays: DataFrame) -> DataFrame:
     """Sittings of two or more plays, in which every play but the first is binge, numbered per user."""
-    window = _in_play_order(plays)
-    numbered = window.with_running(_gaps(window), sums={"sitting": (~F.col("is_binge")).cast("int")})
+    numbered = with_binge_record(plays).withColumn("sitting", F.col("position") - F.col("binges_so_far"))
     # Only binge plays go on. The earliest of a sitting tells of its opening play as its predecessor.
     opening = F.struct("prev_timestamp", "prev_movie_id", "prev_duration")
     own = F.col("side") == 0
