@@ -9,32 +9,34 @@ from pyspark.sql import functions as F
 
 from watchmill.functions.times import SECONDS_PER_MINUTE, day_of
 from watchmill.operators.plays import timed_plays
+from watchmill.scaling.sampling import thin
 from watchmill.scaling.scratch import checkpoint
 from watchmill.scaling.windows import with_running
 
 
 def _load_changes(plays: DataFrame) -> DataFrame:
-    """Two rows for each timed play of positive length: the ``second`` and the ``change`` of the load."""
-    start = F.col("start")
-    end = start + F.col("duration_watched") * SECONDS_PER_MINUTE
-    changes = F.array(
-        F.struct(start.alias("second"), F.lit(1).alias("change")),
-        F.struct(end.alias("second"), F.lit(-1).alias("change")),
+    """Two rows for each timed play of positive ``length``: the ``second`` and the ``change`` of the load."""
+    start, length, change = F.col("start"), F.col("length"), F.col("change")
+    return (
+        timed_plays(plays.where(F.col("duration_watched") > 0))
+        .withColumn("length", F.col("duration_watched") * SECONDS_PER_MINUTE)
+        .withColumn("change", F.explode(F.lit([1, -1])))
+        .select("user_id", F.when(change > 0, start).otherwise(start + length).alias("second"), change, length)
     )
-    return timed_plays(plays.where(F.col("duration_watched") > 0)).select("user_id", F.inline(changes))
 
 
 def net_watch_time(plays: DataFrame) -> DataFrame:
     """Per user, the summed length of the plays, the time when any of them ran, and the most at once."""
     second, change, load = F.col("second"), F.col("change"), F.col("load")
     # Ends sort before starts, so a play that starts just as another ends does not overlap it.
-    loads = with_running(checkpoint(_load_changes(plays)), "user_id", ["second", "change"], {"load": change})
-    # A sum of lengths is the sum of the ends less the sum of the starts. Partial sums can pass 64 bits.
-    signed = (-change * second).cast("decimal(19,0)")
+    loads = with_running(
+        _load_changes(plays), "user_id", ["second", "change"], {"load": change}, sample=_load_changes(thin(plays))
+    )
+    # The time in between is the sum of the instants at which the screen goes off, less those at which it goes on.
     screen_switches = (load == 0) | (load == change)
     return loads.groupBy("user_id").agg(
-        F.sum(signed).cast("bigint").alias("gross_seconds"),
-        F.sum(F.when(screen_switches, signed)).cast("bigint").alias("net_seconds"),
+        F.sum(F.when(change > 0, F.col("length"))).alias("gross_seconds"),
+        F.sum(F.when(screen_switches, -change * second)).alias("net_seconds"),
         F.max(load).alias("peak_streams"),
     )
 

@@ -16,13 +16,47 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from watchmill.scaling.sampling import SAMPLES_PER_SLICE, draw, thin
 from watchmill.scaling.scratch import checkpoint
 
 _SLICE = "_slice"
 _COPY = "_copy"
+_PLACE = "_place"
+_CARRY = "_carry"
+
+
+def _choose_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+    """Every ``SAMPLES_PER_SLICE``-th sampled row of each key, in order, but none that leaves a tiny last slice."""
+    places = sample.select(*keys, *order)
+    # A cut must equal a real row, and text with broken UTF-8 would not come back unchanged.
+    for name, kind in places.dtypes:
+        if kind == "string":
+            places = places.where(F.is_valid_utf8(name))
+    cuts = []
+    for _, same_key in groupby(sorted(draw(places)), key=lambda row: row[: len(keys)]):
+        cuts += list(same_key)[SAMPLES_PER_SLICE - 1 : -SAMPLES_PER_SLICE // 2 : SAMPLES_PER_SLICE]
+    return cuts
+
+
+def _as_array(cuts: Sequence[Row], schema: StructType) -> Column:
+    """The cuts as a constant array of structs. As JSON they take one call to the JVM, not one per value."""
+    return F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(schema))
+
+
+def _with_slice(rows: DataFrame, cuts: Sequence[Row], schema: StructType, is_cut_up: Column) -> DataFrame:
+    """Add the number of cuts that sort before the row, or 0 if its key is not cut up.
+
+    This is a binary search that finds one bit of the number per step. The steps are separate projections
+    because those run as generated code, which a lambda over an array does not.
+    """
+    rows = rows.withColumns({_PLACE: F.when(is_cut_up, F.struct(*schema.names)), _SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        midpoints = _as_array(cuts[2**bit - 1 :: 2 ** (bit + 1)], schema)
+        is_beyond = F.get(midpoints, F.col(_SLICE)) < F.col(_PLACE)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_beyond, 1).otherwise(0))
+    return rows.drop(_PLACE)
 
 
 class SlicedWindow:
@@ -33,46 +67,22 @@ class SlicedWindow:
     it. Build on ``self.rows``, which carry helper columns, and drop those with ``finish``.
     """
 
-    def __init__(
-        self, rows: DataFrame, key: str | None, order: Sequence[str], sample: DataFrame | None = None
-    ):
+    def __init__(self, rows: DataFrame, key: str | None, order: Sequence[str], sample: DataFrame | None = None):
         self._keys = [key] if key else []
-        self._order = list(order)
-        cuts = self._choose_cuts(thin(rows) if sample is None else sample)
+        cuts = _choose_cuts(thin(rows) if sample is None else sample, self._keys, order)
         if len(set(cuts)) < len(cuts):
             # Rows that tie fill more than a slice. Only a stored serial number can tell them apart.
             rows = checkpoint(rows.withColumn(_COPY, F.monotonically_increasing_id()))
-            self._order.append(_COPY)
-            cuts = self._choose_cuts(thin(rows))
+            order = [*order, _COPY]
+            cuts = _choose_cuts(thin(rows), self._keys, order)
 
+        schema = rows.select(*self._keys, *order).schema
         self.cut_count = len(cuts)
-        cut_type = ArrayType(rows.select(*self._keys, *self._order).schema)
-        self._cuts = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), cut_type)
-        self._is_cut_up = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
         self.partition_columns = self._keys if key and not cuts else [*self._keys, _SLICE]
-        self._window = Window.partitionBy(*self.partition_columns).orderBy(*self._order)
-        self.rows = rows.withColumn(_SLICE, F.when(self._is_cut_up, self._cuts_before_row()).otherwise(0))
-
-    def _choose_cuts(self, sample: DataFrame) -> list[Row]:
-        places = sample.select(*self._keys, *self._order)
-        # A cut must equal a real row, and text with broken UTF-8 would not come back unchanged.
-        for name, kind in places.dtypes:
-            if kind == "string":
-                places = places.where(F.is_valid_utf8(name))
-        cuts = []
-        for _, same_key in groupby(sorted(draw(places)), key=lambda row: row[: len(self._keys)]):
-            cuts += list(same_key)[SAMPLES_PER_SLICE - 1 : -SAMPLES_PER_SLICE // 2 : SAMPLES_PER_SLICE]
-        return cuts
-
-    def _cuts_before_row(self) -> Column:
-        """Binary search for the number of cuts that sort before the row."""
-        place = F.struct(*self._keys, *self._order)
-        strides = F.lit([1 << power for power in range(self.cut_count.bit_length(), -1, -1)])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) < place, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+        self._cuts = _as_array(cuts, schema)
+        self._is_cut_up = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
+        self._window = Window.partitionBy(*self.partition_columns).orderBy(*order)
+        self.rows = _with_slice(rows, cuts, schema, self._is_cut_up)
 
     def previous(self, name: str, derive: Callable[[Column], Column] | None = None) -> Column:
         """The value of column ``name`` in the row before; null for a key's first row.
@@ -109,17 +119,17 @@ class SlicedWindow:
 
         earlier = Window.partitionBy(*self._keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(combine(name).over(earlier).alias(name) for name, combine in aggregates.items()))
-        # One row per slice of a large key, so at most twice MAX_SLICES rows.
+        # One row per slice of a large key, so at most twice MAX_SLICES rows are broadcast.
         carry = (
             rows.where(self._is_cut_up)
             .groupBy(*self.partition_columns)
             .agg(*(value.alias(name) for name, value in totals.items()))
-            .select(*self.partition_columns, carried.alias("_carry"))
+            .select(*self.partition_columns, carried.alias(_CARRY))
         )
         return (
             running.join(F.broadcast(carry), self.partition_columns, "left")
-            .withColumns({name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in sums})
-            .withColumns({name: F.least(name, F.col("_carry")[name]) for name in minima})
+            .withColumns({name: F.col(name) + F.coalesce(F.col(_CARRY)[name], F.lit(0)) for name in sums})
+            .withColumns({name: F.least(name, F.col(_CARRY)[name]) for name in minima})
             .select(*running.columns)
         )
 
@@ -135,9 +145,10 @@ def with_running(
     order: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     minima: Mapping[str, Column] | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add running sums and minima per key. ``rows`` are read up to three times; checkpoint costly ones."""
-    window = SlicedWindow(rows, key, order)
+    window = SlicedWindow(rows, key, order, sample)
     return window.finish(window.with_running(window.rows, sums, minima))
 
 
