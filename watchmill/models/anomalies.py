@@ -1,7 +1,5 @@
 """Accounts whose viewing is unlike one person's, such as bots and shared logins."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,10 @@ _LEAST_SPREAD = 0.01
 
 
 def _habits(plays: DataFrame) -> DataFrame:
-    """Plays, overlaps, and how much more the hours of an account's plays surprise than anyone's do."""
+    """Plays, overlaps, and the ``coincidences`` beyond chance among the hours of an account's plays.
+
+    A coincidence is two plays in the same hour of the day. It weighs more the quieter that hour is.
+    """
     # Only a play with a readable time has an end.
     hour = F.when(F.col("end_time_seconds").isNotNull(), F.substring("timestamp", 12, 2).try_cast("int"))
     hourly = checkpoint(
@@ -27,13 +28,13 @@ def _habits(plays: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("plays"), F.count_if(F.col("gap_seconds") < 0).alias("overlaps"))
     )
     clock = dict(hourly.dropna().groupBy("hour").agg(F.sum("plays")).collect())
-    shares = [(clock.get(hour, 0) + 1) / (sum(clock.values()) + 24) for hour in range(24)]
-    usual = -sum(share * math.log(share) for share in shares)
-    surprise = F.get(F.lit([-math.log(share) - usual for share in shares]), F.col("hour"))
+    rarities = [sum(clock.values()) / clock.get(hour, 1) for hour in range(24)]
+    timed = F.when(F.col("hour").isNotNull(), F.col("plays").cast("double"))
+    found = total(timed * (timed - 1) * F.get(F.lit(rarities), F.col("hour")))
     return hourly.groupBy("user_id").agg(
         F.sum("plays").alias("plays"),
         F.sum("overlaps").alias("overlaps"),
-        total(F.col("plays") * surprise).alias("surprise"),
+        (found - total(timed) * (total(timed) - 1)).alias("coincidences"),
     )
 
 
@@ -52,15 +53,15 @@ def _excess(signal: str, median: float, upper_decile: float) -> Column:
 def score_accounts(plays: DataFrame, movies: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Every account with four partial scores, their Euclidean norm as ``score``, and the ``main_signal``.
 
-    The signals are ``volume`` (many plays), ``hours`` (plays when few others watch), ``overlap`` (plays that
-    start during the one before) and ``taste`` (no favourite genres). Each score is the number of robust
+    The signals are ``volume`` (many plays), ``hours`` (plays bunched in a few quiet hours), ``overlap`` (plays
+    that start during the one before) and ``taste`` (no favourite genres). Each score is the number of robust
     standard deviations above the median account, so no threshold is tied to the size of the service.
     ``is_unusual`` marks a score of ``threshold`` or more.
     """
     cushioned = F.col("plays") + _ORDINARY_PLAYS
     signals = {
         "volume": F.log("plays"),
-        "hours": F.col("surprise") / cushioned,
+        "hours": F.log1p(F.col("coincidences") / cushioned**2),
         "overlap": F.col("overlaps") / cushioned,
         "taste": F.coalesce("entropy", F.lit(0.0)),
     }

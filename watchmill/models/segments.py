@@ -30,7 +30,10 @@ def _mix_vectors(counts: DataFrame) -> DataFrame:
         counts.groupBy("user_id", dimension.alias("dimension"))
         .agg(F.sum("plays").alias("plays"))
         .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "plays"))).alias("mix"), F.sum("plays").alias("all"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("dimension", "plays"))).alias("mix"),
+            F.sum("plays").alias("all"),
+        )
     )
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(len(leading))),

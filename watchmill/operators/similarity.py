@@ -13,14 +13,14 @@ audiences are then the most similar, so the accounts' lists need name only a few
 """
 
 import math
-from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions.numbers import total
+from watchmill.operators import similarity_cell
 from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.sampling import parallelism
 from watchmill.scaling.scratch import checkpoint
@@ -28,7 +28,8 @@ from watchmill.scaling.windows import top_per_group
 
 MASK_BITS = 63
 
-_CELL_RESULT = "movie_id bigint, other_movie_id bigint, counted bigint, masked bigint, both_sizes bigint"
+# The counting code travels with its tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(similarity_cell)
 
 
 def co_watched_movies(
@@ -43,37 +44,18 @@ def co_watched_movies(
     ``list_length`` (movies per shuffled list, and the size from which an account may get a mask bit) and
     ``cell_work`` (counter increments per cell) bound the memory of a task and do not affect the result.
     """
-    views = _views(plays, list_length)
-    movies = checkpoint(
-        views.groupBy("movie_id")
-        .agg(
-            F.count("*").alias("size"),
-            F.bit_or("bit").alias("mask"),
-            total(F.when(F.col("bit") == 0, F.col("watched"))).alias("work"),
-        )
-        .where(F.col("size") >= min_shared)
-    )
-    movies = _with_stand_ins(movies, partners, min_shared)
-    cells = max(math.ceil(movies.agg(total("work")).first()[0] / cell_work), parallelism(plays.sparkSession))
 
-    counts = F.col("bit") == 0
-    entries = checkpoint(lookup_join(views, movies, "movie_id").where(counts | F.col("mask_suffices")))
-    lane = F.pmod(F.xxhash64("user_id"), F.floor(F.col("work") / cell_work) + 1)
-    cell = F.pmod(F.xxhash64("movie_id", lane), F.lit(cells))
-    anchors = _lists(entries, "own", cell=cell, counts=counts)
-    piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("watched") / list_length))
-    others = _lists(entries.where(counts | F.col("stands_in")), "other", piece=piece)
+    def count_cell(rows: pa.Table) -> pa.Table:
+        return similarity_cell.best_partners(rows, partners, min_shared, cell_work)
 
-    counted = (
-        anchors.join(others, "user_id")
-        .drop("user_id", "piece")
-        .repartition(cells, "cell")
-        .groupBy("cell")
-        .applyInArrow(_cell_counter(partners, min_shared, cell_work), _CELL_RESULT)
-    )
+    views = _views(plays, list_length)
+    movies = _with_stand_ins(_audiences(views, min_shared), partners, min_shared)
+    cells = _cells(views, movies, list_length, cell_work)
     shared = F.col("shared_viewers")
     scored = (
-        counted.groupBy("movie_id", "other_movie_id", "masked", "both_sizes")
+        cells.groupBy("cell")
+        .applyInArrow(count_cell, similarity_cell.RESULT)
+        .groupBy("movie_id", "other_movie_id", "masked", "both_sizes")
         .agg((F.sum("counted") + F.col("masked")).alias("shared_viewers"))
         .where(shared >= min_shared)
         .withColumn("similarity", shared / (F.col("both_sizes") - shared))
@@ -92,6 +74,19 @@ def _views(plays: DataFrame, list_length: int) -> DataFrame:
     return lookup_join(views, users.withColumn("bit", F.when(place > 0, bit).otherwise(0)), "user_id")
 
 
+def _audiences(views: DataFrame, min_shared: int) -> DataFrame:
+    """The movies with enough viewers: their audience ``size``, their ``mask`` and the ``work`` to count them."""
+    return checkpoint(
+        views.groupBy("movie_id")
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_or("bit").alias("mask"),
+            total(F.when(F.col("bit") == 0, F.col("watched"))).alias("work"),
+        )
+        .where(F.col("size") >= min_shared)
+    )
+
+
 def _with_stand_ins(movies: DataFrame, partners: int, min_shared: int) -> DataFrame:
     """Flag the movies whose mask alone can qualify a pair, and the stand-ins among them."""
     bits = F.bit_count("mask")
@@ -104,52 +99,20 @@ def _with_stand_ins(movies: DataFrame, partners: int, min_shared: int) -> DataFr
     return checkpoint(flagged.join(stand_ins, "movie_id", "left"))
 
 
+def _cells(views: DataFrame, movies: DataFrame, list_length: int, cell_work: int) -> DataFrame:
+    """The rows for ``similarity_cell``: a user's movies in one ``cell`` beside a piece of their whole list."""
+    cells = max(math.ceil(movies.agg(total("work")).first()[0] / cell_work), parallelism(views.sparkSession))
+    counts = F.col("bit") == 0
+    entries = checkpoint(lookup_join(views, movies, "movie_id").where(counts | F.col("mask_suffices")))
+    lane = F.pmod(F.xxhash64("user_id"), F.floor(F.col("work") / cell_work) + 1)
+    own = _lists(entries, "own", cell=F.pmod(F.xxhash64("movie_id", lane), F.lit(cells)), counts=counts)
+    piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("watched") / list_length))
+    others = _lists(entries.where(counts | F.col("stands_in")), "other", piece=piece)
+    return own.join(others, "user_id").drop("user_id", "piece").repartition(cells, "cell")
+
+
 def _lists(entries: DataFrame, side: str, **by: Column) -> DataFrame:
     """A user's movies per group, as parallel arrays, which shuffle far smaller than an array of structs."""
     fields = ["movie_id", "size", "mask"] + (["work"] if side == "own" else [])
     gathered = entries.withColumns(by).groupBy("user_id", *by).agg(F.collect_list(F.struct(*fields)).alias("all"))
     return gathered.select("user_id", *by, *(F.col("all")[name].alias(f"{side}_{name}") for name in fields))
-
-
-def _cell_counter(partners: int, min_shared: int, cell_work: int) -> Callable[[pa.Table], pa.Table]:
-    """The function that counts one cell. It is self-contained, so executors need only NumPy and Arrow."""
-
-    def count_cell(rows: pa.Table) -> pa.Table:
-        lists = {name: rows[name].combine_chunks() for name in rows.column_names if "_" in name}
-        flat = {name: column.flatten().to_numpy() for name, column in lists.items()}
-        own_ids, own_first, own = np.unique(flat["own_movie_id"], return_index=True, return_inverse=True)
-        encoded = lists["other_movie_id"].flatten().dictionary_encode()
-        other_ids, other = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        other_first = np.empty(len(other_ids), np.int64)
-        other_first[other] = np.arange(len(other))
-
-        # Each own movie walks the list in its row. The lowest bit of a key says whether that row counts.
-        row = lists["own_movie_id"].value_parent_indices().to_numpy()
-        lengths = lists["other_movie_id"].value_lengths().to_numpy().astype(np.int64)
-        walks = lengths[row]
-        visited = np.arange(walks.sum()) + np.repeat(np.cumsum(lengths)[row] - np.cumsum(walks), walks)
-        keys = np.repeat(own * len(other_ids) * 2 + rows["counts"].to_numpy()[row], walks) + other[visited] * 2
-        keys.sort()
-        firsts = np.flatnonzero(np.diff(keys >> 1, prepend=-1))
-        counted = np.add.reduceat(keys & 1, firsts)
-        a, b = np.divmod(keys[firsts] >> 1, len(other_ids))
-
-        masked = np.bitwise_count(flat["own_mask"][own_first][a] & flat["other_mask"][other_first][b])
-        partial = flat["own_work"][own_first] >= cell_work
-        keep = ((counted + masked >= min_shared) | partial[a]) & (own_ids[a] != other_ids[b])
-        a, b, counted, masked = a[keep], b[keep], counted[keep], masked[keep].astype(np.int64)
-        both_sizes = flat["own_size"][own_first][a] + flat["other_size"][other_first][b]
-        shared = counted + masked
-        order = np.lexsort((other_ids[b], -shared / (both_sizes - shared), a))
-        best = order[(np.arange(len(a)) - np.searchsorted(a, a) < partners) | partial[a]]
-        return pa.table(
-            {
-                "movie_id": own_ids[a[best]],
-                "other_movie_id": other_ids[b[best]],
-                "counted": counted[best],
-                "masked": masked[best],
-                "both_sizes": both_sizes[best],
-            }
-        )
-
-    return count_cell

@@ -1,0 +1,72 @@
+"""The count of shared viewers inside one task of ``similarity.co_watched_movies``.
+
+Each input row belongs to one user. It lists the cell's *own* movies that the user watched and *other* movies
+that they watched, with each movie's audience ``size`` and ``mask``. ``counts`` is false for the few accounts
+that the masks already cover, whose rows only name candidates.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+RESULT = "movie_id bigint, other_movie_id bigint, counted bigint, masked bigint, both_sizes bigint"
+
+
+class _Side(NamedTuple):
+    """The lists of one side, with its distinct movies numbered from 0."""
+
+    list_lengths: np.ndarray
+    entries: np.ndarray
+    facts: dict[str, np.ndarray]
+
+
+def _read_side(rows: pa.Table, prefix: str) -> _Side:
+    lists = {name.removeprefix(prefix): rows[name].combine_chunks() for name in rows.column_names if prefix in name}
+    numbered = lists["movie_id"].flatten().dictionary_encode()
+    entries = numbered.indices.to_numpy().astype(np.int64)
+    one_entry_of_movie = np.empty(len(numbered.dictionary), np.int64)
+    one_entry_of_movie[entries] = np.arange(len(entries))
+    facts = {name: values.flatten().to_numpy()[one_entry_of_movie] for name, values in lists.items()}
+    return _Side(lists["movie_id"].value_lengths().to_numpy().astype(np.int64), entries, facts)
+
+
+def _count_meetings(own: _Side, other: _Side, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The own and other movies that meet in some row, in order, and in how many of the rows that count."""
+    row = np.repeat(np.arange(len(counts)), own.list_lengths)
+    # Each own entry walks through the other list of its row.
+    walks = other.list_lengths[row]
+    visited = np.arange(walks.sum()) + np.repeat(np.cumsum(other.list_lengths)[row] - np.cumsum(walks), walks)
+    # One integer holds both movies and, in its lowest bit, whether the row counts, so one sort groups them.
+    width = len(other.facts["movie_id"])
+    meetings = np.repeat(own.entries * width * 2 + counts[row], walks) + other.entries[visited] * 2
+    meetings.sort()
+    firsts = np.flatnonzero(np.diff(meetings >> 1, prepend=-1))
+    return *np.divmod(meetings[firsts] >> 1, width), np.add.reduceat(meetings & 1, firsts)
+
+
+def best_partners(rows: pa.Table, partners: int, min_shared: int, cell_work: int) -> pa.Table:
+    """The best ``partners`` of each own movie, or all its partial counts if other cells share its viewers."""
+    own, other = _read_side(rows, "own_"), _read_side(rows, "other_")
+    movie, partner, counted = _count_meetings(own, other, rows["counts"].to_numpy())
+    masked = np.bitwise_count(own.facts["mask"][movie] & other.facts["mask"][partner]).astype(np.int64)
+    is_spread = own.facts["work"] >= cell_work
+
+    may_qualify = (counted + masked >= min_shared) | is_spread[movie]
+    keep = may_qualify & (own.facts["movie_id"][movie] != other.facts["movie_id"][partner])
+    movie, partner, counted, masked = movie[keep], partner[keep], counted[keep], masked[keep]
+
+    partner_ids, shared = other.facts["movie_id"][partner], counted + masked
+    both_sizes = own.facts["size"][movie] + other.facts["size"][partner]
+    best_first = np.lexsort((partner_ids, -shared / (both_sizes - shared), movie))
+    rank = np.arange(len(movie)) - np.searchsorted(movie, movie)
+    candidates = pa.table(
+        {
+            "movie_id": own.facts["movie_id"][movie],
+            "other_movie_id": partner_ids,
+            "counted": counted,
+            "masked": masked,
+            "both_sizes": both_sizes,
+        }
+    )
+    return candidates.take(best_first[(rank < partners) | is_spread[movie]])
