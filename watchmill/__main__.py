@@ -1,8 +1,8 @@
-"""``python -m watchmill``, and the script to hand to ``spark-submit``."""
+"""``python -m watchmill``, and the script to hand to ``spark-submit`` for one of the five whole jobs."""
 
 import sys
 
-from watchmill.cli import main
+from watchmill.cli.jobs import main
 
 if __name__ == "__main__":
     sys.exit(main())

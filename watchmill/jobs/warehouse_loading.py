@@ -1,4 +1,4 @@
-"""The warehouse job, as a full build or as monthly deliveries."""
+"""The warehouse job, as a full build, as deliveries or as the refresh of one year."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,16 @@ def run(context: JobContext) -> DataFrame:
     return stored
 
 
+def load_delivery(warehouse: Warehouse, delivery: str, plays: DataFrame, movies: DataFrame) -> bool:
+    """Enrich and add ``plays`` under the name ``delivery``, unless that is loaded; say whether they were added."""
+    return not warehouse.is_loaded(delivery) and warehouse.add_delivery(delivery, warehouse_rows(plays, movies))
+
+
+def refresh_year(warehouse: Warehouse, year: int, plays: DataFrame, movies: DataFrame) -> None:
+    """Rebuild one year against the catalogue ``movies``. ``plays`` must include all plays of that year."""
+    warehouse.replace_year(year, warehouse_rows(plays, checkpoint(movies)))
+
+
 def delivery_months(lines: DataFrame) -> list[str]:
     """The months, as ``yyyy-MM``, in which log files arrived; oldest first."""
     months = lines.select(F.trunc("file_date", "month").alias("first_day")).distinct()
@@ -34,12 +44,9 @@ def delivery_months(lines: DataFrame) -> list[str]:
 
 def load_month(warehouse: Warehouse, lines: DataFrame, movies: DataFrame, month: str) -> bool:
     """Add the plays in the log files of one month, unless they are loaded; say whether they were added."""
-    if warehouse.is_loaded(month):
-        return False
     first_day = F.lit(f"{month}-01").cast("date")
     delivery = lines.where(F.col("file_date").between(first_day, F.last_day(first_day))).select("line")
-    rows = warehouse_rows(parse_plays(delivery), movies).withColumn("load_month", F.lit(month))
-    return warehouse.add_delivery(month, rows)
+    return load_delivery(warehouse, month, parse_plays(delivery).withColumn("load_month", F.lit(month)), movies)
 
 
 def load_new_months(warehouse: Warehouse, lines: DataFrame, movies: DataFrame) -> list[str]:

@@ -1,7 +1,7 @@
 """The ready-made queries by name, for callers that are handed a name as text."""
 
 from collections.abc import Callable
-from inspect import isfunction
+from inspect import getdoc, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,3 +13,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, member in vars(module).items()
     if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def summary_of(name: str) -> str:
+    """One line on what the query called ``name`` returns."""
+    return getdoc(QUERIES[name]).splitlines()[0]

@@ -6,7 +6,7 @@ Those that need a warehouse build their own in the shared scratch folder.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW, load_month, load_new_months
+from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW, load_month, load_new_months, refresh_year
 from watchmill.operators import enrichment
 from watchmill.operators.plays import parse_plays, quality_profile
 from watchmill.scaling.scratch import checkpoint, scratch_path
@@ -67,7 +67,7 @@ def warehouse_year_refresh(spark: SparkSession, data_dir: str, year: int = 2025)
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     plays = play_history(spark, data_dir)
     warehouse.replace(enrichment.warehouse_rows(plays, stored_movies(spark, data_dir)))
-    warehouse.replace_year(year, enrichment.warehouse_rows(plays, checkpoint(exported_movies(spark, data_dir))))
+    refresh_year(warehouse, year, plays, exported_movies(spark, data_dir))
     return _folder_totals(warehouse.read(), also=(F.count_distinct("movie_id").alias("movie_count"),))
 
 

@@ -5,7 +5,9 @@ from watchmill.plans.whole_jobs_sql import GENRE_WATCH_TIME
 
 _SPANS = f"""{HISTORY},
 spans AS (SELECT *, started + to_minutes(duration_watched) AS ended FROM timed WHERE duration_watched > 0),
-changes AS (SELECT user_id, started AS instant, 1 AS change FROM spans UNION ALL SELECT user_id, ended, -1 FROM spans)"""
+changes AS (
+    SELECT user_id, started AS instant, 1 AS change FROM spans
+    UNION ALL SELECT user_id, ended, -1 FROM spans)"""
 
 TOP_GENRES = f"""
 SELECT genre, total_minutes FROM ({GENRE_WATCH_TIME}) WHERE "position" <= 10"""

@@ -6,7 +6,7 @@ shared scratch folder, unchanged, and runs its job on them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill import cli
+from watchmill.cli.jobs import JOBS, dispatch
 from watchmill.jobs import binge_ranking, catalogue_cleaning, error_report, genre_ranking, warehouse_loading
 from watchmill.jobs.context import JobContext
 from watchmill.scaling.scratch import scratch_path
@@ -55,5 +55,5 @@ def run_job_by_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a scheduler gets from the command line for each job, for the next unused number, and for none."""
     files = _restore(spark, data_dir, logs=True, catalogue=True)
     options = ["--logs", files.logs, "--catalogue", files.catalogue, "--output", files.output, "--line-ends=lf"]
-    calls = [[number, *options] for number in [*cli.JOBS, str(len(cli.JOBS) + 1)]] + [options]
-    return spark.createDataFrame([cli.dispatch(call, files.report, lambda: spark) for call in calls], _OUTCOME)
+    calls = [[number, *options] for number in [*JOBS, str(len(JOBS) + 1)]] + [options]
+    return spark.createDataFrame([dispatch(call, files.report, lambda: spark) for call in calls], _OUTCOME)

@@ -8,7 +8,12 @@ from pyspark.sql import SparkSession
 
 def build_session() -> SparkSession:
     """The session for a command-line run. Master, memory and parallelism come from ``spark-submit``."""
-    spark = SparkSession.builder.appName("watchmill").config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("watchmill")
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     spark.sparkContext.setLogLevel("WARN")
     return spark
 

@@ -4,12 +4,15 @@ It stays a plain table that any engine can read. The record of deliveries and th
 compaction lie beside the data, in folders that start with an underscore. There must be one writer at a time.
 """
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchmill.scaling.sampling import parallelism
 from watchmill.scaling.scratch import checkpoint
 from watchmill.sources.folders import Folder, WorkFolder
 
@@ -59,7 +62,7 @@ class PartitionedTable:
 
     def is_loaded(self, delivery: str) -> bool:
         """Whether all rows of ``delivery`` are stored."""
-        return (self._deliveries / delivery).is_marked(_LOADED)
+        return self._record_of(delivery).is_marked(_LOADED)
 
     def loaded_deliveries(self) -> list[str]:
         """The names of the deliveries that are completely stored, in ascending order."""
@@ -74,7 +77,7 @@ class PartitionedTable:
         if self.is_loaded(delivery):
             return False
         self._finish_compactions()
-        record = self._deliveries / delivery
+        record = self._record_of(delivery)
         staged = next((attempt for attempt in record.subfolders() if attempt.is_marked(_STAGED)), None)
         if staged is None:
             staged = WorkFolder(record)
@@ -118,6 +121,11 @@ class PartitionedTable:
         """One non-null value per folder. It uses only partition columns, so a filter on it prunes files."""
         return F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self._folders))
 
+    def _record_of(self, delivery: str) -> Folder:
+        if not re.fullmatch(r"\w[\w.-]*", delivery):
+            raise ValueError(f"{delivery!r} cannot name a delivery; use letters, digits, dots and hyphens.")
+        return self._deliveries / delivery
+
     def _scan(self, folder: Folder) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(folder.path)
 
@@ -132,13 +140,16 @@ class PartitionedTable:
             raise RowCountMismatch(f"{folder.path} has the wrong number of rows for {', '.join(wrong)}.")
 
     def _rewrite_from(self, compaction: Folder, expected: dict[str, int], rows_per_file: int) -> None:
-        large = {key: -(-count // rows_per_file) for key, count in expected.items() if count > rows_per_file}
+        large = {key: math.ceil(count / rows_per_file) for key, count in expected.items() if count > rows_per_file}
         files_of = F.create_map(*(F.lit(item) for pair in large.items() for item in pair)).cast("map<string,int>")
         files = F.coalesce(F.try_element_at(files_of, self._folder_key), F.lit(1))
         # A row's place in the copy spreads even identical rows, and is the same when a task is retried.
         file_number = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), files)
-        rows = self._scan(compaction / "rows").withColumn("file_number", file_number)
-        writer = rows.repartition(*self._folders, "file_number").drop("file_number").write
+        # The files of a folder go to consecutive tasks, since a task writes only one file per folder.
+        tasks = max([parallelism(self._spark), *large.values()])
+        task = F.pmod(F.hash(self._folder_key) + file_number, F.lit(tasks)).cast("int")
+        rows = self._spark.read.parquet((compaction / "rows").path).withColumn("_task", task)
+        writer = rows.repartitionById(tasks, "_task").drop("_task").write
         writer = writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         writer.mode("overwrite").partitionBy(*self._folders).parquet(self._root.path)
         self._verify(self._root, expected)

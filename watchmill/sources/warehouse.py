@@ -15,6 +15,14 @@ class Warehouse(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType = WAREHOUSE_ROW):
         super().__init__(spark, path, schema, WAREHOUSE_FOLDERS)
 
+    @classmethod
+    def as_stored(cls, spark: SparkSession, path: str) -> "Warehouse":
+        """An existing warehouse with every column that any of its files has, so that a rewrite loses none."""
+        cls(spark, path)._finish_compactions()
+        stored = spark.read.option("mergeSchema", True).parquet(path).schema
+        added = [field for field in stored if field.name not in WAREHOUSE_ROW.names]
+        return cls(spark, path, StructType([*added, *WAREHOUSE_ROW]))
+
     def read_folder(self, year: int, country: str) -> DataFrame:
         """The rows of one year and country. No other year is listed and no other country's file is opened."""
         of_year = self._year_folder(year)

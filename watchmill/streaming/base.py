@@ -1,7 +1,7 @@
 """What all streams over the log have in common: starting, catching up, and replaying an archive."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from watchmill.session import session_settings
 from watchmill.streaming.inbox import LogInbox
 
+NOT_ON_TIME = "not_on_time"
+
+
+def _run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all queries. As soon as one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
 
 class LogStream(ABC):
     """A streaming job that keeps its checkpoints and its tables in ``folder``.
@@ -38,9 +51,6 @@ class LogStream(ABC):
         """The place of one of the job's tables."""
         return f"{self._folder}/{name}"
 
-    def _append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", self.path(name))
-
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries with a trigger such as ``processingTime="5 minutes"``."""
         writers = self._writers(self.inbox.arrivals())
@@ -52,13 +62,11 @@ class LogStream(ABC):
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        _run_to_end(self.start(availableNow=True))
+
+    def follow(self, interval: str) -> None:
+        """Process new files at an ``interval`` such as ``5 minutes``, until the job is stopped or fails."""
+        _run_to_end(self.start(processingTime=interval))
 
     def replay(self, lines: DataFrame, deliveries: int = 3) -> DataFrame:
         """Backfill from archived ``lines``, close the log, and return the result.
@@ -79,9 +87,21 @@ class LogStream(ABC):
 class PunctualStream(LogStream):
     """A stream that uses only on-time events, which lets it finish windows and forget their state."""
 
-    def _side_output(self, events: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"not_on_time": self._append_to("not_on_time", events.drop("end_of_log"))}
+    @abstractmethod
+    def _appended(self, arrivals: DataFrame) -> dict[str, DataFrame]:
+        """The rows that go straight into Parquet tables, by table. One of the tables is ``NOT_ON_TIME``."""
+
+    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        return {
+            name: rows.drop("end_of_log").writeStream.format("parquet").option("path", self.path(name))
+            for name, rows in self._appended(arrivals).items()
+        }
+
+    def _read(self, name: str) -> DataFrame:
+        """One of the appended tables. Its schema is stated, because it may have no file yet."""
+        schema = self._appended(self.inbox.arrivals())[name].drop("end_of_log").schema
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def not_on_time(self) -> DataFrame:
         """The events that were left out for being late, early or without a readable time."""
-        return self.spark.read.parquet(self.path("not_on_time"))
+        return self._read(NOT_ON_TIME)

@@ -17,7 +17,7 @@ from watchmill.scaling.columns import with_columns_once
 from watchmill.scaling.scratch import checkpoint
 from watchmill.sources.partitioned import PartitionedTable
 from watchmill.sources.snapshots import SnapshotTable
-from watchmill.streaming.base import LogStream, PunctualStream
+from watchmill.streaming.base import NOT_ON_TIME, LogStream, PunctualStream
 from watchmill.streaming.inbox import LogInbox, is_on_time, split_by_punctuality, with_log_watermark
 
 
@@ -28,19 +28,24 @@ class ErrorCounts(LogStream):
         super().__init__(inbox, folder)
         self._counts = SnapshotTable(self.spark, self.path("error_counts"))
 
-    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    @staticmethod
+    def _counted(arrivals: DataFrame) -> DataFrame:
         code = log_fields.error_code(log_fields.message(F.col("line")))
-        counts = error_lines(arrivals).groupBy(code.alias("code")).agg(
+        return error_lines(arrivals).groupBy(code.alias("code")).agg(
             F.count("*").alias("error_count"),
             F.min("file_date").alias("first_date"),
             F.max("file_date").alias("last_date"),
         )
-        writer = counts.writeStream.outputMode("complete")
+
+    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+        writer = self._counted(arrivals).writeStream.outputMode("complete")
         return {"error_counts": writer.foreachBatch(lambda current, _: self._counts.publish(current))}
 
     def result(self) -> DataFrame:
         """The counts after the latest batch."""
-        return self._counts.read()
+        if self._counts.exists():
+            return self._counts.read()
+        return self.spark.createDataFrame([], self._counted(self.inbox.arrivals()).schema)
 
 
 class OverloadAlerts(PunctualStream):
@@ -55,26 +60,24 @@ class OverloadAlerts(PunctualStream):
         self._min_errors = min_errors
         self._one_in = one_in
 
-    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def _appended(self, arrivals: DataFrame) -> dict[str, DataFrame]:
         line, errors, lines = F.col("line"), F.col("lines_503"), F.col("valid_lines")
         message = log_fields.message(line)
         on_time, others = split_by_punctuality(valid_lines(arrivals), log_fields.time_field(message))
+        hit = log_fields.is_error(line) & log_fields.mentions_503(message)
         alerts = (
-            with_log_watermark(
-                on_time.select("time", (log_fields.is_error(line) & log_fields.mentions_503(message)).alias("hit")),
-                arrivals,
-            )
+            with_log_watermark(on_time.select("time", hit.alias("hit")), arrivals)
             .groupBy(F.window("time", "10 minutes"))
             .agg(F.count("*").alias("valid_lines"), F.count_if("hit").alias("lines_503"))
             .where((errors >= self._min_errors) & (errors * self._one_in >= lines))
             .select(F.col("window.start").alias("window_start"), lines, errors)
             .withColumn("pct_503", percentage(errors, lines))
         )
-        return {"alerts": self._append_to("alerts", alerts), **self._side_output(others)}
+        return {"alerts": alerts, NOT_ON_TIME: others}
 
     def result(self) -> DataFrame:
         """The alerts of all finished windows."""
-        return self.spark.read.parquet(self.path("alerts"))
+        return self._read("alerts")
 
 
 class FailedStarts(PunctualStream):
@@ -103,12 +106,14 @@ class FailedStarts(PunctualStream):
         both = plays.unionByName(errors, allowMissingColumns=True)
         return both.select("line_id", "file_date", F.col("text").alias("line"), "user_id", "movie_id", "time")
 
+    def _appended(self, arrivals: DataFrame) -> dict[str, DataFrame]:
+        return {NOT_ON_TIME: self._events(arrivals).where(~is_on_time(F.col("time")))}
+
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        events, on_time = self._events(arrivals), is_on_time(F.col("time"))
-        usable = events.where(on_time & F.col("user_id").isNotNull()).drop("line")
+        usable = self._events(arrivals).where(is_on_time(F.col("time")) & F.col("user_id").isNotNull()).drop("line")
         closing = arrivals.where("end_of_log").select("end_of_log")
         settle = usable.unionByName(closing, allowMissingColumns=True).writeStream.foreachBatch(self._take_batch)
-        return {"failed_starts": settle, **self._side_output(events.where(~on_time))}
+        return {"failed_starts": settle, **super()._writers(arrivals)}
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)

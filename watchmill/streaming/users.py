@@ -12,7 +12,7 @@ from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import checkpoint
 from watchmill.schemas import PLAY
 from watchmill.sources.partitioned import PartitionedTable
-from watchmill.streaming.base import LogStream, PunctualStream
+from watchmill.streaming.base import NOT_ON_TIME, LogStream, PunctualStream
 from watchmill.streaming.inbox import LogInbox, split_by_punctuality, with_log_watermark
 from watchmill.streaming.update_table import UpdateTable
 
@@ -35,7 +35,7 @@ class UserVisits(PunctualStream):
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
-    def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
+    def _appended(self, arrivals: DataFrame) -> dict[str, DataFrame]:
         on_time, others = split_by_punctuality(parse_plays(arrivals), F.col("timestamp"))
         plays = on_time.select("user_id", "time", F.greatest("duration_watched", F.lit(0)).alias("minutes"))
         length = F.col("minutes") * SECONDS_PER_MINUTE
@@ -53,11 +53,11 @@ class UserVisits(PunctualStream):
             .withColumn("visit_start", F.col("session_window.start"))
             .select("user_id", "visit_start", "visit_end", "plays", "watched_minutes")
         )
-        return {"visits": self._append_to("visits", visits), **self._side_output(others)}
+        return {"visits": visits, NOT_ON_TIME: others}
 
     def result(self) -> DataFrame:
         """The visits that have ended; after the log is closed, all of them."""
-        return self.spark.read.parquet(self.path("visits"))
+        return self._read("visits")
 
 
 def _stretch(timestamp: str) -> Column:
