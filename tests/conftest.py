@@ -1,15 +1,14 @@
-"""The Spark session and the sample tables that the tests share."""
+"""The Spark session and the tables that the tests share."""
 
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
-from watchmill.scaling.sampling import SAMPLE_RATE_SETTING
+from tests.odd_tables import write_odd_tables, write_tables
+from tests.support import AS_IF_LARGE
 from watchmill.session import session_settings
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
@@ -39,8 +39,17 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths meant for large ones: no broadcasts, and slices of a few rows."""
-    with session_settings(spark, {SAMPLE_RATE_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -2,48 +2,88 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from watchmill.scaling.sampling import SAMPLE_RATE_SETTING
 from watchmill.schemas import MOVIE, PLAY
 
 TABLE_NAMES = ("server_logs", "movies_csv", "play_history", "movies")
 
+# Makes small inputs take the paths meant for large ones: no broadcasts, and slices of a few rows.
+AS_IF_LARGE = {SAMPLE_RATE_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Stop(Exception):
+    """Stands in for a crash at a chosen step."""
+
+
+def frame_of(spark: SparkSession, schema: StructType | str, rows) -> DataFrame:
+    """Rows as a DataFrame. Going through Arrow spares every later action the start of Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
 
 def lines_of(spark, *lines):
-    return spark.createDataFrame(list(enumerate(lines, start=1)), "line_id bigint, line string")
+    return frame_of(spark, "line_id bigint, line string", enumerate(lines, start=1))
 
 
 def plays_of(spark, *plays):
-    return spark.createDataFrame(list(plays), PLAY)
+    return frame_of(spark, PLAY, plays)
 
 
 def movies_of(spark, *movies):
     """Movies given by their first fields; the others are null."""
-    return spark.createDataFrame([(*movie, *[None] * (len(MOVIE) - len(movie))) for movie in movies], MOVIE)
+    return frame_of(spark, MOVIE, movies)
+
+
+def play_line(user, movie, minutes, time) -> str:
+    return f"[INFO] {time}|User:{user}|Play:Movie_{movie}|Dur:{minutes}"
+
+
+def error_line(user, code, time) -> str:
+    return f"[ERROR] {time}|User:{user}|Code:{code}"
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files that any engine would read as the table in ``folder``."""
+    found = (path.relative_to(folder) for path in folder.rglob("*.parquet"))
+    return {path for path in found if not path.parts[0].startswith("_")}
 
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over the archive tables and over ``results``, each under its name."""
     with duckdb.connect() as database:
         for name in TABLE_NAMES:
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for name, table in results.items():
+            database.register(name, table)
         return pa.table(database.sql(sql))
 
 
+def in_order(rows) -> list[tuple]:
+    """Sorted, nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as sorted tuples, nulls first, with times in UTC and without a zone."""
+    """The rows as tuples in order, with times in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         [value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in column.to_pylist()]
         for column in table.columns
     ]
-    return sorted(zip(*columns), key=lambda row: [(value is not None, value) for value in row])
+    return in_order(zip(*columns))
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -59,11 +99,10 @@ def _agree(left, right) -> bool:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for actual_row, expected_row in zip(actual, expected):
         assert all(map(_agree, actual_row, expected_row)), f"{actual_row} instead of {expected_row}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns, the types and the rows of the SQL statement."""
-    actual, expected = frame.toArrow(), run_sql(sql, data_dir)
-    assert _layout(actual) == _layout(expected)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same columns, types and rows."""
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} instead of {_layout(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
