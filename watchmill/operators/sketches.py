@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions.times import month_label
@@ -17,6 +17,7 @@ LOG2_REGISTERS = 14
 QUANTILE_ACCURACY = 2_000
 # A frequent-items sketch with n counters is off by less than 4/n of all rows.
 COUNTERS_PER_HEAVY_ID = 40
+MERGE_LANES = 512
 
 
 def monthly_viewer_sketches(plays: DataFrame, movies: DataFrame) -> DataFrame:
@@ -83,13 +84,22 @@ def heavy_hitters(plays: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     most = math.ceil(2 / min_share)
     counters = math.ceil(COUNTERS_PER_HEAVY_ID / min_share)
-    leaders = (
-        F.call_function("approx_top_k", F.col(f"{kind}_id"), F.lit(most), F.lit(counters)).alias(kind)
-        for kind in ("user", "movie")
-    )
+    kinds = ("user", "movie")
+
+    def sketch_of(kind: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(f"{kind}_id"), F.lit(counters)).alias(kind)
+
+    def leaders_of(kind: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(kind), F.lit(counters))
+        return F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias(kind)
+
+    # Merging in two steps spares the last task from reading a sketch for every split of the input.
+    lanes = plays.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("lane")
     return (
-        plays.agg(F.count("*").alias("total_plays"), *leaders)
-        .unpivot("total_plays", ["user", "movie"], "kind", "leaders")
+        lanes.agg(F.count("*").alias("plays"), *map(sketch_of, kinds))
+        .groupBy(F.lit("all lanes"))
+        .agg(F.sum("plays").alias("total_plays"), *map(leaders_of, kinds))
+        .unpivot("total_plays", kinds, "kind", "leaders")
         .select("kind", F.inline("leaders").alias("id", "plays_estimate"), "total_plays")
         .where(F.col("plays_estimate") >= 0.75 * min_share * F.col("total_plays"))
     )

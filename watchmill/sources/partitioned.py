@@ -8,12 +8,13 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchmill.scaling.sampling import parallelism
 from watchmill.scaling.scratch import checkpoint
+from watchmill.session import session_settings
 from watchmill.sources.folders import Folder, WorkFolder
 
 ROWS_PER_FILE = 4_000_000
@@ -28,9 +29,12 @@ class RowCountMismatch(RuntimeError):
     """A rewrite does not hold as many rows per folder as its source."""
 
 
-def balanced_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
-    """A partitioned writer that gathers a small folder in one task and spreads a large one over many."""
-    return rows.hint("rebalance", *folders).write.partitionBy(*folders).option("partitionOverwriteMode", "static")
+def write_balanced(rows: DataFrame, target: Folder, folders: Sequence[str]) -> None:
+    """Write ``rows`` as all that ``target`` holds. A small folder goes to one task and a large one to many."""
+    writer = rows.hint("rebalance", *folders).write.partitionBy(*folders).option("partitionOverwriteMode", "static")
+    # Opening a file takes time however few rows it gets, so small folders should not queue up in one task.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        writer.mode("overwrite").parquet(target.path)
 
 
 class PartitionedTable:
@@ -58,7 +62,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table, including its record of deliveries."""
-        balanced_writer(rows.select(*self._schema.names), self._folders).mode("overwrite").parquet(self._root.path)
+        write_balanced(rows.select(*self._schema.names), self._root, self._folders)
 
     def is_loaded(self, delivery: str) -> bool:
         """Whether all rows of ``delivery`` are stored."""
@@ -81,7 +85,7 @@ class PartitionedTable:
         staged = next((attempt for attempt in record.subfolders() if attempt.is_marked(_STAGED)), None)
         if staged is None:
             staged = WorkFolder(record)
-            balanced_writer(rows.select(*self._schema.names), self._folders).parquet((staged / "rows").path)
+            write_balanced(rows.select(*self._schema.names), staged / "rows", self._folders)
             staged.mark(_STAGED)
         (staged / "rows").move_data_into(self._root)
         record.mark(_LOADED)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from watchmill.schemas import WAREHOUSE_FOLDERS, WAREHOUSE_ROW
 from watchmill.sources.folders import Folder
-from watchmill.sources.partitioned import PartitionedTable, balanced_writer
+from watchmill.sources.partitioned import PartitionedTable, write_balanced
 
 
 class Warehouse(PartitionedTable):
@@ -36,7 +36,7 @@ class Warehouse(PartitionedTable):
         """Store the ``rows`` of one year in place of all that year's folders. Other years are not touched."""
         self._finish_compactions()
         of_year = rows.where(F.col("year") == year).select(*self._schema.names).drop("year")
-        balanced_writer(of_year, ["country"]).mode("overwrite").parquet(self._year_folder(year).path)
+        write_balanced(of_year, self._year_folder(year), ["country"])
 
     def _year_folder(self, year: int) -> Folder:
         return self._root / f"year={year:d}"
