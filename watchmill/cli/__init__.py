@@ -3,5 +3,5 @@
 * ``jobs``: one of the five whole jobs, by its number
 * ``query``: a ready-made query over the archive tables, by its name
 * ``stream``: a streaming job over the folder in which log files arrive
-* ``upkeep``: loading, refreshing and compacting the warehouse
+* ``upkeep``: loading, refreshing and compacting the warehouse, and archiving raw files
 """

@@ -1,14 +1,15 @@
-"""Keep a warehouse up to date without rebuilding it. Every action can be run again after a stop."""
+"""Keep the warehouse and the archive up to date. Every action can be run again after a stop."""
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.functions.numbers import total
-from watchmill.jobs import warehouse_loading
+from watchmill.jobs import archiving, warehouse_loading
 from watchmill.jobs.context import Report
 from watchmill.operators.plays import parse_plays
 from watchmill.session import build_session
@@ -16,6 +17,13 @@ from watchmill.sources.catalogue_csv import read_catalogue
 from watchmill.sources.files import read_lines
 from watchmill.sources.warehouse import Warehouse
 
+_PATHS = {
+    "logs": "text files of the server log",
+    "catalogue": "CSV files of the movie catalogue",
+    "warehouse": "the folder of the warehouse",
+    "data": "the folder of the archive tables",
+}
+
 
 def _load(spark: SparkSession, options: argparse.Namespace, report: Report) -> None:
     plays, movies = parse_plays(read_lines(spark, options.logs)), read_catalogue(spark, options.catalogue)
@@ -36,22 +44,35 @@ def _compact(spark: SparkSession, options: argparse.Namespace, report: Report) -
     report.summary(warehouse.folder_sizes().agg(total("files").alias("files_after")))
 
 
-def _parser() -> argparse.ArgumentParser:
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--warehouse", required=True, help="the folder of the warehouse")
-    sources = argparse.ArgumentParser(add_help=False, parents=[target])
-    sources.add_argument("--logs", required=True, help="text files of the server log")
-    sources.add_argument("--catalogue", required=True, help="CSV files of the movie catalogue")
+def _archive_log(spark: SparkSession, options: argparse.Namespace, report: Report) -> None:
+    added = archiving.archive_log(spark, options.logs, options.day, options.data)
+    report.say(f"The log of {options.day} {'is now' if added else 'was already'} archived.")
+
+
+def _archive_export(spark: SparkSession, options: argparse.Namespace, report: Report) -> None:
+    archiving.archive_export(spark, options.catalogue, options.data)
+    report.say("The export is now archived.")
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="watchmill-upkeep", description=__doc__)
-    actions = parser.add_subparsers(required=True)
-    load = actions.add_parser("load", parents=[sources], help="add the plays in new log files, exactly once")
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, action: Callable, paths: Sequence[str], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.set_defaults(action=action)
+        for path in paths:
+            command.add_argument(f"--{path}", required=True, help=_PATHS[path])
+        return command
+
+    load = add("load", _load, ["warehouse", "logs", "catalogue"], "add the plays in new log files, exactly once")
     load.add_argument("delivery", help="a name for these files, such as their month")
-    load.set_defaults(action=_load)
-    refresh = actions.add_parser("refresh", parents=[sources], help="rebuild one year from all its log files")
+    refresh = add("refresh", _refresh, ["warehouse", "logs", "catalogue"], "rebuild one year from all its log files")
     refresh.add_argument("year", type=int)
-    refresh.set_defaults(action=_refresh)
-    actions.add_parser("compact", parents=[target], help="merge small files").set_defaults(action=_compact)
+    add("compact", _compact, ["warehouse"], "merge the warehouse's small files")
+    archive_log = add("archive-log", _archive_log, ["data", "logs"], "add the log files of one day, exactly once")
+    archive_log.add_argument("day", type=date.fromisoformat, help="the day of the files, as yyyy-mm-dd")
+    add("archive-export", _archive_export, ["data", "catalogue"], "replace the archived catalogue export")
     return parser
 
 

@@ -11,6 +11,8 @@ SECONDS_PER_DAY = 86_400
 
 # yyyy-MM-dd HH:mm:ss. The calendar has no year 0; whether the day exists is left to the cast.
 _WELL_FORMED = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# The same with looser digits, and with what ISO 8601 adds for UTC. The groups are the date and the whole seconds.
+_LOOSELY_FORMED = r"\A(?!0000)(\d{4}-\d\d?-\d\d?)[ T](\d\d?:\d\d:\d\d)(?:\.\d+)?Z?\z"
 
 
 def logged_time(text: Column) -> Column:
@@ -28,6 +30,15 @@ def logged_day(text: Column) -> Column:
     return F.when(text.rlike(_WELL_FORMED), text.try_cast("date"))
 
 
+def normalised_time(text: Column) -> Column:
+    """The ``yyyy-MM-dd HH:mm:ss`` text of a time written that way, in ISO form, day first or as epoch seconds."""
+    year_first = F.regexp_replace(F.trim(text), r"\A(\d\d?)/(\d\d?)/(\d{4}) ", "$3-$2-$1 ")
+    written = F.regexp_replace(year_first, _LOOSELY_FORMED, "$1 $2").try_cast("timestamp_ntz")
+    counted = F.timestamp_add("SECOND", text.try_cast("bigint"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    time = F.when(year_first.rlike(_LOOSELY_FORMED), written).when(text.rlike(r"\A *\d{10} *\z"), counted)
+    return time.cast("string")
+
+
 def day_of(second: Column) -> Column:
     """The date of a time given in seconds since 1970."""
     return F.date_from_unix_date(floor_div(second, SECONDS_PER_DAY).cast("int"))

@@ -57,6 +57,27 @@ def duplicate_profile(movies: DataFrame) -> DataFrame:
     )
 
 
+def value_profile(movies: DataFrame) -> DataFrame:
+    """For each column with values: how many differ, how many are padded, the longest and the most frequent."""
+    value, rows = F.col("value"), F.col("count")
+    return (
+        movies.select(*(F.col(name).cast("string") for name in MOVIE.names))
+        .unpivot([], MOVIE.names, "column_name", "value")
+        .where(value.isNotNull())
+        .groupBy("column_name", value)
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum(rows).alias("filled_rows"),
+            F.count("*").alias("distinct_values"),
+            total(F.when(F.trim(value) != value, rows)).alias("padded_rows"),
+            F.max(F.length(value)).alias("max_length"),
+            F.min_by(value, F.struct(-rows, value)).alias("top_value"),
+            F.max(rows).alias("top_rows"),
+        )
+    )
+
+
 def price_totals(movies: DataFrame, *by: str) -> DataFrame:
     """The sum of the prices in exact cents, beside the floating-point sum that drifts with row order."""
     price = F.col("subscription_price")
@@ -82,17 +103,22 @@ def relisted_titles(movies: DataFrame) -> DataFrame:
     return lookup_join(listings, groups.where(F.col("group_ids") > 1), film)
 
 
+def _old_and_new(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """For each id on either side, the ``old`` and the ``new`` row that count, as structs."""
+    details, has_id = F.struct(*_DETAILS), F.col("id").isNotNull()
+    nulls_last = F.struct(*(part for name in _DETAILS for part in (F.isnull(name), F.col(name))))
+    old_rows = stored.where(has_id).groupBy("id").agg(F.min_by(details, nulls_last).alias("old"))
+    new_rows = export.where(has_id).groupBy("id").agg(F.max_by(details, "line_id").alias("new"))
+    return old_rows.join(new_rows, "id", "full")
+
+
 def merge_export(stored: DataFrame, export: DataFrame) -> DataFrame:
     """One row per id: the last one of the ``export`` by ``line_id``, or else the stored one.
 
     Of several stored rows the least counts, field by field with nulls last. ``action`` is ``inserted``,
     ``updated``, ``unchanged`` or ``retained`` (not in the export). Rows without an id are left out.
     """
-    details = F.struct(*_DETAILS)
-    nulls_last = F.struct(*(part for name in _DETAILS for part in (F.isnull(name), F.col(name))))
-    has_id, old, new = F.col("id").isNotNull(), F.col("old"), F.col("new")
-    old_rows = stored.where(has_id).groupBy("id").agg(F.min_by(details, nulls_last).alias("old"))
-    new_rows = export.where(has_id).groupBy("id").agg(F.max_by(details, "line_id").alias("new"))
+    old, new = F.col("old"), F.col("new")
     action = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "retained")
@@ -100,7 +126,22 @@ def merge_export(stored: DataFrame, export: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     kept = (F.coalesce(new, old)[name].alias(name) for name in _DETAILS)
-    return old_rows.join(new_rows, "id", "full").select("id", *kept, action.alias("action"))
+    return _old_and_new(stored, export).select("id", *kept, action.alias("action"))
+
+
+def field_changes(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """One row for each stored value that ``merge_export`` would overwrite with another, or with null."""
+    old, new = F.col("old"), F.col("new")
+    fields = (
+        F.struct(F.lit(name).alias("field"), old[name].alias("old_value"), new[name].alias("new_value"))
+        for name in _DETAILS
+    )
+    return (
+        _old_and_new(stored, export)
+        .where(old.isNotNull() & new.isNotNull())
+        .select("id", F.inline(F.array(*fields)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    )
 
 
 def listed_movies(movies: DataFrame) -> DataFrame:

@@ -119,6 +119,36 @@ def errors_during_plays(plays: DataFrame, errors: DataFrame) -> DataFrame:
     )
 
 
+def continue_rate_by_error(gaps: DataFrame, errors: DataFrame) -> DataFrame:
+    """The share of timed plays that the viewer binged on from, by the ``code`` of the first error during them.
+
+    Undisturbed plays have a null code and give the rate to compare with. ``gaps`` come from ``binge.with_gaps``.
+    """
+    # A binge play enters its predecessor a second time, as continued.
+    entries = F.array(
+        F.struct("timestamp", F.col("end_time_seconds").alias("end"), F.lit(False).alias("continued")),
+        F.struct(
+            F.when(F.col("is_binge"), F.col("prev_timestamp")).alias("timestamp"),
+            F.col("prev_end_time").alias("end"),
+            F.lit(True).alias("continued"),
+        ),
+    )
+    spans = timed_plays(gaps.select("user_id", F.inline(entries))).select(
+        "user_id", *_on_timeline(F.col("start"), asks=True), "end", "continued"
+    )
+    marks = _user_errors(errors).select(
+        "user_id", *_on_timeline(F.col("second"), asks=False), F.struct("second", "code").alias("error")
+    )
+    timeline = checkpoint(spans.unionByName(marks, allowMissingColumns=True))
+    return (
+        with_running(timeline, "user_id", _TIMELINE_ORDER, minima={"next_error": F.col("error")})
+        .where(F.col("asks") == 1)
+        .groupBy(F.when(F.col("next_error.second") < F.col("end"), F.col("next_error.code")).alias("code"))
+        .agg(F.count_if(~F.col("continued")).alias("plays"), F.count_if("continued").alias("continued_plays"))
+        .withColumn("continue_rate", F.col("continued_plays") / F.col("plays"))
+    )
+
+
 def recovery_times(plays: DataFrame, errors: DataFrame) -> DataFrame:
     """Each error of a known user and time, with the user's next play and the seconds until it started."""
     start, second = F.col("start"), F.col("second")

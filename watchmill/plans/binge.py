@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.jobs.binge_ranking import CHECKED_USERS
-from watchmill.operators import binge, binge_graph
+from watchmill.operators import binge, binge_graph, errors
 from watchmill.operators.plays import parse_plays
 from watchmill.scaling.sampling import thin
 from watchmill.schemas import PLAY
@@ -60,6 +60,11 @@ def binge_rate_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return binge.continue_rate_by_genre(_archived_gaps(spark, data_dir), stored_movies(spark, data_dir))
 
 
+def binge_rate_after_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often viewers watch on after a logged play that met an error, by code, and after one that met none."""
+    return errors.continue_rate_by_error(_logged_gaps(spark, data_dir), errors.error_events(log_lines(spark, data_dir)))
+
+
 def binge_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The binge figures under other limits than 20 minutes."""
     return binge.threshold_sweep(_archived_gaps(spark, data_dir))

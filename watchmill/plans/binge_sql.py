@@ -59,6 +59,19 @@ SELECT coalesce(genre, '-Unknown-') AS genre, count(*) AS plays, count(*) FILTER
 FROM followed LEFT JOIN genres USING (movie_id)
 GROUP BY 1"""
 
+BINGE_RATE_AFTER_ERRORS = f"""
+WITH {common_sql.PLAY_GAPS}, {common_sql.ERRORS},
+followed AS (SELECT *, lead(is_binge) OVER (PARTITION BY user_id ORDER BY "position") AS continued FROM play_gaps),
+disturbed AS (
+    SELECT continued, first(code ORDER BY error_time, code) AS code
+    FROM followed p LEFT JOIN errors e
+      ON e.user_id = p.user_id AND error_time >= started AND epoch(error_time) < end_time_seconds
+    WHERE started IS NOT NULL
+    GROUP BY p.line_id, continued)
+SELECT code, count(*) AS plays, count(*) FILTER (continued) AS continued_plays, continued_plays / plays AS continue_rate
+FROM disturbed
+GROUP BY code"""
+
 BINGE_THRESHOLD_SWEEP = f"WITH {_GAPS}" + " UNION ALL ".join(
     f"""
 SELECT {limit} AS limit_minutes, count(*) AS binge_plays, count(DISTINCT user_id) AS binge_users,

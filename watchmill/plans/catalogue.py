@@ -32,6 +32,11 @@ def catalogue_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return catalogue.duplicate_profile(exported_movies(spark, data_dir))
 
 
+def catalogue_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct, padded, longest and most frequent values per column of the export."""
+    return catalogue.value_profile(exported_movies(spark, data_dir))
+
+
 def movies_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with numeric prices and without duplicate records."""
     return catalogue.distinct_movies(exported_movies(spark, data_dir))
@@ -47,6 +52,11 @@ def catalogue_relisted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.relisted_titles(stored_movies(spark, data_dir))
 
 
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored values that the export would overwrite, field by field, to check before merging it."""
+    return catalogue.field_changes(stored_movies(spark, data_dir), catalogue_csv_load(spark, data_dir))
+
+
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the export into a working copy of the stored catalogue, and say what changed."""
     folder = scratch_path(spark, "catalogue")

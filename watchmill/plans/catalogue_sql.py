@@ -73,3 +73,27 @@ SELECT *, CASE WHEN id NOT IN (SELECT id FROM old_rows) THEN 'inserted'
 FROM new_rows
 UNION ALL
 SELECT *, 'retained' FROM old_rows WHERE id NOT IN (SELECT id FROM new_rows)"""
+
+CATALOGUE_VALUE_PROFILE = f"""
+WITH {RECORDS},
+counted AS (
+    SELECT column_name, value, count(*) AS n
+    FROM (UNPIVOT (SELECT * EXCLUDE (line_id) REPLACE (id::VARCHAR AS id) FROM records)
+          ON COLUMNS(*) INTO NAME column_name VALUE value)
+    GROUP BY ALL)
+SELECT column_name, sum(n)::BIGINT AS filled_rows, count(*) AS distinct_values,
+       coalesce(sum(n) FILTER (value LIKE ' %' OR value LIKE '% '), 0)::BIGINT AS padded_rows,
+       max(length(value))::INT AS max_length, first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_rows
+FROM counted
+GROUP BY column_name"""
+
+CATALOGUE_CHANGES = f"""
+WITH merged AS ({CATALOGUE_UPSERT}),
+least_stored AS (
+    SELECT DISTINCT ON (id) * FROM movies ORDER BY id, title, genres, subscription_price, release_date, country)
+""" + " UNION ALL ".join(
+    f"""
+SELECT id, '{field}' AS field, s.{field} AS old_value, m.{field} AS new_value
+FROM least_stored s JOIN merged m USING (id) WHERE old_value IS DISTINCT FROM new_value"""
+    for field in ("title", "genres", "subscription_price", "release_date", "country")
+)

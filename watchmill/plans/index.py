@@ -5,11 +5,24 @@ from inspect import getdoc, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.plans import audience, binge, catalogue, logs, predictions, streams, warehouse, watch_time, whole_jobs
+from watchmill.plans import (
+    audience,
+    binge,
+    catalogue,
+    logs,
+    predictions,
+    repairs,
+    streams,
+    warehouse,
+    watch_time,
+    whole_jobs,
+)
+
+_MODULES = (whole_jobs, logs, catalogue, repairs, warehouse, watch_time, binge, audience, streams, predictions)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member
-    for module in (whole_jobs, logs, catalogue, warehouse, watch_time, binge, audience, streams, predictions)
+    for module in _MODULES
     for name, member in vars(module).items()
     if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }

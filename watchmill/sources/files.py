@@ -3,12 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.scaling.joins import lookup_join
+from watchmill.scaling.scratch import scratch_table
+from watchmill.scaling.windows import with_running
+
 
 def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
     """Text files as one ``line`` per row. Without a ``separator``, LF, CR and CRLF all end a line."""
     return spark.read.text(path, lineSep=separator).select(F.col("value").alias("line"))
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as ``line_id`` and ``line``, numbered from 1 through the files in the order of their paths.
+
+    Only the sizes of the files' splits are put in order. A line's number follows from its place in its split.
+    """
+    split = ["file_path", "file_block_start"]
+    places = [*(f"_metadata.{name}" for name in split), F.monotonically_increasing_id().alias("serial")]
+    lines = scratch_table(read_lines(spark, path).select("line", *places), "lines")
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+    ends = with_running(splits, None, split, sums={"last_line_id": F.col("lines")})
+    line_id = F.col("last_line_id") - (F.col("last_serial") - F.col("serial"))
+    return lookup_join(lines, ends, split).select(line_id.alias("line_id"), "line")
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column to a new folder of text files."""
     lines.select("line").write.text(path)

@@ -1,19 +1,24 @@
-"""The service's four archive tables, each stored as ``<name>.parquet`` in one data folder."""
+"""The service's four archive tables, each a Parquet file or folder in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.schemas import LOG_LINE, MOVIE
 from watchmill.sources.catalogue_csv import parse_catalogue
 
+LOG_TABLE = "server_logs.parquet"
+EXPORT_TABLE = "movies_csv.parquet"
+MOVIE_TABLE = "movies.parquet"
+PLAY_TABLE = "play_history.parquet"
+
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw server log: ``line_id``, the ``file_date`` on which the line arrived, and the ``line``."""
-    return spark.read.schema(LOG_LINE).parquet(f"{data_dir}/server_logs.parquet")
+    return spark.read.schema(LOG_LINE).parquet(f"{data_dir}/{LOG_TABLE}")
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest CSV export of the catalogue: ``line_id`` and ``line``."""
-    return spark.read.schema("line_id bigint, line string").parquet(f"{data_dir}/movies_csv.parquet")
+    return spark.read.schema("line_id bigint, line string").parquet(f"{data_dir}/{EXPORT_TABLE}")
 
 
 def exported_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +28,11 @@ def exported_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue that belongs to the play history, typed but not cleaned."""
-    return spark.read.schema(MOVIE).parquet(f"{data_dir}/movies.parquet")
+    return spark.read.schema(MOVIE).parquet(f"{data_dir}/{MOVIE_TABLE}")
 
 
 def play_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived plays, with the same columns as plays parsed from the log."""
     schema = "user_id bigint, movie_id bigint, duration_watched bigint, start_time string"
-    plays = spark.read.schema(schema).parquet(f"{data_dir}/play_history.parquet")
+    plays = spark.read.schema(schema).parquet(f"{data_dir}/{PLAY_TABLE}")
     return plays.withColumnRenamed("start_time", "timestamp")
