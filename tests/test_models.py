@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.odd_tables import SHARED_ACCOUNT
+from tests.odd_tables import SHARED_ACCOUNT, write_tables
 from tests.support import assert_same_rows, movies_of, plays_of, rows_of, run_sql
 from watchmill.models import anomalies, churn, continuation, demand, genres, recommendations, segments
 from watchmill.plans import predictions
@@ -63,6 +63,15 @@ class TestRecommendations:
         assert Counter(user for user, _ in chosen) == {2: 3, 3: 10}
         assert all(movie in unseen[user] for user, movie in chosen)
 
+    def test_a_viewer_of_only_what_everyone_saw_gets_the_rest(self, spark):
+        chosen = recommendations.recommend(plays_of(spark, (1, 7, 1, ""), (2, 7, 1, ""), (2, 8, 1, "")))
+        assert rows_of(chosen.drop("score")) == [(1, 1, 8)]
+
+    def test_plays_from_the_cutoff_on_change_nothing(self, spark, odd_tables, tmp_path):
+        earlier = query(f"SELECT * FROM play_history WHERE start_time < '{TRAINING_CUTOFF}'", odd_tables)
+        from_earlier = predictions.movie_recommendations(spark, write_tables(tmp_path, play_history=earlier))
+        assert rows_of(predictions.movie_recommendations(spark, odd_tables)) == rows_of(from_earlier)
+
 
 class TestContinuation:
     LABELS = f"""

@@ -115,6 +115,12 @@ def test_a_visit_grows_until_a_pause_of_20_minutes(spark, tmp_path):
     assert feed.close() == visits == feed.repeat_last_batch()
 
 
+def test_an_endless_play_is_set_aside(spark, tmp_path):
+    feed = Feed(spark, tmp_path, UserVisits)
+    assert feed.deliver(1, play_line(1, 8, 2**63 - 1, "2026-01-01 10:00:00")) == []
+    assert rows_of(feed.start().not_on_time().select("line_id")) == [(100,)]
+
+
 @pytest.mark.parametrize("job", [ErrorCounts, OverloadAlerts, FailedStarts, DistinctPlays, BingeCounts, UserVisits])
 def test_a_stream_has_an_empty_result_before_any_file_arrives(spark, tmp_path, job):
     assert Feed(spark, tmp_path, job).catch_up() == []

@@ -50,7 +50,7 @@ def message(line: Column) -> Column:
 
 def message_fields(line: Column) -> Column:
     """The fields of the line's message as an array, without trailing empty ones."""
-    trimmed = F.when(line.endswith("|"), F.rtrim(line, F.lit("|"))).otherwise(line)
+    trimmed = F.when(line.endswith("|"), F.btrim(line, F.lit("|"))).otherwise(line)
     return F.split(message(trimmed), r"\|")
 
 

@@ -8,6 +8,8 @@ from watchmill.functions.numbers import floor_div
 SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+# Stands in for the end of a play that is too long to have one.
+LAST_SECOND = 2**63 - 1
 
 # yyyy-MM-dd HH:mm:ss. The calendar has no year 0; whether the day exists is left to the cast.
 _WELL_FORMED = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"

@@ -7,7 +7,7 @@ gives the load at every instant, without ever comparing two plays.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.times import SECONDS_PER_MINUTE, day_of
+from watchmill.functions.times import LAST_SECOND, day_of, end_second
 from watchmill.operators.plays import timed_plays
 from watchmill.scaling.sampling import thin
 from watchmill.scaling.scratch import checkpoint
@@ -16,12 +16,13 @@ from watchmill.scaling.windows import with_running
 
 def _load_changes(plays: DataFrame) -> DataFrame:
     """Two rows for each timed play of positive ``length``: the ``second`` and the ``change`` of the load."""
-    start, length, change = F.col("start"), F.col("length"), F.col("change")
+    start, end, change = F.col("start"), F.col("end"), F.col("change")
     return (
         timed_plays(plays.where(F.col("duration_watched") > 0))
-        .withColumn("length", F.col("duration_watched") * SECONDS_PER_MINUTE)
+        .withColumn("end", F.coalesce(end_second(start, F.col("duration_watched")), F.lit(LAST_SECOND)))
         .withColumn("change", F.explode(F.lit([1, -1])))
-        .select("user_id", F.when(change > 0, start).otherwise(start + length).alias("second"), change, length)
+        .withColumns({"second": F.when(change > 0, start).otherwise(end), "length": end - start})
+        .select("user_id", "second", change, "length")
     )
 
 
@@ -32,7 +33,7 @@ def net_watch_time(plays: DataFrame) -> DataFrame:
     loads = with_running(
         _load_changes(plays), "user_id", ["second", "change"], {"load": change}, sample=_load_changes(thin(plays))
     )
-    # The time in between is the sum of the instants at which the screen goes off, less those at which it goes on.
+    # The net time is the sum of the instants at which the screen goes off, less those at which it goes on.
     screen_switches = (load == 0) | (load == change)
     return loads.groupBy("user_id").agg(
         F.sum(F.when(change > 0, F.col("length"))).alias("gross_seconds"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watchmill.functions import log_fields
 from watchmill.functions.numbers import floor_div, total
-from watchmill.functions.times import SECONDS_PER_HOUR, end_second, logged_time
+from watchmill.functions.times import LAST_SECOND, SECONDS_PER_HOUR, end_second, logged_time
 from watchmill.operators.logs import error_lines
 from watchmill.operators.plays import timed_plays
 from watchmill.scaling.columns import with_columns_once
@@ -95,7 +95,7 @@ def errors_during_plays(plays: DataFrame, errors: DataFrame) -> DataFrame:
     """
     start, end, sign = F.col("start"), F.col("end"), F.col("sign")
     length = F.greatest("duration_watched", F.lit(0))
-    spans = timed_plays(plays).withColumn("end", F.coalesce(end_second(start, length), F.lit(2**63 - 1)))
+    spans = timed_plays(plays).withColumn("end", F.coalesce(end_second(start, length), F.lit(LAST_SECOND)))
     edges = spans.withColumn("sign", F.explode(F.lit([1, -1]))).select(
         "user_id", *_on_timeline(F.when(sign > 0, start).otherwise(end), asks=True), "movie_id", "end", sign
     )

@@ -13,6 +13,9 @@ from watchmill.streaming.inbox import LogInbox
 
 NOT_ON_TIME = "not_on_time"
 
+# Every partition of a stream's state is saved in every batch, so state that does not grow with traffic gets few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 
 def _run_to_end(queries: Sequence[StreamingQuery]) -> None:
     """Wait for all queries. As soon as one fails, stop the others and raise its error."""

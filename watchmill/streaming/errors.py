@@ -17,13 +17,15 @@ from watchmill.scaling.columns import with_columns_once
 from watchmill.scaling.scratch import checkpoint
 from watchmill.sources.partitioned import PartitionedTable
 from watchmill.sources.snapshots import SnapshotTable
-from watchmill.streaming.base import NOT_ON_TIME, LogStream, PunctualStream
+from watchmill.streaming.base import NOT_ON_TIME, SMALL_STATE, LogStream, PunctualStream
 from watchmill.streaming.inbox import LogInbox, is_on_time, split_by_punctuality, with_log_watermark
 
 
 class ErrorCounts(LogStream):
     """The number of errors per code and the days on which it was first and last seen, published per batch."""
 
+    settings = SMALL_STATE
+
     def __init__(self, inbox: LogInbox, folder: str):
         super().__init__(inbox, folder)
         self._counts = SnapshotTable(self.spark, self.path("error_counts"))
@@ -55,6 +57,8 @@ class OverloadAlerts(PunctualStream):
     on-time lines can fall into its window, so it is never revised.
     """
 
+    settings = SMALL_STATE
+
     def __init__(self, inbox: LogInbox, folder: str, min_errors: int = 3, one_in: int = 5):
         super().__init__(inbox, folder)
         self._min_errors = min_errors

@@ -14,7 +14,7 @@ from watchmill.scaling.scratch import checkpoint
 from watchmill.schemas import LOG_LINE, PLAY, WAREHOUSE_ROW
 from watchmill.sources.partitioned import PartitionedTable
 from watchmill.sources.warehouse import Warehouse
-from watchmill.streaming.base import LogStream
+from watchmill.streaming.base import SMALL_STATE, LogStream
 from watchmill.streaming.inbox import LogInbox
 from watchmill.streaming.update_table import UpdateTable
 
@@ -46,6 +46,8 @@ class GenreWatchTime(LogStream):
     and day, whatever the traffic.
     """
 
+    settings = SMALL_STATE
+
     def __init__(self, inbox: LogInbox, folder: str, movies: DataFrame):
         super().__init__(inbox, folder)
         self._mentions = checkpoint(genre_mentions(movies))

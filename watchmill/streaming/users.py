@@ -17,6 +17,8 @@ from watchmill.streaming.inbox import LogInbox, split_by_punctuality, with_log_w
 from watchmill.streaming.update_table import UpdateTable
 
 VISIT_IDLE_MINUTES = 20
+# A play of more minutes would end beyond the calendar. It is set aside instead of stopping the stream for good.
+_ENDLESS_MINUTES = 10**10
 
 
 class UserVisits(PunctualStream):
@@ -36,7 +38,8 @@ class UserVisits(PunctualStream):
     }
 
     def _appended(self, arrivals: DataFrame) -> dict[str, DataFrame]:
-        on_time, others = split_by_punctuality(parse_plays(arrivals), F.col("timestamp"))
+        usable_time = F.when(F.col("duration_watched") <= _ENDLESS_MINUTES, F.col("timestamp"))
+        on_time, others = split_by_punctuality(parse_plays(arrivals), usable_time)
         plays = on_time.select("user_id", "time", F.greatest("duration_watched", F.lit(0)).alias("minutes"))
         length = F.col("minutes") * SECONDS_PER_MINUTE
         # Spark merges sessions that touch, so one second less lets a pause of exactly 20 minutes divide.
