@@ -9,7 +9,7 @@ import pytest
 from tests.support import error_line, frame_of, play_line, rows_of
 from watchmill.cli import jobs, query, stream, upkeep
 from watchmill.jobs.context import Report
-from watchmill.plans.index import QUERIES
+from watchmill.plans.index import QUERIES, parameters_of
 from watchmill.schemas import LOG_LINE
 from watchmill.sources.catalogue_csv import HEADER
 from watchmill.streaming.inbox import LogInbox
@@ -36,10 +36,10 @@ def inputs(tmp_path):
 class TestWholeJobs:
     @pytest.fixture
     def run(self, spark, inputs, tmp_path):
-        def run_job(number):
+        def run_job(*arguments):
             printed = io.StringIO()
             report = Report(printed)
-            outcome = jobs.dispatch([number, *inputs, "--output", str(tmp_path)], report, lambda: spark)
+            outcome = jobs.dispatch([*arguments, *inputs, "--output", str(tmp_path)], report, lambda: spark)
             assert (outcome.status, outcome.exit_code) == ("done", 0)
             return report.figures, printed.getvalue()
 
@@ -68,7 +68,8 @@ class TestWholeJobs:
         assert rows_of(ranking) == [("Crime", 60, 1, 1), ("Drama", 60, 1, 2)]
 
     def test_binge_job(self, run, spark, tmp_path):
-        figures, printed = run("4")
+        figures, printed = run("4", "--users", "5", "999")
+        assert spark.read.parquet(str(tmp_path / "checked_users")).count() == 4
         assert figures == {"plays": 4}
         assert "-10.0" in printed.partition("negative gaps")[2]
         assert rows_of(spark.read.parquet(str(tmp_path / "top_binge_users"))) == [(1, 999, 1)]
@@ -106,6 +107,19 @@ def test_a_query_is_stored_under_its_name(spark, small_tables, tmp_path):
     assert rows_of(stored) == rows_of(QUERIES["log_health_totals"](spark, small_tables))
 
 
+def test_a_query_takes_parameters_and_shows_its_plan(spark, small_tables, tmp_path, capsys):
+    query.main(["top_genres", "--data", small_tables, "--output", str(tmp_path), "--set", "count=3", "--explain"])
+    assert spark.read.parquet(str(tmp_path / "top_genres")).count() == 3
+    assert "Physical Plan" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if parameters_of(name)])
+def test_an_unknown_parameter_is_refused(name, capsys):
+    with pytest.raises(SystemExit):
+        query.main([name, "--data", "unused", "--set", "colour=red"])
+    assert "no parameter colour" in capsys.readouterr().err
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, inputs, tmp_path):
     inbox = str(tmp_path / "inbox")
     LogInbox(spark, inbox).deliver(frame_of(spark, LOG_LINE, [(1, date(2025, 11, 13), LOG[0])]))

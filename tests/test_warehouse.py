@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, data_files, movies_of, plan_of, plays_of, rows_of, run_sql
 from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW
-from watchmill.operators.enrichment import warehouse_rows
+from watchmill.operators.enrichment import enrich_plays, with_year
 from watchmill.plans.common_sql import WAREHOUSE
 from watchmill.plans.warehouse import warehouse_compaction
 from watchmill.schemas import WAREHOUSE_ROW
@@ -25,7 +25,7 @@ def rows(spark):
     movies = movies_of(spark, *((n, "title", None, "$1", None, country) for n, country in enumerate(COUNTRIES)))
     times = ["2024-12-31 23:59:59", "2025-01-01", "N/A"]
     plays = plays_of(spark, *((1, movie, 10, time) for movie in range(len(COUNTRIES)) for time in times))
-    return warehouse_rows(plays, movies).select(*WAREHOUSE_ROW.names)
+    return enrich_plays(with_year(plays), movies).select(*WAREHOUSE_ROW.names)
 
 
 @pytest.fixture

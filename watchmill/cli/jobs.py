@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.jobs import binge_ranking, catalogue_cleaning, error_report, genre_ranking, warehouse_loading
-from watchmill.jobs.context import JobContext, Report
+from watchmill.jobs.context import CHECKED_USERS, JobContext, Report
 from watchmill.session import build_session
 
 
@@ -48,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--catalogue", help="CSV files of the movie catalogue")
     parser.add_argument("--output", help="the folder below which the job writes")
     parser.add_argument("--line-ends", choices=_LINE_ENDS, default="any", help="what ends a line of input")
+    parser.add_argument("--users", type=int, nargs="+", default=CHECKED_USERS, help="whose plays job 4 lists")
     return parser
 
 
@@ -69,8 +70,15 @@ def dispatch(
         report.say(f"{parser.format_usage()}Job {options.number} needs {' and '.join(missing)}.")
         return Outcome(options.number, None, "usage", 1, None)
 
-    line_separator = _LINE_ENDS[options.line_ends]
-    context = JobContext(get_session(), options.output, options.logs, options.catalogue, line_separator, report)
+    context = JobContext(
+        spark=get_session(),
+        output=options.output,
+        logs=options.logs,
+        catalogue=options.catalogue,
+        line_separator=_LINE_ENDS[options.line_ends],
+        report=report,
+        checked_users=options.users,
+    )
     result_rows = job.run(context).count()
     report.say(f"{job.name} is done: {result_rows} rows below {options.output}")
     return Outcome(options.number, job.name, "done", 0, result_rows)

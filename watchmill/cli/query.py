@@ -3,13 +3,21 @@
 import argparse
 import sys
 from collections.abc import Sequence
+from datetime import date
+from typing import Any
 
 from watchmill.jobs.context import Report
-from watchmill.plans.index import QUERIES, summary_of
+from watchmill.plans.index import QUERIES, parameters_of, summary_of
 from watchmill.session import build_session
 from watchmill.sources.files import store
 
 _PREVIEW_ROWS = 20
+_READERS = {
+    int: int,
+    str: str,
+    date: date.fromisoformat,
+    Sequence[int]: lambda text: [int(item) for item in text.split(",")],
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -17,21 +25,41 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("name", nargs="?", choices=QUERIES, metavar="name", help="the query to run")
     parser.add_argument("--data", help="the folder of the archive tables")
     parser.add_argument("--output", help="write the result as Parquet to a folder of the query's name below this one")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
+    parser.add_argument("--explain", action="store_true", help="also print the schema and the plan of the last step")
     return parser
 
 
+def _parameter_values(name: str, settings: Sequence[str]) -> dict[str, Any]:
+    readers = {parameter.name: _READERS[parameter.annotation] for parameter in parameters_of(name)}
+    values = {}
+    for parameter, _, text in (setting.partition("=") for setting in settings):
+        if parameter not in readers:
+            raise ValueError(f"{name} has no parameter {parameter}")
+        values[parameter] = readers[parameter](text)
+    return values
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run from the command line, and return the exit code."""
     parser, report = _parser(), Report(sys.stdout)
     options = parser.parse_args(arguments)
     if options.name is None:
         for name in QUERIES:
-            report.say(f"{name}: {summary_of(name)}")
+            parameters = "".join(f" [{parameter.name}]" for parameter in parameters_of(name))
+            report.say(f"{name}: {summary_of(name)}{parameters}")
         return 0
     if options.data is None:
         parser.error("a query needs --data")
+    try:
+        values = _parameter_values(options.name, options.set)
+    except ValueError as error:
+        parser.error(str(error))
 
-    result = QUERIES[options.name](build_session(), options.data)
+    result = QUERIES[options.name](build_session(), options.data, **values)
+    if options.explain:
+        result.printSchema()
+        result.explain("formatted")
     if options.output:
         result = store(result, f"{options.output.rstrip('/')}/{options.name}")
     report.preview(options.name, result, _PREVIEW_ROWS)

@@ -26,8 +26,8 @@ _PATHS = {
 
 
 def _load(spark: SparkSession, options: argparse.Namespace, report: Report) -> None:
-    plays, movies = parse_plays(read_lines(spark, options.logs)), read_catalogue(spark, options.catalogue)
-    added = warehouse_loading.load_delivery(Warehouse(spark, options.warehouse), options.delivery, plays, movies)
+    lines, movies = read_lines(spark, options.logs), read_catalogue(spark, options.catalogue)
+    added = warehouse_loading.load_delivery(Warehouse(spark, options.warehouse), options.delivery, lines, movies)
     report.say(f"Delivery {options.delivery} {'is now' if added else 'was already'} loaded.")
 
 

@@ -1,7 +1,5 @@
 """The binge job: the users who most often start another play soon after the last one."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from watchmill.jobs.context import JobContext
@@ -10,12 +8,9 @@ from watchmill.operators.plays import parse_plays
 from watchmill.scaling.scratch import scratch_table
 from watchmill.sources.files import store
 
-# A shared account whose plays overlap, which makes it a good check of the gap arithmetic.
-CHECKED_USERS = (999,)
-
 
-def run(context: JobContext, checked_users: Sequence[int] = CHECKED_USERS) -> DataFrame:
-    """Store and return the ten leading users. The plays of ``checked_users`` are stored too, for inspection."""
+def run(context: JobContext) -> DataFrame:
+    """Store and return the ten leading users. The plays of the checked users are stored too, for inspection."""
     report = context.report
     plays = scratch_table(parse_plays(context.log_lines()), "plays")
     report.figure("plays", plays.count())
@@ -24,7 +19,7 @@ def run(context: JobContext, checked_users: Sequence[int] = CHECKED_USERS) -> Da
     report.preview("Leading binge users", leaders.orderBy("position"), 10)
     report.preview("The first three", leaders.orderBy("position"), 3)
 
-    timelines = store(binge.user_timelines(plays, checked_users), context.output_path("checked_users"))
+    timelines = store(binge.user_timelines(plays, context.checked_users), context.output_path("checked_users"))
     in_order = timelines.orderBy("user_id", "position")
     report.preview("Plays of the checked users", in_order, 30)
     report.preview("Their negative gaps", in_order.where("is_overlap"), 5)

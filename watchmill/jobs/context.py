@@ -1,6 +1,7 @@
 """What a job is given: a session, the places of its files, and somewhere to report."""
 
 import sys
+from collections.abc import Sequence
 from contextlib import redirect_stdout
 from dataclasses import dataclass, field
 from typing import Any, TextIO
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from watchmill.sources.catalogue_csv import read_catalogue
 from watchmill.sources.files import read_lines
 
+# A shared account whose plays overlap, which makes it a good check of the gap arithmetic.
+CHECKED_USERS = (999,)
+
 _PREVIEW_WIDTH = 100
 
 
@@ -46,7 +50,7 @@ class Report:
 class JobContext:
     """``logs`` and ``catalogue`` are files, folders or patterns; a job may need only one of them.
 
-    Every job writes below ``output``, into folders of its own.
+    Every job writes below ``output``, into folders of its own. The binge job lists the ``checked_users``.
     """
 
     spark: SparkSession
@@ -55,6 +59,7 @@ class JobContext:
     catalogue: str | None = None
     line_separator: str | None = None
     report: Report = field(default_factory=Report)
+    checked_users: Sequence[int] = CHECKED_USERS
 
     def log_lines(self) -> DataFrame:
         """The raw log, one ``line`` per row."""

@@ -6,8 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from watchmill.functions.times import month_label
 from watchmill.jobs.context import JobContext
-from watchmill.operators.enrichment import warehouse_rows
-from watchmill.operators.plays import parse_plays
+from watchmill.operators.enrichment import enrich_log, enrich_plays, with_year
 from watchmill.scaling.scratch import checkpoint
 from watchmill.schemas import WAREHOUSE_ROW
 from watchmill.sources.warehouse import Warehouse
@@ -18,7 +17,7 @@ MONTHLY_WAREHOUSE_ROW = StructType([StructField("load_month", StringType()), *WA
 def run(context: JobContext) -> DataFrame:
     """Build the warehouse anew from the log and the catalogue, and return what reads back."""
     warehouse = Warehouse(context.spark, context.output_path("warehouse"))
-    warehouse.replace(warehouse_rows(parse_plays(context.log_lines()), checkpoint(context.movies())))
+    warehouse.replace(with_year(enrich_log(context.log_lines(), checkpoint(context.movies()))))
     stored = warehouse.read()
     # Counting the stored files reads only their footers, where counting the join would parse the log again.
     context.report.figure("joined_rows", stored.count())
@@ -26,14 +25,17 @@ def run(context: JobContext) -> DataFrame:
     return stored
 
 
-def load_delivery(warehouse: Warehouse, delivery: str, plays: DataFrame, movies: DataFrame) -> bool:
-    """Enrich and add ``plays`` under the name ``delivery``, unless that is loaded; say whether they were added."""
-    return not warehouse.is_loaded(delivery) and warehouse.add_delivery(delivery, warehouse_rows(plays, movies))
+def load_delivery(warehouse: Warehouse, delivery: str, lines: DataFrame, movies: DataFrame) -> bool:
+    """Add the plays in ``lines`` under the name ``delivery``, unless that is loaded; say whether they were added."""
+    if warehouse.is_loaded(delivery):
+        return False
+    return warehouse.add_delivery(delivery, with_year(enrich_log(lines, movies)))
 
 
 def refresh_year(warehouse: Warehouse, year: int, plays: DataFrame, movies: DataFrame) -> None:
     """Rebuild one year against the catalogue ``movies``. ``plays`` must include all plays of that year."""
-    warehouse.replace_year(year, warehouse_rows(plays, checkpoint(movies)))
+    of_year = with_year(plays).where(F.col("year") == year)
+    warehouse.replace_year(year, enrich_plays(of_year, checkpoint(movies)))
 
 
 def delivery_months(lines: DataFrame) -> list[str]:
@@ -46,7 +48,7 @@ def load_month(warehouse: Warehouse, lines: DataFrame, movies: DataFrame, month:
     """Add the plays in the log files of one month, unless they are loaded; say whether they were added."""
     first_day = F.lit(f"{month}-01").cast("date")
     delivery = lines.where(F.col("file_date").between(first_day, F.last_day(first_day))).select("line")
-    return load_delivery(warehouse, month, parse_plays(delivery).withColumn("load_month", F.lit(month)), movies)
+    return load_delivery(warehouse, month, delivery.withColumn("load_month", F.lit(month)), movies)
 
 
 def load_new_months(warehouse: Warehouse, lines: DataFrame, movies: DataFrame) -> list[str]:

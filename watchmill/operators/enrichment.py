@@ -7,15 +7,20 @@ from watchmill.functions.log_fields import is_info
 from watchmill.functions.numbers import total
 from watchmill.functions.times import lenient_year
 from watchmill.operators.catalogue import listed_movies, movie_genres
-from watchmill.operators.plays import with_play_fields
+from watchmill.operators.plays import parse_plays, sample_plays, with_play_fields
 from watchmill.scaling.joins import lookup_join
 from watchmill.schemas import MOVIE
 
 
-def enrich_plays(plays: DataFrame, movies: DataFrame) -> DataFrame:
-    """Pair each play with every catalogue row of its movie. Plays of unlisted movies drop out."""
+def enrich_plays(plays: DataFrame, movies: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Pair each play with every catalogue row of its movie, uncleaned. Plays of unlisted movies drop out."""
     lookup = movies.where(F.col("id").isNotNull()).withColumn("movie_id", F.col("id"))
-    return lookup_join(plays, lookup, "movie_id").select(*plays.columns, *movies.columns)
+    return lookup_join(plays, lookup, "movie_id", sample=sample).select(*plays.columns, *movies.columns)
+
+
+def enrich_log(lines: DataFrame, movies: DataFrame) -> DataFrame:
+    """``enrich_plays`` for the plays in the log. Columns other than ``line`` are passed through."""
+    return enrich_plays(parse_plays(lines), movies, sample_plays(lines))
 
 
 def with_year(plays: DataFrame) -> DataFrame:
@@ -23,11 +28,6 @@ def with_year(plays: DataFrame) -> DataFrame:
     return plays.withColumn("year", lenient_year(F.col("timestamp")))
 
 
-def warehouse_rows(plays: DataFrame, movies: DataFrame) -> DataFrame:
-    """Enriched plays with their year. Catalogue values stay as they were exported."""
-    return enrich_plays(with_year(plays), movies)
-
-
 def with_genre(plays: DataFrame, movies: DataFrame) -> DataFrame:
     """Each play once per distinct ``genre`` of its movie. Plays of movies without genres drop out."""
     return lookup_join(plays, movie_genres(movies), "movie_id")

@@ -8,6 +8,7 @@ from watchmill.functions.log_fields import DURATION_LABEL, ERROR_PREFIX, MOVIE_L
 from watchmill.functions.numbers import strict_long, total
 from watchmill.functions.times import logged_day, logged_second
 from watchmill.scaling.columns import with_columns_once
+from watchmill.scaling.sampling import thin
 from watchmill.schemas import PLAY
 
 
@@ -55,6 +56,11 @@ def parse_plays(lines: DataFrame) -> DataFrame:
     return with_play_fields(candidates).where(F.col("reason").isNull()).drop("line", "reason")
 
 
+def sample_plays(lines: DataFrame) -> DataFrame:
+    """The sample that tells which users and movies are large. Only the sampled lines are parsed for it."""
+    return parse_plays(thin(lines))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that no job uses, being neither plays nor ``[ERROR]`` lines, each with the ``reason``."""
     others = with_play_fields(lines.where(~F.col("line").startswith(ERROR_PREFIX)))

@@ -5,18 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.jobs.binge_ranking import CHECKED_USERS
+from watchmill.jobs.context import CHECKED_USERS
 from watchmill.operators import binge, binge_graph, errors
-from watchmill.operators.plays import parse_plays
-from watchmill.scaling.sampling import thin
+from watchmill.operators.plays import parse_plays, sample_plays
 from watchmill.schemas import PLAY
 from watchmill.sources.tables import log_lines, play_history, stored_movies
 
 
 def _logged_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = log_lines(spark, data_dir).drop("file_date")
-    # Thinning the lines instead of the plays means that the whole log is parsed only once.
-    return binge.with_gaps(parse_plays(lines), sample=parse_plays(thin(lines)))
+    return binge.with_gaps(parse_plays(lines), sample_plays(lines))
 
 
 def _archived_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The ready-made queries by name, for callers that are handed a name as text."""
 
 from collections.abc import Callable
-from inspect import getdoc, isfunction
+from inspect import Parameter, getdoc, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +31,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 def summary_of(name: str) -> str:
     """One line on what the query called ``name`` returns."""
     return getdoc(QUERIES[name]).splitlines()[0]
+
+
+def parameters_of(name: str) -> list[Parameter]:
+    """What the query called ``name`` takes beyond the session and the data folder. All of it is optional."""
+    return list(signature(QUERIES[name]).parameters.values())[2:]

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 
 from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW, load_month, load_new_months, refresh_year
 from watchmill.operators import enrichment
-from watchmill.operators.plays import parse_plays, quality_profile
+from watchmill.operators.plays import quality_profile
 from watchmill.scaling.scratch import checkpoint, scratch_path
 from watchmill.schemas import WAREHOUSE_FOLDERS
 from watchmill.sources.tables import exported_movies, log_lines, play_history, stored_movies
 from watchmill.sources.warehouse import Warehouse
 
 
-def _logged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_plays(log_lines(spark, data_dir).select("line"))
-
-
 def _folder_totals(rows: DataFrame, *by: str, also: tuple[Column, ...] = ()) -> DataFrame:
     return rows.groupBy(*by, *WAREHOUSE_FOLDERS).agg(
         F.count("*").alias("row_count"), *also, F.sum("duration_watched").alias("total_minutes")
@@ -27,7 +23,8 @@ def _folder_totals(rows: DataFrame, *by: str, also: tuple[Column, ...] = ()) ->
 
 def enriched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged play with every exported record of its movie."""
-    return enrichment.enrich_plays(_logged_plays(spark, data_dir), checkpoint(exported_movies(spark, data_dir)))
+    movies = checkpoint(exported_movies(spark, data_dir))
+    return enrichment.enrich_log(log_lines(spark, data_dir).select("line"), movies)
 
 
 def play_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,7 @@ def warehouse_year_refresh(spark: SparkSession, data_dir: str, year: int = 2025)
     """Store the archived plays, rebuild one year against the latest export, and total what is stored."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     plays = play_history(spark, data_dir)
-    warehouse.replace(enrichment.warehouse_rows(plays, stored_movies(spark, data_dir)))
+    warehouse.replace(enrichment.enrich_plays(enrichment.with_year(plays), stored_movies(spark, data_dir)))
     refresh_year(warehouse, year, plays, exported_movies(spark, data_dir))
     return _folder_totals(warehouse.read(), also=(F.count_distinct("movie_id").alias("movie_count"),))
 

@@ -51,9 +51,9 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return limit > 0 and lookup.agg(total(_bytes_of(F.struct("*"), lookup.schema))).first()[0] <= limit
 
 
-def _hot_key_lanes(facts: DataFrame, keys: list[str]) -> dict[int, int]:
+def _hot_key_lanes(sample: DataFrame, keys: list[str]) -> dict[int, int]:
     """The hashes of the keys that are too frequent for one task, and how many tasks each should get."""
-    seen = Counter(row.key_hash for row in draw(thin(facts).select(F.xxhash64(*keys).alias("key_hash"))))
+    seen = Counter(row.key_hash for row in draw(sample.select(F.xxhash64(*keys).alias("key_hash"))))
     return {value: n // SAMPLES_PER_SLICE for value, n in seen.items() if n >= 2 * SAMPLES_PER_SLICE}
 
 
@@ -71,18 +71,21 @@ def _salted_join(
     return salted.join(copied.hint("merge"), [*keys, _LANE], how).drop(_LANE)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | list[str], how: JoinKind = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: JoinKind = "inner", sample: DataFrame | None = None
+) -> DataFrame:
     """Join ``on`` columns that have the same names and types on both sides.
 
     The lookup is broadcast if it measures small enough. Otherwise both sides are shuffled, with the hot
-    keys of ``facts`` salted. Measuring reads the lookup once more, so checkpoint a costly one.
+    keys of ``facts`` salted. Measuring reads the lookup once more, so checkpoint a costly one. ``sample``
+    stands in for ``thin(facts)`` where the caller has a cheaper way to it.
     """
     keys = [on] if isinstance(on, str) else on
     if facts.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"The types of {keys} differ between the two sides of the join.")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how, _hot_key_lanes(facts, keys))
+    return _salted_join(facts, lookup, keys, how, _hot_key_lanes(thin(facts) if sample is None else sample, keys))
 
 
 def stream_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -103,7 +106,7 @@ class RepeatedJoin:
 
     @cached_property
     def _hot(self) -> dict[int, int]:
-        return _hot_key_lanes(self._facts, self._keys)
+        return _hot_key_lanes(thin(self._facts), self._keys)
 
     def join(self, lookup: DataFrame, max_rows: int, how: JoinKind = "inner") -> DataFrame:
         """Join a lookup that has only numeric columns and is known to have at most ``max_rows`` rows."""

@@ -17,6 +17,11 @@ NOT_ON_TIME = "not_on_time"
 SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
 
+def batch_name(batch_id: int) -> str:
+    """The name under which a batch's output is stored. Names sort in the order of the batches."""
+    return f"{batch_id:012d}"
+
+
 def _run_to_end(queries: Sequence[StreamingQuery]) -> None:
     """Wait for all queries. As soon as one fails, stop the others and raise its error."""
     try:

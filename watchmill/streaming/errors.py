@@ -9,16 +9,15 @@ from pyspark.sql.types import StructType
 
 from watchmill.functions import log_fields
 from watchmill.functions.numbers import percentage
-from watchmill.functions.times import day_of, logged_time
+from watchmill.functions.times import day_of
 from watchmill.operators.errors import FAILED_START_SECONDS, error_events, failed_starts
 from watchmill.operators.logs import error_lines, valid_lines
 from watchmill.operators.plays import parse_plays
-from watchmill.scaling.columns import with_columns_once
 from watchmill.scaling.scratch import checkpoint
 from watchmill.sources.partitioned import PartitionedTable
 from watchmill.sources.snapshots import SnapshotTable
-from watchmill.streaming.base import NOT_ON_TIME, SMALL_STATE, LogStream, PunctualStream
-from watchmill.streaming.inbox import LogInbox, is_on_time, split_by_punctuality, with_log_watermark
+from watchmill.streaming.base import NOT_ON_TIME, SMALL_STATE, LogStream, PunctualStream, batch_name
+from watchmill.streaming.inbox import LogInbox, split_by_punctuality, with_log_watermark
 
 
 class ErrorCounts(LogStream):
@@ -102,19 +101,21 @@ class FailedStarts(PunctualStream):
         self._flagged.create()
 
     @staticmethod
-    def _events(arrivals: DataFrame) -> DataFrame:
-        """Plays and errors together. Errors are the rows without a ``movie_id``."""
-        lines = arrivals.withColumn("text", F.col("line"))
-        plays = with_columns_once(parse_plays(lines), time=logged_time(F.col("timestamp")))
-        errors = error_events(lines).withColumnRenamed("error_time", "time")
-        both = plays.unionByName(errors, allowMissingColumns=True)
-        return both.select("line_id", "file_date", F.col("text").alias("line"), "user_id", "movie_id", "time")
+    def _events(arrivals: DataFrame) -> list[DataFrame]:
+        """The plays and errors that are on time, and those that are not. Errors have no ``movie_id``."""
+        time_text = log_fields.time_field(log_fields.message(F.col("line")))
+        return [
+            parse_plays(lines).unionByName(error_events(lines), allowMissingColumns=True)
+            for lines in split_by_punctuality(arrivals.withColumn("text", F.col("line")), time_text)
+        ]
 
     def _appended(self, arrivals: DataFrame) -> dict[str, DataFrame]:
-        return {NOT_ON_TIME: self._events(arrivals).where(~is_on_time(F.col("time")))}
+        _, others = self._events(arrivals)
+        return {NOT_ON_TIME: others.select("line_id", "file_date", F.col("text").alias("line"))}
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        usable = self._events(arrivals).where(is_on_time(F.col("time")) & F.col("user_id").isNotNull()).drop("line")
+        on_time, _ = self._events(arrivals)
+        usable = on_time.dropna(subset="user_id").select("line_id", "file_date", "user_id", "movie_id", "time")
         closing = arrivals.where("end_of_log").select("end_of_log")
         settle = usable.unionByName(closing, allowMissingColumns=True).writeStream.foreachBatch(self._take_batch)
         return {"failed_starts": settle, **super()._writers(arrivals)}
@@ -124,7 +125,7 @@ class FailedStarts(PunctualStream):
         # A play is filed under the last day on which an error can still match it.
         reach = F.when(F.col("movie_id").isNotNull(), FAILED_START_SECONDS).otherwise(0)
         events = batch.where(F.col("time").isNotNull()).withColumn("day", day_of(F.unix_seconds("time") + reach))
-        self._waiting.add_delivery(f"{batch_id:012d}", events)
+        self._waiting.add_delivery(batch_name(batch_id), events)
 
         newest_file, closed = batch.agg(F.max("file_date"), F.bool_or("end_of_log")).first()
         if closed:
@@ -134,13 +135,14 @@ class FailedStarts(PunctualStream):
 
     def _settle_before(self, first_open_day: date) -> None:
         """Each settlement is a delivery named for its first open day, so the last one says where to go on."""
+        if self._flagged.is_loaded(first_open_day.isoformat()):
+            return
         since = F.lit(max(self._flagged.loaded_deliveries(), default=date.min.isoformat())).cast("date")
         day, is_play = F.col("day"), F.col("movie_id").isNotNull()
         complete = self._waiting.read().where(day < F.lit(first_open_day))
         starts = complete.where(is_play & (day >= since)).withColumn("start", F.unix_seconds("time"))
         errors = complete.where(~is_play & (day >= F.date_sub(since, 1))).withColumnRenamed("time", "error_time")
-        if not self._flagged.is_loaded(first_open_day.isoformat()):
-            self._flagged.add_delivery(first_open_day.isoformat(), failed_starts(starts, errors))
+        self._flagged.add_delivery(first_open_day.isoformat(), failed_starts(starts, errors))
 
     def result(self) -> DataFrame:
         """The flagged plays of all settled days."""

@@ -42,16 +42,14 @@ class LogInbox:
         return self.spark.readStream.schema(_ARRIVAL).options(**self._options).parquet(self._path)
 
 
-def is_on_time(time: Column) -> Column:
-    """Whether an event has a time, and it falls on the ``file_date`` of its line or on the day before."""
-    days_late = F.datediff("file_date", day_of(F.unix_seconds(time)))
-    return F.coalesce(days_late.between(0, 1), F.lit(False))
-
-
 def split_by_punctuality(events: DataFrame, time_text: Column) -> tuple[DataFrame, DataFrame]:
-    """The events that are on time, with that ``time``, and the others unchanged."""
+    """The events that are on time, with that ``time``, and the others unchanged.
+
+    An event is on time if its time is readable and falls on the ``file_date`` of its line or on the day before.
+    """
     timed = with_columns_once(events, time=logged_time(time_text))
-    on_time = is_on_time(F.col("time"))
+    days_late = F.datediff("file_date", day_of(F.unix_seconds("time")))
+    on_time = F.coalesce(days_late.between(0, 1), F.lit(False))
     return timed.where(on_time), timed.where(~on_time).drop("time")
 
 

@@ -7,14 +7,14 @@ from pyspark.sql.types import StructType
 
 from watchmill.functions.times import logged_day
 from watchmill.operators.catalogue import genre_mentions
-from watchmill.operators.enrichment import warehouse_rows
+from watchmill.operators.enrichment import enrich_log, with_year
 from watchmill.operators.plays import parse_plays, timed_plays
 from watchmill.scaling.joins import stream_lookup_join
 from watchmill.scaling.scratch import checkpoint
 from watchmill.schemas import LOG_LINE, PLAY, WAREHOUSE_ROW
 from watchmill.sources.partitioned import PartitionedTable
 from watchmill.sources.warehouse import Warehouse
-from watchmill.streaming.base import SMALL_STATE, LogStream
+from watchmill.streaming.base import SMALL_STATE, LogStream, batch_name
 from watchmill.streaming.inbox import LogInbox
 from watchmill.streaming.update_table import UpdateTable
 
@@ -27,12 +27,13 @@ class WarehouseIngest(LogStream):
         self._movies = checkpoint(movies)
         schema = StructType([LOG_LINE["line_id"], *WAREHOUSE_ROW])
         self.warehouse = Warehouse(self.spark, self.path("warehouse"), schema)
+        self.warehouse.create()
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"warehouse": parse_plays(arrivals).writeStream.foreachBatch(self._take_batch)}
+        return {"warehouse": arrivals.select("line_id", "line").writeStream.foreachBatch(self._take_batch)}
 
-    def _take_batch(self, plays: DataFrame, batch_id: int) -> None:
-        self.warehouse.add_delivery(f"{batch_id:012d}", warehouse_rows(plays, self._movies))
+    def _take_batch(self, lines: DataFrame, batch_id: int) -> None:
+        self.warehouse.add_delivery(batch_name(batch_id), with_year(enrich_log(lines, self._movies)))
 
     def result(self) -> DataFrame:
         """The stored rows, each with the ``line_id`` of its play."""
@@ -89,7 +90,7 @@ class DistinctPlays(LogStream):
         distinct = plays.groupBy(*PLAY.names).agg(F.min("file_date").alias("first_file_date"))
         arrived = checkpoint(distinct.withColumn("week", F.trunc(logged_day(F.col("timestamp")), "week")))
         new = arrived.join(self._plays.read_folders_of(arrived), PLAY.names, "left_anti")
-        self._plays.add_delivery(f"{batch_id:012d}", new)
+        self._plays.add_delivery(batch_name(batch_id), new)
 
     def result(self) -> DataFrame:
         """The distinct plays so far."""

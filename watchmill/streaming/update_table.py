@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchmill.sources.folders import Folder
+from watchmill.streaming.base import batch_name
 
 _WRITTEN = "WRITTEN"
 _WHOLE = "WHOLE"
@@ -27,7 +28,7 @@ class UpdateTable:
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Store the new rows of a batch; usable with ``foreachBatch``. A repeated batch changes nothing."""
-        batch = self._root / f"{batch_id:012d}"
+        batch = self._root / batch_name(batch_id)
         if batch.is_marked(_WRITTEN):
             # A stateful stream commits its state only when its output has been read to the end.
             changes.write.format("noop").mode("append").save()

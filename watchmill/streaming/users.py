@@ -12,7 +12,7 @@ from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import checkpoint
 from watchmill.schemas import PLAY
 from watchmill.sources.partitioned import PartitionedTable
-from watchmill.streaming.base import NOT_ON_TIME, LogStream, PunctualStream
+from watchmill.streaming.base import NOT_ON_TIME, LogStream, PunctualStream, batch_name
 from watchmill.streaming.inbox import LogInbox, split_by_punctuality, with_log_watermark
 from watchmill.streaming.update_table import UpdateTable
 
@@ -92,7 +92,7 @@ class BingeCounts(LogStream):
 
     def _take_batch(self, plays: DataFrame, batch_id: int) -> None:
         plays = checkpoint(plays)
-        self._plays.add_delivery(f"{batch_id:012d}", plays)
+        self._plays.add_delivery(batch_name(batch_id), plays)
 
         touched = checkpoint(plays.select("user_id", "stretch", "month").distinct())
         affected = lookup_join(self._plays.read_folders_of(touched), touched, ["user_id", "stretch"], "left_semi")
