@@ -45,7 +45,7 @@ def is_error(line: Column) -> Column:
 
 def message(line: Column) -> Column:
     """Everything after the first space; null if there is no space."""
-    return F.get(F.split(line, " ", 2), 1)
+    return F.when(line.contains(" "), F.substr(line, F.instr(line, " ") + 1))
 
 
 def message_fields(line: Column) -> Column:

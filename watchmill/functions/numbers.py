@@ -1,5 +1,7 @@
 """Strict readers for the integers and prices that arrive as text."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ _PADDED_NUMBER = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 def strict_long(text: Column) -> Column:
     """An optional sign and ASCII digits within 64 bits as a bigint; null for anything else."""
     # The cast is strict except that it forgives padding. Looking at both ends is cheaper than a pattern.
-    unpadded = (text >= "+") & (text < ":") & F.ascii(F.substring(text, -1, 1)).between(ord("0"), ord("9"))
+    unpadded = (text >= "+") & (text < ":") & F.lit(digits).contains(F.substring(text, -1, 1))
     return F.when(unpadded, text.try_cast("bigint"))
 
 

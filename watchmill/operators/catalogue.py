@@ -1,5 +1,7 @@
 """Cleaning, profiling and merging the movie catalogue, and the per-movie facts that other reports use."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def price_totals(movies: DataFrame, *by: str) -> DataFrame:
 
 def relisted_titles(movies: DataFrame) -> DataFrame:
     """The ids that share a release date and a title, apart from ASCII case and spacing, with another id."""
-    lower_case = F.translate("title", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lower_case = F.translate("title", ascii_uppercase, ascii_lowercase)
     listings = checkpoint(
         movies.dropna(subset=["id", "title", "release_date"])
         .select(F.trim(F.regexp_replace(lower_case, " +", " ")).alias("title_key"), "release_date", "id")
