@@ -2,6 +2,9 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tests.support import error_line, rows_of
 from watchmill.cli import upkeep
 from watchmill.plans.catalogue import catalogue_csv_load
@@ -31,8 +34,10 @@ def test_each_day_is_archived_once_and_the_table_serves_as_an_inbox(spark, tmp_p
     assert rows_of(counts.result()) == [("503", 4, date(2026, 1, 1), date(2026, 1, 2))]
 
 
-def test_an_export_replaces_the_previous_one(spark, tmp_path):
-    for title in ("old", "new"):
-        (tmp_path / "export.csv").write_text(f"id,title\n7,{title},,,,")
-        upkeep.main(["archive-export", "--catalogue", str(tmp_path / "export.csv"), "--data", str(tmp_path)])
-    assert rows_of(catalogue_csv_load(spark, str(tmp_path)).select("line_id", "title")) == [(2, "new")]
+def test_an_export_is_archived_and_not_overwritten(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("id,title\n7,Salt,,,,")
+    arguments = ["archive-export", "--catalogue", str(tmp_path / "export.csv"), "--data", str(tmp_path)]
+    upkeep.main(arguments)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        upkeep.main(arguments)
+    assert rows_of(catalogue_csv_load(spark, str(tmp_path)).select("line_id", "title")) == [(2, "Salt")]

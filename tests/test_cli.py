@@ -12,6 +12,7 @@ from watchmill.jobs.context import Report
 from watchmill.plans.index import QUERIES, parameters_of
 from watchmill.schemas import LOG_LINE
 from watchmill.sources.catalogue_csv import HEADER
+from watchmill.sources.snapshots import SnapshotTable
 from watchmill.streaming.inbox import LogInbox
 
 LOG = [
@@ -45,6 +46,10 @@ class TestWholeJobs:
 
         return run_job
 
+    @pytest.fixture
+    def published(self, spark, tmp_path):
+        return lambda name: SnapshotTable(spark, str(tmp_path / name)).read()
+
     def test_log_job(self, run, tmp_path):
         figures, printed = run("1")
         assert figures.items() >= {"raw_lines": 9, "valid_lines": 8, "discarded_lines": 1, "lines_503": 2}.items()
@@ -53,26 +58,26 @@ class TestWholeJobs:
         written = "".join(path.read_text() for path in (tmp_path / "error_counts").glob("part-*"))
         assert sorted(written.split()) == ["500,1", "503,2"]
 
-    def test_catalogue_job(self, run, spark, tmp_path):
+    def test_catalogue_job(self, run, published):
         figures, printed = run("2")
         expected = {"total_rows": 3, "duplicate_rows": 1, "exact_sum": Decimal("34.97"), "null_genres": 0}
         assert figures.items() >= expected.items()
         assert "subscription_price: double" in printed
-        clean = spark.read.parquet(str(tmp_path / "clean_catalogue")).select("genres", "subscription_price")
+        clean = published("clean_catalogue").select("genres", "subscription_price")
         assert rows_of(clean) == [*[("-Unknown-", 9.99)] * 2, ("Drama|Crime", 14.99)]
 
-    def test_genre_job(self, run, spark, tmp_path):
+    def test_genre_job(self, run, published):
         figures, _ = run("3")
         assert figures.items() >= {"info_lines": 5, "plays": 4, "catalogue_rows": 3, "joined_rows": 4}.items()
-        ranking = spark.read.parquet(str(tmp_path / "genre_ranking"))
+        ranking = published("genre_ranking")
         assert rows_of(ranking) == [("Crime", 60, 1, 1), ("Drama", 60, 1, 2)]
 
-    def test_binge_job(self, run, spark, tmp_path):
+    def test_binge_job(self, run, published):
         figures, printed = run("4", "--users", "5", "999")
-        assert spark.read.parquet(str(tmp_path / "checked_users")).count() == 4
+        assert published("checked_users").count() == 4
         assert figures == {"plays": 4}
         assert "-10.0" in printed.partition("negative gaps")[2]
-        assert rows_of(spark.read.parquet(str(tmp_path / "top_binge_users"))) == [(1, 999, 1)]
+        assert rows_of(published("top_binge_users")) == [(1, 999, 1)]
 
     def test_warehouse_job_run_twice(self, run, tmp_path):
         assert run("5")[0] == run("5")[0] == {"joined_rows": 4}
@@ -101,15 +106,15 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert list(listed) == list(QUERIES)
 
 
-def test_a_query_is_stored_under_its_name(spark, small_tables, tmp_path):
-    assert query.main(["log_health_totals", "--data", small_tables, "--output", str(tmp_path)]) == 0
-    stored = spark.read.parquet(str(tmp_path / "log_health_totals"))
+def test_the_result_of_a_query_is_stored(spark, small_tables, tmp_path):
+    assert query.main(["log_health_totals", "--data", small_tables, "--output", str(tmp_path / "out")]) == 0
+    stored = spark.read.parquet(str(tmp_path / "out"))
     assert rows_of(stored) == rows_of(QUERIES["log_health_totals"](spark, small_tables))
 
 
 def test_a_query_takes_parameters_and_shows_its_plan(spark, small_tables, tmp_path, capsys):
-    query.main(["top_genres", "--data", small_tables, "--output", str(tmp_path), "--set", "count=3", "--explain"])
-    assert spark.read.parquet(str(tmp_path / "top_genres")).count() == 3
+    query.main(["top_genres", "--data", small_tables, "--output", f"{tmp_path}/out", "--set", "count=3", "--explain"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
     assert "Physical Plan" in capsys.readouterr().out
 
 

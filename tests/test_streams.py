@@ -133,4 +133,5 @@ def test_an_update_table_keeps_the_latest_row_of_each_key_across_folds(spark, tm
         table.update(frame_of(spark, schema, changes), batch_id)
     table.update(frame_of(spark, schema, [(4, -1)]), 4)
     assert rows_of(table.read()) == [(1, 1), (2, 2), (3, None), (4, 5)]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"000000000004"}
+    [only_folder] = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert only_folder.startswith("000000000004")

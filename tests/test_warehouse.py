@@ -92,7 +92,8 @@ class TestDeliveries:
         assert warehouse.add_delivery("a", rows)
         assert rows_of(warehouse.read()) == rows_of(rows)
 
-    def test_a_stop_between_two_moved_folders_doubles_nothing(self, warehouse, rows, monkeypatch):
+    @pytest.mark.parametrize("refresh_meanwhile", [False, True])
+    def test_a_stop_between_two_moved_folders_doubles_nothing(self, warehouse, rows, monkeypatch, refresh_meanwhile):
         move = Folder.move_data_into
 
         def move_one_year(folder, target):
@@ -102,6 +103,8 @@ class TestDeliveries:
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(Folder, "move_data_into", move_one_year)
             warehouse.add_delivery("a", rows)
+        if refresh_meanwhile:
+            warehouse.replace_year(2025, rows)
         warehouse.add_delivery("a", rows)
         assert rows_of(warehouse.read()) == rows_of(rows)
 

@@ -24,7 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="watchmill-query", description=__doc__)
     parser.add_argument("name", nargs="?", choices=QUERIES, metavar="name", help="the query to run")
     parser.add_argument("--data", help="the folder of the archive tables")
-    parser.add_argument("--output", help="write the result as Parquet to a folder of the query's name below this one")
+    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     parser.add_argument("--explain", action="store_true", help="also print the schema and the plan of the last step")
     return parser
@@ -61,7 +61,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.printSchema()
         result.explain("formatted")
     if options.output:
-        result = store(result, f"{options.output.rstrip('/')}/{options.name}")
+        result = store(result, options.output)
     report.preview(options.name, result, _PREVIEW_ROWS)
     return 0
 

@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, ["warehouse"], "merge the warehouse's small files")
     archive_log = add("archive-log", _archive_log, ["data", "logs"], "add the log files of one day, exactly once")
     archive_log.add_argument("day", type=date.fromisoformat, help="the day of the files, as yyyy-mm-dd")
-    add("archive-export", _archive_export, ["data", "catalogue"], "replace the archived catalogue export")
+    add("archive-export", _archive_export, ["data", "catalogue"], "add the export to an archive that has none")
     return parser
 
 

@@ -25,5 +25,5 @@ def archive_log(spark: SparkSession, path: str, file_date: date, data_dir: str)
 
 
 def archive_export(spark: SparkSession, path: str, data_dir: str) -> None:
-    """Store the CSV files of a catalogue export in place of the previous export."""
+    """Store the CSV files of a catalogue export. An export that is archived already is never overwritten."""
     store(read_numbered_lines(spark, path), f"{data_dir}/{EXPORT_TABLE}")

@@ -6,7 +6,6 @@ from watchmill.jobs.context import JobContext
 from watchmill.operators import binge
 from watchmill.operators.plays import parse_plays
 from watchmill.scaling.scratch import scratch_table
-from watchmill.sources.files import store
 
 
 def run(context: JobContext) -> DataFrame:
@@ -15,11 +14,11 @@ def run(context: JobContext) -> DataFrame:
     plays = scratch_table(parse_plays(context.log_lines()), "plays")
     report.figure("plays", plays.count())
 
-    leaders = store(binge.top_binge_users(binge.with_gaps(plays)), context.output_path("top_binge_users"))
+    leaders = context.publish("top_binge_users", binge.top_binge_users(binge.with_gaps(plays)))
     report.preview("Leading binge users", leaders.orderBy("position"), 10)
     report.preview("The first three", leaders.orderBy("position"), 3)
 
-    timelines = store(binge.user_timelines(plays, context.checked_users), context.output_path("checked_users"))
+    timelines = context.publish("checked_users", binge.user_timelines(plays, context.checked_users))
     in_order = timelines.orderBy("user_id", "position")
     report.preview("Plays of the checked users", in_order, 30)
     report.preview("Their negative gaps", in_order.where("is_overlap"), 5)

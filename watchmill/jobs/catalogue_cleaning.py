@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from watchmill.jobs.context import JobContext
 from watchmill.operators import catalogue
 from watchmill.scaling.scratch import checkpoint
-from watchmill.sources.files import store
 
 
 def run(context: JobContext) -> DataFrame:
@@ -16,7 +15,7 @@ def run(context: JobContext) -> DataFrame:
     report.summary(catalogue.duplicate_profile(movies))
     report.summary(catalogue.price_totals(movies).select("exact_sum", "float_sum"))
 
-    clean = store(catalogue.clean_catalogue(movies), context.output_path("clean_catalogue"))
+    clean = context.publish("clean_catalogue", catalogue.clean_catalogue(movies))
     null_genres = clean.where(F.col("genres").isNull()).count()
     report.figure("null_genres", null_genres)
     if null_genres:

@@ -19,5 +19,4 @@ def upsert_export(catalogue: SnapshotTable, export: DataFrame, set_aside: Snapsh
         export.select(*MOVIE.names, F.lit("export").alias("origin"))
     )
     set_aside.publish(both.where(F.col("id").isNull()))
-    catalogue.publish(merge_export(stored, export))
-    return catalogue.read()
+    return catalogue.publish(merge_export(stored, export))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.sources.catalogue_csv import read_catalogue
 from watchmill.sources.files import read_lines
+from watchmill.sources.snapshots import SnapshotTable
 
 # A shared account whose plays overlap, which makes it a good check of the gap arithmetic.
 CHECKED_USERS = (999,)
@@ -76,3 +77,7 @@ class JobContext:
     def output_path(self, name: str) -> str:
         """The folder for the output called ``name``."""
         return f"{self.output.rstrip('/')}/{name}"
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the next version of the output called ``name``, and return what reads back."""
+        return SnapshotTable(self.spark, self.output_path(name)).publish(rows)

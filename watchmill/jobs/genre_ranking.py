@@ -6,7 +6,6 @@ from watchmill.jobs.context import JobContext
 from watchmill.operators.enrichment import reconcile_join, tally_info_lines
 from watchmill.operators.watch_time import genre_ranking
 from watchmill.scaling.scratch import checkpoint
-from watchmill.sources.files import store
 
 
 def run(context: JobContext) -> DataFrame:
@@ -18,6 +17,6 @@ def run(context: JobContext) -> DataFrame:
     movies = checkpoint(context.movies().select("id", "genres"))
     context.report.summary(reconcile_join(per_movie, movies))
 
-    ranking = store(genre_ranking(per_movie, movies), context.output_path("genre_ranking"))
+    ranking = context.publish("genre_ranking", genre_ranking(per_movie, movies))
     context.report.preview("Leading genres", ranking.orderBy("position"), 10)
     return ranking

@@ -6,7 +6,7 @@ from watchmill.jobs.catalogue_update import upsert_export
 from watchmill.operators import catalogue
 from watchmill.scaling.scratch import scratch_path
 from watchmill.sources.catalogue_csv import malformed_lines, parse_catalogue
-from watchmill.sources.files import store_quarantine
+from watchmill.sources.files import store
 from watchmill.sources.snapshots import SnapshotTable
 from watchmill.sources.tables import export_lines, exported_movies, stored_movies
 
@@ -19,7 +19,7 @@ def catalogue_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the malformed lines of the export with their reasons, and return them."""
     malformed = malformed_lines(export_lines(spark, data_dir))
-    return store_quarantine(malformed, scratch_path(spark, "catalogue-quarantine"))
+    return store(malformed, scratch_path(spark, "catalogue-quarantine"), folders=["reason"])
 
 
 def catalogue_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchmill.jobs.context import Report
 from watchmill.operators import errors, logs, plays, templates
 from watchmill.scaling.scratch import scratch_path
-from watchmill.sources.files import store_quarantine
+from watchmill.sources.files import store
 from watchmill.sources.tables import log_lines
 
 
@@ -42,7 +42,7 @@ def plays_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that the jobs drop, report how many there are per reason, and return them."""
     rejected = plays.rejected_lines(log_lines(spark, data_dir).drop("file_date"))
-    stored = store_quarantine(rejected, scratch_path(spark, "log-quarantine"))
+    stored = store(rejected, scratch_path(spark, "log-quarantine"), folders=["reason"])
     Report().preview("Quarantined lines", stored.groupBy("reason").count().orderBy("reason"), 10)
     return stored
 

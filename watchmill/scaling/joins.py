@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from watchmill.functions.numbers import total
-from watchmill.scaling.sampling import SAMPLES_PER_SLICE, draw, thin
+from watchmill.scaling.sampling import SAMPLES_PER_SLICE, draw, parallelism, thin
 
 BROADCAST_LIMIT_SETTING = "spark.watchmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -94,6 +94,8 @@ def stream_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by:
         return facts.join(F.broadcast(lookup), key)
     salted = facts.withColumn(_LANE, F.pmod(F.hash(spread_by), F.lit(_STREAM_LANES)))
     copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_LANES - 1))))
+    # The number of tasks is fixed here, because a stream may run with only as many as its state needs.
+    salted, copied = (side.repartition(parallelism(facts.sparkSession), key, _LANE) for side in (salted, copied))
     return salted.join(copied.hint("merge"), [key, _LANE]).drop(_LANE)
 
 

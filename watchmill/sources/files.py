@@ -1,5 +1,7 @@
 """Plain text and Parquet folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,13 +49,7 @@ def read_error_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a result as Parquet in place of earlier output, and return what reads back."""
-    rows.write.mode("overwrite").parquet(path)
+def store(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Write a result as Parquet to a new path, in ``folders`` by some columns, and return what reads back."""
+    rows.write.partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def store_quarantine(rejected: DataFrame, path: str) -> DataFrame:
-    """Write rejected lines to a new folder with one subfolder per ``reason``, and return what reads back."""
-    rejected.write.partitionBy("reason").parquet(path)
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)

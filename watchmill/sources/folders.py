@@ -75,8 +75,8 @@ class Folder:
 class WorkFolder(Folder):
     """A folder with a new random name, made by this run. No other kind of folder can be discarded."""
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, (parent / uuid.uuid4().hex).path)
+    def __init__(self, parent: Folder, prefix: str = ""):
+        super().__init__(parent.spark, (parent / f"{prefix}{uuid.uuid4().hex}").path)
         self.create()
 
     def discard(self) -> None:

@@ -29,12 +29,12 @@ class RowCountMismatch(RuntimeError):
     """A rewrite does not hold as many rows per folder as its source."""
 
 
-def write_balanced(rows: DataFrame, target: Folder, folders: Sequence[str]) -> None:
-    """Write ``rows`` as all that ``target`` holds. A small folder goes to one task and a large one to many."""
+def write_balanced(rows: DataFrame, target: Folder, folders: Sequence[str], mode: str = "error") -> None:
+    """Write ``rows`` in folders below ``target``. A small folder goes to one task and a large one to many."""
     writer = rows.hint("rebalance", *folders).write.partitionBy(*folders).option("partitionOverwriteMode", "static")
     # Opening a file takes time however few rows it gets, so small folders should not queue up in one task.
     with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
-        writer.mode("overwrite").parquet(target.path)
+        writer.mode(mode).parquet(target.path)
 
 
 class PartitionedTable:
@@ -62,7 +62,7 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of the whole table, including its record of deliveries."""
-        write_balanced(rows.select(*self._schema.names), self._root, self._folders)
+        write_balanced(rows.select(*self._schema.names), self._root, self._folders, "overwrite")
 
     def is_loaded(self, delivery: str) -> bool:
         """Whether all rows of ``delivery`` are stored."""
@@ -82,17 +82,21 @@ class PartitionedTable:
             return False
         self._finish_compactions()
         record = self._record_of(delivery)
-        staged = next((attempt for attempt in record.subfolders() if attempt.is_marked(_STAGED)), None)
-        if staged is None:
-            staged = WorkFolder(record)
-            write_balanced(rows.select(*self._schema.names), staged / "rows", self._folders)
-            staged.mark(_STAGED)
-        (staged / "rows").move_data_into(self._root)
-        record.mark(_LOADED)
-        if isinstance(staged, WorkFolder):
-            staged.discard()
+        if not self._move_in(record):
+            attempt = WorkFolder(record)
+            write_balanced(rows.select(*self._schema.names), attempt / "rows", self._folders)
+            attempt.mark(_STAGED)
+            self._move_in(record)
+            attempt.discard()
         return True
 
+    def recover(self) -> None:
+        """Finish any compaction, and any move of a delivery, that a stopped run left half done."""
+        self._finish_compactions()
+        for record in self._deliveries.subfolders():
+            if not record.is_marked(_LOADED):
+                self._move_in(record)
+
     def folder_sizes(self) -> DataFrame:
         """The ``row_count`` and the number of data ``files`` of each folder, as they are now."""
         files = self._scan(self._root).groupBy(*self._folders, "_metadata.file_name").count()
@@ -130,6 +134,15 @@ class PartitionedTable:
             raise ValueError(f"{delivery!r} cannot name a delivery; use letters, digits, dots and hyphens.")
         return self._deliveries / delivery
 
+    def _move_in(self, record: Folder) -> bool:
+        """Complete a delivery if some attempt has written all its rows, and say whether one has."""
+        for attempt in record.subfolders():
+            if attempt.is_marked(_STAGED):
+                (attempt / "rows").move_data_into(self._root)
+                record.mark(_LOADED)
+                return True
+        return False
+
     def _scan(self, folder: Folder) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(folder.path)
 

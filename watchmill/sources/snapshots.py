@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchmill.sources.files import store
 from watchmill.sources.folders import Folder
 
 _COMPLETE = "COMPLETE"
@@ -28,12 +29,13 @@ class SnapshotTable:
         """Whether a version has been published."""
         return self._current() is not None
 
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows`` the current version. They may be derived from the version that they replace."""
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the current version and return it. They may be derived from the version that they replace."""
         number = max((int(version.name) for version in self._versions()), default=0) + 1
         version = self._root / f"{number:010d}"
-        rows.write.parquet(version.path)
+        stored = store(rows, version.path)
         version.mark(_COMPLETE)
+        return stored
 
     def read(self) -> DataFrame:
         """The current version."""

@@ -18,7 +18,7 @@ class Warehouse(PartitionedTable):
     @classmethod
     def as_stored(cls, spark: SparkSession, path: str) -> "Warehouse":
         """An existing warehouse with every column that any of its files has, so that a rewrite loses none."""
-        cls(spark, path)._finish_compactions()
+        cls(spark, path).recover()
         stored = spark.read.option("mergeSchema", True).parquet(path).schema
         added = [field for field in stored if field.name not in WAREHOUSE_ROW.names]
         return cls(spark, path, StructType([*added, *WAREHOUSE_ROW]))
@@ -34,9 +34,9 @@ class Warehouse(PartitionedTable):
 
     def replace_year(self, year: int, rows: DataFrame) -> None:
         """Store the ``rows`` of one year in place of all that year's folders. Other years are not touched."""
-        self._finish_compactions()
+        self.recover()
         of_year = rows.where(F.col("year") == year).select(*self._schema.names).drop("year")
-        write_balanced(of_year, self._year_folder(year), ["country"])
+        write_balanced(of_year, self._year_folder(year), ["country"], "overwrite")
 
     def _year_folder(self, year: int) -> Folder:
         return self._root / f"year={year:d}"

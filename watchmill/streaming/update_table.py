@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from watchmill.sources.folders import Folder
+from watchmill.sources.folders import Folder, WorkFolder
 from watchmill.streaming.base import batch_name
 
 _WRITTEN = "WRITTEN"
@@ -28,16 +28,16 @@ class UpdateTable:
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Store the new rows of a batch; usable with ``foreachBatch``. A repeated batch changes nothing."""
-        batch = self._root / batch_name(batch_id)
-        if batch.is_marked(_WRITTEN):
+        earlier, prefix = self._live_batches(), f"{batch_name(batch_id)}-"
+        if any(batch.name.startswith(prefix) for batch in earlier):
             # A stateful stream commits its state only when its output has been read to the end.
             changes.write.format("noop").mode("append").save()
             return
-        earlier = self._live_batches()
-        folds = len(earlier) >= self._fold_every
+        folds, stamp = len(earlier) >= self._fold_every, {"batch_id": F.lit(batch_id)}
         if folds:
-            changes = self._latest(self._scan(earlier).unionByName(changes.withColumn("batch_id", F.lit(batch_id))))
-        changes.withColumn("batch_id", F.lit(batch_id)).to(self._schema).write.mode("overwrite").parquet(batch.path)
+            changes = self._latest(self._scan(earlier).unionByName(changes.withColumns(stamp)))
+        batch = WorkFolder(self._root, prefix)
+        changes.withColumns(stamp).to(self._schema).write.mode("append").parquet(batch.path)
         if folds:
             batch.mark(_WHOLE)
         batch.mark(_WRITTEN)
