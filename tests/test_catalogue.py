@@ -17,7 +17,7 @@ RECORDS = {
     '"+02","",#,null,\\N, ': (2, None, "#", "null", "\\N", " "),
     '3,a,b,c,d,"never, closed': (3, "a", "b", "c", "d", "never, closed"),
     '4,a,b,c,d,"': (4, "a", "b", "c", "d", None),
-    f"5,{'x' * 50_000},,,,": (5, "x" * 50_000, None, None, None, None),
+    '5,"' + "x," * 50_000 + '",,,,': (5, "x," * 50_000, None, None, None, None),
 }
 MALFORMED = {
     "1,a,b,c,d": "too_few_fields",
@@ -26,6 +26,7 @@ MALFORMED = {
     "\t": "too_few_fields",
     "1,a,b,c,d,e,": "too_many_fields",
     "x,a,b,c,d,e,f": "too_many_fields",
+    "1,a,b,c,d,e" * 10_000: "too_many_fields",
     " 1,a,b,c,d,e": "bad_id",
     "1.0,a,b,c,d,e": "bad_id",
     "#1,a,b,c,d,e": "bad_id",

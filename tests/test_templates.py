@@ -38,6 +38,10 @@ def test_traces_of_any_depth_share_a_template_and_their_last_frame_counts(spark)
     }
 
 
+def test_a_very_long_message_is_kept_whole(spark):
+    assert templates_of(spark, "Msg:" + "lost packet 17, " * 50_000) == {"lost packet <*>, " * 50_000: 1}
+
+
 def test_every_message_in_the_log_is_counted_once(spark, medium_tables):
     sql = rf"WITH {LEVELS} SELECT count(*) FROM levels WHERE level = 'ERROR' AND regexp_matches(message, '\|Msg:[^|]')"
     messages = error_message_templates(spark, medium_tables).where("source = 'message'")

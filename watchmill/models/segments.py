@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from watchmill.models.fitting import cluster_users
 from watchmill.operators.enrichment import with_genre
+from watchmill.scaling.columns import with_columns_once
 from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import checkpoint
 
@@ -30,11 +31,9 @@ def _mix_vectors(counts: DataFrame) -> DataFrame:
         counts.groupBy("user_id", dimension.alias("dimension"))
         .agg(F.sum("plays").alias("plays"))
         .groupBy("user_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("dimension", "plays"))).alias("mix"),
-            F.sum("plays").alias("all"),
-        )
+        .agg(F.collect_list(F.struct("dimension", "plays")).alias("entries"), F.sum("plays").alias("all"))
     )
+    users = with_columns_once(users, mix=F.map_from_entries("entries"))
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(len(leading))),
         lambda index: F.coalesce(F.try_element_at("mix", index), F.lit(0)) / F.col("all"),

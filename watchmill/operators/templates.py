@@ -62,9 +62,10 @@ def _learn_patterns(phrases: DataFrame, min_variants: int) -> DataFrame:
         .groupBy("phrase_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "piece", "count"))).alias("tokens"),
-            F.get(F.sort_array(F.collect_list("count")), (F.count("count") / 2).cast("int")).alias("typical"),
+            F.sort_array(F.collect_list("count")).alias("counts"),
         )
     )
+    gathered = with_columns_once(gathered, typical=F.get("counts", (F.size("counts") / 2).cast("int")))
 
     def slot_if_rare(token: Column) -> Column:
         return F.when(token["count"] * min_variants <= F.col("typical"), SLOT).otherwise(token["piece"])

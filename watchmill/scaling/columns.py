@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that later filters read their values instead of computing them again.
+    """Add costly columns so that later filters and lambdas read their values instead of computing them again.
 
-    Spark pushes a filter below ``withColumn`` by pasting the column's expression into it, once per mention,
-    which would parse every line several times. It cannot do that across a generator, and a generator of
-    exactly one row stays inside whole-stage code generation. Filters on the other columns still reach
-    the scan.
+    After ``withColumn``, Spark may paste the column's expression into a filter, which then parses a line once
+    per mention, or into a lambda, which then computes it once per array element. It cannot do that across a
+    generator, and a generator of exactly one row stays inside whole-stage code generation. Filters on the
+    other columns still reach the scan.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return rows.select("*", F.inline(F.array(values)))

@@ -5,7 +5,7 @@ of the same file can disagree. Parsing whole lines with ``from_csv`` makes a lin
 for all, and leaves the malformed ones available for quarantine.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.functions.numbers import strict_long
@@ -18,16 +18,24 @@ HEADER = ",".join(MOVIE.names)
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in [*MOVIE.names, "misfit"])
 # A field in quotes, which runs to the end of the line if they are never closed.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\"?)*+"?'
+# On a line with more fields, such as a whole export without line breaks, from_csv fails the job.
+_PARSER_FIELD_LIMIT = 20_480
+
+
+def _field_count(line: Column) -> Column:
+    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
 
 
 def _with_record(lines: DataFrame) -> DataFrame:
     line, record = F.col("line"), F.col("record")
+    is_parsable = (F.octet_length(line) < _PARSER_FIELD_LIMIT) | (_field_count(line) == len(MOVIE))
     parsed = with_columns_once(
         lines.where(~line.rlike(r"\A *\z") & (line != HEADER)),
-        record=F.from_csv(line, _TEXT_FIELDS, {"columnNameOfCorruptRecord": "misfit"}),
+        record=F.when(is_parsable, F.from_csv(line, _TEXT_FIELDS, {"columnNameOfCorruptRecord": "misfit"})),
     )
     id_is_sound = record["id"].isNull() | strict_long(record["id"]).isNotNull()
-    return parsed.withColumn("is_record", record["misfit"].isNull() & id_is_sound)
+    fits = record.isNotNull() & record["misfit"].isNull()
+    return parsed.withColumns({"fits": fits, "is_record": fits & id_is_sound})
 
 
 def parse_catalogue(lines: DataFrame) -> DataFrame:
@@ -47,10 +55,9 @@ def parse_catalogue(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither records, headers nor blank, each with the ``reason``."""
-    fields = F.regexp_count(F.regexp_replace("line", _QUOTED_FIELD, ""), F.lit(",")) + 1
     reason = (
-        F.when(F.col("record.misfit").isNull(), "bad_id")
-        .when(fields < len(MOVIE), "too_few_fields")
+        F.when(F.col("fits"), "bad_id")
+        .when(_field_count(F.col("line")) < len(MOVIE), "too_few_fields")
         .otherwise("too_many_fields")
     )
     return _with_record(lines).where(~F.col("is_record")).select(*lines.columns, reason.alias("reason"))
