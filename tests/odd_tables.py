@@ -33,14 +33,14 @@ _ODD_TIMES = [
     "2025-12-30 25:00:00", "2025-02-30 10:00:00", "2025-12-30 10:00:00.250", " 2025-12-30 10:00:00", "1767088800",
     "30/12/2025 10:00:00", "0000-00-00 00:00:00", "1969-12-31 23:59:30", "2037-01-01 00:00:00", "２０２５", "😀",
 ]
-_TITLES = [None, "Salt", " SALT ", "salt  mine", "Salt Mine", 'The "End", Again', "Été", "Été", "映画", " "]
+_TITLES = [None, "Salt", " SALT ", "salt  mine", "Salt Mine", 'The "End", Again', "Été", "E\u0301te\u0301", "映画", " "]
 _GENRES = [None, "", "Drama", "Drama|Crime", "Drama|Drama", "Crime||Comedy|", " Drama", "drama", "ﬁlm|😀"]
 _PRICES = [None, "$7.99", "7.99", "$$4.5", " $ 12 ", "-$0.005", "$7.995", "1e1", ".5", "free", "$7,99", "€7.99"]
 _RELEASES = [None, "2020-05-01", "2025-07-20", "2025-10-05", "2025-02-30", "2025", "01/05/2020", "TBA"]
 _COUNTRIES = [None, "", "ES", "ES", "ES", " ES", "ES/MX", "Korea, South", "007", "a=b%20"]
 _BROKEN_LOG_LINES = [
     "", "   ", "[INFO]", "[ERROR]", "[INFO] ", "[ERROR] ", "[ERROR]: x|Code:500", "[ERROR]] Code:Code:5,0",
-    "[WARN] 503", "[ERROR] |Code:|", "[ERROR] x|Msg:Code:502", "[ERROR] x|User:1.0|User:2|Code: 503", "�~@",
+    "[WARN] 503", "[ERROR] |Code:|", "[ERROR] x|Msg:Code:502", "[ERROR] x|User:1.0|User:2|Code: 503", "\ufffd~@",
 ]
 _BROKEN_CSV_LINES = [
     "", "  ", "id,title,genres,subscription_price,release_date,country", "1;a;b;c;d;e", "2,a,b,c,d", "2,a,b,c,d,e,",

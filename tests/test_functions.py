@@ -18,7 +18,7 @@ CASES = {
     ),
     numbers.price_as_double: (
         {"$7.99": 7.99, "7.99$": 7.99, "$$7.995": 7.995, " $ 7 \t": 7.0, "-$.5": -0.5, "1$2.": 12.0, "1E2": 100.0},
-        ["", "$", "free", "$7,99", "€7.99", "- 7", "7.9.9", " 7"],
+        ["", "$", "free", "$7,99", "€7.99", "- 7", "7.9.9", "\u00a07"],
     ),
     numbers.price_as_decimal: (
         {"$7.995": Decimal("8.00"), "-$1.005": Decimal("-1.01"), "2.674999": Decimal("2.67"), "5e-3": Decimal("0.01")},

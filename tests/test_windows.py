@@ -14,7 +14,7 @@ ORDER = ["text", "number"]
 
 def _mixed_rows() -> list[tuple]:
     rng = random.Random(11)
-    texts = ["", "a", "B", '"\\', "\0", "é", "￿", "😀"]
+    texts = ["", "a", "B", '"\\', "\0", "é", "\uffff", "😀"]
     keys = [-1] * 10 + [2**63 - 1] * 10 + list(range(10))
     return [(rng.choice(keys), rng.choice(texts), rng.randint(-40, 40)) for _ in range(3_000)]
 

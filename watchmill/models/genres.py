@@ -11,14 +11,7 @@ from watchmill.scaling.scratch import checkpoint
 _SMOOTHING = 10
 # Evidence is added up in fixed point, so that the order of the rows cannot decide a tie.
 _EVIDENCE = "decimal(18,9)"
-
-
-def _clues(plays: DataFrame, movies: DataFrame) -> DataFrame:
-    """The distinct title words and viewers of each movie."""
-    words = F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0))
-    titles = listed_movies(movies).select("movie_id", words.alias("word"))
-    from_titles = titles.select("movie_id", F.lit(False).alias("is_viewer"), F.xxhash64("word").alias("clue"))
-    return from_titles.union(plays.select("movie_id", F.lit(True), "user_id")).distinct()
+_CLUE = ["is_viewer", "clue"]
 
 
 def predict_genres(plays: DataFrame, movies: DataFrame, hold_out: Column | None = None) -> DataFrame:
@@ -29,40 +22,66 @@ def predict_genres(plays: DataFrame, movies: DataFrame, hold_out: Column | None
     """
     held_out = F.lit(False) if hold_out is None else hold_out
     genres = checkpoint(movie_genres(movies))
-    training = genres.where(~held_out)
+    training, targets = genres.where(~held_out), checkpoint(_targets(movies, genres, held_out))
+    training_movies = training.agg(F.count_distinct("movie_id")).first()[0]
+    if not training_movies:
+        return targets.withColumn("predicted_genre", F.lit(None).cast("string"))
+    priors = checkpoint(training.groupBy("genre").agg((F.count("*") / training_movies).alias("prior")))
+
+    clues = checkpoint(_clues(plays, movies))
+    scores = _scores(lookup_join(clues, targets, "movie_id", "left_semi"), _evidence(clues, training, priors))
+    # Of the genres without any evidence only the commonest can win, so it alone need be offered to all.
+    commonest = priors.orderBy(F.desc("prior"), "genre").first()
+    fallback = targets.withColumns({"genre": F.lit(commonest.genre), "score": F.log(F.lit(commonest.prior))})
+    best = F.min_by("genre", F.struct(-F.col("score"), "genre"))
+    return (
+        scores.unionByName(fallback, allowMissingColumns=True)
+        .groupBy("movie_id")
+        .agg(F.bool_or("held_out").alias("held_out"), best.alias("predicted_genre"))
+    )
+
+
+def _targets(movies: DataFrame, genres: DataFrame, held_out: Column) -> DataFrame:
+    """The movies to predict: those without genres, and those that are ``held_out``."""
     labelled = genres.select("movie_id", held_out.alias("held_out")).distinct()
-    targets = checkpoint(
+    return (
         listed_movies(movies)
         .select("movie_id")
         .distinct()
         .join(labelled, "movie_id", "left")
-        .where(~F.col("held_out").eqNullSafe(False))
+        .where(F.col("held_out").isNull() | F.col("held_out"))
         .fillna(False, "held_out")
     )
-    training_movies = training.agg(F.count_distinct("movie_id")).first()[0]
-    if not training_movies:
-        return targets.withColumn("predicted_genre", F.lit(None).cast("string"))
-    priors = checkpoint(training.groupBy("genre").agg((F.count("*") / training_movies).alias("prior")))
 
-    clues, clue = checkpoint(_clues(plays, movies)), ["is_viewer", "clue"]
-    meetings = checkpoint(lookup_join(clues, training, "movie_id").groupBy(*clue, "genre").count())
-    # The log-likelihood ratio of a clue, up to a term that is the same for all genres.
+
+def _clues(plays: DataFrame, movies: DataFrame) -> DataFrame:
+    """The distinct title words and viewers of each movie."""
+    words = F.explode(F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0))
+    titles = listed_movies(movies).select("movie_id", words.alias("word"))
+    from_titles = titles.select("movie_id", F.lit(False).alias("is_viewer"), F.xxhash64("word").alias("clue"))
+    return from_titles.union(plays.select("movie_id", F.lit(True), "user_id")).distinct()
+
+
+def _evidence(clues: DataFrame, training: DataFrame, priors: DataFrame) -> DataFrame:
+    """The log-likelihood ratio of each clue for each genre, up to a term that is the same for all genres."""
+    meetings = checkpoint(lookup_join(clues, training, "movie_id").groupBy(*_CLUE, "genre").count())
     strength = F.log1p(F.col("count") / (_SMOOTHING * F.col("prior"))).cast(_EVIDENCE)
-    evidence = lookup_join(meetings, priors, "genre").select(*clue, "genre", "prior", strength.alias("evidence"))
-    of_targets = lookup_join(clues, targets, "movie_id", "left_semi")
+    return lookup_join(meetings, priors, "genre").select(*_CLUE, "genre", "prior", strength.alias("evidence"))
 
+
+def _scores(clues: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The ``score`` of every genre for which some clue of a movie is evidence."""
     is_viewer = F.col("is_viewer")
-    summed = lookup_join(of_targets, evidence, clue).groupBy("movie_id", "genre", "prior").agg(
-        F.sum(F.when(~is_viewer, F.col("evidence"))).cast("double").alias("from_title"),
-        F.sum(F.when(is_viewer, F.col("evidence"))).cast("double").alias("from_viewers"),
+    summed = (
+        lookup_join(clues, evidence, _CLUE)
+        .groupBy("movie_id", "genre", "prior")
+        .agg(
+            F.sum(F.when(~is_viewer, F.col("evidence"))).cast("double").alias("from_title"),
+            F.sum(F.when(is_viewer, F.col("evidence"))).cast("double").alias("from_viewers"),
+        )
+        .fillna(0)
     )
-    audiences = of_targets.groupBy("movie_id").agg(F.count_if(is_viewer).alias("viewers"))
-    # Of the genres without any evidence only the commonest can win, so it alone need be offered to all.
-    commonest = priors.orderBy(F.desc("prior"), "genre").first()
-    fallback = targets.withColumns({"genre": F.lit(commonest.genre), "prior": F.lit(commonest.prior)})
-    candidates = summed.join(audiences, "movie_id").unionByName(fallback, allowMissingColumns=True).fillna(0)
+    audiences = clues.groupBy("movie_id").agg(F.count_if(is_viewer).alias("viewers"))
     # Viewers are far from independent witnesses, so their weight grows only with the root of their number.
     score = F.log("prior") + F.col("from_title") + F.col("from_viewers") / F.sqrt(F.col("viewers") + 1)
-    return candidates.groupBy("movie_id").agg(
-        F.bool_or("held_out").alias("held_out"), F.min_by("genre", F.struct(-score, "genre")).alias("predicted_genre")
-    )
+    return summed.join(audiences, "movie_id").select("movie_id", "genre", score.alias("score"))

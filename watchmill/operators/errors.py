@@ -4,7 +4,7 @@ Functions that take ``errors`` expect the result of ``error_events``. Plays and
 they are laid on one timeline per user, so the work stays linear for an account with very many of both.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchmill.functions import log_fields
@@ -15,7 +15,8 @@ from watchmill.operators.plays import timed_plays
 from watchmill.scaling.columns import with_columns_once
 from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import checkpoint
-from watchmill.scaling.windows import with_position, with_running
+from watchmill.scaling.timeline import look_ahead
+from watchmill.scaling.windows import with_position
 
 BASELINE_HOURS = 24
 FAILED_START_SECONDS = 120
@@ -76,18 +77,6 @@ def incidents(errors: DataFrame, min_errors: int = 5, surge_factor: int = 3) ->
     return reach.join(leading, "run").drop("run")
 
 
-def _on_timeline(second: Column, asks: bool) -> list[Column]:
-    """A place on a timeline that runs backwards.
-
-    A running aggregate then covers everything at or after a row's second, provided that within one second
-    the rows that ask come after the rows that answer.
-    """
-    return [F.bitwise_not(second).alias("countdown"), F.lit(int(asks)).alias("asks")]
-
-
-_TIMELINE_ORDER = ("countdown", "asks")
-
-
 def errors_during_plays(plays: DataFrame, errors: DataFrame) -> DataFrame:
     """Per movie, the timed plays, those during which their user met an error, and all such meetings.
 
@@ -95,25 +84,19 @@ def errors_during_plays(plays: DataFrame, errors: DataFrame) -> DataFrame:
     """
     start, end, sign = F.col("start"), F.col("end"), F.col("sign")
     length = F.greatest("duration_watched", F.lit(0))
-    spans = timed_plays(plays).withColumn("end", F.coalesce(end_second(start, length), F.lit(LAST_SECOND)))
-    edges = spans.withColumn("sign", F.explode(F.lit([1, -1]))).select(
-        "user_id", *_on_timeline(F.when(sign > 0, start).otherwise(end), asks=True), "movie_id", "end", sign
-    )
-    marks = _user_errors(errors).select("user_id", *_on_timeline(F.col("second"), asks=False), "second")
-    answered = with_running(
-        checkpoint(edges.unionByName(marks, allowMissingColumns=True)),
-        "user_id",
-        _TIMELINE_ORDER,
-        sums={"errors_from_here": 1 - F.col("asks")},
-        minima={"next_error": F.col("second")},
+    edges = (
+        timed_plays(plays)
+        .withColumn("end", F.coalesce(end_second(start, length), F.lit(LAST_SECOND)))
+        .withColumn("sign", F.explode(F.lit([1, -1])))
+        .select("user_id", F.when(sign > 0, start).otherwise(end).alias("second"), "movie_id", end, sign)
     )
     return (
-        answered.where(F.col("asks") == 1)
+        look_ahead(edges, _user_errors(errors), "user_id", {"next_error": F.col("second")}, count="errors_ahead")
         .groupBy("movie_id")
         .agg(
             F.count_if(sign > 0).alias("plays"),
             F.count_if((sign > 0) & (F.col("next_error") < end)).alias("hit_plays"),
-            F.sum(sign * F.col("errors_from_here")).alias("error_hits"),
+            F.sum(sign * F.col("errors_ahead")).alias("error_hits"),
         )
         .withColumn("hit_share", F.col("hit_plays") / F.col("plays"))
     )
@@ -133,16 +116,10 @@ def continue_rate_by_error(gaps: DataFrame, errors: DataFrame) -> DataFrame:
             F.lit(True).alias("continued"),
         ),
     )
-    spans = timed_plays(gaps.select("user_id", F.inline(entries))).select(
-        "user_id", *_on_timeline(F.col("start"), asks=True), "end", "continued"
-    )
-    marks = _user_errors(errors).select(
-        "user_id", *_on_timeline(F.col("second"), asks=False), F.struct("second", "code").alias("error")
-    )
-    timeline = checkpoint(spans.unionByName(marks, allowMissingColumns=True))
+    spans = timed_plays(gaps.select("user_id", F.inline(entries)))
+    starts = spans.select("user_id", F.col("start").alias("second"), "end", "continued")
     return (
-        with_running(timeline, "user_id", _TIMELINE_ORDER, minima={"next_error": F.col("error")})
-        .where(F.col("asks") == 1)
+        look_ahead(starts, _user_errors(errors), "user_id", {"next_error": F.struct("second", "code")})
         .groupBy(F.when(F.col("next_error.second") < F.col("end"), F.col("next_error.code")).alias("code"))
         .agg(F.count_if(~F.col("continued")).alias("plays"), F.count_if("continued").alias("continued_plays"))
         .withColumn("continue_rate", F.col("continued_plays") / F.col("plays"))
@@ -151,17 +128,11 @@ def continue_rate_by_error(gaps: DataFrame, errors: DataFrame) -> DataFrame:
 
 def recovery_times(plays: DataFrame, errors: DataFrame) -> DataFrame:
     """Each error of a known user and time, with the user's next play and the seconds until it started."""
-    start, second = F.col("start"), F.col("second")
-    questions = _user_errors(errors).select("*", *_on_timeline(second, asks=True))
-    starts = timed_plays(plays).select(
-        "user_id", *_on_timeline(start, asks=False), F.struct(start, "movie_id").alias("play")
-    )
-    timeline = checkpoint(questions.unionByName(starts, allowMissingColumns=True))
-    answered = with_running(timeline, "user_id", _TIMELINE_ORDER, minima={"next_play": F.col("play")})
-    return answered.where(F.col("asks") == 1).select(
+    starts = timed_plays(plays).withColumnRenamed("start", "second")
+    return look_ahead(_user_errors(errors), starts, "user_id", {"next_play": F.struct("second", "movie_id")}).select(
         *errors.columns,
         F.col("next_play.movie_id").alias("next_movie_id"),
-        (F.col("next_play.start") - second).alias("wait_seconds"),
+        (F.col("next_play.second") - F.col("second")).alias("wait_seconds"),
     )
 
 
