@@ -4,10 +4,10 @@ Each play adds one to the load when it starts and takes one off when it ends. A
 gives the load at every instant, without ever comparing two plays.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchmill.functions.times import LAST_SECOND, day_of, end_second
+from watchmill.functions.times import LAST_SECOND, SECONDS_PER_DAY, day_of, end_second, start_of_period
 from watchmill.operators.plays import timed_plays
 from watchmill.scaling.sampling import thin
 from watchmill.scaling.scratch import checkpoint
@@ -43,18 +43,32 @@ def net_watch_time(plays: DataFrame) -> DataFrame:
 
 
 def daily_peaks(plays: DataFrame) -> DataFrame:
-    """Per day, the highest load of the whole service at a start, and when it was first reached."""
-    second, load = F.col("second"), F.col("load")
-    per_second = _load_changes(plays).groupBy("second").agg(
-        F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts")
+    """Per day, the highest load of the whole service at a start, and when it was first reached.
+
+    Changes are summed per second first, so a day has at most 86,400 rows however busy it is. Each day finds its
+    highest rise over midnight, and only one row per day is needed to tell the load at midnight.
+    """
+    second, change, rise, starts = F.col("second"), F.col("change"), F.col("rise"), F.col("starts")
+    days = (
+        _load_changes(plays)
+        .groupBy(second)
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("starts"))
+        .withColumn("midnight", start_of_period(second, SECONDS_PER_DAY))
+        .withColumn("rise", F.sum(change).over(Window.partitionBy("midnight").orderBy(second)))
+        .groupBy("midnight")
+        .agg(
+            F.sum(change).alias("change"),
+            F.sum(starts).alias("started_plays"),
+            F.min(F.when(starts > 0, F.struct((-rise).alias("descending"), second, rise))).alias("peak"),
+        )
     )
-    loads = with_running(checkpoint(per_second), None, ["second"], {"load": F.col("change")})
     return (
-        loads.where(F.col("starts") > 0)
-        .groupBy(day_of(second).alias("day"))
-        .agg(
-            F.sum("starts").alias("started_plays"),
-            F.max(load).alias("peak_plays"),
-            F.timestamp_seconds(F.min_by(second, F.struct(-load, second))).alias("peak_time"),
+        with_running(checkpoint(days), None, ["midnight"], {"closing_load": change})
+        .where(F.col("started_plays") > 0)
+        .select(
+            day_of(F.col("midnight")).alias("day"),
+            "started_plays",
+            (F.col("closing_load") - change + F.col("peak.rise")).alias("peak_plays"),
+            F.timestamp_seconds("peak.second").alias("peak_time"),
         )
     )

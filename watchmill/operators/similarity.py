@@ -27,6 +27,8 @@ from watchmill.scaling.scratch import checkpoint
 from watchmill.scaling.windows import top_per_group
 
 MASK_BITS = 63
+# Beyond so many waves of tasks, a task counts several cells one after another.
+_MAX_WAVES = 8
 
 # The counting code travels with its tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(similarity_cell)
@@ -101,14 +103,15 @@ def _with_stand_ins(movies: DataFrame, partners: int, min_shared: int) -> DataFr
 
 def _cells(views: DataFrame, movies: DataFrame, list_length: int, cell_work: int) -> DataFrame:
     """The rows for ``similarity_cell``: a user's movies in one ``cell`` beside a piece of their whole list."""
-    cells = max(math.ceil(movies.agg(total("work")).first()[0] / cell_work), parallelism(views.sparkSession))
+    wave = parallelism(views.sparkSession)
+    cells = max(math.ceil(movies.agg(total("work")).first()[0] / cell_work), 1)
     counts = F.col("bit") == 0
     entries = checkpoint(lookup_join(views, movies, "movie_id").where(counts | F.col("mask_suffices")))
     lane = F.pmod(F.xxhash64("user_id"), F.floor(F.col("work") / cell_work) + 1)
-    own = _lists(entries, "own", cell=F.pmod(F.xxhash64("movie_id", lane), F.lit(cells)), counts=counts)
+    own = _lists(entries, "own", cell=F.pmod(F.xxhash64("movie_id", lane), F.lit(cells)).cast("int"), counts=counts)
     piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("watched") / list_length))
     others = _lists(entries.where(counts | F.col("stands_in")), "other", piece=piece)
-    return own.join(others, "user_id").drop("user_id", "piece").repartition(cells, "cell")
+    return own.join(others, "user_id").drop("user_id", "piece").repartitionById(min(cells, _MAX_WAVES * wave), "cell")
 
 
 def _lists(entries: DataFrame, side: str, **by: Column) -> DataFrame:
