@@ -59,7 +59,7 @@ CASES = {
         },
         [],
     ),
-    log_fields.error_user: ({"t|Code:1|User:+08": 8}, ["t|User:x|User:2", "t|User:User:2", "t|2"]),
+    log_fields.user_id: ({"t|Code:1|User:+08": 8}, ["t|User:x|User:2", "t|User:User:2", "t|2"]),
     log_fields.mentions_503: ({"t|User:15031": True, "t|Code:50|3": False, None: False}, []),
 }
 

@@ -70,7 +70,7 @@ def error_code(message: Column) -> Column:
     return F.coalesce(F.replace(labelled_value(message, CODE_LABEL), F.lit(CODE_LABEL)), F.lit(UNKNOWN_CODE))
 
 
-def error_user(message: Column) -> Column:
+def user_id(message: Column) -> Column:
     """The id in the first user field; null if it is missing or no integer."""
     return strict_long(labelled_value(message, USER_LABEL))
 

@@ -29,7 +29,7 @@ def error_events(lines: DataFrame) -> DataFrame:
     return with_columns_once(
         errors,
         error_time=logged_time(log_fields.time_field(message)),
-        user_id=log_fields.error_user(message),
+        user_id=log_fields.user_id(message),
         code=log_fields.error_code(message),
         mentions_503=log_fields.mentions_503(message),
     ).drop("line", "message")

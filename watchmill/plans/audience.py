@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.operators import audience, similarity, sketches
+from watchmill.operators import audience, funnel, similarity, sketches
 from watchmill.operators.plays import parse_plays
 from watchmill.scaling.scratch import scratch_table
 from watchmill.sources.tables import log_lines, play_history, stored_movies
@@ -23,6 +23,12 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.cohort_retention(play_history(spark, data_dir))
 
 
+def activity_to_play_funnel(spark: SparkSession, data_dir: str, within_minutes: int = 30) -> DataFrame:
+    """Each day's logins, searches and previews, and the share of them that a play soon followed."""
+    lines = log_lines(spark, data_dir)
+    return funnel.conversion_to_plays(funnel.activities(lines), parse_plays(lines), within_minutes)
+
+
 def trending_movies_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies whose audience grew most in each week."""
     return audience.trending_movies(play_history(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the queries in ``audience`` in DuckDB SQL, and the exact figures behind its estimates."""
 
-from watchmill.plans.common_sql import GENRES, HISTORY, PLAYS
+from watchmill.plans.common_sql import GENRES, HISTORY, LEVELS, PLAYS, integer
 
 USER_VIEWING_PROFILE = f"""
 WITH {HISTORY}, {GENRES},
@@ -39,6 +39,22 @@ SELECT strftime(began, '%Y-%m') AS cohort_month, date_diff('month', began, start
 FROM timed JOIN cohorts USING (user_id)
 GROUP BY 1, 2, cohort_users"""
 
+ACTIVITY_TO_PLAY_FUNNEL = f"""
+WITH {LEVELS}, {PLAYS},
+labelled AS (
+    SELECT logged_at, [x FOR x IN f IF starts_with(x, 'User:')][1] AS user_field,
+           [split_part(x, ':', 1) FOR x IN f IF split_part(x, ':', 1) IN ('Login', 'Search', 'Preview')][1] AS activity
+    FROM (SELECT *, string_split(message, '|') AS f FROM levels WHERE starts_with(line, '[INFO]'))),
+waits AS (
+    SELECT logged_at, activity, date_diff('second', logged_at, started) AS wait
+    FROM (SELECT *, {integer("substr(user_field, 6)")} AS user_id FROM labelled) a
+    ASOF LEFT JOIN plays p ON p.user_id = a.user_id AND started >= logged_at
+    WHERE activity IS NOT NULL AND a.user_id IS NOT NULL AND logged_at IS NOT NULL)
+SELECT logged_at::DATE AS "day", activity, count(*) AS events, count(*) FILTER (wait <= 1800) AS converted,
+       avg(wait) FILTER (wait <= 1800) AS mean_wait_seconds, converted / events AS conversion_rate
+FROM waits
+GROUP BY 1, 2"""
+
 TRENDING_MOVIES_WEEKLY = f"""
 WITH {HISTORY},
 weekly AS (
