@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import movies_of, rows_of, run_sql
 from watchmill.operators import sketches
-from watchmill.plans import audience
-from watchmill.plans.common_sql import GENRES, HISTORY, PLAYS
+from watchmill.plans import audience, audience_sql
 
 
 @pytest.fixture(params=["medium_tables", "odd_tables"])
@@ -17,29 +16,22 @@ def tables(request):
 
 
 def test_viewers_by_genre(spark, tables):
-    sql = f"""WITH {HISTORY}, {GENRES}
-        SELECT genre, coalesce(strftime(started, '%Y-%m'), 'all'), count(DISTINCT user_id)
-        FROM timed JOIN genres USING (movie_id) GROUP BY genre, ROLLUP (strftime(started, '%Y-%m'))"""
-    exact = {(genre, period): viewers for genre, period, viewers in rows_of(run_sql(sql, tables))}
+    exact = {row[:2]: row[2] for row in rows_of(run_sql(audience_sql.EXACT_VIEWERS_BY_GENRE, tables))}
     estimates = {row[:2]: row[2] for row in rows_of(audience.approx_viewers_by_genre(spark, tables))}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_audience_overlap(spark, tables):
-    sql = f"WITH {GENRES} SELECT genre, list(user_id) FROM play_history JOIN genres USING (movie_id) GROUP BY 1"
-    viewers = {genre: set(users) for genre, users in rows_of(run_sql(sql, tables))}
+    exact = rows_of(run_sql(audience_sql.EXACT_GENRE_AUDIENCE_OVERLAP, tables))
     estimates = rows_of(audience.approx_genre_audience_overlap(spark, tables))
-    assert [row[:2] for row in estimates] == [(a, b) for a in viewers for b in viewers if a < b]
-    for a, b, union, shared in estimates:
-        exact_union = len(viewers[a] | viewers[b])
-        exact = (exact_union, len(viewers[a] & viewers[b]))
-        assert (union, shared) == pytest.approx(exact, abs=max(2, 0.05 * exact_union))
+    assert [row[:2] for row in estimates] == [row[:2] for row in exact]
+    for (*_, union, shared), (*_, exact_union, exact_shared) in zip(estimates, exact):
+        assert (union, shared) == pytest.approx((exact_union, exact_shared), abs=max(2, 0.05 * exact_union))
         assert 0 <= shared <= union
 
 
 def test_duration_quantiles(spark, tables):
-    sql = "SELECT movie_id, list(duration_watched ORDER BY duration_watched) FROM play_history GROUP BY 1"
-    durations = dict(rows_of(run_sql(sql, tables)))
+    durations = dict(rows_of(run_sql(audience_sql.SORTED_DURATIONS, tables)))
     estimates = rows_of(audience.approx_duration_quantiles(spark, tables))
     assert [row[:2] for row in estimates] == [(movie, len(values)) for movie, values in durations.items()]
     for movie, plays, *quantiles in estimates:
@@ -49,10 +41,7 @@ def test_duration_quantiles(spark, tables):
 
 
 def test_heavy_hitters(spark, tables):
-    sql = f"""WITH {PLAYS}
-        SELECT 'user', user_id, count(*) FROM plays GROUP BY 2
-        UNION ALL SELECT 'movie', movie_id, count(*) FROM plays GROUP BY 2"""
-    exact = {(kind, id_): plays for kind, id_, plays in rows_of(run_sql(sql, tables))}
+    exact = {(kind, id_): plays for kind, id_, plays in rows_of(run_sql(audience_sql.EXACT_PLAY_COUNTS, tables))}
     total = sum(exact.values()) // 2
     reported = rows_of(audience.approx_heavy_hitters(spark, tables))
     assert {row[:2] for row in reported} >= {key for key, plays in exact.items() if plays >= 0.005 * total}

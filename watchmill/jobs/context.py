@@ -2,10 +2,10 @@
 
 import sys
 from collections.abc import Sequence
-from contextlib import redirect_stdout
 from dataclasses import dataclass, field
 from typing import Any, TextIO
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from watchmill.sources.catalogue_csv import read_catalogue
@@ -42,9 +42,9 @@ class Report:
 
     def preview(self, title: str, rows: DataFrame, count: int) -> None:
         """Print the first rows of a result."""
-        self.say(title)
-        with redirect_stdout(self._stream):
-            rows.show(count, truncate=_PREVIEW_WIDTH)
+        first = pd.DataFrame(rows.take(count), columns=rows.columns, dtype=object)
+        self.say(f"\n{title}")
+        self.say("(no rows)\n" if first.empty else f"{first.to_string(index=False, max_colwidth=_PREVIEW_WIDTH)}\n")
 
 
 @dataclass(frozen=True)
