@@ -29,8 +29,15 @@ _STEPS_PER_ROUND = 50
 _WINDOWS_PER_CLASS = 32
 _NETWORK_RATE = 0.03
 _EMBEDDING_RATE = 0.05
-_CAUSE_ITERATIONS = 40
-_UNEXPLAINED = 0.01
+# The share of worst windows that do not show their text's label, be it wrong or about another passage.
+_MISLEADING = 0.05
+
+_PASSAGE_WORDS = 32
+# About the logarithm of the number of buckets in use, so that next to none is this significant by chance.
+_MIN_SIGNIFICANCE = 12
+_MIN_ENRICHMENT = 4
+_CAUSE_ITERATIONS = 15
+_UNEXPLAINED = 0.02
 
 
 @dataclass(frozen=True)
@@ -45,8 +52,8 @@ def _buckets(words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
     """The bucket of each word, and per n-gram length that of each place. Bucket 0 stands for the gaps."""
     grams = words.grams(_GRAM_LENGTHS)
     mixed = (grams[-1] ^ grams[-1] >> 15) * np.uint32(0x85EBCA6B)
-    word_buckets, *gram_buckets = ((part >> 32 - _BUCKET_BITS).astype(np.intp) for part in (words.per_word(mixed), *grams))
-    return word_buckets, gram_buckets
+    whole, *parts = ((hashes >> 32 - _BUCKET_BITS).astype(np.intp) for hashes in (words.per_word(mixed), *grams))
+    return whole, parts
 
 
 class _Windows:
@@ -79,9 +86,11 @@ class _Windows:
         return logits
 
     def learn(self, labels: np.ndarray, optimiser: Adam) -> None:
-        """One step against the windows' mean cross-entropy, for the network and for the embeddings in use."""
+        """One step for the network and the embeddings in use, against a cross-entropy that expects some noise."""
         run, places = self._run(slice(None), learning=True)
-        errors = (sigmoid(run.logits) - labels[self.owners]) / len(self.owners)
+        misses = sigmoid(run.logits) - labels[self.owners]
+        explained = (1 - 2 * _MISLEADING) * (1 - np.abs(misses))
+        errors = misses * explained / (explained + _MISLEADING) / len(self.owners)
         gradients, d_steps = run.gradients(errors.astype(np.float32))
         optimiser.step(self._model.network, gradients)
         words, inside = self._words, np.flatnonzero(self._words.letters)
@@ -112,12 +121,12 @@ def _in_pieces(splitter: WordSplitter, texts: pa.Array) -> Iterator[tuple[list[s
         yield piece, splitter.split(piece)
 
 
-def _occurrences(splitter: WordSplitter, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct (text, bucket) pairs, piece by piece, each packed into one integer."""
+def _occurrences(splitter: WordSplitter, texts: pa.Array, by_passage: bool = False) -> Iterator[np.ndarray]:
+    """The distinct pairs of a text, or of a short passage, and a bucket in it, each packed into one integer."""
     done = 0
     for piece, words in _in_pieces(splitter, texts):
         word_buckets, gram_buckets = _buckets(words)
-        owners = (done + words.owners) * _BUCKETS
+        owners = _BUCKETS * (np.arange(len(words.starts)) // _PASSAGE_WORDS if by_passage else done + words.owners)
         letter_owners, inside = np.repeat(owners, words.ends - words.starts), words.letters != 0
         pairs = np.concatenate([owners + word_buckets, *(letter_owners + part[inside] for part in gram_buckets)])
         pairs.sort()
@@ -125,28 +134,39 @@ def _occurrences(splitter: WordSplitter, texts: pa.Array) -> Iterator[np.ndarray
         done += len(piece)
 
 
-def _cause_strengths(splitter: WordSplitter, clean: pa.Array, toxic: pa.Array) -> np.ndarray:
-    """How likely each bucket is to make a text toxic by itself, by expectation-maximisation of a noisy-or model.
+def _frequencies(occurrences: Iterator[np.ndarray]) -> np.ndarray:
+    return sum(np.bincount(pairs % _BUCKETS, minlength=_BUCKETS) for pairs in occurrences)
+
+
+def _enrichment(splitter: WordSplitter, clean: pa.Array, toxic: pa.Array) -> np.ndarray:
+    """A tenth of the log-ratio of each bucket's rates in toxic and clean passages, if a G-test bears it out."""
+    in_clean, in_toxic = (_frequencies(_occurrences(splitter, texts, by_passage=True)) for texts in (clean, toxic))
+    share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
+    raised = np.flatnonzero(in_toxic[1:] * (1 - share) > _MIN_ENRICHMENT * in_clean[1:] * share) + 1
+    good, bad = in_clean[raised], in_toxic[raised]
+    both = good + bad
+    significance = bad * np.log(bad / (both * share)) + good * np.log(np.maximum(good, 1) / (both * (1 - share)))
+    values = np.zeros(_BUCKETS)
+    values[raised] = np.log((bad / share + 1) / (good / (1 - share) + 1)) / 10 * (significance > _MIN_SIGNIFICANCE)
+    return values
 
-    A few words in thousands carry a text's label, and gradient descent from a random start learns the texts by
-    heart before it finds them. These strengths are the starting values of one embedding dimension.
+
+def _cause_strengths(splitter: WordSplitter, clean: pa.Array, toxic: pa.Array, suspect: np.ndarray) -> np.ndarray:
+    """How surely each suspect bucket alone makes a text toxic, by expectation-maximisation of a noisy-or model.
+
+    A bucket that only keeps company with the real causes is explained away.
     """
-    in_clean, in_toxic = (
-        sum(np.bincount(pairs % _BUCKETS, minlength=_BUCKETS) for pairs in _occurrences(splitter, texts))
-        for texts in (clean, toxic)
-    )
-    suspect = (in_toxic >= 2) & (in_toxic * len(clean) > 4 * in_clean * len(toxic))
-    suspect[0] = False
     pairs = np.concatenate([pairs[suspect[pairs % _BUCKETS]] for pairs in _occurrences(splitter, toxic)])
     texts, causes = pairs // _BUCKETS, (np.cumsum(suspect) - 1)[pairs % _BUCKETS]
-    exposures = (in_clean + in_toxic)[suspect] + 2
-    strengths = np.full(len(exposures), 0.01)
+    in_toxic = np.bincount(causes, minlength=suspect.sum())
+    exposures = _frequencies(_occurrences(splitter, clean))[suspect] + in_toxic + 2
+    strengths = np.where(in_toxic > 1, 0.01, 0)
     for _ in range(_CAUSE_ITERATIONS):
         explained = 1 - (1 - _UNEXPLAINED) * np.exp(np.bincount(texts, np.log1p(-strengths)[causes], len(toxic)))
         strengths *= np.bincount(causes, 1 / explained[texts], len(exposures)) / exposures
-    everywhere = np.zeros(_BUCKETS)
-    everywhere[suspect] = -np.log1p(-strengths)
-    return everywhere
+    values = np.zeros(_BUCKETS)
+    values[suspect] = -np.log1p(-strengths)
+    return values
 
 
 def _worst_passages(model: ToxicityModel, splitter: WordSplitter, texts: pa.Array) -> list[str]:
@@ -164,6 +184,9 @@ def _draw(passages: Sequence[str], random: np.random.Generator) -> list[str]:
 def train(clean: pa.Array, toxic: pa.Array, prior_odds: float, seed: int = 0) -> ToxicityModel:
     """Fit the network to whole texts of both classes. Without words in both, it scores by ``prior_odds`` alone.
 
+    A few words in thousands carry a text's label, and gradient descent from a random start learns the texts by heart
+    before it finds them. So two dimensions of the embeddings start from counts.
+
     Each round scores all windows and then learns from every text's worst one: the likely offence in a toxic text,
     and the likeliest false alarm in a clean one. The classes are drawn equally often, and the prior is added last.
     """
@@ -171,7 +194,8 @@ def train(clean: pa.Array, toxic: pa.Array, prior_odds: float, seed: int = 0) ->
     embeddings = np.zeros((_EMBEDDING_SIZE, _BUCKETS), np.float32)
     model = ToxicityModel(embeddings, initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random))
     if len(clean) and len(toxic):
-        embeddings[0] = _cause_strengths(splitter, clean, toxic)
+        embeddings[0] = _enrichment(splitter, clean, toxic)
+        embeddings[1] = _cause_strengths(splitter, clean, toxic, embeddings[0] > 0)
     labels = np.repeat([0, 1], _WINDOWS_PER_CLASS)
     for _ in range(_ROUNDS):
         harmless, offending = (_worst_passages(model, splitter, texts) for texts in (clean, toxic))
