@@ -1,12 +1,13 @@
 """Co-watched movies against a comparison of every two audiences."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
-from tests.support import plays_of, rows_of
-from watchmill.operators.similarity import MASK_BITS, co_watched_movies
+from tests.support import plan_of, plays_of, rows_of
+from watchmill.operators.similarity import candidate_partners, co_watched_movies
 
 
 def by_comparing_audiences(views) -> list[tuple]:
@@ -35,12 +36,26 @@ def views_with(large_accounts: int) -> list[tuple[int, int]]:
     ("large_accounts", "limits"),
     [
         pytest.param(4, {}, id="everything_fits"),
-        pytest.param(4, {"list_length": 12}, id="masks"),
-        pytest.param(4, {"list_length": 12, "cell_work": 80}, id="masks_and_spread_movies"),
-        pytest.param(MASK_BITS + 3, {"list_length": 12, "cell_work": 600}, id="more_large_accounts_than_bits"),
+        pytest.param(4, {"band_movies": 12}, id="several_bands"),
+        pytest.param(4, {"band_views": 12}, id="blockbusters"),
+        pytest.param(100, {"band_movies": 2}, id="many_large_accounts_in_pieces"),
     ],
 )
 def test_limits_on_memory_do_not_change_the_result(spark, large_accounts, limits):
     views = views_with(large_accounts)
     plays = plays_of(spark, *((user, movie, 0, "") for user, movie in views))
     assert rows_of(co_watched_movies(plays, **limits)) == by_comparing_audiences(views)
+
+
+def test_short_and_long_lists_in_one_tile(spark):
+    rng = random.Random(0)
+    views = [(user, movie) for user in range(6_000) for movie in rng.sample(range(300), 150 if user < 5 else 3)]
+    plays = plays_of(spark, *((user, movie, 0, "") for user, movie in views))
+    assert rows_of(co_watched_movies(plays, band_movies=150)) == by_comparing_audiences(views)
+
+
+def test_a_blockbuster_sends_on_only_its_best_partners_of_each_band(spark, as_if_large):
+    plays = plays_of(spark, *((user, movie, 0, "") for user in range(3_000) for movie in (-1, user % 1_000)))
+    candidates = candidate_partners(plays, partners=5, min_shared=3, band_movies=250, band_views=750)
+    assert candidates.where("movie_id = -1").count() == 5 * 4
+    assert not re.search(r"Join \[user_id#\w+\]", plan_of(candidates))

@@ -1,121 +1,103 @@
 """Movies with similar audiences, exactly, without making a row for every two movies of a user.
 
-Shared viewers are a sparse matrix product. Movies are divided into *cells* of about equal work. Each cell gets
-the movie lists of the users who watched one of its movies, counts with NumPy, and returns only the best
-partners. Two kinds of skew need more, and neither changes the result:
+Shared viewers are a sparse matrix product, taken block by block. Movies are divided into *bands* of a bounded number
+of movies and views, and a user has one list per band. The *tile* of two bands gets the lists of the users who have
+both, so every count in it is complete, and it sends on only each movie's best partners.
 
-* The viewers of a blockbuster are spread over several cells, whose partial counts Spark adds up.
-* The accounts that watch most of the catalogue are not counted through their lists. Each gets one bit in a
-  mask per movie, and the bits that two masks share are added to the count.
-
-Two movies may have only such accounts in common. Among partners with equal masks, those with the smallest
-audiences are then the most similar, so the accounts' lists need name only a few *stand-ins* per mask.
+* A blockbuster is a band of its own. Its tile with an ordinary band holds no more users than that band has. Two
+  blockbusters are a single pair, which Spark counts in parts like any other sum.
+* The bands of a large account are dealt into pieces, and its lists are paired piece by piece in different tasks.
 """
 
-import math
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchmill.functions.numbers import total
-from watchmill.operators import similarity_cell
+from watchmill.functions.numbers import floor_div
+from watchmill.operators import similarity_tile
 from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.sampling import parallelism
 from watchmill.scaling.scratch import checkpoint
-from watchmill.scaling.windows import top_per_group
+from watchmill.scaling.windows import top_per_group, with_running
 
-MASK_BITS = 63
-# Beyond so many waves of tasks, a task counts several cells one after another.
-_MAX_WAVES = 8
+_BANDS_PER_PIECE = 16
 
 # The counting code travels with its tasks, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(similarity_cell)
+cloudpickle.register_pickle_by_value(similarity_tile)
 
 
 def co_watched_movies(
-    plays: DataFrame,
-    partners: int = 5,
-    min_shared: int = 3,
-    list_length: int = 1_000,
-    cell_work: int = 4_000_000,
+    plays: DataFrame, partners: int = 5, min_shared: int = 3, band_movies: int = 1_024, band_views: int = 1 << 20
 ) -> DataFrame:
     """Each movie's best partners by Jaccard ``similarity``, among those that share ``min_shared`` viewers.
 
-    ``list_length`` (movies per shuffled list, and the size from which an account may get a mask bit) and
-    ``cell_work`` (counter increments per cell) bound the memory of a task and do not affect the result.
+    ``band_movies`` and ``band_views`` bound the memory of a task and do not affect the result.
     """
-
-    def count_cell(rows: pa.Table) -> pa.Table:
-        return similarity_cell.best_partners(rows, partners, min_shared, cell_work)
-
-    views = _views(plays, list_length)
-    movies = _with_stand_ins(_audiences(views, min_shared), partners, min_shared)
-    cells = _cells(views, movies, list_length, cell_work)
     shared = F.col("shared_viewers")
-    scored = (
-        cells.groupBy("cell")
-        .applyInArrow(count_cell, similarity_cell.RESULT)
-        .groupBy("movie_id", "other_movie_id", "masked", "both_sizes")
-        .agg((F.sum("counted") + F.col("masked")).alias("shared_viewers"))
-        .where(shared >= min_shared)
-        .withColumn("similarity", shared / (F.col("both_sizes") - shared))
-    )
+    candidates = candidate_partners(plays, partners, min_shared, band_movies, band_views)
+    scored = candidates.withColumn("similarity", shared / (F.col("both_sizes") - shared))
     best = top_per_group(scored, ["movie_id"], [F.desc("similarity"), "other_movie_id"], partners)
     return best.select("movie_id", "position", "other_movie_id", shared, "similarity")
 
 
-def _views(plays: DataFrame, list_length: int) -> DataFrame:
-    """Distinct users and movies, with the number of movies ``watched`` by the user and their mask ``bit``."""
-    views = checkpoint(plays.select("user_id", "movie_id").distinct())
-    users = checkpoint(views.groupBy("user_id").agg(F.count("*").alias("watched")))
-    largest = users.where(F.col("watched") > list_length).orderBy(F.desc("watched"), "user_id").take(MASK_BITS)
-    place = F.array_position(F.lit([row.user_id for row in largest]).cast("array<bigint>"), F.col("user_id"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int") - 1)
-    return lookup_join(views, users.withColumn("bit", F.when(place > 0, bit).otherwise(0)), "user_id")
-
-
-def _audiences(views: DataFrame, min_shared: int) -> DataFrame:
-    """The movies with enough viewers: their audience ``size``, their ``mask`` and the ``work`` to count them."""
-    return checkpoint(
-        views.groupBy("movie_id")
-        .agg(
-            F.count("*").alias("size"),
-            F.bit_or("bit").alias("mask"),
-            total(F.when(F.col("bit") == 0, F.col("watched"))).alias("work"),
-        )
-        .where(F.col("size") >= min_shared)
-    )
+def candidate_partners(
+    plays: DataFrame, partners: int, min_shared: int, band_movies: int, band_views: int
+) -> DataFrame:
+    """At most ``partners`` rows for each movie and band, among which are the movie's best partners of all."""
 
+    def count_tile(rows: pa.Table) -> pa.Table:
+        return similarity_tile.best_partners(rows, partners, min_shared)
 
-def _with_stand_ins(movies: DataFrame, partners: int, min_shared: int) -> DataFrame:
-    """Flag the movies whose mask alone can qualify a pair, and the stand-ins among them."""
-    bits = F.bit_count("mask")
-    suffices = bits >= min_shared
-    # One more than needed, since a movie is not its own partner.
-    smallest = top_per_group(movies.where(suffices), ["mask"], ["size", "movie_id"], partners + 1)
-    stand_ins = smallest.select("movie_id", F.lit(True).alias("stands_in"))
-    extra_work = F.when(suffices, bits.cast("bigint") * stand_ins.count()).otherwise(0)
-    flagged = movies.withColumns({"mask_suffices": suffices, "work": F.col("work") + extra_work})
-    return checkpoint(flagged.join(stand_ins, "movie_id", "left"))
-
-
-def _cells(views: DataFrame, movies: DataFrame, list_length: int, cell_work: int) -> DataFrame:
-    """The rows for ``similarity_cell``: a user's movies in one ``cell`` beside a piece of their whole list."""
-    wave = parallelism(views.sparkSession)
-    cells = max(math.ceil(movies.agg(total("work")).first()[0] / cell_work), 1)
-    counts = F.col("bit") == 0
-    entries = checkpoint(lookup_join(views, movies, "movie_id").where(counts | F.col("mask_suffices")))
-    lane = F.pmod(F.xxhash64("user_id"), F.floor(F.col("work") / cell_work) + 1)
-    own = _lists(entries, "own", cell=F.pmod(F.xxhash64("movie_id", lane), F.lit(cells)).cast("int"), counts=counts)
-    piece = F.pmod(F.xxhash64("movie_id"), F.ceil(F.col("watched") / list_length))
-    others = _lists(entries.where(counts | F.col("stands_in")), "other", piece=piece)
-    return own.join(others, "user_id").drop("user_id", "piece").repartitionById(min(cells, _MAX_WAVES * wave), "cell")
-
-
-def _lists(entries: DataFrame, side: str, **by: Column) -> DataFrame:
-    """A user's movies per group, as parallel arrays, which shuffle far smaller than an array of structs."""
-    fields = ["movie_id", "size", "mask"] + (["work"] if side == "own" else [])
-    gathered = entries.withColumns(by).groupBy("user_id", *by).agg(F.collect_list(F.struct(*fields)).alias("all"))
-    return gathered.select("user_id", *by, *(F.col("all")[name].alias(f"{side}_{name}") for name in fields))
+    views = checkpoint(plays.select("user_id", "movie_id").distinct())
+    lists = _lists(views, _banded(views, min_shared, band_movies, band_views))
+    is_blockbuster, tile = F.col("movies")[0]["size"] > band_views, ["left_band", "right_band"]
+    # Blockbusters have the last bands, so a pair has two of them if the first band is one.
+    tiles = _paired(lists.where(~is_blockbuster), lists).repartition(parallelism(plays.sparkSession), *tile)
+    blockbusters = lists.where(is_blockbuster)
+    counted = _between_blockbusters(_paired(blockbusters, blockbusters), min_shared)
+    return tiles.groupBy(*tile).applyInArrow(count_tile, similarity_tile.RESULT).unionByName(counted)
+
+
+def _banded(views: DataFrame, min_shared: int, band_movies: int, band_views: int) -> DataFrame:
+    """The movies with enough viewers, with their audience ``size`` and their ``band``, which rises with that."""
+    size = F.col("size")
+    movies = checkpoint(views.groupBy("movie_id").agg(F.count("*").alias("size")).where(size >= min_shared))
+    weight = F.greatest(size, F.lit(-(-band_views // band_movies)))
+    filled = with_running(movies, None, ["size", "movie_id"], sums={"filled": weight})
+    return checkpoint(filled.select("movie_id", size, floor_div(F.col("filled") - 1, band_views).alias("band")))
+
+
+def _lists(views: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's ``movies`` in each ``band``, and the number of ``pieces`` that the user's bands are dealt into."""
+    listed = F.collect_list(F.struct("movie_id", "size")).alias("movies")
+    lists = checkpoint(lookup_join(views, movies, "movie_id").groupBy("user_id", "band").agg(listed))
+    pieces = lists.groupBy("user_id").agg(F.ceil(F.count("*") / _BANDS_PER_PIECE).alias("pieces"))
+    return checkpoint(lookup_join(lists, pieces.where(F.col("pieces") > 1), "user_id", "left").fillna({"pieces": 1}))
+
+
+def _paired(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every two lists of a user, the ``left`` one of a band that is not after that of the ``right`` one."""
+
+    def side(lists: DataFrame, name: str, piece: Column) -> DataFrame:
+        columns = F.col("band").alias(f"{name}_band"), F.col("movies").alias(name)
+        return lists.select("user_id", piece.alias("piece"), *columns)
+
+    to_all = side(left, "left", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    to_one = side(right, "right", F.pmod(F.xxhash64("band"), F.col("pieces")))
+    pairs = to_all.join(to_one.hint("merge"), ["user_id", "piece"])
+    return pairs.where(F.col("left_band") <= F.col("right_band")).drop("user_id", "piece")
+
+
+def _between_blockbusters(pairs: DataFrame, min_shared: int) -> DataFrame:
+    first, second = F.col("left")[0], F.col("right")[0]
+    ids, side = F.col("ids"), F.col("side")
+    return (
+        pairs.where(F.col("left_band") != F.col("right_band"))
+        .withColumn("ids", F.array(first["movie_id"], second["movie_id"]))
+        .groupBy(ids, (first["size"] + second["size"]).alias("both_sizes"))
+        .agg(F.count("*").alias("shared_viewers"))
+        .where(F.col("shared_viewers") >= min_shared)
+        .select("*", F.posexplode(ids).alias("side", "movie_id"))
+        .select("movie_id", ids[1 - side].alias("other_movie_id"), "shared_viewers", "both_sizes")
+    )

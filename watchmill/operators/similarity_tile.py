@@ -1,8 +1,7 @@
-"""The count of shared viewers inside one task of ``similarity.co_watched_movies``.
+"""One block of the matrix product in ``similarity``.
 
-Each input row belongs to one user. It lists the cell's *own* movies that the user watched and *other* movies
-that they watched, with each movie's audience ``size`` and ``mask``. ``counts`` is false for the few accounts
-that the masks already cover, whose rows only name candidates.
+Each input row belongs to one user, and lists the movies that they watched in the ``left`` band and in the ``right``
+one, with the sizes of those movies' audiences.
 """
 
 from typing import NamedTuple
@@ -10,63 +9,78 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-RESULT = "movie_id bigint, other_movie_id bigint, counted bigint, masked bigint, both_sizes bigint"
+RESULT = "movie_id bigint, other_movie_id bigint, shared_viewers bigint, both_sizes bigint"
+
+_USERS_AT_ONCE = 2_048
+# A matrix product does about so many multiplications in the time that counting one pair takes.
+_PRODUCT_SPEEDUP = 512
 
 
 class _Side(NamedTuple):
-    """The lists of one side, with its distinct movies numbered from 0."""
-
-    list_lengths: np.ndarray
-    entries: np.ndarray
-    facts: dict[str, np.ndarray]
-
-
-def _read_side(rows: pa.Table, prefix: str) -> _Side:
-    lists = {name.removeprefix(prefix): rows[name].combine_chunks() for name in rows.column_names if prefix in name}
-    numbered = lists["movie_id"].flatten().dictionary_encode()
-    entries = numbered.indices.to_numpy().astype(np.int64)
-    one_entry_of_movie = np.empty(len(numbered.dictionary), np.int64)
-    one_entry_of_movie[entries] = np.arange(len(entries))
-    facts = {name: values.flatten().to_numpy()[one_entry_of_movie] for name, values in lists.items()}
-    return _Side(lists["movie_id"].value_lengths().to_numpy().astype(np.int64), entries, facts)
-
-
-def _count_meetings(own: _Side, other: _Side, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The own and other movies that meet in some row, in order, and in how many of the rows that count."""
-    row = np.repeat(np.arange(len(counts)), own.list_lengths)
-    # Each own entry walks through the other list of its row.
-    walks = other.list_lengths[row]
-    visited = np.arange(walks.sum()) + np.repeat(np.cumsum(other.list_lengths)[row] - np.cumsum(walks), walks)
-    # One integer holds both movies and, in its lowest bit, whether the row counts, so one sort groups them.
-    width = len(other.facts["movie_id"])
-    meetings = np.repeat(own.entries * width * 2 + counts[row], walks) + other.entries[visited] * 2
-    meetings.sort()
-    firsts = np.flatnonzero(np.diff(meetings >> 1, prepend=-1))
-    return *np.divmod(meetings[firsts] >> 1, width), np.add.reduceat(meetings & 1, firsts)
-
-
-def best_partners(rows: pa.Table, partners: int, min_shared: int, cell_work: int) -> pa.Table:
-    """The best ``partners`` of each own movie, or all its partial counts if other cells share its viewers."""
-    own, other = _read_side(rows, "own_"), _read_side(rows, "other_")
-    movie, partner, counted = _count_meetings(own, other, rows["counts"].to_numpy())
-    masked = np.bitwise_count(own.facts["mask"][movie] & other.facts["mask"][partner]).astype(np.int64)
-    is_spread = own.facts["work"] >= cell_work
-
-    may_qualify = (counted + masked >= min_shared) | is_spread[movie]
-    keep = may_qualify & (own.facts["movie_id"][movie] != other.facts["movie_id"][partner])
-    movie, partner, counted, masked = movie[keep], partner[keep], counted[keep], masked[keep]
-
-    partner_ids, shared = other.facts["movie_id"][partner], counted + masked
-    both_sizes = own.facts["size"][movie] + other.facts["size"][partner]
-    best_first = np.lexsort((partner_ids, -shared / (both_sizes - shared), movie))
-    rank = np.arange(len(movie)) - np.searchsorted(movie, movie)
-    candidates = pa.table(
-        {
-            "movie_id": own.facts["movie_id"][movie],
-            "other_movie_id": partner_ids,
-            "counted": counted,
-            "masked": masked,
-            "both_sizes": both_sizes,
-        }
-    )
-    return candidates.take(best_first[(rank < partners) | is_spread[movie]])
+    """A band's movies by id, and its views as (user, movie) numbers by user."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    users: np.ndarray
+    movies: np.ndarray
+
+    def of_users(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each view of the ``chosen`` users: the user's place among them, and the movie."""
+        starts, ends = np.searchsorted(self.users, [chosen, chosen + 1])
+        places = np.repeat(np.arange(len(chosen)), ends - starts)
+        return places, self.movies[np.arange(len(places)) + (ends - np.cumsum(ends - starts))[places]]
+
+    def matrix(self, chosen: np.ndarray) -> np.ndarray:
+        watched = np.zeros((len(chosen), len(self.ids)), np.float32)
+        watched[self.of_users(chosen)] = 1
+        return watched
+
+
+def _read_side(lists: pa.Array, min_shared: int) -> _Side:
+    """Movies with fewer than ``min_shared`` viewers in this tile can have no partner in it, and are left out."""
+    ids, sizes = (field.to_numpy() for field in lists.flatten().flatten())
+    ids, firsts, movies, viewers = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
+    users, enough = lists.value_parent_indices().to_numpy(), viewers >= min_shared
+    counted = enough[movies]
+    return _Side(ids[enough], sizes[firsts[enough]], users[counted], (np.cumsum(enough) - 1)[movies[counted]])
+
+
+def _shared_viewers(left: _Side, right: _Side, user_count: int) -> np.ndarray:
+    """Users with few pairs add them one by one, and the others go through a dense product."""
+    shared = np.zeros((len(left.ids), len(right.ids)))
+    pairs = np.bincount(left.users, minlength=user_count) * np.bincount(right.users, minlength=user_count)
+    for start in range(0, user_count, _USERS_AT_ONCE):
+        users = np.arange(start, min(start + _USERS_AT_ONCE, user_count))
+        is_large = pairs[users] * _PRODUCT_SPEEDUP > shared.size
+        places, own = left.of_users(users[~is_large])
+        views, other = right.of_users(users[~is_large][places])
+        np.add.at(shared.ravel(), own[views] * len(right.ids) + other, 1.0)
+        if is_large.any():
+            shared += left.matrix(users[is_large]).T @ right.matrix(users[is_large])
+    return shared
+
+
+def _best(own: _Side, other: _Side, shared: np.ndarray, partners: int, min_shared: int) -> list[np.ndarray]:
+    both_sizes = own.sizes[:, None] + other.sizes
+    qualifies = (shared >= min_shared) & (own.ids[:, None] != other.ids)
+    similarity, found = np.ascontiguousarray(qualifies * shared / (both_sizes - shared)), []
+    for _ in range(partners):
+        # Of equal values, argmax takes the first, which has the lower id.
+        best = similarity.argmax(axis=1)
+        movies = np.flatnonzero(similarity[np.arange(len(best)), best])
+        pair = movies, best[movies]
+        found.append(np.stack([own.ids[movies], other.ids[pair[1]], shared[pair].astype(np.int64), both_sizes[pair]]))
+        similarity[pair] = 0
+    return found
+
+
+def best_partners(rows: pa.Table, partners: int, min_shared: int) -> pa.Table:
+    """For each movie of either band, its best ``partners`` in the other."""
+    left, right = (_read_side(rows[name].combine_chunks(), min_shared) for name in ("left", "right"))
+    found = [np.empty((4, 0), np.int64)]
+    if len(left.ids) and len(right.ids):
+        shared = _shared_viewers(left, right, rows.num_rows)
+        found += _best(left, right, shared, partners, min_shared)
+        if rows["left_band"][0] != rows["right_band"][0]:
+            found += _best(right, left, shared.T, partners, min_shared)
+    return pa.table(list(np.concatenate(found, axis=1)), ["movie_id", "other_movie_id", "shared_viewers", "both_sizes"])
