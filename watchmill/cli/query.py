@@ -15,6 +15,7 @@ _PREVIEW_ROWS = 20
 _READERS = {
     int: int,
     str: str,
+    str | None: str,
     date: date.fromisoformat,
     Sequence[int]: lambda text: [int(item) for item in text.split(",")],
 }

@@ -2,18 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchmill.models.fitting import cluster_users
 from watchmill.operators.enrichment import with_genre
-from watchmill.scaling.columns import with_columns_once
 from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import checkpoint
-
-# The most played genres get a dimension each for clustering, and all rarer ones share one more.
-_OWN_DIMENSIONS = 255
+from watchmill.scaling.windows import with_position
 
 
 class Segmentation(NamedTuple):
@@ -23,22 +21,30 @@ class Segmentation(NamedTuple):
     mixes: DataFrame
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector. Reading its stored form from JSON is the one way to make a sparse one without Python."""
+    parts = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    stored = F.to_json(F.struct(F.struct(*parts).alias("vector")))
+    return F.from_json(stored, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _mix_vectors(counts: DataFrame) -> DataFrame:
-    genres = counts.groupBy("genre").agg(F.sum("plays").alias("plays")).orderBy(F.desc("plays"), "genre")
-    leading = [row.genre for row in genres.take(_OWN_DIMENSIONS)]
-    dimension = F.array_position(F.lit(leading).cast("array<string>"), F.col("genre")).cast("int")
-    users = (
-        counts.groupBy("user_id", dimension.alias("dimension"))
-        .agg(F.sum("plays").alias("plays"))
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("dimension", "plays")).alias("entries"), F.sum("plays").alias("all"))
+    """Each user's shares as ``features``, with a dimension for every genre."""
+    genres = checkpoint(with_position(checkpoint(counts.select("genre").distinct()), None, ["genre"]))
+    entry = F.struct((F.col("position") - 1).alias("dimension"), "plays")
+    users = lookup_join(counts, genres, "genre").groupBy("user_id").agg(
+        F.sort_array(F.collect_list(entry)).alias("entries"), F.sum("plays").alias("all")
     )
-    users = with_columns_once(users, mix=F.map_from_entries("entries"))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(len(leading))),
-        lambda index: F.coalesce(F.try_element_at("mix", index), F.lit(0)) / F.col("all"),
-    )
-    return users.select("user_id", array_to_vector(shares).alias("features"))
+    shares = F.transform("entries", lambda entry: entry["plays"] / F.col("all"))
+    return users.select("user_id", _sparse_vector(genres.count(), F.col("entries.dimension"), shares).alias("features"))
+
+
+def describe_segments(mixes: DataFrame) -> DataFrame:
+    """One ``line`` of text per ``segment``: its size and its whole mix, largest share first."""
+    part = F.format_string("%s %.3g%%", "genre", 100 * F.col("mean_share"))
+    parts = F.sort_array(F.collect_list(F.struct(-F.col("mean_share"), part.alias("text"))))["text"]
+    line = F.format_string("Segment %d, %d users: %s", "segment", "users", F.array_join(parts, ", "))
+    return mixes.groupBy("segment", "users").agg(line.alias("line")).drop("users")
 
 
 def segment_viewers(plays: DataFrame, movies: DataFrame, segments: int = 8) -> Segmentation:
