@@ -4,6 +4,7 @@ One genre's days are noisy and a launch can double them for a fortnight, whereas
 are common to all. So those two are learned from the whole service, and each genre takes its long-run share.
 """
 
+import math
 from datetime import date
 
 import numpy as np
@@ -15,48 +16,61 @@ from watchmill.operators.enrichment import with_genre
 from watchmill.operators.plays import dated_plays
 from watchmill.scaling.scratch import checkpoint
 
-LOOKBACK_WEEKS = 26
 _WEEKS_FOR_A_TREND = 8
 
 
-def _service_forecast(plays_by_offset: dict[int, int], horizon: int) -> list[float]:
-    """Extend the daily totals at negative offsets by a linear trend of whole weeks and a weekday profile."""
+def _service_forecast(plays_by_offset: dict[int, int], horizon: int, half_life_days: float) -> list[float]:
+    """Extend the daily totals at negative offsets by a weighted linear trend of the weeks and a weekday profile.
+
+    A week without any play says that the service was not there, not that demand was nil, so it is no data point.
+    """
     if not plays_by_offset:
         return [0.0] * horizon
     days = -min(plays_by_offset)
     if days < 7:
         return [sum(plays_by_offset.values()) / days] * horizon
-    weeks = np.array([plays_by_offset.get(offset, 0) for offset in range(-(days - days % 7), 0)]).reshape(-1, 7)
-    if not weeks.any():
-        return [0.0] * horizon
-    trend = np.polyfit(np.arange(-len(weeks), 0), weeks.sum(axis=1), int(len(weeks) >= _WEEKS_FOR_A_TREND))
-    weekday_shares = weeks.sum(axis=0) / weeks.sum()
+    numbers = np.array(sorted({offset // 7 for offset in plays_by_offset}))
+    offsets = 7 * numbers[:, None] + np.arange(7)
+    plays = np.array([plays_by_offset.get(offset, 0) for offset in offsets.flat]).reshape(-1, 7)
+    # The first week may have begun before the history did.
+    known = offsets >= -days
+    weights = 0.5 ** (7 * (numbers[-1] - numbers) / half_life_days)
+    has_trend = np.count_nonzero(weights > 0.01) >= _WEEKS_FOR_A_TREND
+    trend = np.polyfit(numbers, 7 * plays.sum(axis=1) / known.sum(axis=1), int(has_trend), w=np.sqrt(weights))
+    weekdays = weights @ plays / np.maximum(weights @ known, 1)
     ahead = np.arange(horizon)
-    return (np.polyval(trend, ahead // 7).clip(min=0) * weekday_shares[ahead % 7]).tolist()
+    return (np.polyval(trend, ahead // 7).clip(min=0) * weekdays[ahead % 7] / weekdays.sum()).tolist()
+
 
+def forecast_genre_demand(
+    plays: DataFrame, movies: DataFrame, cutoff: date, horizon: int = 28, half_life_days: float = 56
+) -> DataFrame:
+    """For each genre played before ``cutoff`` and each of ``horizon`` days from it: forecast and actual plays.
 
-def forecast_genre_demand(plays: DataFrame, movies: DataFrame, cutoff: date, horizon: int = 28) -> DataFrame:
-    """For each genre played before ``cutoff`` and each of ``horizon`` days from it: forecast and actual plays."""
-    offset, count, lookback = F.col("offset"), F.col("count"), 7 * LOOKBACK_WEEKS
+    Every earlier play counts, with a weight that halves for each ``half_life_days`` of its age.
+    """
+    offset, count = F.col("offset"), F.col("count")
     daily = checkpoint(
         with_genre(dated_plays(plays), movies)
         .groupBy("genre", F.datediff("day", F.lit(cutoff)).alias("offset"))
         .count()
         .where(offset < horizon)
     )
-    is_recent = offset.between(-lookback, -1)
-    service = dict(daily.where(is_recent).groupBy(offset).agg(F.sum(count)).collect())
+    service = dict(daily.where(offset < 0).groupBy(offset).agg(F.sum(count)).collect())
+    forecast = _service_forecast(service, horizon, half_life_days)
 
-    # Shares weigh the days by a ramp that rises towards the cut-off.
-    all_weighted = sum(plays_on_day * (lookback + day + 1) for day, plays_on_day in service.items())
+    latest = max(service, default=0)
+    all_weighted = math.fsum(on_day * 0.5 ** ((latest - day) / half_life_days) for day, on_day in service.items())
+    # As decimals, the weighted plays add up to the same in any order.
+    weighted = F.when(offset < 0, count * F.pow(0.5, (latest - offset) / half_life_days)).cast("decimal(28,12)")
     genres = daily.groupBy("genre").agg(
         F.min(offset).alias("first_offset"),
-        (total(F.when(is_recent, count * (lookback + offset + 1))) / max(all_weighted, 1)).alias("share"),
+        (total(weighted) / max(all_weighted, 1.0)).alias("share"),
         F.map_from_entries(F.collect_list(F.when(offset >= 0, F.struct(offset, count)))).alias("actual"),
     )
     return (
         genres.where(F.col("first_offset") < 0)
-        .select("*", F.posexplode(F.lit(_service_forecast(service, horizon))).alias("offset", "service_plays"))
+        .select("*", F.posexplode(F.lit(forecast)).alias("offset", "service_plays"))
         .select(
             "genre",
             F.date_add(F.lit(cutoff), offset).alias("day"),
