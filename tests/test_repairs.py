@@ -1,7 +1,7 @@
 """Repairs recover what is certain and guess nothing. The corrupted lines are made up for these tests."""
 
 from tests.support import lines_of, movies_of, play_line, plays_of, rows_of
-from watchmill.operators import repairs
+from watchmill.operators import repairs, watch_time
 from watchmill.operators.plays import rejected_lines
 
 TIME = "2025-11-13 08:00:00"
@@ -33,4 +33,12 @@ def test_times_are_repaired_only_if_they_name_a_second(spark):
 def test_the_correction_counts_each_play_and_genre_once(spark):
     movies = movies_of(spark, (2, "a", "Drama|drama"), (2, "a", " Drama|"), (3, "b", "Drama"))
     plays = plays_of(spark, (1, 2, 50, TIME), (1, 2, 50, TIME), (1, 3, -100, TIME))
-    assert rows_of(repairs.corrected_genre_minutes(plays, movies)) == [("Drama", 200, 50, 300.0)]
+    assert rows_of(repairs.corrected_genre_minutes(plays, movies)) == [("", 100, 50, 100.0), ("Drama", 200, 50, 300.0)]
+
+
+def test_the_counted_minutes_add_up_to_those_of_the_ranking(spark):
+    movies = movies_of(spark, (1, "a", "Drama||"), (2, "b", " |crime"), (3, "c", ""), (4, "d", None))
+    plays = plays_of(spark, *((1, movie, 10**movie, TIME) for movie in range(1, 6)))
+    ranking = watch_time.minutes_per_genre(watch_time.minutes_per_movie(plays), movies)
+    counted = sum(row.counted_minutes for row in repairs.corrected_genre_minutes(plays, movies).collect())
+    assert counted == sum(row.total_minutes for row in ranking.collect()) == 1_230

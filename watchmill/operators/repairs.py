@@ -71,7 +71,8 @@ def corrected_genre_minutes(plays: DataFrame, movies: DataFrame) -> DataFrame:
     """Per standard genre, the minutes as the genre ranking counts them and as they were really watched.
 
     The correction counts a repeated play once, a genre once per movie however often it is listed, and a
-    negative duration as 0.
+    negative duration as 0. Empty and blank pieces form the empty genre, so the counted minutes add up to the
+    ranking's.
     """
     duration, counted, corrected = F.col("duration_watched"), F.col("counted_minutes"), F.col("corrected_minutes")
     per_movie = (
@@ -82,8 +83,8 @@ def corrected_genre_minutes(plays: DataFrame, movies: DataFrame) -> DataFrame:
     )
     standards = spellings(movies).where(F.col("field") == "genres").select(F.col("spelling").alias("genre"), "standard")
     genres = (
-        lookup_join(genre_mentions(movies), standards, "genre")
-        .groupBy("movie_id", F.col("standard").alias("genre"))
+        lookup_join(genre_mentions(movies), standards, "genre", "left")
+        .groupBy("movie_id", F.coalesce("standard", F.lit("")).alias("genre"))
         .agg(F.sum("mentions").alias("mentions"))
     )
     return (

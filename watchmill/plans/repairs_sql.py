@@ -47,8 +47,8 @@ credited AS (
     SELECT standard, duration_watched,
            row_number() OVER (PARTITION BY standard, user_id, movie_id, duration_watched, "timestamp") AS nth
     FROM (SELECT plays.*, unnest(string_split(genres, '|')) AS piece FROM plays JOIN records ON movie_id = id)
-    JOIN ({CATALOGUE_SPELLINGS}) ON field = 'genres' AND spelling = piece)
-SELECT standard AS genre, sum(duration_watched)::BIGINT AS counted_minutes,
+    LEFT JOIN ({CATALOGUE_SPELLINGS}) ON field = 'genres' AND spelling = piece)
+SELECT coalesce(standard, '') AS genre, sum(duration_watched)::BIGINT AS counted_minutes,
        sum(CASE WHEN nth = 1 AND duration_watched > 0 THEN duration_watched ELSE 0 END)::BIGINT AS corrected_minutes,
        100 * (counted_minutes - corrected_minutes) / nullif(corrected_minutes, 0) AS overstated_pct
 FROM credited
