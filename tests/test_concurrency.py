@@ -23,3 +23,13 @@ def test_a_days_peak_includes_plays_from_earlier_days_even_endless_ones(spark):
         (date(2024, 1, 1), 1, 1, datetime(2024, 1, 1)),
         (date(2025, 1, 1), 2, 2, datetime(2025, 1, 1, 10)),
     ]
+
+
+def test_seconds_are_exact_within_64_bits_and_null_beyond(spark):
+    longest, start = (2**63 - 1) // 60, "2025-01-01 10:00:00"
+    plays = [(1, 1, longest, start), (2, 1, longest + 1, start), (3, 1, longest, start), (3, 1, 5, start)]
+    assert rows_of(net_watch_time(plays_of(spark, *plays))) == [
+        (1, 60 * longest, 60 * longest, 1),
+        (2, None, None, 1),
+        (3, None, 60 * longest, 2),
+    ]

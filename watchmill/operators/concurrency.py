@@ -7,7 +7,14 @@ gives the load at every instant, without ever comparing two plays.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchmill.functions.times import LAST_SECOND, SECONDS_PER_DAY, day_of, end_second, start_of_period
+from watchmill.functions.times import (
+    LAST_SECOND,
+    SECONDS_PER_DAY,
+    SECONDS_PER_MINUTE,
+    day_of,
+    end_second,
+    start_of_period,
+)
 from watchmill.operators.plays import timed_plays
 from watchmill.scaling.sampling import thin
 from watchmill.scaling.scratch import checkpoint
@@ -15,19 +22,25 @@ from watchmill.scaling.windows import with_running
 
 
 def _load_changes(plays: DataFrame) -> DataFrame:
-    """Two rows for each timed play of positive ``length``: the ``second`` and the ``change`` of the load."""
+    """Two rows for each timed play of positive duration: the ``second`` and the ``change`` of the load.
+
+    An end beyond 64 bits is put at the last second, where it still follows every start.
+    """
     start, end, change = F.col("start"), F.col("end"), F.col("change")
     return (
         timed_plays(plays.where(F.col("duration_watched") > 0))
         .withColumn("end", F.coalesce(end_second(start, F.col("duration_watched")), F.lit(LAST_SECOND)))
         .withColumn("change", F.explode(F.lit([1, -1])))
-        .withColumns({"second": F.when(change > 0, start).otherwise(end), "length": end - start})
-        .select("user_id", "second", change, "length")
+        .withColumn("second", F.when(change > 0, start).otherwise(end))
+        .select("user_id", "second", change, "duration_watched")
     )
 
 
 def net_watch_time(plays: DataFrame) -> DataFrame:
-    """Per user, the summed length of the plays, the time when any of them ran, and the most at once."""
+    """Per user, the summed length of the plays, the time when any of them ran, and the most at once.
+
+    A number of seconds beyond 64 bits is null.
+    """
     second, change, load = F.col("second"), F.col("change"), F.col("load")
     # Ends sort before starts, so a play that starts just as another ends does not overlap it.
     loads = with_running(
@@ -35,9 +48,12 @@ def net_watch_time(plays: DataFrame) -> DataFrame:
     )
     # The net time is the sum of the instants at which the screen goes off, less those at which it goes on.
     screen_switches = (load == 0) | (load == change)
+    until_last_second = F.sum(F.when(screen_switches, -change * second).cast("decimal(20,0)"))
+    length = F.when(change > 0, F.col("duration_watched").cast("decimal(20,0)") * SECONDS_PER_MINUTE)
+    beyond = F.greatest(F.max(second + length) - LAST_SECOND, F.lit(0))
     return loads.groupBy("user_id").agg(
-        F.sum(F.when(change > 0, F.col("length"))).alias("gross_seconds"),
-        F.sum(F.when(screen_switches, -change * second)).alias("net_seconds"),
+        F.sum(length).try_cast("bigint").alias("gross_seconds"),
+        (until_last_second + beyond).try_cast("bigint").alias("net_seconds"),
         F.max(load).alias("peak_streams"),
     )
 
