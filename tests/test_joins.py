@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame_of, plan_of, rows_of
-from watchmill.scaling.joins import BROADCAST_LIMIT_SETTING, RepeatedJoin, lookup_join, stream_lookup_join
+from watchmill.scaling.joins import BROADCAST_LIMIT_SETTING, RepeatedJoin, lookup_join
 from watchmill.session import session_settings
 
 
@@ -31,11 +31,9 @@ def test_the_salted_join_equals_the_plain_one(facts, lookup, how, as_if_large):
     assert rows_of(lookup_join(facts, lookup, "key", how)) == rows_of(facts.join(lookup, "key", how))
 
 
-def test_the_join_for_streams_equals_the_plain_one(facts, lookup, as_if_large):
-    assert rows_of(stream_lookup_join(facts, lookup, "key", spread_by="id")) == rows_of(facts.join(lookup, "key"))
-
-
-def test_a_hot_key_is_joined_in_several_tasks(spark, facts, lookup, as_if_large):
+@pytest.mark.parametrize("by_key", [False, True])
+def test_a_hot_key_is_joined_in_several_tasks(spark, facts, lookup, as_if_large, by_key):
+    facts = facts.repartition("key") if by_key else facts.drop("id")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         placed = rows_of(lookup_join(facts, lookup, "key").select("key", F.spark_partition_id()).distinct())
     assert sum(key == 1 for key, _ in placed) > 1

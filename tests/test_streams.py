@@ -3,9 +3,13 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import error_line, frame_of, movies_of, play_line, rows_of
+from tests.support import error_line, frame_of, movies_of, plan_of, play_line, plays_of, rows_of
+from watchmill.operators.plays import timed_plays
 from watchmill.schemas import LOG_LINE
+from watchmill.session import session_with
+from watchmill.streaming.base import spans_of_days
 from watchmill.streaming.errors import ErrorCounts, FailedStarts, OverloadAlerts
 from watchmill.streaming.inbox import LogInbox
 from watchmill.streaming.plays import DistinctPlays, GenreWatchTime, WarehouseIngest
@@ -115,10 +119,54 @@ def test_a_visit_grows_until_a_pause_of_20_minutes(spark, tmp_path):
     assert feed.close() == visits == feed.repeat_last_batch()
 
 
-def test_an_endless_play_is_set_aside(spark, tmp_path):
-    feed = Feed(spark, tmp_path, UserVisits)
-    assert feed.deliver(1, play_line(1, 8, 2**63 - 1, "2026-01-01 10:00:00")) == []
-    assert rows_of(feed.start().not_on_time().select("line_id")) == [(100,)]
+def test_a_play_of_any_length_keeps_its_visit_open(spark, tmp_path):
+    ten, three, start = "2026-01-01 10:00:00", "2026-01-01 15:00:00", 1_767_261_600
+    lengths = [10**10 + 1, 10**12, 2**63 - 1]
+    lines = [play_line(n, 8, *play) for n, minutes in enumerate(lengths) for play in ((minutes, ten), (5, three))]
+    job = Feed(spark, tmp_path, UserVisits).start()
+    visits = job.replay(frame_of(spark, LOG_LINE, [(n, date(2026, 1, 1), line) for n, line in enumerate(lines)]))
+    assert rows_of(visits.withColumns({name: F.unix_seconds(name) for name in ("visit_start", "visit_end")})) == [
+        (0, start, start + 60 * lengths[0], 2, lengths[0] + 5),
+        (1, start, None, 2, lengths[1] + 5),
+        (2, start, None, 2, None),
+    ]
+    assert job.not_on_time().isEmpty()
+
+
+@pytest.mark.parametrize("job", [DistinctPlays, BingeCounts])
+def test_a_batch_reads_the_plays_of_no_other_day(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job)
+    days = ["2025-11-05", *(f"2026-01-{day:02d}" for day in range(1, 31))]
+    feed.deliver(30, play_line(1, 8, 60, "N/A"), *(play_line(1, 8, 60, f"{day} 10:00:00") for day in days))
+    untouched = [path for path in tmp_path.glob("plays/day=*/*.parquet") if path.parent.name[-3:] not in ("-17", "-30")]
+    assert len(untouched) == 30
+    for path in [*untouched, *tmp_path.glob("days/month=2025-11/*.parquet")]:
+        path.write_text("made unreadable for this test")
+
+    lines = [play_line(1, 9, 5, f"2026-01-{day} 11:05:00") for day in (17, 30)]
+    feed.inbox.deliver(frame_of(spark, LOG_LINE, [(n, date(2026, 1, 31), line) for n, line in enumerate(lines)]))
+    stream = feed.start()
+    stream.catch_up()
+    assert spark.read.parquet(*(f"{tmp_path}/plays/day=2026-01-{day}" for day in (17, 30))).count() == 4
+    assert job is DistinctPlays or rows_of(stream.result()) == [(1, 2, "2026-01-30 11:05:00")]
+
+
+def test_genre_windows_do_not_copy_a_catalogue_that_is_too_large_to_broadcast(spark, tmp_path, as_if_large):
+    job = Feed(spark, tmp_path, GenreWatchTime, movies_of(spark, (8, "a", "Drama"))).start()
+    totals = job.window_totals(timed_plays(plays_of(spark, *[(1, 8, 5, "2026-01-01 18:00:00")] * 500)))
+    assert "SortMergeJoin" in plan_of(totals) and "Generate" not in plan_of(totals)
+
+
+def test_a_backlog_is_cut_into_bounded_spans_of_days():
+    days = [date(2026, 1, day) for day in (1, 2, 4, 5, 6, 7)]
+    spans = spans_of_days(dict(zip(days, [4, 6, 1, 30, 5, 5])), max_lines=10)
+    assert [(first.day, last.day) for first, last in spans] == [(1, 2), (4, 4), (5, 5), (6, 7)]
+
+
+def test_a_streams_settings_stay_out_of_the_callers_session(spark, as_if_large):
+    before = spark.conf.getAll
+    assert session_with(spark, UserVisits.settings).conf.getAll.items() >= (before | UserVisits.settings).items()
+    assert spark.conf.getAll == before
 
 
 @pytest.mark.parametrize("job", [ErrorCounts, OverloadAlerts, FailedStarts, DistinctPlays, BingeCounts, UserVisits])

@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", required=True, help="the job keeps its tables and state below this folder")
     parser.add_argument("--catalogue", help=f"CSV files of the catalogue, for {' and '.join(CATALOGUE_STREAMS)}")
     parser.add_argument("--every", help="keep running at this interval, such as '5 minutes', instead of catching up")
+    parser.add_argument("--files-per-batch", type=int, default=1_000, help="take a backlog in batches of so many files")
     return parser
 
 
@@ -40,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"{options.name} needs --catalogue")
 
     spark = build_session()
-    inbox, folder = LogInbox(spark, options.inbox), f"{options.output.rstrip('/')}/{options.name}"
+    inbox = LogInbox(spark, options.inbox, options.files_per_batch)
+    folder = f"{options.output.rstrip('/')}/{options.name}"
     if options.name in CATALOGUE_STREAMS:
         stream = CATALOGUE_STREAMS[options.name](inbox, folder, read_catalogue(spark, options.catalogue))
     else:

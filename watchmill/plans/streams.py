@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from the archived log.
 
-The log is delivered in order of arrival, in three parts, and the job is stopped and restarted between them.
+The log is delivered in order of arrival, in three or more parts, and the job is stopped and restarted between them.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -53,17 +53,18 @@ GROUP BY user_id"""
 STREAM_USER_VISITS = f"""
 WITH {PLAYS},
 on_time AS (
-    SELECT user_id, line_id, started, greatest(duration_watched, 0) AS counted, started + to_minutes(counted) AS ended
+    SELECT user_id, line_id, started, greatest(duration_watched, 0)::HUGEINT AS counted,
+           epoch(started)::BIGINT + 60 * counted AS ended
     FROM plays WHERE file_date - started::DATE IN (0, 1)),
 compared AS (
     SELECT *, max(ended) OVER (
         PARTITION BY user_id ORDER BY started, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
     FROM on_time),
 numbered AS (
-    SELECT *, count(*) FILTER (started >= latest + INTERVAL 20 MINUTE) OVER (
+    SELECT *, count(*) FILTER (epoch(started)::BIGINT >= latest + 20 * 60) OVER (
         PARTITION BY user_id ORDER BY started, line_id) AS visit
     FROM compared)
-SELECT user_id, min(started) AS visit_start, max(ended) AS visit_end, count(*) AS plays,
-       sum(counted)::BIGINT AS watched_minutes
+SELECT user_id, min(started) AS visit_start, make_timestamp(TRY_CAST(max(ended) * 1000000 AS BIGINT)) AS visit_end,
+       count(*) AS plays, TRY_CAST(sum(counted) AS BIGINT) AS watched_minutes
 FROM numbered
 GROUP BY user_id, visit"""

@@ -1,9 +1,14 @@
-"""Derived columns that are worth computing only once."""
+"""Columns by their exact names, and derived columns that are worth computing only once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column called ``name``, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters and lambdas read their values instead of computing them again.
 

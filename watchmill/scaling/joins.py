@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from watchmill.functions.numbers import total
-from watchmill.scaling.sampling import SAMPLES_PER_SLICE, draw, parallelism, thin
+from watchmill.scaling.columns import named
+from watchmill.scaling.sampling import SAMPLES_PER_SLICE, draw, thin
 
 BROADCAST_LIMIT_SETTING = "spark.watchmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -18,7 +19,6 @@ JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
 _WORD_BYTES = 8
 _LANE = "_lane"
-_STREAM_LANES = 16
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -65,8 +65,11 @@ def _salted_join(
         return facts.join(lookup.hint("merge"), keys, how)
     lanes_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     lanes = F.coalesce(F.try_element_at(lanes_of, F.xxhash64(*keys)), F.lit(1))
-    # The partition number separates even identical rows, and a retried task picks the same lane.
-    salted = facts.withColumn(_LANE, F.spark_partition_id() % lanes)
+    # The hash separates the rows of one partition, and the partition number even identical rows. A retried task
+    # picks the same lanes.
+    hashable = [named(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
+    lane = F.when(lanes > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), lanes)).otherwise(0)
+    salted = facts.withColumn(_LANE, lane)
     copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copied.hint("merge"), [*keys, _LANE], how).drop(_LANE)
 
@@ -88,17 +91,6 @@ def lookup_join(
     return _salted_join(facts, lookup, keys, how, _hot_key_lanes(thin(facts) if sample is None else sample, keys))
 
 
-def stream_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner ``lookup_join`` for a stream. A stream cannot be sampled, so if it is shuffled all keys are salted."""
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key)
-    salted = facts.withColumn(_LANE, F.pmod(F.hash(spread_by), F.lit(_STREAM_LANES)))
-    copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(_STREAM_LANES - 1))))
-    # The number of tasks is fixed here, because a stream may run with only as many as its state needs.
-    salted, copied = (side.repartition(parallelism(facts.sparkSession), key, _LANE) for side in (salted, copied))
-    return salted.join(copied.hint("merge"), [key, _LANE]).drop(_LANE)
-
-
 class RepeatedJoin:
     """``lookup_join`` for loops, which know the size of each lookup and may keep joining the same facts."""
 

@@ -1,4 +1,4 @@
-"""Session set-up for the command line, and scoped changes to session settings."""
+"""Session set-up for the command line, and changes to session settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +19,17 @@ def build_session() -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that other queries in ``spark`` are not affected."""
+    if not settings:
+        return spark
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` for the length of a ``with`` block, then put the earlier values back."""

@@ -2,19 +2,17 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from watchmill.session import session_settings
+from watchmill.session import session_with
 from watchmill.streaming.inbox import LogInbox
 
 NOT_ON_TIME = "not_on_time"
-
-# Every partition of a stream's state is saved in every batch, so state that does not grow with traffic gets few.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+LINES_PER_DELIVERY = 1_000_000_000
 
 
 def batch_name(batch_id: int) -> str:
@@ -33,6 +31,18 @@ def _run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def spans_of_days(lines_per_day: Mapping[date, int], max_lines: float) -> list[tuple[date, date]]:
+    """The first and last days of consecutive spans of at most ``max_lines`` lines. A larger day stands alone."""
+    spans, room = [], 0
+    for day, lines in sorted(lines_per_day.items()):
+        if lines <= room:
+            spans[-1], room = (spans[-1][0], day), room - lines
+        else:
+            spans.append((day, day))
+            room = max_lines - lines
+    return spans
+
+
 class LogStream(ABC):
     """A streaming job that keeps its checkpoints and its tables in ``folder``.
 
@@ -61,12 +71,11 @@ class LogStream(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries with a trigger such as ``processingTime="5 minutes"``."""
-        writers = self._writers(self.inbox.arrivals())
-        with session_settings(self.spark, self.settings):
-            return [
-                writer.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
-                for name, writer in writers.items()
-            ]
+        writers = self._writers(self.inbox.arrivals(session_with(self.spark, self.settings)))
+        return [
+            writer.trigger(**trigger).option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
+            for name, writer in writers.items()
+        ]
 
     def catch_up(self) -> None:
         """Process the files that have arrived since the last run, then stop."""
@@ -76,19 +85,20 @@ class LogStream(ABC):
         """Process new files at an ``interval`` such as ``5 minutes``, until the job is stopped or fails."""
         _run_to_end(self.start(processingTime=interval))
 
-    def replay(self, lines: DataFrame, deliveries: int = 3) -> DataFrame:
+    def replay(self, lines: DataFrame, max_lines: int = LINES_PER_DELIVERY, max_share: float = 0.4) -> DataFrame:
         """Backfill from archived ``lines``, close the log, and return the result.
 
-        The lines are delivered as equal spans of days. The job runs and stops once for each.
+        Whole days are delivered in order, at most ``max_lines`` lines and ``max_share`` of the log at a time. The
+        job runs and stops once for each delivery.
         """
-        first, last = lines.agg(F.unix_date(F.min("file_date")), F.unix_date(F.max("file_date"))).first()
-        days = 0 if first is None else last - first + 1
-        borders = [F.date_from_unix_date(F.lit((first or 0) + days * n // deliveries)) for n in range(deliveries + 1)]
-        for number, (since, until) in enumerate(pairwise(borders), start=1):
-            self.inbox.deliver(lines.where((F.col("file_date") >= since) & (F.col("file_date") < until)))
-            if number == deliveries:
-                self.inbox.close()
-            self.catch_up()
+        lines_per_day = dict(lines.groupBy("file_date").count().collect())
+        spans = spans_of_days(lines_per_day, min(max_lines, max_share * sum(lines_per_day.values())))
+        for number, (first, last) in enumerate(spans):
+            if number:
+                self.catch_up()
+            self.inbox.deliver(lines.where(F.col("file_date").between(first, last)))
+        self.inbox.close()
+        self.catch_up()
         return self.result()
 
 

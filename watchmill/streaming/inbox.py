@@ -18,8 +18,8 @@ _END_OF_TIME_SECONDS = 9_000_000_000_000
 class LogInbox:
     """Parquet files with the columns of ``schemas.LOG_LINE``, which must arrive in ``file_date`` order.
 
-    ``files_per_batch`` limits how many files a micro-batch takes, oldest first. Use it only where each
-    delivery holds a single day.
+    ``files_per_batch`` limits how many files a micro-batch takes, in their order of arrival. Files that are
+    delivered together have no such order, so use it only where each delivery holds a single day.
     """
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
@@ -37,9 +37,9 @@ class LogInbox:
         notice = self.spark.range(1, numPartitions=1).select(F.lit(True).alias("end_of_log"))
         notice.write.mode("append").parquet(self._path)
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, session: SparkSession | None = None) -> DataFrame:
         """The stream of lines. The closing notice has no ``line`` and so passes none of the line filters."""
-        return self.spark.readStream.schema(_ARRIVAL).options(**self._options).parquet(self._path)
+        return (session or self.spark).readStream.schema(_ARRIVAL).options(**self._options).parquet(self._path)
 
 
 def split_by_punctuality(events: DataFrame, time_text: Column) -> tuple[DataFrame, DataFrame]:

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from watchmill.functions.times import logged_day
+from watchmill.functions.times import SECONDS_PER_HOUR, start_of_period
 from watchmill.operators.catalogue import genre_mentions
 from watchmill.operators.enrichment import enrich_log, with_year
 from watchmill.operators.plays import parse_plays, timed_plays
-from watchmill.scaling.joins import stream_lookup_join
+from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import checkpoint
 from watchmill.schemas import LOG_LINE, PLAY, WAREHOUSE_ROW
 from watchmill.sources.partitioned import PartitionedTable
 from watchmill.sources.warehouse import Warehouse
-from watchmill.streaming.base import SMALL_STATE, LogStream, batch_name
+from watchmill.streaming.base import LogStream, batch_name
 from watchmill.streaming.inbox import LogInbox
+from watchmill.streaming.periods import DAY_CHARS, period_folder
 from watchmill.streaming.update_table import UpdateTable
 
 
@@ -43,12 +44,10 @@ class WarehouseIngest(LogStream):
 class GenreWatchTime(LogStream):
     """Plays and minutes per genre in 24-hour windows that start every 6 hours, revised for late plays.
 
-    There is no watermark, since no play is too late. The state stays small all the same: four rows per genre
-    and day, whatever the traffic.
+    A batch is summed per movie and six hours before it meets the catalogue, and then added to the stored windows.
+    No play is too late, and the table stays small all the same: four rows per genre and day, whatever the traffic.
     """
 
-    settings = SMALL_STATE
-
     def __init__(self, inbox: LogInbox, folder: str, movies: DataFrame):
         super().__init__(inbox, folder)
         self._mentions = checkpoint(genre_mentions(movies))
@@ -56,14 +55,26 @@ class GenreWatchTime(LogStream):
         self._windows = UpdateTable(self.spark, self.path("genre_windows"), schema, ["window_start", "genre"])
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        mentions = F.col("mentions")
-        windows = (
-            stream_lookup_join(timed_plays(parse_plays(arrivals)), self._mentions, "movie_id", spread_by="line_id")
-            .groupBy(F.window(F.timestamp_seconds("start"), "24 hours", "6 hours"), "genre")
-            .agg(F.sum(mentions).alias("plays"), F.sum(mentions * F.col("duration_watched")).alias("total_minutes"))
-            .select(F.col("window.start").alias("window_start"), "genre", "plays", "total_minutes")
+        plays = timed_plays(parse_plays(arrivals.select("line")))
+        return {"genre_windows": plays.writeStream.foreachBatch(self._take_batch)}
+
+    def _take_batch(self, plays: DataFrame, batch_id: int) -> None:
+        added = checkpoint(self.window_totals(plays))
+        both = self._windows.read_matching(added.select("window_start", "genre")).unionByName(added)
+        sums = (F.sum(name).alias(name) for name in ("plays", "total_minutes"))
+        self._windows.update(both.groupBy("window_start", "genre").agg(*sums), batch_id)
+
+    def window_totals(self, plays: DataFrame) -> DataFrame:
+        """What timed ``plays`` add to each window and genre."""
+        slot = F.timestamp_seconds(start_of_period(F.col("start"), 6 * SECONDS_PER_HOUR)).alias("slot")
+        sums = plays.groupBy("movie_id", slot).agg(
+            F.count("*").alias("plays"), F.sum("duration_watched").alias("total_minutes")
+        )
+        return (
+            lookup_join(self._mentions, checkpoint(sums), "movie_id")
+            .groupBy(F.window("slot", "24 hours", "6 hours")["start"].alias("window_start"), "genre")
+            .agg(*(F.sum(F.col("mentions") * F.col(name)).alias(name) for name in ("plays", "total_minutes")))
         )
-        return {"genre_windows": windows.writeStream.outputMode("update").foreachBatch(self._windows.update)}
 
     def result(self) -> DataFrame:
         """The current totals of every window and genre."""
@@ -74,13 +85,14 @@ class DistinctPlays(LogStream):
     """Stores each distinct play once, with the day on which it first arrived.
 
     A copy can come any time later, so a state store would have to hold every play for ever. The stored table
-    is the memory instead. It has a folder per week of play, and a batch reads only the weeks that it names.
+    is the memory instead. It has a folder per day of play. A batch scans only the days that it names, and of
+    those passes on only the plays that it holds itself.
     """
 
     def __init__(self, inbox: LogInbox, folder: str):
         super().__init__(inbox, folder)
-        schema = StructType([*PLAY, *StructType.fromDDL("first_file_date date, week date")])
-        self._plays = PartitionedTable(self.spark, self.path("plays"), schema, ["week"])
+        schema = StructType([*PLAY, *StructType.fromDDL("first_file_date date, day string")])
+        self._plays = PartitionedTable(self.spark, self.path("plays"), schema, ["day"])
         self._plays.create()
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -88,10 +100,11 @@ class DistinctPlays(LogStream):
 
     def _take_batch(self, plays: DataFrame, batch_id: int) -> None:
         distinct = plays.groupBy(*PLAY.names).agg(F.min("file_date").alias("first_file_date"))
-        arrived = checkpoint(distinct.withColumn("week", F.trunc(logged_day(F.col("timestamp")), "week")))
-        new = arrived.join(self._plays.read_folders_of(arrived), PLAY.names, "left_anti")
-        self._plays.add_delivery(batch_name(batch_id), new)
+        arrived = checkpoint(distinct.withColumn("day", period_folder("timestamp", DAY_CHARS)))
+        stored = self._plays.read_folders_of(arrived)
+        repeated = lookup_join(stored, arrived.select(*PLAY.names), PLAY.names, "left_semi")
+        self._plays.add_delivery(batch_name(batch_id), arrived.join(repeated, PLAY.names, "left_anti"))
 
     def result(self) -> DataFrame:
         """The distinct plays so far."""
-        return self._plays.read().drop("week")
+        return self._plays.read().drop("day")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from watchmill.scaling.joins import lookup_join
 from watchmill.sources.folders import Folder, WorkFolder
 from watchmill.streaming.base import batch_name
 
@@ -27,11 +28,9 @@ class UpdateTable:
         self._fold_every = fold_every
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the new rows of a batch; usable with ``foreachBatch``. A repeated batch changes nothing."""
+        """Store the new rows of a batch. A repeated batch changes nothing."""
         earlier, prefix = self._live_batches(), f"{batch_name(batch_id)}-"
         if any(batch.name.startswith(prefix) for batch in earlier):
-            # A stateful stream commits its state only when its output has been read to the end.
-            changes.write.format("noop").mode("append").save()
             return
         folds, stamp = len(earlier) >= self._fold_every, {"batch_id": F.lit(batch_id)}
         if folds:
@@ -46,6 +45,13 @@ class UpdateTable:
         """The current row of every key."""
         return self._latest(self._scan(self._live_batches()))
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, which has some of the key columns.
+
+        The others are left out before the versions are merged, so a few keys cost a scan but no shuffle.
+        """
+        return self._latest(lookup_join(self._scan(self._live_batches()), keys, keys.columns, "left_semi"))
+
     def _live_batches(self) -> list[Folder]:
         live = []
         for batch in reversed(self._root.subfolders()):

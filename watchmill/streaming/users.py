@@ -1,6 +1,6 @@
 """Streams that follow each user's plays in time order."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -14,21 +14,24 @@ from watchmill.schemas import PLAY
 from watchmill.sources.partitioned import PartitionedTable
 from watchmill.streaming.base import NOT_ON_TIME, LogStream, PunctualStream, batch_name
 from watchmill.streaming.inbox import LogInbox, split_by_punctuality, with_log_watermark
+from watchmill.streaming.periods import DAY_CHARS, MONTH_CHARS, period_folder
 from watchmill.streaming.update_table import UpdateTable
 
 VISIT_IDLE_MINUTES = 20
-# A play of more minutes would end beyond the calendar. It is set aside instead of stopping the stream for good.
-_ENDLESS_MINUTES = 10**10
+# Logged years have four digits, so a visit that stays open this long takes in every later play.
+_CALENDAR_MINUTES = 10_000 * 366 * 24 * 60
+_LAST_TIMESTAMP_SECOND = (2**63 - 1) // 10**6
 
 
 class UserVisits(PunctualStream):
     """Each user's plays, grouped into visits that end once nothing has played for 20 minutes.
 
-    Overlapping plays share a visit, and negative durations count as 0.
+    Overlapping plays share a visit, however long they are, and negative durations count as 0. ``visit_end`` is
+    null if no timestamp can hold it, and ``watched_minutes`` if no bigint can.
     """
 
-    # Merging before the shuffle shrinks a shared account's plays to a few visits per task, and the state,
-    # which grows with the audience, is kept off the heap.
+    # Merging before the shuffle leaves each task at most 72 visits per day of even the busiest account, and the
+    # state, which grows with the audience, is kept off the heap.
     settings = {
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.streaming.stateStore.providerClass": (
@@ -38,20 +41,20 @@ class UserVisits(PunctualStream):
     }
 
     def _appended(self, arrivals: DataFrame) -> dict[str, DataFrame]:
-        usable_time = F.when(F.col("duration_watched") <= _ENDLESS_MINUTES, F.col("timestamp"))
-        on_time, others = split_by_punctuality(parse_plays(arrivals), usable_time)
+        on_time, others = split_by_punctuality(parse_plays(arrivals), F.col("timestamp"))
         plays = on_time.select("user_id", "time", F.greatest("duration_watched", F.lit(0)).alias("minutes"))
-        length = F.col("minutes") * SECONDS_PER_MINUTE
+        reach = F.least("minutes", F.lit(_CALENDAR_MINUTES)) + VISIT_IDLE_MINUTES
         # Spark merges sessions that touch, so one second less lets a pause of exactly 20 minutes divide.
-        stays_open = F.make_interval(secs=length + VISIT_IDLE_MINUTES * SECONDS_PER_MINUTE - 1)
+        stays_open = F.make_interval(secs=reach * SECONDS_PER_MINUTE - 1)
+        minutes, last_end = F.col("minutes").cast("decimal(20,0)"), F.max("end").try_cast("bigint")
         visits = (
             with_log_watermark(plays, arrivals)
-            .withColumn("end", F.unix_seconds("time") + length)
+            .withColumn("end", F.unix_seconds("time") + minutes * SECONDS_PER_MINUTE)
             .groupBy("user_id", F.session_window("time", stays_open))
             .agg(
-                F.timestamp_seconds(F.max("end")).alias("visit_end"),
+                F.timestamp_seconds(F.when(last_end <= _LAST_TIMESTAMP_SECOND, last_end)).alias("visit_end"),
                 F.count("*").alias("plays"),
-                F.sum("minutes").alias("watched_minutes"),
+                F.sum(minutes).try_cast("bigint").alias("watched_minutes"),
             )
             .withColumn("visit_start", F.col("session_window.start"))
             .select("user_id", "visit_start", "visit_end", "plays", "watched_minutes")
@@ -63,63 +66,76 @@ class UserVisits(PunctualStream):
         return self._read("visits")
 
 
-def _stretch(timestamp: str) -> Column:
-    """The month of a well-formed time. Being a prefix, it divides any texts into ranges of their order."""
-    return F.substring(timestamp, 1, 7)
+_STRETCH = ["user_id", "stretch"]
+_SUMMARY = ["first_timestamp", "last_end", "binge_count", "last_binge_timestamp"]
+
+
+def _day_summaries(plays: DataFrame) -> DataFrame:
+    binge_inside = F.col("is_binge") & (F.substring("prev_timestamp", 1, DAY_CHARS) == F.col("stretch"))
+    return with_gaps(plays).groupBy(*_STRETCH).agg(
+        F.min("timestamp").alias("first_timestamp"),
+        F.max_by("end_time_seconds", F.struct(*PLAY_ORDER)).alias("last_end"),
+        F.count_if(binge_inside).alias("binge_count"),
+        F.max(F.when(binge_inside, F.col("timestamp"))).alias("last_binge_timestamp"),
+    )
+
+
+def _joined_up(summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """One summary for each group of neighbouring ones. The first play of a stretch may be binge after the last."""
+    first = F.col("first_timestamp")
+    previous_end = F.lag("last_end").over(Window.partitionBy(*keys).orderBy(first))
+    opening_binge = F.when(is_binge_gap(F.try_subtract(logged_second(first), previous_end)), first)
+    return summaries.withColumn("opening_binge", opening_binge).groupBy(*keys).agg(
+        F.min(first).alias("first_timestamp"),
+        F.max_by("last_end", first).alias("last_end"),
+        (F.sum("binge_count") + F.count("opening_binge")).alias("binge_count"),
+        F.max(F.greatest("last_binge_timestamp", "opening_binge")).alias("last_binge_timestamp"),
+    )
+
+
+def _same_stretches(table: PartitionedTable, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the stretches that ``arrived`` adds to. Only their folders are read."""
+    return lookup_join(table.read_folders_of(arrived), arrived.select(*_STRETCH), _STRETCH, "left_semi")
 
 
 class BingeCounts(LogStream):
     """Every user's binge count, corrected whenever a late play falls between two earlier ones.
 
-    Any play may get a new neighbour at any time, so all are kept, in a folder per month. A user's plays of one
-    month form a *stretch*, summed up by its first start, its last end and the binges inside it. A batch sorts
-    only the stretches that it adds to, and then joins up the summaries of the users concerned.
+    Any play may get a new neighbour at any time, so all are kept. A user's plays whose times begin alike form a
+    *stretch*, which is a range of their order even if the times are unreadable. It is summed up by its first start,
+    its last end and the binges inside it. A batch sorts the plays of only the days that it adds to, joins up the day
+    summaries of only those months, and then the month summaries of the users concerned.
     """
 
     def __init__(self, inbox: LogInbox, folder: str):
         super().__init__(inbox, folder)
-        stored_play = StructType([*PLAY, *StructType.fromDDL("stretch string, month date")])
         binges = "binge_count bigint, last_binge_timestamp string"
         summary = f"user_id bigint, stretch string, first_timestamp string, last_end bigint, {binges}"
-        self._plays = PartitionedTable(self.spark, self.path("plays"), stored_play, ["month"])
-        self._stretches = UpdateTable(self.spark, self.path("stretches"), summary, ["user_id", "stretch"])
+        stored_play = StructType([*PLAY, *StructType.fromDDL("stretch string, day string")])
+        stored_day = StructType.fromDDL(f"{summary}, day string, batch_id bigint, month string")
+        self._plays = PartitionedTable(self.spark, self.path("plays"), stored_play, ["day"])
+        self._days = PartitionedTable(self.spark, self.path("days"), stored_day, ["month"])
+        self._months = UpdateTable(self.spark, self.path("months"), summary, _STRETCH)
         self._counts = UpdateTable(self.spark, self.path("binge_counts"), f"user_id bigint, {binges}", ["user_id"])
 
     def _writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        plays = parse_plays(arrivals.select("line")).withColumn("stretch", _stretch("timestamp"))
-        month = F.when(F.col("stretch").rlike(r"\A(?!0000)\d{4}-\d\d\z"), F.col("stretch").try_cast("date"))
-        return {"binge_counts": plays.withColumn("month", month).writeStream.foreachBatch(self._take_batch)}
+        in_day = {"stretch": F.substring("timestamp", 1, DAY_CHARS), "day": period_folder("timestamp", DAY_CHARS)}
+        plays = parse_plays(arrivals.select("line")).withColumns(in_day)
+        return {"binge_counts": plays.writeStream.foreachBatch(self._take_batch)}
 
     def _take_batch(self, plays: DataFrame, batch_id: int) -> None:
         plays = checkpoint(plays)
         self._plays.add_delivery(batch_name(batch_id), plays)
 
-        touched = checkpoint(plays.select("user_id", "stretch", "month").distinct())
-        affected = lookup_join(self._plays.read_folders_of(touched), touched, ["user_id", "stretch"], "left_semi")
-        self._stretches.update(self._summaries(checkpoint(affected)), batch_id)
-
-        of_touched_users = self._stretches.read().join(touched, "user_id", "left_semi")
-        self._counts.update(self._joined_up(of_touched_users), batch_id)
-
-    @staticmethod
-    def _summaries(plays: DataFrame) -> DataFrame:
-        binge_inside = F.col("is_binge") & (_stretch("prev_timestamp") == F.col("stretch"))
-        return with_gaps(plays).groupBy("user_id", "stretch").agg(
-            F.min("timestamp").alias("first_timestamp"),
-            F.max_by("end_time_seconds", F.struct(*PLAY_ORDER)).alias("last_end"),
-            F.count_if(binge_inside).alias("binge_count"),
-            F.max(F.when(binge_inside, F.col("timestamp"))).alias("last_binge_timestamp"),
-        )
+        days = _day_summaries(checkpoint(_same_stretches(self._plays, plays))).withColumnRenamed("stretch", "day")
+        in_month = {"stretch": F.substring("day", 1, MONTH_CHARS), "month": period_folder("day", MONTH_CHARS)}
+        days = checkpoint(days.withColumns({**in_month, "batch_id": F.lit(batch_id).cast("bigint")}))
+        self._days.add_delivery(batch_name(batch_id), days)
 
-    @staticmethod
-    def _joined_up(stretches: DataFrame) -> DataFrame:
-        previous_end = F.lag("last_end").over(Window.partitionBy("user_id").orderBy("stretch"))
-        first = F.col("first_timestamp")
-        opening_binge = F.when(is_binge_gap(F.try_subtract(logged_second(first), previous_end)), first)
-        return stretches.withColumn("opening_binge", opening_binge).groupBy("user_id").agg(
-            (F.sum("binge_count") + F.count("opening_binge")).alias("binge_count"),
-            F.max(F.greatest("last_binge_timestamp", "opening_binge")).alias("last_binge_timestamp"),
-        )
+        newest = (F.max_by(name, "batch_id").alias(name) for name in _SUMMARY)
+        current_days = _same_stretches(self._days, days).groupBy(*_STRETCH, "day").agg(*newest)
+        self._months.update(_joined_up(current_days, _STRETCH), batch_id)
+        self._counts.update(_joined_up(self._months.read_matching(days.select("user_id")), ["user_id"]), batch_id)
 
     def result(self) -> DataFrame:
         """The users who have a binge play as things stand."""
