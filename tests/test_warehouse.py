@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stop, data_files, movies_of, plan_of, plays_of, rows_of, run_sql
-from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW
+from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW, refresh_year
 from watchmill.operators.enrichment import enrich_plays, with_year
 from watchmill.plans.common_sql import WAREHOUSE
 from watchmill.plans.warehouse import warehouse_compaction
 from watchmill.schemas import WAREHOUSE_ROW
 from watchmill.sources.folders import Folder
 from watchmill.sources.partitioned import PartitionedTable, RowCountMismatch
-from watchmill.sources.warehouse import Warehouse
+from watchmill.sources.warehouse import UnwritableCountry, Warehouse
 
 COUNTRIES = ["ES", "ES/MX", "007", None]
 
@@ -53,6 +53,19 @@ def test_a_build_replaces_everything_and_reads_back_unchanged(warehouse, rows, t
     assert warehouse.loaded_deliveries() == []
 
 
+@pytest.mark.parametrize("country", ["x" * 300, "é" * 124, "/" * 83, "__HIVE_DEFAULT_PARTITION__"], ids=len)
+def test_an_unwritable_country_is_refused_before_anything_is_replaced(spark, warehouse, country):
+    movies = movies_of(spark, (1, "a", None, None, None, "/" * 82 + "x"), (2, "b", None, None, None, country))
+    plays = plays_of(spark, (1, 1, 10, "2025-01-01"), (1, 2, 10, "2025-01-01"))
+    enriched = enrich_plays(with_year(plays), movies).select(*WAREHOUSE_ROW.names)
+    warehouse.replace(enriched.where("id = 1"), movies)
+    with pytest.raises(UnwritableCountry, match="movie 2"):
+        warehouse.replace(enriched)
+    with pytest.raises(UnwritableCountry, match="movie 2"):
+        refresh_year(warehouse, 2025, plays, movies)
+    assert rows_of(warehouse.read()) == rows_of(enriched.where("id = 1"))
+
+
 def test_reading_one_folder_opens_no_other(warehouse, rows, tmp_path):
     warehouse.replace(rows)
     for path in data_files(tmp_path):

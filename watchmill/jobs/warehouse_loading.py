@@ -17,7 +17,8 @@ MONTHLY_WAREHOUSE_ROW = StructType([StructField("load_month", StringType()), *WA
 def run(context: JobContext) -> DataFrame:
     """Build the warehouse anew from the log and the catalogue, and return what reads back."""
     warehouse = Warehouse(context.spark, context.output_path("warehouse"))
-    warehouse.replace(with_year(enrich_log(context.log_lines(), checkpoint(context.movies()))))
+    movies = checkpoint(context.movies())
+    warehouse.replace(with_year(enrich_log(context.log_lines(), movies)), movies)
     stored = warehouse.read()
     # Counting the stored files reads only their footers, where counting the join would parse the log again.
     context.report.figure("joined_rows", stored.count())
@@ -34,8 +35,8 @@ def load_delivery(warehouse: Warehouse, delivery: str, lines: DataFrame, movies:
 
 def refresh_year(warehouse: Warehouse, year: int, plays: DataFrame, movies: DataFrame) -> None:
     """Rebuild one year against the catalogue ``movies``. ``plays`` must include all plays of that year."""
-    of_year = with_year(plays).where(F.col("year") == year)
-    warehouse.replace_year(year, enrich_plays(of_year, checkpoint(movies)))
+    of_year, movies = with_year(plays).where(F.col("year") == year), checkpoint(movies)
+    warehouse.replace_year(year, enrich_plays(of_year, movies), movies)
 
 
 def delivery_months(lines: DataFrame) -> list[str]:

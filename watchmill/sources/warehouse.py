@@ -8,6 +8,26 @@ from watchmill.schemas import WAREHOUSE_FOLDERS, WAREHOUSE_ROW
 from watchmill.sources.folders import Folder
 from watchmill.sources.partitioned import PartitionedTable, write_balanced
 
+# How Spark names folders: the characters that it writes as three, and the value that stands for null.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MAX_NAME_BYTES = 255
+
+
+class UnwritableCountry(ValueError):
+    """A country cannot name a folder, or would not read back from one as it was written."""
+
+
+def _refuse_unwritable(rows: DataFrame, movies: DataFrame | None) -> None:
+    """Look through ``rows``, unless the far smaller catalogue that they come from has no such country."""
+    country = F.col("country")
+    name_bytes = len("country=") + F.octet_length(country) + 2 * F.regexp_count(country, F.lit(_ESCAPED))
+    is_unwritable = (name_bytes > _MAX_NAME_BYTES) | (country == _NULL_FOLDER) | country.contains("\0")
+    if movies is not None and not movies.where(is_unwritable).count():
+        return
+    if culprit := rows.where(is_unwritable).first():
+        raise UnwritableCountry(f"The country of movie {culprit.id} cannot name a folder: {culprit.country[:80]!r}")
+
 
 class Warehouse(PartitionedTable):
     """``schema`` may add columns in front of the usual ones. Rows without a year or country are kept."""
@@ -32,10 +52,19 @@ class Warehouse(PartitionedTable):
             rows = self._spark.createDataFrame([], self._schema)
         return self._with_safety_copies(rows).where((F.col("year") == year) & (F.col("country") == country))
 
-    def replace_year(self, year: int, rows: DataFrame) -> None:
-        """Store the ``rows`` of one year in place of all that year's folders. Other years are not touched."""
-        self.recover()
+    def replace(self, rows: DataFrame, movies: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of the whole warehouse, or raise ``UnwritableCountry`` and leave it as it is.
+
+        Passing the catalogue that the rows were enriched from spares that check a pass over them.
+        """
+        _refuse_unwritable(rows, movies)
+        super().replace(rows)
+
+    def replace_year(self, year: int, rows: DataFrame, movies: DataFrame | None = None) -> None:
+        """Like ``replace``, for the ``rows`` and the folders of one year. Other years are not touched."""
         of_year = rows.where(F.col("year") == year).select(*self._schema.names).drop("year")
+        _refuse_unwritable(of_year, movies)
+        self.recover()
         write_balanced(of_year, self._year_folder(year), ["country"], "overwrite")
 
     def _year_folder(self, year: int) -> Folder:
