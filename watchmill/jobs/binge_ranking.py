@@ -15,8 +15,8 @@ def run(context: JobContext) -> DataFrame:
     report.figure("plays", plays.count())
 
     leaders = context.publish("top_binge_users", binge.top_binge_users(binge.with_gaps(plays)))
-    report.preview("Leading binge users", leaders.orderBy("position"), 10)
-    report.preview("The first three", leaders.orderBy("position"), 3)
+    ranking = report.preview("Leading binge users", leaders.orderBy("position"), 10)
+    report.table("The first three", ranking.head(3))
 
     timelines = context.publish("checked_users", binge.user_timelines(plays, context.checked_users))
     in_order = timelines.orderBy("user_id", "position")

@@ -40,11 +40,16 @@ class Report:
         for name, value in one_row.first().asDict().items():
             self.figure(name, value)
 
-    def preview(self, title: str, rows: DataFrame, count: int) -> None:
-        """Print the first rows of a result."""
+    def preview(self, title: str, rows: DataFrame, count: int) -> pd.DataFrame:
+        """Fetch, print and return the first rows of a result."""
         first = pd.DataFrame(rows.take(count), columns=rows.columns, dtype=object)
+        self.table(title, first)
+        return first
+
+    def table(self, title: str, rows: pd.DataFrame) -> None:
+        """Print rows that have been fetched already."""
         self.say(f"\n{title}")
-        self.say("(no rows)\n" if first.empty else f"{first.to_string(index=False, max_colwidth=_PREVIEW_WIDTH)}\n")
+        self.say("(no rows)\n" if rows.empty else f"{rows.to_string(index=False, max_colwidth=_PREVIEW_WIDTH)}\n")
 
 
 @dataclass(frozen=True)

@@ -36,15 +36,15 @@ def _streaks(plays: DataFrame) -> DataFrame:
 
 def viewing_profiles(plays: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per user: volume, active days, longest daily streak and the genre with the most minutes."""
-    volume = plays.groupBy("user_id").agg(
-        F.count("*").alias("plays"),
-        F.count_distinct("movie_id").alias("movie_count"),
-        F.sum("duration_watched").alias("total_minutes"),
+    totals = F.count("*").alias("plays"), F.sum("duration_watched").alias("minutes")
+    views = checkpoint(plays.groupBy("user_id", "movie_id").agg(*totals))
+    volume = views.groupBy("user_id").agg(
+        F.sum("plays").alias("plays"), F.count("*").alias("movie_count"), F.sum("minutes").alias("total_minutes")
     )
     favourites = (
-        with_genre(plays, movies)
+        with_genre(views, movies)
         .groupBy("user_id", "genre")
-        .agg(F.sum("duration_watched").alias("minutes"))
+        .agg(F.sum("minutes").alias("minutes"))
         .groupBy("user_id")
         .agg(F.min_by("genre", F.struct(F.bitwise_not("minutes"), "genre")).alias("favourite_genre"))
     )

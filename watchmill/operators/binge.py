@@ -12,7 +12,7 @@ from watchmill.functions.numbers import total
 from watchmill.functions.times import SECONDS_PER_MINUTE, end_second, logged_second
 from watchmill.operators.catalogue import UNKNOWN_GENRE, movie_genres
 from watchmill.scaling.scratch import checkpoint
-from watchmill.scaling.windows import SlicedWindow, top_rows, with_position
+from watchmill.scaling.windows import SlicedWindow, top_rows
 
 # A play is binge if it starts more than 0 and less than this many minutes after the previous one ended.
 BINGE_LIMIT_MINUTES = 20
@@ -99,31 +99,52 @@ def user_timelines(plays: DataFrame, user_ids: Sequence[int]) -> DataFrame:
     )
 
 
+def _binge_plays_by_session(plays: DataFrame) -> DataFrame:
+    """The binge plays with their ``session_no``, and whether each one ``opens`` its session.
+
+    The gaps are computed once. The last play of each slice goes on as well, to tell the first of the next whether
+    it follows a binge play.
+    """
+    window, binge = _in_play_order(plays), F.col("binge")
+    marked = _gaps(window).withColumn("binge", F.col("is_binge").cast("int")).withColumns(
+        {
+            "part": window.slice_number,
+            "place": window.within_slice(F.row_number()),
+            "follows_binge": window.within_slice(F.lag(binge)),
+            "ends_part": window.within_slice(F.lead(binge)).isNull(),
+        }
+    )
+    order = ["part", "place", "binge"]
+    facts = ["movie_id", "duration_watched", "gap_seconds", "prev_timestamp", "prev_movie_id", "prev_duration"]
+    kept = checkpoint(marked.where("is_binge OR ends_part").select("user_id", *order, "follows_binge", *facts))
+    numbering = SlicedWindow(kept, "user_id", order)
+    opens = binge * (1 - F.coalesce("follows_binge", numbering.previous("binge"), F.lit(0)))
+    numbered = numbering.with_running(numbering.rows.withColumn("opens", opens), sums={"session_no": F.col("opens")})
+    return numbered.where(binge == 1)
+
+
 def binge_sessions(plays: DataFrame) -> DataFrame:
     """Sittings of two or more plays, in which every play but the first is binge, numbered per user."""
-    numbered = with_binge_record(plays).withColumn("sitting", F.col("position") - F.col("binges_so_far"))
-    # Only binge plays go on. The earliest of a sitting tells of its opening play as its predecessor.
-    opening = F.struct("prev_timestamp", "prev_movie_id", "prev_duration")
-    own = F.col("side") == 0
-    both_ends = numbered.where("is_binge").select(
-        "*", F.posexplode(F.array("movie_id", "prev_movie_id")).alias("side", "seen_movie_id")
-    )
-    sittings = both_ends.groupBy("user_id", "sitting").agg(
-        F.min(opening).alias("opening"),
-        F.count_if(own).alias("binge_plays"),
-        F.count_distinct("seen_movie_id").alias("movie_count"),
-        F.sum(F.when(own, F.col("duration_watched"))).alias("binge_minutes"),
-        F.sum(F.when(own, F.col("gap_seconds"))).alias("idle_seconds"),
-    )
-    return with_position(checkpoint(sittings), "user_id", ["sitting"], "session_no").select(
-        "user_id",
-        "session_no",
-        F.col("opening.prev_timestamp").alias("start_time"),
-        F.col("opening.prev_movie_id").alias("first_movie_id"),
-        (F.col("binge_plays") + 1).alias("plays"),
-        "movie_count",
-        (F.col("binge_minutes") + F.col("opening.prev_duration")).alias("watched_minutes"),
-        "idle_seconds",
+
+    def play(movie: str, minutes: str, idle: Column) -> Column:
+        return F.struct(F.col(movie).alias("movie"), F.col(minutes).alias("minutes"), idle.alias("idle"))
+
+    # The first binge play of a sitting also stands for the play before it.
+    own = play("movie_id", "duration_watched", F.col("gap_seconds"))
+    is_first = F.col("opens") == 1
+    members = F.when(is_first, F.array(play("prev_movie_id", "prev_duration", F.lit(0)), own)).otherwise(F.array(own))
+    return (
+        _binge_plays_by_session(plays)
+        .select("*", F.inline(members))
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min(F.when(is_first, F.col("prev_timestamp"))).alias("start_time"),
+            F.min(F.when(is_first, F.col("prev_movie_id"))).alias("first_movie_id"),
+            F.count("*").alias("plays"),
+            F.count_distinct("movie").alias("movie_count"),
+            F.sum("minutes").alias("watched_minutes"),
+            F.sum("idle").alias("idle_seconds"),
+        )
     )
 
 

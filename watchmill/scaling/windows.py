@@ -80,9 +80,9 @@ class SlicedWindow:
         self.cut_count = len(cuts)
         self.partition_columns = self._keys if key and not cuts else [*self._keys, _SLICE]
         self._cuts = _as_array(cuts, schema)
-        self._is_cut_up = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
+        self.is_cut_up = F.col(key).isin(sorted({cut[key] for cut in cuts})) if key else F.lit(True)
         self._window = Window.partitionBy(*self.partition_columns).orderBy(*order)
-        self.rows = _with_slice(rows, cuts, schema, self._is_cut_up)
+        self.rows = _with_slice(rows, cuts, schema, self.is_cut_up)
 
     def previous(self, name: str, derive: Callable[[Column], Column] | None = None) -> Column:
         """The value of column ``name`` in the row before; null for a key's first row.
@@ -99,6 +99,15 @@ class SlicedWindow:
             at_border &= cut[key] == F.col(key)
         return F.when(at_border, derive(cut) if derive else cut[name]).otherwise(within_slice)
 
+    def within_slice(self, function: Column) -> Column:
+        """A window function over the row's own slice only."""
+        return function.over(self._window)
+
+    @property
+    def slice_number(self) -> Column:
+        """The row's slice. A key's slices rise with its order."""
+        return F.col(_SLICE)
+
     def with_running(
         self,
         rows: DataFrame,
@@ -121,7 +130,7 @@ class SlicedWindow:
         carried = F.struct(*(combine(name).over(earlier).alias(name) for name, combine in aggregates.items()))
         # One row per slice of a large key, so at most twice MAX_SLICES rows are broadcast.
         carry = (
-            rows.where(self._is_cut_up)
+            rows.where(self.is_cut_up)
             .groupBy(*self.partition_columns)
             .agg(*(value.alias(name) for name, value in totals.items()))
             .select(*self.partition_columns, carried.alias(_CARRY))
