@@ -16,10 +16,10 @@ def catalogue_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_catalogue(export_lines(spark, data_dir))
 
 
-def catalogue_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_csv_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the malformed lines of the export with their reasons, and return them."""
     malformed = malformed_lines(export_lines(spark, data_dir))
-    return store(malformed, scratch_path(spark, "catalogue-quarantine"), folders=["reason"])
+    return store(malformed, folder or scratch_path(spark, "catalogue-quarantine"), folders=["reason"])
 
 
 def catalogue_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ def plays_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.parse_plays(log_lines(spark, data_dir).drop("file_date"))
 
 
-def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the lines that the jobs drop, report how many there are per reason, and return them."""
     rejected = plays.rejected_lines(log_lines(spark, data_dir).drop("file_date"))
-    stored = store(rejected, scratch_path(spark, "log-quarantine"), folders=["reason"])
+    stored = store(rejected, folder or scratch_path(spark, "log-quarantine"), folders=["reason"])
     Report().preview("Quarantined lines", stored.groupBy("reason").count().orderBy("reason"), 10)
     return stored
 
