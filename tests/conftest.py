@@ -31,14 +31,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

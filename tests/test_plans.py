@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -32,20 +33,20 @@ def _run(spark, name, data_dir, settings):
 def results(request, spark):
     """The selected cases, started together, since small queries spend most of their time waiting."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            _run, spark, case["name"], request.getfixturevalue(case["tables"]), SETTINGS[case["tables"]]
-        )
-        for case in cases
-    }
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for name, tables in ((case["name"], case["tables"]) for case in cases):
+        # A case whose tables are missing skips itself.
+        with suppress(pytest.skip.Exception):
+            started[name, tables] = pool.submit(_run, spark, name, request.getfixturevalue(tables), SETTINGS[tables])
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", SETTINGS)
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(request, results, name, tables):
-    assert_same_table(results[name, tables].result(), run_sql(statement_of(name), request.getfixturevalue(tables)))
+    expected = run_sql(statement_of(name), request.getfixturevalue(tables))
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("tables", ["empty_tables"])
