@@ -48,6 +48,11 @@ def test_a_much_copied_text_is_cut_into_ranges_and_joined_again(spark):
     assert ranges.where("content = 'oneandthesame'").select("range").distinct().count() > 2
 
 
+def test_more_tasks_than_splitters(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_SLICES", 4)
+    assert rows_of(find_copies(docs_of(spark, MUCH_COPIED))) == brute_force(MUCH_COPIED)
+
+
 def test_one_of_very_many_identical_rows_is_kept(spark, as_if_large):
     rows = [(1, "again")] * 400 + MUCH_COPIED[:100]
     assert rows_of(find_copies(docs_of(spark, rows))) == brute_force(rows)

@@ -92,8 +92,8 @@ def test_written_shards_read_back(spark, tmp_path):
 def test_query_on_the_sample(spark, medium_tables, tmp_path):
     result = queries.sharding(spark, medium_tables, map_dir=str(tmp_path))
     rows = result.collect()
-    checksums = {key: zlib.crc32(text.encode()) for key, text in table_rows(medium_tables, "documents", "doc_id", "text")}
-    assert {row.doc_id: row.text_crc32 for row in rows} == checksums
+    docs = table_rows(medium_tables, "documents", "doc_id", "text")
+    assert {row.doc_id: row.text_crc32 for row in rows} == {doc_id: zlib.crc32(text.encode()) for doc_id, text in docs}
     assert {row.shard for row in rows} == set(range(40)) and spread(rows) < 0.01
     assert_no_gaps(rows, "slot")
     assert "Arrow" not in plan_of(result) and "Python" not in plan_of(result)

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from watchmill.llm.columns import whole_text
+from watchmill.scaling.columns import named
 
 Worker = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -70,6 +71,6 @@ def map_values(
                 results = [pa.array(result, kind) for result, kind in zip(worker(values), kinds, strict=True)]
                 yield pa.record_batch([*carried, *results], names=names)
 
-    inputs = rows.select(*("`" + name.replace("`", "``") + "`" for name in kept.columns), value)
+    inputs = rows.select(*map(named, kept.columns), value)
     numbered = inputs.toDF(*(f"column_{place}" for place in range(len(inputs.columns))))
     return numbered.mapInArrow(run, StructType([*kept.schema, *added]))

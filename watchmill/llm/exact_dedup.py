@@ -8,11 +8,13 @@ keeps splitters small, and lets them cut through a much-copied text or a shared
 leaves at the ends of the ranges are compared in full once more, one text for each run.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.llm.columns import whole_text
-from watchmill.scaling.sampling import SAMPLES_PER_SLICE, SLICES_PER_TASK, parallelism
+from watchmill.scaling.sampling import MAX_SLICES, SAMPLES_PER_SLICE, SLICES_PER_TASK, parallelism
 from watchmill.scaling.scratch import scratch_table
 from watchmill.scaling.windows import SlicedWindow
 
@@ -37,12 +39,17 @@ def _sort_rows(docs: DataFrame, content: Column, rank: Column) -> DataFrame:
 
 
 def _in_ranges(docs: DataFrame, content: Column, rank: Column) -> DataFrame:
-    """The rows to sort, each with the number of the ``range`` between two sampled splitters that it falls in."""
-    wanted = 2 * SAMPLES_PER_SLICE * SLICES_PER_TASK * parallelism(docs.sparkSession)
-    sample = docs.sample(fraction=min(1.0, wanted / max(docs.count(), 1)), seed=17)
+    """The rows to sort, each with the number of the ``range`` between two sampled splitters that it falls in.
+
+    The splitters are part of the plan, so their number is limited. A session with more tasks than that deals each
+    range into parts by digest, which keeps equal texts together.
+    """
+    wanted = SLICES_PER_TASK * parallelism(docs.sparkSession)
+    samples, parts = 2 * SAMPLES_PER_SLICE * min(wanted, MAX_SLICES), math.ceil(wanted / MAX_SLICES)
+    sample = docs.sample(fraction=min(1.0, samples / max(docs.count(), 1)), seed=17)
     order = ["opening", "digest", *_PREFERENCE]
     ranges = SlicedWindow(_sort_rows(docs, content, rank), None, order, _sort_rows(sample, content, rank))
-    return ranges.rows.withColumnRenamed(ranges.partition_columns[0], "range")
+    return ranges.rows.withColumn("range", ranges.slice_number * parts + F.pmod(F.hash("digest"), F.lit(parts)))
 
 
 def _runs(rows: DataFrame) -> DataFrame:
