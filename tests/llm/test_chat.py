@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, table_rows, with_clashes
-from tests.support import frame_of, in_order, rows_of
+from tests.support import AS_IF_LARGE, frame_of, in_order, plan_of, rows_of
+from watchmill.llm import chat
 from watchmill.llm.chat import escape, format_chats, loss_texts, parse_turns, unescape
 from watchmill.llm.queries import chat_audit
 from watchmill.llm.tables import SCHEMAS, read_table
+from watchmill.session import session_settings
 
 
 def turns_of(spark, rows):
@@ -84,6 +86,18 @@ def test_budget_system_turn_history_and_masks(spark, as_if_large, history):
     assert seen == chats
 
 
+def test_a_large_conversation_comes_out_the_same_from_blocks_as_from_its_one_shuffle(spark, monkeypatch):
+    chance = random.Random(0)
+    said = [(None, n, "assistant", "x" * chance.choice([0, 3, 8, 8, 20, 60, 500])) for n in range(1, 2_000)]
+    rows = [(None, 0, "system", "be brief"), *said, (1, 0, "user", "hello")]
+    assert plan_of(format_chats(turns_of(spark, rows))).count("Exchange") == 1
+    expected = windows_of(spark, rows, 100, 40)
+    monkeypatch.setattr(chat, "_BUDGETS_PER_BLOCK", 1)
+    with session_settings(spark, AS_IF_LARGE):
+        assert "Union" in plan_of(format_chats(turns_of(spark, rows)))
+        assert windows_of(spark, rows, 100, 40) == expected
+
+
 def test_odd_rows_read_back(spark):
     rows = [
         (1, 0, "system", None),

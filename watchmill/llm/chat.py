@@ -4,26 +4,30 @@ A turn is written as ``<turn>role<says>text</turn>``. Where a role or text conta
 backslash is put after its ``<``, and one more if it has some already. Nothing else is changed, so the escaping can be
 undone exactly.
 
-Prefix sums of the turns' tokens lay a conversation on a line, and a grid on that line chooses the windows. That
-needs no walk through the turns, so even one endless conversation is formatted by many tasks. Every window opens with
-the system turn and with as much of the history as is allowed. Those repeats carry no loss, so every assistant text is
-a target exactly once.
+Prefix sums of the turns' tokens lay a conversation on a line, and a grid on that line chooses the windows. Every
+window opens with the system turn and with as much of the history as is allowed. Those repeats carry no loss, so every
+assistant text is a target exactly once.
+
+An ordinary conversation is shuffled once. The grid needs no walk through the turns, so one that a sample shows to be
+too large for a task is summed in slices and formatted in blocks, with the same result.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.functions.numbers import floor_div
 from watchmill.llm.columns import whole_text
 from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import scratch_table
-from watchmill.scaling.windows import with_running
+from watchmill.scaling.windows import SlicedWindow
 
 _OPEN, _SAYS, _CLOSE = "<turn>", "<says>", "</turn>"
 _MARKER_TAIL = r"\\*+(?:/?turn|says)>"
 _TOKENS_PER_FRAME = 4
+_BUDGETS_PER_BLOCK = 64
+_ORDER = ["turn", "tie_break"]
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -61,14 +65,18 @@ class _Grid:
     def stride(self) -> Column:
         return F.greatest(self.room - self.overlap, F.lit(1))
 
-    def cell(self, end: Column) -> Column:
-        return F.call_function("div", F.greatest(end - self.overlap - 1, F.lit(0)), self.stride)
+    @property
+    def window(self) -> Column:
+        """Where the room of a turn's window begins. A turn that starts before that of its cell is a window alone."""
+        cell = F.call_function("div", F.greatest(F.col("end") - self.overlap - 1, F.lit(0)), self.stride)
+        is_alone = (cell > 0) & (F.col("start") < cell * self.stride)
+        origin = F.when(is_alone, F.col("start")).otherwise(cell * self.stride)
+        return F.struct(origin.alias("origin"), is_alone.alias("is_alone"))
 
 
-def _on_token_line(turns: DataFrame, tokens: Column) -> DataFrame:
-    """The turns with their ``number`` from 0, and ``start`` and ``end`` in tokens after the system turn."""
+def _measured(turns: DataFrame, tokens: Column) -> DataFrame:
     role = F.coalesce("role", F.lit(""))
-    rows = turns.select(
+    return turns.select(
         "conv_id",
         F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("chat"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("turn"),
@@ -77,11 +85,17 @@ def _on_token_line(turns: DataFrame, tokens: Column) -> DataFrame:
         F.xxhash64(role, whole_text()).alias("tie_break"),
         (F.greatest(tokens.cast("bigint"), F.lit(0)) + _TOKENS_PER_FRAME).alias("tokens"),
     )
-    order = ["turn", "tie_break"]
-    opening = F.struct(*order, F.when(F.col("role") == "system", F.col("tokens")).otherwise(0).alias("tokens"))
-    sums = {"count": F.lit(1), "total": F.col("tokens")}
+
+
+def _opening() -> Column:
+    """The least of these in a conversation holds the tokens of its system turn, or 0."""
+    return F.struct(*_ORDER, F.when(F.col("role") == "system", F.col("tokens")).otherwise(0).alias("tokens"))
+
+
+def _placed(summed: DataFrame, grid: _Grid) -> DataFrame:
+    """From running sums to each turn's ``number``, its ``start`` and ``end`` after the system turn, and ``window``."""
     end = F.col("total") - F.col("opening.tokens")
-    return with_running(rows, "chat", order, sums, minima={"opening": opening}).select(
+    return summed.select(
         "conv_id",
         "chat",
         "role",
@@ -90,38 +104,57 @@ def _on_token_line(turns: DataFrame, tokens: Column) -> DataFrame:
         (end - F.col("tokens")).alias("start"),
         end.alias("end"),
         F.col("opening.tokens").alias("system_tokens"),
-    )
+    ).withColumn("window", grid.window)
 
 
-def _repeats(turns: DataFrame, grid: _Grid) -> DataFrame:
-    """The turns that windows repeat, with the ``window`` that does: the system turn, and the history that fits."""
-    is_system = F.col("end") == 0
-    windows = turns.groupBy("chat", "system_tokens", F.col("window").alias("repeater")).agg(
-        F.min("start").alias("first"), F.max("end").alias("last")
-    )
-    later = windows.where(F.col("first") >= 0)
-    systems = lookup_join(later.select("chat", "repeater"), turns.where(is_system), "chat")
-
-    since = F.greatest(F.col("first") - grid.overlap, F.col("last") - grid.room, F.lit(0))
-    cells = F.explode(F.sequence(grid.cell(since + 1), grid.cell(F.col("first")))).alias("cell")
-    reaches = later.where(since < F.col("first")).select("chat", "repeater", "first", since.alias("since"), cells)
-    # A window reaches back into two cells at most, and a cell holds no more turns than fit the budget.
-    history = turns.join(reaches, ["chat", "cell"]).where("start >= since AND end <= first").drop("since", "first")
-    return systems.unionByName(history).withColumn("window", F.col("repeater")).drop("repeater")
-
-
-def _render(members: DataFrame, target_role: str, budget: int) -> DataFrame:
-    """One row per window from one row per turn in it."""
-    head, body = F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_SAYS)), escape(F.col("text"))
-    is_target = ~F.col("repeated") & (F.col("role") == target_role)
-    part = F.struct("number", head.alias("head"), body.alias("body"), is_target.alias("is_target"))
-    windows = members.groupBy("conv_id", "window").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.min(F.when(~F.col("repeated"), F.col("number"))).alias("first_turn"),
-        F.count_if("repeated").cast("int").alias("repeated_turns"),
-        F.sum(F.col("end") - F.col("start")).alias("n_tokens"),
+def _in_one_block(rows: DataFrame, grid: _Grid) -> DataFrame:
+    so_far = Window.partitionBy("conv_id").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"count": F.count("*"), "total": F.sum("tokens"), "opening": F.min(_opening())}
+    placed = _placed(rows.withColumns({name: value.over(so_far) for name, value in sums.items()}), grid)
+    return placed.withColumns({"block": F.lit(0), "home": F.lit(0)})
+
+
+def _in_many_blocks(slices: SlicedWindow, grid: _Grid) -> DataFrame:
+    """The turns of the large conversations, each in its ``home`` block and in those that may repeat it."""
+    sums = {"count": F.lit(1), "total": F.col("tokens")}
+    summed = slices.with_running(slices.rows.where(slices.is_cut_up), sums, minima={"opening": _opening()})
+    size, home, is_system = _BUDGETS_PER_BLOCK * grid.budget, F.col("home"), F.col("end") == 0
+    placed = scratch_table(_placed(summed, grid).withColumn("home", floor_div(F.col("window.origin"), size)), "turns")
+    furthest = F.greatest(home, floor_div(F.col("start") + grid.overlap, size))
+    others = placed.where(~is_system).withColumn("block", F.explode(F.sequence(home, furthest)))
+    blocks = placed.select("chat", home.alias("block")).distinct()
+    return others.unionByName(lookup_join(blocks, placed.where(is_system), "chat")).repartition("conv_id", "block")
+
+
+def _windows(turns: DataFrame, grid: _Grid) -> DataFrame:
+    """Each window's ``fresh`` turns and its ``repeated`` ones. The history never reaches past two earlier windows."""
+    fresh, in_order = F.col("fresh"), Window.partitionBy("conv_id", "block").orderBy("window")
+    part = F.struct("number", "start", "end", "role", "text")
+    first, last = fresh[0]["start"], F.element_at(fresh, -1)["end"]
+    earlier = {
+        "system": F.first(F.filter(fresh, lambda turn: turn["end"] == 0)).over(in_order),
+        "history": F.concat(*(F.coalesce(F.lag(fresh, back).over(in_order), F.array()) for back in (2, 1))),
+        "since": F.greatest(first - grid.overlap, last - grid.room, F.lit(0)),
+    }
+    system = F.filter("system", lambda _: first >= 0)
+    history = F.filter("history", lambda turn: turn["start"] >= F.col("since"))
+    return (
+        turns.groupBy("conv_id", "block", "window", "home", "system_tokens")
+        .agg(F.sort_array(F.collect_list(part)).alias("fresh"))
+        .withColumns(earlier)
+        .where(F.col("home") == F.col("block"))
+        .select("conv_id", fresh, F.concat(system, history).alias("repeated"))
     )
 
+
+def _render(windows: DataFrame, target_role: str, budget: int) -> DataFrame:
+    def framed(turn: Column, place: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(_OPEN), escape(turn["role"]), F.lit(_SAYS)).alias("head"),
+            escape(turn["text"]).alias("body"),
+            ((place >= F.size("repeated")) & (turn["role"] == target_role)).alias("is_target"),
+        )
+
     def advance(done: Column, part: Column) -> Column:
         start = done["length"] + F.length(part["head"])
         end = start + F.length(part["body"])
@@ -131,10 +164,12 @@ def _render(members: DataFrame, target_role: str, budget: int) -> DataFrame:
 
     nothing = F.struct(F.lit(0).alias("length"), F.array().cast(_SPANS).alias("spans"))
     written = F.transform("parts", lambda part: F.concat(part["head"], part["body"], F.lit(_CLOSE)))
-    return windows.select(
+    turns = F.concat("repeated", "fresh")
+    n_tokens = F.aggregate(turns, F.lit(0).cast("bigint"), lambda count, turn: count + turn["end"] - turn["start"])
+    return windows.withColumns({"parts": F.transform(turns, framed), "n_tokens": n_tokens}).select(
         "conv_id",
-        "first_turn",
-        "repeated_turns",
+        F.col("fresh")[0]["number"].alias("first_turn"),
+        F.size("repeated").alias("repeated_turns"),
         F.array_join(written, "").alias("text"),
         F.aggregate("parts", nothing, advance)["spans"].alias("loss_spans"),
         "n_tokens",
@@ -164,16 +199,15 @@ def format_chats(
     Turns with the same number are ordered by a hash of role and text, and repeated rows are separate turns. Other
     columns are ignored, and no rows give no rows.
     """
-    if not 0 <= 2 * history <= budget:
-        raise ValueError("The history may take at most half of the budget.")
+    if budget < 1 or not 0 <= 2 * history <= budget:
+        raise ValueError("The budget must be positive, and the history may take at most half of it.")
     grid = _Grid(budget, history)
-    placed = _on_token_line(turns, estimated_tokens(whole_text()) if tokens is None else tokens)
-    placed = scratch_table(placed, "turns").withColumn("cell", grid.cell(F.col("end")))
-    # A turn that begins before its cell's room does is a window of its own.
-    fits = (F.col("cell") == 0) | (F.col("start") >= F.col("cell") * grid.stride)
-    placed = placed.withColumn("window", 2 * F.col("cell") + fits.cast("int"))
-    repeats = _repeats(placed, grid).withColumn("repeated", F.lit(True))
-    return _render(placed.withColumn("repeated", F.lit(False)).unionByName(repeats), target_role, budget)
+    rows = _measured(turns, estimated_tokens(whole_text()) if tokens is None else tokens)
+    slices = SlicedWindow(rows, "chat", _ORDER)
+    windows = _windows(_in_one_block(rows.where(~slices.is_cut_up), grid), grid)
+    if slices.cut_count:
+        windows = windows.unionByName(_windows(_in_many_blocks(slices, grid), grid))
+    return _render(windows, target_role, budget)
 
 
 def parse_turns(text: Column) -> Column:
