@@ -6,6 +6,7 @@ vocabulary's strings. Each task merges a distinct word once and looks its repeat
 """
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ from watchmill.llm.batches import Worker, binary_array, bytes_and_offsets, map_v
 # How byte-level vocabularies split a text into words: contractions, letters, digits, other signs and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts are never cut inside a special token of this form.
+_SPECIAL_TOKEN = r"[<\[][^ \n.,]+"
+
 _PIECE_BYTES = 4 << 20
 _CACHE_BYTES = 96 << 20
 _CACHE_ENTRY_BYTES = 128
@@ -56,7 +60,8 @@ def load_vocabulary(path: str) -> Vocabulary:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
-        or any(" " in token["content"] or any(map(token.get, ("lstrip", "rstrip", "single_word"))) for token in added)
+        or any(token.get(option) for token in added for option in ("lstrip", "rstrip", "single_word"))
+        or not all(re.fullmatch(_SPECIAL_TOKEN, token["content"]) for token in added)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary.")
     ids, byte_of = model["vocab"], _byte_of_symbol()
@@ -91,6 +96,7 @@ class _Encoder:
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._split_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
         self._find_words = regex.compile(WORD_PATTERN).findall
+        self._is_one_word = re.compile(rb" ?[A-Za-z]+").fullmatch
         numbers = {token: number for number, token in enumerate(vocabulary.tokens) if len(token) == 1}
         self._byte_ids = [numbers[bytes([byte])] for byte in range(256)]
         # One more symbol that merges with nothing stands beyond both ends of a word, and in place of a merged one.
@@ -131,6 +137,8 @@ class _Encoder:
 
     def encode_chunk(self, chunk: bytes) -> bytes:
         """The packed ids of one chunk."""
+        if self._is_one_word(chunk):
+            return array("I", self._merge(chunk)).tobytes()
         ids = []
         for part in self._split_special(chunk.decode()):
             if part in self._special:
@@ -141,15 +149,27 @@ class _Encoder:
         return array("I", ids).tobytes()
 
     def chunk_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Cut the texts before each space that does not follow white space. No word reaches across such a place."""
-        spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-        last_two = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
+        """Cut the texts at places that no word can reach across and that a look at three bytes reveals.
+
+        Those are the start of white space, the end of a lone line break, and a stop or comma after a letter.
+        """
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[(data[spaces - 1] > ord(" ")) & ~np.isin(last_two, self._space_endings)]] = True
         is_cut[offsets] = True
+        inner = data[2:-1]
+        gaps = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 2
+        last_two = data[gaps - 2].astype(np.uint16) << 8 | data[gaps - 1]
+        gaps = gaps[(data[gaps - 1] > ord(" ")) & ~np.isin(last_two, self._space_endings)]
+        breaks = gaps[data[gaps] == ord("\n")] + 1
+        signs = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 2
+        for cuts in gaps, breaks[_is_letter(data[breaks])], signs[_is_letter(data[signs - 1])]:
+            is_cut[cuts] = True
         return np.flatnonzero(is_cut)
 
 
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return np.strings.isalpha(data.view("S1"))
+
+
 def _encode(texts: pa.Array, encoder: _Encoder, cache: _Cache) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and where those of each text start."""
     data, offsets = bytes_and_offsets(texts)
