@@ -29,6 +29,8 @@ _RARE_TERMS = 2
 # Items are searched in overlapping pieces whose words fit the bits of a positive bigint.
 _PIECE_WORDS = 62
 _BLOCK_BITS = 6
+# A Bloom filter of at most 2**20 words lets about one in fifteen others pass beside ten million documents.
+_FILTER_WORD_BITS = 20
 _ALIGNMENT = ["doc_key", "piece", "origin"]
 
 
@@ -51,6 +53,16 @@ def _bit(offset: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
 
 
+def _of_likely_documents(postings: DataFrame, documents: DataFrame) -> DataFrame:
+    """All postings of the ``documents`` and few others, by a Bloom filter whose size does not grow with them."""
+    key = F.col("doc_key")
+    word = F.shiftrightunsigned(key, 64 - _FILTER_WORD_BITS).alias("word")
+    first, second, third = (_bit(F.shiftright(key, shift).bitwiseAND(63).cast("int")) for shift in (0, 6, 12))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = F.broadcast(documents.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    return postings.select("*", word).join(bloom, "word").where(bits.bitwiseAND(F.col("bits")) == bits)
+
+
 def _pieces(items: DataFrame, window: int) -> DataFrame:
     """Stretches of the items' ``terms`` such that each window, of ``width`` words, lies in exactly one."""
     words, first = F.col("words"), F.col("first")
@@ -168,8 +180,10 @@ class PhraseIndex:
         """For each candidate, the bits of the piece's words that stand ``in_place`` and of those ``nearby``."""
         first, last = F.col("origin") - slop, F.col("origin") + F.col("length") - 1 + slop
         blocks = F.explode(F.sequence(F.shiftright(first, _BLOCK_BITS), F.shiftright(last, _BLOCK_BITS)))
+        # Should the candidates be too many to broadcast, only the postings that pass here are shuffled.
+        postings = _of_likely_documents(self.postings, candidates).drop("word", "bits")
         around = lookup_join(
-            self.postings.withColumn("block", F.shiftright("position", _BLOCK_BITS)),
+            postings.withColumn("block", F.shiftright("position", _BLOCK_BITS)),
             candidates.select(*_ALIGNMENT, blocks.alias("block")),
             ["doc_key", "block"],
         )
