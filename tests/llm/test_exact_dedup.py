@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, docs_of, prose, run_corpus_sql, with_clashes
 from tests.support import assert_same_table, in_order, rows_of
 from watchmill.llm import exact_dedup, queries, queries_sql
-from watchmill.llm.exact_dedup import find_copies
+from watchmill.llm.exact_dedup import drop_copies, find_copies
 
 MUCH_COPIED = [(n, prose(n % 40, 6) if n % 3 else "one  and the same" + " " * (n % 7)) for n in range(900)]
 
@@ -64,8 +64,15 @@ def test_equality_does_not_rest_on_the_digest(spark, monkeypatch):
     assert rows_of(find_copies(docs_of(spark, rows)).drop("text_sha256")) == [row[:4] for row in brute_force(rows)]
 
 
+def test_dropping_leaves_one_row_of_each_group(spark):
+    docs = with_clashes(docs_of(spark, ODD_DOCS))
+    kept = drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert rows_of(kept.select("doc_id", "text")) == in_order([ODD_DOCS[0], ODD_DOCS[3], *ODD_DOCS[6:]])
+
+
 def test_no_rows(spark):
-    assert find_copies(docs_of(spark, [])).count() == 0
+    assert find_copies(docs_of(spark, [])).count() == drop_copies(docs_of(spark, [])).count() == 0
 
 
 def test_query_equals_its_statement(spark, medium_tables):

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.llm.columns import whole_text
+from watchmill.llm.survivors import identity, survivors
 from watchmill.scaling.sampling import MAX_SLICES, SAMPLES_PER_SLICE, SLICES_PER_TASK, parallelism
 from watchmill.scaling.scratch import scratch_table
 from watchmill.scaling.windows import SlicedWindow
@@ -31,6 +32,7 @@ def without_white_space(text: Column) -> Column:
 def _sort_rows(docs: DataFrame, content: Column, rank: Column) -> DataFrame:
     rows = docs.select(
         "doc_id",
+        identity().alias("identity"),
         F.coalesce(content, F.lit("")).alias("content"),
         F.coalesce(rank.cast("bigint"), F.lit(_LAST)).alias("rank"),
         F.coalesce("doc_id", F.lit(_LAST)).alias("id_order"),
@@ -68,7 +70,7 @@ def _runs(rows: DataFrame) -> DataFrame:
         narrow.withColumn("opener", opener)
         .withColumns({"run": F.col("opener.place"), "keep_id": F.col("opener.doc_id")})
         .withColumn("group_size", F.count("*").over(Window.partitionBy("range", "run")))
-        .select("doc_id", "digest", "range", "run", "opens", "keep_id", "group_size", "content", *_PREFERENCE)
+        .select("identity", "digest", "range", "run", "opens", "keep_id", "group_size", "content", *_PREFERENCE)
     )
 
 
@@ -79,12 +81,24 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("content").isNotNull()).select(
         "range",
         "run",
-        F.first("doc_id").over(whole).alias("joined_keep_id"),
+        F.first("keep_id").over(whole).alias("joined_keep_id"),
         F.sum("group_size").over(whole).alias("joined_size"),
         (F.row_number().over(equal) == 1).alias("leads"),
     )
 
 
+def _verdicts(docs: DataFrame, content: Column | None, rank: Column | None) -> DataFrame:
+    content = without_white_space(whole_text()) if content is None else content
+    runs = scratch_table(_runs(_in_ranges(docs, content, F.lit(0) if rank is None else rank)), "runs")
+    return runs.join(F.broadcast(_joined_runs(runs)), ["range", "run"], "left").select(
+        "identity",
+        F.coalesce("joined_keep_id", "keep_id").alias("keep_id"),
+        F.coalesce("joined_size", "group_size").alias("group_size"),
+        (F.col("opens") & F.coalesce("leads", F.lit(True))).alias("kept"),
+        F.col("digest").alias("text_sha256"),
+    )
+
+
 def find_copies(docs: DataFrame, content: Column | None = None, rank: Column | None = None) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` of its content.
 
@@ -94,12 +108,9 @@ def find_copies(docs: DataFrame, content: Column | None = None, rank: Column | N
     A null text is an empty one, and null ranks and ids come last. Of rows that repeat both id and text, exactly one
     is kept. Texts of any length are compared whole. Other columns are ignored, and no rows give no rows.
     """
-    content = without_white_space(whole_text()) if content is None else content
-    runs = scratch_table(_runs(_in_ranges(docs, content, F.lit(0) if rank is None else rank)), "runs")
-    return runs.join(F.broadcast(_joined_runs(runs)), ["range", "run"], "left").select(
-        "doc_id",
-        F.coalesce("joined_keep_id", "keep_id").alias("keep_id"),
-        F.coalesce("joined_size", "group_size").alias("group_size"),
-        (F.col("opens") & F.coalesce("leads", F.lit(True))).alias("kept"),
-        F.col("digest").alias("text_sha256"),
-    )
+    return _verdicts(docs, content, rank).select("identity.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def drop_copies(docs: DataFrame, content: Column | None = None, rank: Column | None = None) -> DataFrame:
+    """The rows that ``find_copies`` keeps, unchanged and with all their columns."""
+    return survivors(docs, _verdicts(docs, content, rank).where(F.col("group_size") > 1))

@@ -9,14 +9,15 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from watchmill.llm.batches import map_values
-from watchmill.llm.columns import filter_by_key, unused_name, whole_text
+from watchmill.llm.columns import whole_text
 from watchmill.llm.components import connected_components
 from watchmill.llm.hamming_join import spanning_links
+from watchmill.llm.survivors import identity, survivors
 from watchmill.scaling.joins import lookup_join
 from watchmill.scaling.scratch import scratch_table
 
@@ -54,14 +55,9 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",), shingle_wor
     return map_values(docs, whole_text().cast("binary"), lambda: compute, "fingerprint bigint", keep)
 
 
-def _identity() -> Column:
-    """Tells rows apart unless they repeat both id and text, and sorts by id with nulls last."""
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-
-
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per row: its ``identity``, its ``fingerprint``, and the ``leader`` and ``size`` of its class."""
-    identified = docs.select(_identity().alias("identity"), "text")
+    identified = docs.select(identity().alias("identity"), "text")
     rows = scratch_table(fingerprints(identified, ["identity"], shingle_words), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("identity").alias("leader"), F.count("*").alias("size"))
     distinct = scratch_table(distinct, "distinct-fingerprints")
@@ -101,12 +97,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_classes``, unchanged: the one with the smallest id."""
     shared = _classes(docs, shingle_words, max_distance).where(F.col("size") > 1)
-    counted = shared.groupBy("identity", (F.col("identity") == F.col("leader")).alias("leads")).count()
-    affected = scratch_table(counted.where(~F.col("leads") | (F.col("count") > 1)), "near-copies")
-    untouched = filter_by_key(docs, _identity(), affected.select("identity"), "left_anti")
-    repeated_leaders = affected.where("leads").select("identity")
-    if repeated_leaders.isEmpty():
-        return untouched
-    key = unused_name(docs, "identity")
-    repeats = filter_by_key(docs, _identity(), repeated_leaders, "left_semi").withColumn(key, _identity())
-    return untouched.union(repeats.dropDuplicates([key]).drop(key))
+    return survivors(docs, shared.withColumn("kept", F.col("identity") == F.col("leader")))
