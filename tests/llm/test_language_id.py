@@ -42,10 +42,10 @@ def test_the_path_is_as_good_as_that_of_the_sequential_algorithm(penalty, starts
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    texts = ["Été, e\u0301t2漢字かな", "", "हिन्दी"]
+    texts = ["Été, e\u0301t2漢字かな", "", "हिन्दी", "мои\u0306\u0301ка", "\u0301"]
     words, joined = WordSplitter().split(texts), " " + " ".join(texts)
-    assert [joined[a:b] for a, b in zip(words.starts, words.ends)] == ["Été", "e\u0301t", "漢字", "かな", "हिन्दी"]
-    assert words.counts.tolist() == [4, 0, 1]
+    assert [joined[a:b] for a, b in zip(words.starts, words.ends)] == ["Été", "e\u0301t", "漢字", "かな", *texts[2:4]]
+    assert words.counts.tolist() == [4, 0, 1, 1, 0]
 
 
 def test_mixed_text_is_cut_at_the_changes_of_language(spark, model):

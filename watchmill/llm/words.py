@@ -8,7 +8,7 @@ import numpy as np
 
 # Unicode blocks of the widely used scripts, as inclusive ranges. Letters of any other block count as one more script.
 SCRIPT_RANGES = {
-    "Latin": [(0x0030, 0x036F), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "Latin": [(0x0030, 0x02FF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
     "Greek": [(0x0370, 0x03FF), (0x1F00, 0x1FFF)],
     "Cyrillic": [(0x0400, 0x052F)],
     "Armenian": [(0x0530, 0x058F)],
@@ -32,13 +32,17 @@ SCRIPT_RANGES = {
     "Ethiopic": [(0x1200, 0x139F)],
     "Khmer": [(0x1780, 0x17FF)],
     "Kana": [(0x3040, 0x30FF), (0xFF66, 0xFF9F)],
-    "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)],
+    "Han": [(0x3005, 0x3007), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)],
 }
 SCRIPT_COUNT = len(SCRIPT_RANGES) + 2
 
+# The combining accents that all scripts share. They belong to the script of the letter before them.
+_ACCENTS = slice(0x0300, 0x0370)
+_INHERITED = SCRIPT_COUNT
 _LETTERS_END = 0x40000
 _MARKS_END = 0x20000
 _SCRIPT_SHIFT = 24
+_CODE_MASK = (1 << _SCRIPT_SHIFT) - 1
 _LONGEST_GRAM = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -107,6 +111,7 @@ class WordSplitter:
         for script, ranges in enumerate(SCRIPT_RANGES.values(), start=1):
             for first, last in ranges:
                 scripts[first : last + 1] = script
+        scripts[_ACCENTS] = _INHERITED
         self._letters = (scripts << _SCRIPT_SHIFT | codes) * in_word
 
     def split(self, texts: Sequence[str]) -> Words:
@@ -114,6 +119,10 @@ class WordSplitter:
         joined = " ".join(["", *texts, " " * _LONGEST_GRAM])
         letters = self._letters.take(np.frombuffer(joined.encode("utf-32-le"), np.uint32), mode="clip")
         scripts = letters >> _SCRIPT_SHIFT
+        accents = np.flatnonzero(scripts == _INHERITED)
+        bearers = np.maximum.accumulate((accents - 1) * (scripts[accents - 1] != _INHERITED))
+        scripts[accents] = scripts[bearers]
+        letters[accents] *= scripts[accents] != 0
         borders = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
         starts, ends = borders[scripts[borders] != 0], borders[scripts[borders - 1] != 0]
         text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
@@ -121,5 +130,5 @@ class WordSplitter:
 
     def has_letter(self, words: Words) -> np.ndarray:
         """Whether each text holds a letter proper, not only marks or digits."""
-        is_letter = self._is_letter.take(words.letters & (1 << _SCRIPT_SHIFT) - 1)
+        is_letter = self._is_letter.take(words.letters & _CODE_MASK)
         return np.logical_or.reduceat(is_letter, words.text_starts)
