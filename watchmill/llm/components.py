@@ -49,7 +49,7 @@ def _are_stars(links: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """From links of a ``node`` to a lesser ``root``: each node but the least of a component, with that least one.
 
-    Small-star and large-star steps alternate, and need a number of rounds that is polylogarithmic even for a chain
+    Small-star and large-star steps alternate, and their number is polylogarithmic even for a chain
     (Kiveris et al., 2014). Each step is stored, so a lost executor costs at most one.
     """
     links = scratch_table(links.distinct(), "links")

@@ -1,6 +1,6 @@
 """The corpus operators bound to the tables of a data folder, with digests in place of bulky outputs.
 
-Each query takes a session and the folder, and returns a row for every document.
+Each query takes a session and the folder, and covers every row of its table.
 """
 
 import os
@@ -123,6 +123,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training windows of all conversations."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def chat_audit(turns: DataFrame) -> DataFrame:
     """Format conversations and read each one back from its windows: digests of its turns and of its targets.
 

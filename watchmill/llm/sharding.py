@@ -139,7 +139,8 @@ def rebalance(
     """The next version of the map, edited to fit today's ``records`` and, if given, a new ``shard_count``.
 
     Slots stay where they are unless their shard is gone, or two shards differ by more than ``tolerance`` times the
-    mean. Only one total per slot is fetched, whatever the number of records.
+    mean. A slot that has outgrown a shard or a task is scattered. Only one total per slot is fetched, whatever the
+    number of records.
     """
     shard_count = slot_map.shard_count if shard_count is None else shard_count
     slot_count = len(slot_map.shard_of_slot)

@@ -24,8 +24,8 @@ _EMBEDDING_SIZE = 4
 _HIDDEN_SIZE = 8
 _WINDOWS_PER_PASS = 1_024
 
-_ROUNDS = 3
-_STEPS_PER_ROUND = 50
+_EPOCHS = 3
+_STEPS_PER_EPOCH = 50
 _WINDOWS_PER_CLASS = 32
 _NETWORK_RATE = 0.03
 _EMBEDDING_RATE = 0.05
@@ -187,7 +187,7 @@ def train(clean: pa.Array, toxic: pa.Array, prior_odds: float, seed: int = 0) ->
     A few words in thousands carry a text's label, and gradient descent from a random start learns the texts by heart
     before it finds them. So two dimensions of the embeddings start from counts.
 
-    Each round scores all windows and then learns from every text's worst one: the likely offence in a toxic text,
+    Each epoch scores all windows and then learns from every text's worst one: the likely offence in a toxic text,
     and the likeliest false alarm in a clean one. The classes are drawn equally often, and the prior is added last.
     """
     random, splitter, optimiser = np.random.default_rng(seed), WordSplitter(with_digits=True), Adam(_NETWORK_RATE)
@@ -197,9 +197,9 @@ def train(clean: pa.Array, toxic: pa.Array, prior_odds: float, seed: int = 0) ->
         embeddings[0] = _enrichment(splitter, clean, toxic)
         embeddings[1] = _cause_strengths(splitter, clean, toxic, embeddings[0] > 0)
     labels = np.repeat([0, 1], _WINDOWS_PER_CLASS)
-    for _ in range(_ROUNDS):
+    for _ in range(_EPOCHS):
         harmless, offending = (_worst_passages(model, splitter, texts) for texts in (clean, toxic))
-        for _ in range(_STEPS_PER_ROUND if harmless and offending else 0):
+        for _ in range(_STEPS_PER_EPOCH if harmless and offending else 0):
             passages = _draw(harmless, random) + _draw(offending, random)
             _Windows(model, splitter.split(passages)).learn(labels, optimiser)
     model.network["bias"] += np.log(prior_odds)
