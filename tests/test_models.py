@@ -1,6 +1,7 @@
 """Each model beats a simple baseline on held-out data, and cannot see what it is to predict."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -63,6 +64,15 @@ class TestRecommendations:
         assert Counter(user for user, _ in chosen) == {2: 3, 3: 10}
         assert all(movie in unseen[user] for user, movie in chosen)
 
+    def test_viewers_of_different_long_tail_movies_get_their_own_kind(self, spark):
+        rng, niches = random.Random(0), {first: range(first, first + 12) for first in (2_000, 3_000)}
+        mainstream = [(user, movie) for user in range(80) for movie in rng.sample(range(1_200), 600)]
+        fans = [(user, movie) for niche in niches.values() for user in niche for movie in rng.sample(niche, 9)]
+        chosen = recommendations.recommend(plays_of(spark, *((*view, 1, "") for view in mainstream + fans)), count=70)
+        rows = rows_of(chosen)
+        assert set(Counter(user for user, *_ in rows).values()) == {70}
+        assert all(movie in niches[user // 1_000 * 1_000] for user, n, movie, _ in rows if user >= 2_000 and n <= 3)
+
     def test_a_viewer_of_only_what_everyone_saw_gets_the_rest(self, spark):
         chosen = recommendations.recommend(plays_of(spark, (1, 7, 1, ""), (2, 7, 1, ""), (2, 8, 1, "")))
         assert rows_of(chosen.drop("score")) == [(1, 1, 8)]
@@ -130,6 +140,18 @@ class TestSegments:
         assert distance == pytest.approx(np.linalg.norm(mixes - mixes.groupby(segment).transform("mean"), axis=1))
         assert (distance**2).sum() <= 0.7 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
 
+    def test_rare_genres_tell_users_apart_and_every_mix_is_reported_whole(self, spark, tmp_path, capsys):
+        common = [f"common{n}" for n in range(292)]
+        movies = [(-1, "", "|".join(common)), *((n, "", f"rare{n}") for n in range(8))]
+        plays = [(user, movie, 0, "") for user in range(24) for movie in (-1, user % 8)]
+        data_dir = write_tables(tmp_path, play_history=plays, movies=movies)
+        members = rows_of(predictions.viewer_segments(spark, data_dir, f"{tmp_path}/mixes"))
+        lines = [line for line in capsys.readouterr().err.splitlines() if line.startswith("Segment")]
+
+        assert len({segment for _, _, segment, _ in members}) == len(lines) == 8
+        assert all(f"{genre} 0.341%" in lines[row[2]] for row in members for genre in [*common, f"rare{row[0] % 8}"])
+        assert spark.read.parquet(f"{tmp_path}/mixes").count() == 8 * 293
+
     def test_equal_mixes_share_a_segment_when_there_are_fewer_mixes_than_segments(self, spark):
         movies = movies_of(spark, (1, "", "Drama"), (2, "", "Crime||Crime"), (3, "", ""), (None, "", "Drama"))
         views = [(1, 1), (1, 2), *[(2, 1), (2, 2)] * 3, (3, 2), (4, 3)]
@@ -176,6 +198,14 @@ class TestDemand:
         errors = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
         assert errors <= 0.95 * sum(abs(actual - mean[genre]) for genre, _, actual, _ in rows)
 
+    def test_plays_of_long_ago_count_but_less(self, spark):
+        movies = movies_of(spark, (1, "", "Recent"), (2, "", "Old"))
+        ages = {1: 1, 2: 1 + 5 * 56}
+        plays = plays_of(spark, *((1, n, 1, f"{FORECAST_CUTOFF - timedelta(age)} 12:00:00") for n, age in ages.items()))
+        forecast = demand.forecast_genre_demand(plays, movies, FORECAST_CUTOFF)
+        totals = dict(rows_of(forecast.groupBy("genre").sum("forecast_plays")))
+        assert totals["Old"] > 0 and totals["Recent"] == pytest.approx(2**5 * totals["Old"])
+
     def test_plays_from_the_cutoff_on_change_no_forecast(self, spark, odd_tables):
         plays, movies = play_history(spark, odd_tables), stored_movies(spark, odd_tables)
         from_all, from_earlier = (
