@@ -45,6 +45,15 @@ def test_a_repeated_join_goes_by_the_stated_number_of_rows(spark, facts):
     assert "SortMergeJoin" in plan_of(join.join(lookup, max_rows=10**9))
 
 
+def test_a_loop_shuffles_and_sorts_its_facts_only_once(spark, facts, as_if_large):
+    lookup = spark.range(5).toDF("key")
+    with RepeatedJoin(facts, "key") as join:
+        joined = join.join(lookup, max_rows=5)
+        above_the_facts, kept, _ = plan_of(joined).partition("InMemoryTableScan")
+        assert kept and "Exchange" not in above_the_facts and "Sort " not in above_the_facts
+        assert rows_of(joined) == rows_of(facts.join(lookup, "key"))
+
+
 def test_keys_of_different_types_are_refused(facts, lookup):
     with pytest.raises(TypeError, match="types"):
         lookup_join(facts, lookup.withColumn("key", F.col("key").cast("int")), "key")

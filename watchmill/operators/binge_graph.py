@@ -52,18 +52,18 @@ def pagerank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     movie_count = movies.count()
     scores = movies.withColumn("score", F.lit(1 / max(movie_count, 1)))
-    outgoing = RepeatedJoin(steps, "movie_id")
-    for _ in range(iterations if movie_count else 0):
-        stranded = scores.where(F.col("steps_out") == 0).agg(total(score)).scalar()
-        per_step = scores.select("movie_id", F.try_divide(score, "steps_out").alias("per_step"))
-        sent = outgoing.join(per_step, max_rows=movie_count).select(
-            F.col("next_movie_id").alias("movie_id"), (F.col("per_step") * step_count).alias("received")
-        )
-        gathered = sent.unionByName(movies, allowMissingColumns=True).groupBy("movie_id").agg(
-            *(total(name).alias(name) for name in ("steps_in", "steps_out", "received"))
-        )
-        new_score = (1 - damping) / movie_count + damping * (F.col("received") + stranded / movie_count)
-        scores = checkpoint(gathered.select(*movies.columns, new_score.alias("score")))
+    with RepeatedJoin(steps, "movie_id") as outgoing:
+        for _ in range(iterations if movie_count else 0):
+            stranded = scores.where(F.col("steps_out") == 0).agg(total(score)).scalar()
+            per_step = scores.select("movie_id", F.try_divide(score, "steps_out").alias("per_step"))
+            sent = outgoing.join(per_step, max_rows=movie_count).select(
+                F.col("next_movie_id").alias("movie_id"), (F.col("per_step") * step_count).alias("received")
+            )
+            gathered = sent.unionByName(movies, allowMissingColumns=True).groupBy("movie_id").agg(
+                *(total(name).alias(name) for name in ("steps_in", "steps_out", "received"))
+            )
+            new_score = (1 - damping) / movie_count + damping * (F.col("received") + stranded / movie_count)
+            scores = checkpoint(gathered.select(*movies.columns, new_score.alias("score")))
     return scores
 
 
@@ -123,19 +123,19 @@ def reach(steps: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``hops`` is the fewest steps needed, and ``via_movie_id`` the least movie one hop nearer that leads there.
     """
-    outgoing = RepeatedJoin(checkpoint(steps.select("movie_id", "next_movie_id")), "movie_id")
     start = {"hops": F.lit(0), "via_movie_id": F.lit(None).cast("bigint")}
     reached = frontier = checkpoint(sources.select("movie_id").distinct().withColumns(start))
-    for hops in count(1):
-        frontier_size = frontier.count()
-        if not frontier_size:
-            return reached
-        frontier = checkpoint(
-            outgoing.join(frontier.select("movie_id"), max_rows=frontier_size)
-            .groupBy(F.col("next_movie_id").alias("movie_id"))
-            .agg(F.lit(hops).alias("hops"), F.min("movie_id").alias("via_movie_id"))
-            .join(reached, "movie_id", "left_anti")
-        )
-        reached = reached.unionByName(frontier)
-        if hops % _LAYERS_PER_CHECKPOINT == 0:
-            reached = checkpoint(reached.hint("rebalance"))
+    with RepeatedJoin(checkpoint(steps.select("movie_id", "next_movie_id")), "movie_id") as outgoing:
+        for hops in count(1):
+            frontier_size = frontier.count()
+            if not frontier_size:
+                return reached
+            frontier = checkpoint(
+                outgoing.join(frontier.select("movie_id"), max_rows=frontier_size)
+                .groupBy(F.col("next_movie_id").alias("movie_id"))
+                .agg(F.lit(hops).alias("hops"), F.min("movie_id").alias("via_movie_id"))
+                .join(reached, "movie_id", "left_anti")
+            )
+            reached = reached.unionByName(frontier)
+            if hops % _LAYERS_PER_CHECKPOINT == 0:
+                reached = checkpoint(reached.hint("rebalance"))

@@ -4,13 +4,14 @@ from collections import Counter
 from functools import cached_property
 from typing import Literal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from watchmill.functions.numbers import total
 from watchmill.scaling.columns import named
-from watchmill.scaling.sampling import SAMPLES_PER_SLICE, draw, thin
+from watchmill.scaling.sampling import SAMPLES_PER_SLICE, draw, parallelism, thin
 
 BROADCAST_LIMIT_SETTING = "spark.watchmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -57,23 +58,34 @@ def _hot_key_lanes(sample: DataFrame, keys: list[str]) -> dict[int, int]:
     return {value: n // SAMPLES_PER_SLICE for value, n in seen.items() if n >= 2 * SAMPLES_PER_SLICE}
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: JoinKind, hot: dict[int, int]
-) -> DataFrame:
-    """Shuffle join in which each hot key's facts use several lanes and its lookup rows go to all of them."""
-    if not hot:
-        return facts.join(lookup.hint("merge"), keys, how)
-    lanes_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    lanes = F.coalesce(F.try_element_at(lanes_of, F.xxhash64(*keys)), F.lit(1))
+def _lane_count(keys: list[str], hot: dict[int, int]) -> Column:
+    hashes, lanes = F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())).cast("array<int>")
+    return F.coalesce(F.try_element_at(F.map_from_arrays(hashes, lanes), F.xxhash64(*keys)), F.lit(1))
+
+
+def _in_one_lane(facts: DataFrame, lanes: Column) -> DataFrame:
     # The hash separates the rows of one partition, and the partition number even identical rows. A retried task
     # picks the same lanes.
     hashable = [named(name) for name, kind in facts.dtypes if "map<" not in kind and "variant" not in kind]
     lane = F.when(lanes > 1, F.pmod(F.hash(F.spark_partition_id(), *hashable), lanes)).otherwise(0)
-    salted = facts.withColumn(_LANE, lane)
+    return facts.withColumn(_LANE, lane)
+
+
+def _join_lanes(salted: DataFrame, lookup: DataFrame, keys: list[str], how: JoinKind, lanes: Column) -> DataFrame:
     copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copied.hint("merge"), [*keys, _LANE], how).drop(_LANE)
 
 
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: JoinKind, hot: dict[int, int]
+) -> DataFrame:
+    """Shuffle join in which each hot key's facts use several lanes and its lookup rows go to all of them."""
+    if not hot:
+        return facts.join(lookup.hint("merge"), keys, how)
+    lanes = _lane_count(keys, hot)
+    return _join_lanes(_in_one_lane(facts, lanes), lookup, keys, how, lanes)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | list[str], how: JoinKind = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
@@ -92,18 +104,41 @@ def lookup_join(
 
 
 class RepeatedJoin:
-    """``lookup_join`` for loops, which know the size of each lookup and may keep joining the same facts."""
+    """``lookup_join`` for loops, which know the size of each lookup and may keep joining the same facts.
+
+    Inside a ``with`` block the facts are shuffled and sorted at most once, and kept until the block ends.
+    """
 
     def __init__(self, facts: DataFrame, key: str):
         self._facts = facts
         self._keys = [key]
+        self._keeps_facts = False
+
+    def __enter__(self) -> "RepeatedJoin":
+        self._keeps_facts = True
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._keeps_facts = False
+        if "_partitioned" in vars(self):
+            self._partitioned.unpersist()
 
     @cached_property
     def _hot(self) -> dict[int, int]:
         return _hot_key_lanes(thin(self._facts), self._keys)
 
+    @cached_property
+    def _partitioned(self) -> DataFrame:
+        salted, by = _in_one_lane(self._facts, _lane_count(self._keys, self._hot)), [*self._keys, _LANE]
+        placed = salted.repartition(parallelism(salted.sparkSession), *by).sortWithinPartitions(*by)
+        # Spark relies on the layout of kept rows only once it has computed them.
+        placed.persist(StorageLevel.DISK_ONLY).count()
+        return placed
+
     def join(self, lookup: DataFrame, max_rows: int, how: JoinKind = "inner") -> DataFrame:
         """Join a lookup that has only numeric columns and is known to have at most ``max_rows`` rows."""
         if max_rows * (len(lookup.columns) + 2) * _WORD_BYTES <= broadcast_limit(lookup.sparkSession):
             return self._facts.join(F.broadcast(lookup), self._keys, how)
+        if self._keeps_facts:
+            return _join_lanes(self._partitioned, lookup, self._keys, how, _lane_count(self._keys, self._hot))
         return _salted_join(self._facts, lookup, self._keys, how, self._hot)
