@@ -1,5 +1,6 @@
 """Cleaning, profiling and merging the movie catalogue, and the per-movie facts that other reports use."""
 
+from datetime import date
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -131,6 +132,23 @@ def merge_export(stored: DataFrame, export: DataFrame) -> DataFrame:
     return _old_and_new(stored, export).select("id", *kept, action.alias("action"))
 
 
+def movie_versions(stored: DataFrame, export: DataFrame, effective: date) -> DataFrame:
+    """Each id's rows over time: ``version`` 1, and 2 from the day ``effective`` on if ``merge_export`` updates it.
+
+    A version holds from ``valid_from`` to the day before ``valid_until``, where null means no limit.
+    """
+    old, new, version = F.col("old"), F.col("new"), F.col("version")
+    rows = F.when(old != new, F.array(old, new)).otherwise(F.array(F.coalesce(old, new)))
+    numbered = _old_and_new(stored, export).select("*", F.posexplode(rows).alias("version", "row"))
+    return numbered.withColumn("version", version + 1).select(
+        F.col("id").alias("movie_id"),
+        version,
+        "row.*",
+        F.when(version == 2, effective).alias("valid_from"),
+        F.when((version == 1) & (old != new), effective).alias("valid_until"),
+    )
+
+
 def field_changes(stored: DataFrame, export: DataFrame) -> DataFrame:
     """One row for each stored value that ``merge_export`` would overwrite with another, or with null."""
     old, new = F.col("old"), F.col("new")

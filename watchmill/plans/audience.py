@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchmill.operators import audience, funnel, similarity, sketches
+from watchmill.operators import audience, funnel, searches, similarity, sketches
 from watchmill.operators.plays import parse_plays
-from watchmill.scaling.scratch import scratch_table
-from watchmill.sources.tables import log_lines, play_history, stored_movies
+from watchmill.scaling.scratch import scratch_path
+from watchmill.sources.files import store
+from watchmill.sources.tables import exported_movies, log_lines, play_history, stored_movies
 
 
 def user_viewing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,12 @@ def activity_to_play_funnel(spark: SparkSession, data_dir: str, within_minutes:
     return funnel.conversion_to_plays(funnel.activities(lines), parse_plays(lines), within_minutes)
 
 
+def search_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search term's searches, and the movies of the export whose titles meet it."""
+    lines = log_lines(spark, data_dir)
+    return searches.search_demand(searches.search_terms(lines), exported_movies(spark, data_dir), parse_plays(lines))
+
+
 def trending_movies_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies whose audience grew most in each week."""
     return audience.trending_movies(play_history(spark, data_dir))
@@ -44,10 +51,10 @@ def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.frequent_genre_sets(play_history(spark, data_dir), stored_movies(spark, data_dir))
 
 
-def approx_viewers_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_viewers_by_genre(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a viewer sketch per genre and month, and estimate each month and all time from what is stored."""
     monthly = sketches.monthly_viewer_sketches(play_history(spark, data_dir), stored_movies(spark, data_dir))
-    return sketches.viewer_estimates(scratch_table(monthly, "viewer-sketches"))
+    return sketches.viewer_estimates(store(monthly, folder or scratch_path(spark, "viewer-sketches")))
 
 
 def approx_genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The results of the queries in ``audience`` in DuckDB SQL, and the exact figures behind its estimates."""
 
-from watchmill.plans.common_sql import GENRES, HISTORY, LEVELS, PLAYS, integer
+from string import ascii_lowercase, ascii_uppercase
+
+from watchmill.plans.common_sql import GENRES, HISTORY, LEVELS, PLAYS, RECORDS, integer
 
 USER_VIEWING_PROFILE = f"""
 WITH {HISTORY}, {GENRES},
@@ -125,3 +127,26 @@ WITH {PLAYS}
 SELECT 'user' AS kind, user_id AS id, count(*) AS plays FROM plays GROUP BY user_id
 UNION ALL
 SELECT 'movie', movie_id, count(*) FROM plays GROUP BY movie_id"""
+
+
+def _words(text: str) -> str:
+    lower_case = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"regexp_extract_all({lower_case}, '[a-z0-9[:^ascii:]]+')"
+
+
+SEARCH_DEMAND_REPORT = f"""
+WITH {LEVELS}, {PLAYS}, {RECORDS},
+searches AS (
+    SELECT {_words("substr(array_to_string(string_split(line, '|')[3:], '|'), 8)")} AS words,
+           [f FOR f IN string_split(message, '|') IF starts_with(f, 'User:')][1] AS user_field
+    FROM levels WHERE starts_with(line, '[INFO]') AND starts_with(split_part(line, '|', 3), 'Search:')),
+terms AS (
+    SELECT words, count(*) AS searches, count(DISTINCT {integer("substr(user_field, 6)")}) AS searchers
+    FROM searches WHERE len(words) > 0 GROUP BY words),
+titles AS MATERIALIZED (
+    SELECT id, {_words("title")} AS title_words, (SELECT count(*) FROM plays WHERE movie_id = id) AS n
+    FROM records WHERE id IS NOT NULL)
+SELECT array_to_string(words, ' ') AS term, searches, searchers, count(DISTINCT id) AS matching_movies,
+       first(id ORDER BY n DESC, id) AS top_movie_id
+FROM terms LEFT JOIN titles ON list_has_all(title_words, words)
+GROUP BY ALL"""

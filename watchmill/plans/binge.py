@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchmill.jobs.context import CHECKED_USERS
-from watchmill.operators import binge, binge_graph, errors
+from watchmill.operators import binge, binge_graph, drift, errors
 from watchmill.operators.plays import parse_plays, sample_plays
 from watchmill.schemas import PLAY
 from watchmill.sources.tables import log_lines, play_history, stored_movies
@@ -48,6 +48,11 @@ def user_play_timeline(spark: SparkSession, data_dir: str, user_ids: Sequence[in
     return binge.user_timelines(parse_plays(log_lines(spark, data_dir)), user_ids)
 
 
+def play_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the logged plays differ from the archived ones in movie, duration, hour, weekday and gap."""
+    return drift.play_drift(_archived_gaps(spark, data_dir), _logged_gaps(spark, data_dir))
+
+
 def binge_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings of consecutive binge plays."""
     return binge.binge_sessions(play_history(spark, data_dir))

@@ -136,3 +136,28 @@ reached(movie_id, hops, via_movie_id) USING KEY (movie_id) AS (
      WHERE target NOT IN (SELECT movie_id FROM recurring.reached)
      GROUP BY target))
 SELECT * FROM reached"""
+
+PLAY_DRIFT_REPORT = f"""
+WITH {_GAPS}, {common_sql.PLAY_GAPS},
+features AS (SELECT unnest(['movie', 'duration', 'hour', 'weekday', 'gap']) AS feature, unnest(range(1, 6)) AS n),
+counts AS (
+    SELECT feature, [movie_id, duration_watched, hour(started), isodow(started), gap][n] AS value,
+           count(*) FILTER (archived) AS a, count(*) FILTER (NOT archived) AS l
+    FROM features LEFT JOIN (
+        SELECT true AS archived, movie_id, duration_watched, started, gap FROM gaps
+        UNION ALL
+        SELECT false, movie_id, duration_watched, started, epoch(started)::BIGINT - prev_end_time FROM play_gaps
+    ) ON true
+    GROUP BY ALL),
+shares AS (
+    SELECT feature, a / nullif(sum(a) OVER w, 0) - l / nullif(sum(l) OVER w, 0) AS here,
+           sum(a) OVER up / nullif(sum(a) OVER w, 0) - sum(l) OVER up / nullif(sum(l) OVER w, 0) AS so_far
+    FROM counts WHERE value IS NOT NULL
+    WINDOW w AS (PARTITION BY feature), up AS (PARTITION BY feature ORDER BY value))
+SELECT feature,
+       sum(if(value IS NULL, 0, a))::BIGINT AS archive_values, sum(if(value IS NULL, 0, l))::BIGINT AS log_values,
+       sum(if(value IS NULL, a, 0))::BIGINT AS archive_missing, sum(if(value IS NULL, l, 0))::BIGINT AS log_missing,
+       (SELECT if(c.feature = 'movie', sum(abs(here)) / 2, max(abs(so_far))) FROM shares s WHERE s.feature = c.feature)
+           AS distance
+FROM counts c
+GROUP BY feature"""

@@ -3,15 +3,19 @@
 Those that need a warehouse build their own in the shared scratch folder.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.jobs.viewing_mart import build_mart
 from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW, load_month, load_new_months, refresh_year
 from watchmill.operators import enrichment
-from watchmill.operators.plays import quality_profile
+from watchmill.operators.plays import parse_plays, quality_profile
 from watchmill.scaling.scratch import checkpoint, scratch_path
-from watchmill.schemas import WAREHOUSE_FOLDERS
-from watchmill.sources.tables import exported_movies, log_lines, play_history, stored_movies
+from watchmill.schemas import MOVIE, WAREHOUSE_FOLDERS
+from watchmill.sources.catalogue_csv import parse_catalogue
+from watchmill.sources.tables import export_lines, exported_movies, log_lines, play_history, stored_movies
 from watchmill.sources.warehouse import Warehouse
 
 
@@ -46,7 +50,7 @@ def play_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_pruned_read(spark: SparkSession, data_dir: str, year: int = 2025, country: str = "ES") -> DataFrame:
     """Build the warehouse and read back a single year and country."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.replace(enrichment.with_year(enriched_plays(spark, data_dir)))
+    warehouse.replace(enrichment.with_year(enriched_plays(spark, data_dir)), exported_movies(spark, data_dir))
     return warehouse.read_folder(year, country)
 
 
@@ -62,8 +66,8 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_year_refresh(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Store the archived plays, rebuild one year against the latest export, and total what is stored."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    plays = play_history(spark, data_dir)
-    warehouse.replace(enrichment.enrich_plays(enrichment.with_year(plays), stored_movies(spark, data_dir)))
+    plays, movies = play_history(spark, data_dir), stored_movies(spark, data_dir)
+    warehouse.replace(enrichment.enrich_plays(enrichment.with_year(plays), movies), movies)
     refresh_year(warehouse, year, plays, exported_movies(spark, data_dir))
     return _folder_totals(warehouse.read(), also=(F.count_distinct("movie_id").alias("movie_count"),))
 
@@ -80,3 +84,13 @@ def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*WAREHOUSE_FOLDERS)
         .agg(*(F.sum(name).alias(name) for name in figures))
     )
+
+
+def viewing_mart_build(
+    spark: SparkSession, data_dir: str, effective: date = date(2025, 11, 1), folder: str | None = None
+) -> DataFrame:
+    """Store archived and logged plays as facts with a versioned movie dimension, and total each version's plays."""
+    plays = play_history(spark, data_dir).unionByName(parse_plays(log_lines(spark, data_dir).select("line")))
+    export = parse_catalogue(export_lines(spark, data_dir))
+    mart = build_mart(plays, stored_movies(spark, data_dir), export, effective, folder or scratch_path(spark, "mart"))
+    return mart.verified_totals().select("movie_id", "version", "movie_key", *MOVIE.names[1:], "plays", "total_minutes")

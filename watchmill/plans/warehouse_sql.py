@@ -1,6 +1,7 @@
 """The results of the queries in ``warehouse``, stated in DuckDB SQL."""
 
-from watchmill.plans.common_sql import HISTORY, RECORDS, WAREHOUSE, filing_year
+from watchmill.plans.catalogue_sql import CATALOGUE_UPSERT
+from watchmill.plans.common_sql import HISTORY, PLAYS, RECORDS, WAREHOUSE, filing_year
 
 ENRICHED_PLAYS = f"""
 WITH {WAREHOUSE}
@@ -74,3 +75,21 @@ FROM (
     UNION ALL
     SELECT filed.*, country FROM filed JOIN records ON movie_id = id WHERE "year" = 2025)
 GROUP BY 1, 2"""
+
+VIEWING_MART_BUILD = f"""
+WITH {HISTORY}, {PLAYS}, merged AS MATERIALIZED ({CATALOGUE_UPSERT}),
+facts AS (
+    SELECT movie_id, duration_watched,
+           CASE WHEN action IS NULL THEN 0 WHEN action = 'updated' AND started >= '2025-11-01' THEN 2 ELSE 1 END AS v
+    FROM (FROM history UNION ALL BY NAME FROM plays) LEFT JOIN merged ON id = movie_id),
+versions AS (
+    SELECT *, if(action = 'updated', 2, 1) AS version FROM merged
+    UNION ALL BY NAME (
+        SELECT DISTINCT ON (id) *, 1 AS version FROM movies WHERE id IN (SELECT id FROM merged WHERE action = 'updated')
+        ORDER BY id, title, genres, subscription_price, release_date, country)
+    UNION ALL BY NAME SELECT DISTINCT movie_id AS id, 0 AS version FROM facts WHERE v = 0)
+SELECT id AS movie_id, version, row_number() OVER (ORDER BY id, version) AS movie_key, title, genres,
+       subscription_price, release_date, country, count(v) AS plays,
+       coalesce(sum(duration_watched), 0)::BIGINT AS total_minutes
+FROM versions LEFT JOIN facts ON facts.movie_id = id AND v = version
+GROUP BY id, version, title, genres, subscription_price, release_date, country"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchmill.operators import concurrency, watch_time
+from watchmill.operators import concurrency, revenue, watch_time
 from watchmill.operators.plays import parse_plays
 from watchmill.sources.tables import exported_movies, log_lines, play_history, stored_movies
 
@@ -40,6 +40,11 @@ def watch_time_by_release_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_time.by_release_age(play_history(spark, data_dir), stored_movies(spark, data_dir))
 
 
+def revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each movie earns per month from its viewers' fees, exact to the cent."""
+    return revenue.allocate_revenue(play_history(spark, data_dir), stored_movies(spark, data_dir))
+
+
 def net_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's screen time, with overlapping plays counted once."""
     return concurrency.net_watch_time(play_history(spark, data_dir))

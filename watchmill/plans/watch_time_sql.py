@@ -84,3 +84,22 @@ SELECT instant::DATE AS "day", count(*) AS started_plays, max(running)::BIGINT A
 FROM loads
 WHERE change = 1
 GROUP BY 1"""
+
+REVENUE_ALLOCATION = f"""
+WITH {HISTORY},
+prices AS (SELECT id, (100 * min({price("DECIMAL(10, 2)")}))::HUGEINT AS cents FROM movies GROUP BY id),
+viewing AS (
+    SELECT user_id, strftime("day", '%Y-%m') AS "month", movie_id, sum(duration_watched) AS minutes
+    FROM (SELECT DISTINCT * FROM timed WHERE duration_watched > 0) GROUP BY ALL),
+claims AS (
+    SELECT *, greatest(max(cents) OVER bill, 0) AS fee, sum(minutes) OVER bill AS all_minutes
+    FROM viewing LEFT JOIN prices ON id = movie_id WINDOW bill AS (PARTITION BY user_id, "month")),
+shares AS (
+    SELECT *, fee * minutes // all_minutes AS whole,
+           row_number() OVER (bill ORDER BY fee * minutes % all_minutes DESC, movie_id)
+               <= fee - sum(whole) OVER bill AS gets_a_cent
+    FROM claims WINDOW bill AS (PARTITION BY user_id, "month"))
+SELECT "month", movie_id, count(*) AS viewers, sum(minutes)::BIGINT AS total_minutes,
+       (sum(whole + gets_a_cent::INT)::BIGINT * 0.01)::DECIMAL(20, 2) AS revenue
+FROM shares
+GROUP BY ALL"""
