@@ -1,4 +1,4 @@
-"""Boilerplate is judged site by site."""
+"""Boilerplate is found site by site."""
 
 from pyspark.sql import functions as F
 

@@ -87,7 +87,7 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(docs: DataFrame, content: Column | None, rank: Column | None) -> DataFrame:
+def _decisions(docs: DataFrame, content: Column | None, rank: Column | None) -> DataFrame:
     content = without_white_space(whole_text()) if content is None else content
     runs = scratch_table(_runs(_in_ranges(docs, content, F.lit(0) if rank is None else rank)), "runs")
     return runs.join(F.broadcast(_joined_runs(runs)), ["range", "run"], "left").select(
@@ -108,9 +108,9 @@ def find_copies(docs: DataFrame, content: Column | None = None, rank: Column | N
     A null text is an empty one, and null ranks and ids come last. Of rows that repeat both id and text, exactly one
     is kept. Texts of any length are compared whole. Other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(docs, content, rank).select("identity.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return _decisions(docs, content, rank).select("identity.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, content: Column | None = None, rank: Column | None = None) -> DataFrame:
     """The rows that ``find_copies`` keeps, unchanged and with all their columns."""
-    return survivors(docs, _verdicts(docs, content, rank).where(F.col("group_size") > 1))
+    return survivors(docs, _decisions(docs, content, rank).where(F.col("group_size") > 1))

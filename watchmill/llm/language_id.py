@@ -112,7 +112,7 @@ class _Labeller:
         scores = self._word_scores(words, candidates)
         is_first = np.diff(owners, prepend=-1) != 0
         labels = np.where(candidates.any(axis=0), best_labels(scores, is_first, self._penalty), self._unknown)
-        winners, confidence = self._verdicts(words, owners, labels, scores)
+        winners, confidence = self._decisions(words, owners, labels, scores)
         has_letter = self._splitter.has_letter(words)
         names = self._names.take(np.where(has_letter, winners, self._unknown))
         return [names, confidence * has_letter, self._spans(words, owners, labels, is_first)]
@@ -128,7 +128,7 @@ class _Labeller:
         behind = np.maximum(np.rint((nats - nats.max(axis=0)) * _UNITS_PER_NAT), -self._penalty)
         return np.where(candidates, behind, -3 * self._penalty).astype(np.int32)
 
-    def _verdicts(self, words: Words, owners: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> tuple:
+    def _decisions(self, words: Words, owners: np.ndarray, labels: np.ndarray, scores: np.ndarray) -> tuple:
         """Each text's language with the most letters, and their share times its probability over those words."""
         count, width = len(words.counts), self._unknown + 1
         letters = np.bincount(owners * width + labels, words.ends - words.starts, count * width).reshape(count, width)

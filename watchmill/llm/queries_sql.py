@@ -20,14 +20,14 @@ WITH pages AS MATERIALIZED (
 ), lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content
     FROM (SELECT page, source, site_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM pages)
-), judged AS (
+), rated AS (
     SELECT *, count(DISTINCT page) OVER (PARTITION BY source, content) AS line_pages,
            content <> '' AND line_pages >= 5 AND line_pages / site_pages > 0.01 AS dropped
     FROM lines
 ), cleaned AS (
     SELECT page, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') AS text,
            count(*) AS n_lines, count(*) FILTER (dropped) AS n_lines_dropped
-    FROM judged GROUP BY page
+    FROM rated GROUP BY page
 )
 SELECT doc_id, source, text, coalesce(n_lines, 0) AS n_lines, coalesce(n_lines_dropped, 0) AS n_lines_dropped
 FROM pages LEFT JOIN cleaned USING (page)

@@ -1,4 +1,4 @@
-"""From the verdicts of a deduplication to the rows that stay, even where ids are null or repeated."""
+"""From the decisions of a deduplication to the rows that stay, even where ids are null or repeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ def identity() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
 
 
-def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def survivors(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The ``docs`` that stay, given the ``identity`` of each row that has copies and whether it is ``kept``.
 
     Of kept rows with the same identity, one stays. Only those are shuffled for it.
     """
-    counted = verdicts.groupBy("identity").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    counted = decisions.groupBy("identity").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = scratch_table(counted.where(~F.col("kept") | (F.col("rows") > 1)), "copies")
     untouched = filter_by_key(docs, identity(), affected.select("identity"), "left_anti")
     repeated = affected.where("kept").select("identity")

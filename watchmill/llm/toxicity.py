@@ -30,14 +30,14 @@ def fit_toxicity(
     Null labels and ids are ignored. A document that is labelled both ways is toxic, and copies of a text count
     once. Without examples of both classes, every text with a word gets the smoothed share of toxic labels.
     """
-    verdicts = (
+    classes = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("int")).alias("label"))
     )
-    sizes = dict(verdicts.groupBy("label").count().collect())
+    sizes = dict(classes.groupBy("label").count().collect())
     # About twice docs_per_class ids, however many are labelled.
-    chosen = F.broadcast(verdicts.where(is_drawn(F.col("label"), sizes, docs_per_class)))
+    chosen = F.broadcast(classes.where(is_drawn(F.col("label"), sizes, docs_per_class)))
     size = F.octet_length("text") + 1
     in_hash_order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
     sample = (
