@@ -6,6 +6,7 @@ import random
 import struct
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -58,10 +59,13 @@ def test_decoding_arbitrary_ids(spark, vocabulary, library):
     assert rows_of(decode(rows, vocabulary)) == [(-2, ""), (-1, "ab"), *expected]
 
 
-def test_a_full_cache_starts_afresh(monkeypatch):
+def test_a_full_cache_forgets_its_later_keys(monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 1_000)
-    cache, keys = bpe._Cache(bytes.upper), [b"key %d" % n for n in range(100)]
-    assert [cache[key] for key in keys] == [key.upper() for key in keys] and len(cache) < 10
+    keys, computed = [b"key %d" % n for n in range(100)], []
+    cache = bpe._Cache(lambda key: computed.append(key) or key.upper())
+    for asked in keys * 2, keys[::-1]:
+        assert cache.look_up(pa.array(asked, pa.large_binary())).to_pylist() == [key.upper() for key in asked]
+    assert (computed.count(keys[0]), computed.count(keys[-1])) == (1, 2)
 
 
 def test_other_kinds_of_vocabulary_are_refused(tokenizer_dir):

@@ -63,14 +63,19 @@ def map_values(
     kinds = [to_arrow_type(field.dataType) for field in added]
     names = [*kept.columns, *added.names]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = make_worker()
+    def work_through(batches: Iterator[pa.RecordBatch], worker: Worker) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in piece_bounds(batch.columns[-1], piece_size):
                 *carried, values = batch.slice(start, end - start).columns
                 results = [pa.array(result, kind) for result, kind in zip(worker(values), kinds, strict=True)]
                 yield pa.record_batch([*carried, *results], names=names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work_through(batches, make_worker())
+        # The process lives on beside later stages that fill the JVM's heap, so it must not sit on freed memory.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     inputs = rows.select(*map(named, kept.columns), value)
     numbered = inputs.toDF(*(f"column_{place}" for place in range(len(inputs.columns))))
     return numbered.mapInArrow(run, StructType([*kept.schema, *added]))

@@ -26,9 +26,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # Texts are never cut inside a special token of this form.
 _SPECIAL_TOKEN = r"[<\[][^ \n.,]+"
 
-_PIECE_BYTES = 4 << 20
-_CACHE_BYTES = 96 << 20
-_CACHE_ENTRY_BYTES = 128
+_PIECE_BYTES = 2 << 20
+_CACHE_BYTES = 24 << 20
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
@@ -73,19 +72,24 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary([spelled.get(number, b"") for number in range(max(spelled) + 1)], merges, special)
 
 
-class _Cache(dict):
-    """Remembers a function from bytes to bytes, and starts afresh when it is full."""
+class _Cache:
+    """Remembers a function from bytes to bytes in two Arrow arrays, which take a quarter of a dictionary's memory."""
 
     def __init__(self, compute: Callable[[bytes], bytes]):
-        self._compute, self._size = compute, 0
-
-    def __missing__(self, key: bytes) -> bytes:
-        if self._size > _CACHE_BYTES:
-            self.clear()
-            self._size = 0
-        value = self[key] = self._compute(key)
-        self._size += _CACHE_ENTRY_BYTES + len(key) + len(value)
-        return value
+        self._compute = compute
+        self._keys = self._values = pa.array([], pa.large_binary())
+
+    def look_up(self, keys: pa.Array) -> pa.Array:
+        """The value of each key."""
+        while self._keys.nbytes + self._values.nbytes > _CACHE_BYTES:
+            # The frequent keys are among those that came first.
+            self._keys, self._values = (part[: len(part) // 2] for part in (self._keys, self._values))
+        known = len(self._keys)
+        numbered = pa.concat_arrays([self._keys, keys]).dictionary_encode()
+        new_keys = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
+        computed = pa.array(map(self._compute, new_keys), pa.large_binary())
+        self._keys, self._values = numbered.dictionary, pa.concat_arrays([self._values, computed])
+        return self._values.take(numbered.indices[known:])
 
 
 class _Encoder:
@@ -174,9 +178,7 @@ def _encode(texts: pa.Array, encoder: _Encoder, cache: _Cache) -> tuple[np.ndarr
     """The ids of all texts end to end, and where those of each text start."""
     data, offsets = bytes_and_offsets(texts)
     bounds = encoder.chunk_bounds(data, offsets)
-    chunks = binary_array(data, bounds).dictionary_encode()
-    distinct = list(map(cache.__getitem__, chunks.dictionary.to_numpy(zero_copy_only=False)))
-    packed, starts = bytes_and_offsets(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+    packed, starts = bytes_and_offsets(cache.look_up(binary_array(data, bounds)))
     return packed.view(np.int32), starts[np.searchsorted(bounds, offsets)] // 4
 
 
