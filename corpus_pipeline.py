@@ -26,6 +26,16 @@ from watchmill.sources.snapshots import SnapshotTable
 MIN_LANGUAGE_SCORE = 0.5
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session says otherwise. No plan or result depends on it.
+
+    Spark's default is sixteen times that, and every task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +43,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The languages are learned from the documents that have one. Null and empty texts go, as do those without letters.
     """
+    _keep_batches_small(spark)
     labelled = identify_languages(docs, fit_languages(docs), keep=_COLUMNS)
     accepted = labelled.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(_COLUMNS)
@@ -48,6 +59,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies."""
+    _keep_batches_small(spark)
     return drop_near_duplicates(docs.select(_COLUMNS))
 
 
@@ -58,6 +70,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether they decode to its text again (``lossless``)."""
+    _keep_batches_small(spark)
     encoded = encode(docs, default_vocabulary(), keep=["doc_id", "text", "lang", "source"], round_trip=True)
     lossless = (F.col("decoded") == whole_text()).alias("lossless")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", lossless)
