@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import error_line, frame_of, movies_of, plan_of, play_line, plays_of, rows_of
 from watchmill.operators.plays import timed_plays
 from watchmill.schemas import LOG_LINE
-from watchmill.session import session_with
+from watchmill.session import build_session, session_with
 from watchmill.streaming.base import spans_of_days
 from watchmill.streaming.errors import ErrorCounts, FailedStarts, OverloadAlerts
 from watchmill.streaming.inbox import LogInbox
@@ -164,7 +164,7 @@ def test_a_backlog_is_cut_into_bounded_spans_of_days():
 
 
 def test_a_streams_settings_stay_out_of_the_callers_session(spark, as_if_large):
-    before = spark.conf.getAll
+    before = build_session().conf.getAll
     assert session_with(spark, UserVisits.settings).conf.getAll.items() >= (before | UserVisits.settings).items()
     assert spark.conf.getAll == before
 

@@ -1,8 +1,9 @@
 """Session set-up for the command line, and changes to session settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +25,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     if not settings:
         return spark
     session = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in spark.conf.getAll.items():
         if session.conf.get(name, None) != value:
-            session.conf.set(name, value)
+            # A builder can leave settings of the whole application on a session, where they cannot be set.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 
