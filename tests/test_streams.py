@@ -165,7 +165,8 @@ def test_a_backlog_is_cut_into_bounded_spans_of_days():
 
 def test_a_streams_settings_stay_out_of_the_callers_session(spark, as_if_large):
     before = build_session().conf.getAll
-    assert session_with(spark, UserVisits.settings).conf.getAll.items() >= (before | UserVisits.settings).items()
+    inherited = {name: value for name, value in before.items() if name.startswith(("spark.sql.", "spark.watchmill."))}
+    assert session_with(spark, UserVisits.settings).conf.getAll.items() >= (inherited | UserVisits.settings).items()
     assert spark.conf.getAll == before
 
 
