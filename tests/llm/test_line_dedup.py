@@ -25,6 +25,13 @@ def test_a_line_counts_once_per_page_and_goes_wherever_it_stands(spark, as_if_la
     assert cleaned(spark, pages, max_ratio=0.1, min_pages=3) == ["echo\necho\necho", "\nx", "", "foot"]
 
 
+def test_copies_can_count_as_one_page_in_both_terms_of_the_share(spark, as_if_large):
+    pages = [("site", "story\nfoot")] * 20 + [("site", "a\nfoot\nad"), ("site", "ad\nb"), ("site", None), (None, "ad")]
+    options = {"max_ratio": 0.4, "min_pages": 2}
+    assert cleaned(spark, pages, **options) == [""] * 20 + ["a\nad", "ad\nb", None, "ad"]
+    assert cleaned(spark, pages, **options, count_copies_once=True) == ["story"] * 20 + ["a", "b", None, "ad"]
+
+
 def test_a_page_of_very_many_lines(spark):
     lines = [f"line {n}" for n in range(100_000)]
     pages = [("site", "\n".join(lines)), ("site", "\n".join(lines[::2]))]

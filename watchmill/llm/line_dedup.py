@@ -38,7 +38,11 @@ def _boilerplate(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataF
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", max_ratio: float = 0.01, min_pages: int = 5
+    docs: DataFrame,
+    site: Column | str = "source",
+    max_ratio: float = 0.01,
+    min_pages: int = 5,
+    count_copies_once: bool = False,
 ) -> DataFrame:
     """Every document with all its columns, its ``text`` cleaned, its former ``n_lines`` and ``n_lines_dropped``.
 
@@ -47,8 +51,11 @@ def remove_boilerplate(
     compared by a 64-bit hash without the spaces, tabs and CR around them. Blank lines stay, and all that stays is
     unchanged.
 
-    A line counts once per page, and each repeated row is a page. Rows with a null site form one site. A null text
-    is a page without lines and stays null. A page of nothing but boilerplate becomes empty. No rows give no rows.
+    Every row is a page, repeated ones too, so a text that a site holds often enough loses all its lines. With
+    ``count_copies_once`` the equal texts of a site are one page, which leaves them to a later deduplication.
+
+    A line counts once per page. Rows with a null site form one site. A null text is a page without lines and stays
+    null. A page of nothing but boilerplate becomes empty. No rows give no rows.
     """
     page, dropped, lines = (unused_name(docs, name) for name in ("page", "dropped", "lines"))
     identity = F.struct("doc_id", F.xxhash64(site).alias("site"), F.xxhash64("text").alias("content"))
@@ -56,7 +63,8 @@ def remove_boilerplate(
     outlines = scratch_table(docs.select(identity.alias(page), hashes.alias("lines")), "outlines")
     outlines = outlines.withColumn("site", F.col(page)["site"])
 
-    boilerplate = scratch_table(_boilerplate(outlines, max_ratio, min_pages), "boilerplate")
+    counted = outlines.select("site", F.col(page)["content"], "lines").distinct() if count_copies_once else outlines
+    boilerplate = scratch_table(_boilerplate(counted, max_ratio, min_pages), "boilerplate")
     numbered = outlines.select(page, "site", F.posexplode("lines").alias("number", "line"))
     found = lookup_join(numbered, boilerplate, ["site", "line"], "left_semi")
     edits = scratch_table(found.groupBy(page).agg(F.collect_set("number").alias(dropped)), "line-edits")
