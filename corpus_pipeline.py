@@ -50,8 +50,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its documents, and drop those that held nothing else."""
-    cleaned = remove_boilerplate(docs.select(_COLUMNS), site="source")
+    """Take each source's boilerplate lines out of its documents, and drop those that held nothing else.
+
+    Copies of a text count as one page, so that a much-copied document reaches the next stage, which keeps one.
+    """
+    cleaned = remove_boilerplate(docs.select(_COLUMNS), site="source", count_copies_once=True)
     is_untouched = F.col("n_lines_dropped") == 0
     n_chars = F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text"))
     return cleaned.where(is_untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(_COLUMNS)
