@@ -50,6 +50,12 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     assert all(row.lossless and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+def test_one_copy_of_a_much_copied_document_comes_through(spark, tmp_path):
+    copies = [(n, f"{prose(60, 30)}\n{prose(61, 30)}", "aa", "site") for n in range(60, 70)]
+    tokens = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, CLEAN + copies))
+    assert sorted(row.doc_id for row in tokens.collect()) == [*range(20), 60]
+
+
 @pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES), [7, 11, 7, 11, 11])))
 def test_each_stage_takes_odd_rows(spark, tmp_path, stage, kept):
     docs = docs_of(spark, [(*row, "aa") for row in ODD_DOCS])
