@@ -1,5 +1,6 @@
-"""Encoding and decoding against the tokenizers library."""
+"""Encoding and decoding against the tokenizers and tiktoken libraries."""
 
+import base64
 import hashlib
 import os
 import random
@@ -8,12 +9,13 @@ import unicodedata
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_DOCS, docs_of, table_rows, with_clashes
 from tests.support import frame_of, in_order, rows_of
 from watchmill.llm import bpe, queries
-from watchmill.llm.bpe import decode, encode, load_vocabulary
+from watchmill.llm.bpe import WORD_PATTERN, decode, encode, load_ranks, load_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +75,28 @@ def test_other_kinds_of_vocabulary_are_refused(tokenizer_dir):
         load_vocabulary(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_odd_rows_and_all_their_tokens_alike(spark, tokenizer_dir, name):
+    path, special = os.path.join(tokenizer_dir, name), {"<|endoftext|>": 50_256}
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding(name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    tokens, chance = [*special, *(token.decode(errors="ignore") for token in ranks)], random.Random(2)
+    glued = ["".join(chance.choices(tokens, k=20)) for _ in range(2_000)]
+    texts = [*tokens, *glued, *(text or "" for _, text in ODD_DOCS)]
+    result = encode(docs_of(spark, list(enumerate(texts))), load_ranks(path, special), round_trip=True).toArrow()
+    assert result.sort_by("doc_id").select(["ids", "decoded"]).to_pydict() == {
+        "ids": [library.encode(text, allowed_special="all") for text in texts],
+        "decoded": texts,
+    }
+
+
+@pytest.mark.parametrize("special", [{"<taken>": 7}, {"two words": 50_256}])
+def test_unusable_special_tokens_are_refused(tokenizer_dir, special):
+    with pytest.raises(ValueError, match="special token"):
+        load_ranks(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), special)
+
+
 def test_no_rows_and_no_text(spark, vocabulary):
     assert decode(encode(docs_of(spark, []), vocabulary), vocabulary).count() == 0
     assert rows_of(decode(encode(docs_of(spark, [(1, None)]), vocabulary), vocabulary)) == [(1, "")]

@@ -5,10 +5,11 @@ their merge, and an entry that an earlier merge has made stale is skipped when i
 vocabulary's strings. Each task merges a distinct word once and looks its repeats up.
 """
 
+import base64
 import json
 import re
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
@@ -48,6 +49,11 @@ def _byte_of_symbol() -> dict[str, int]:
     return visible | {chr(256 + place): byte for place, byte in enumerate(hidden)}
 
 
+def _vocabulary(spelled: dict[int, bytes], merges: list[tuple[int, int, int]], special: dict[str, int]) -> Vocabulary:
+    spelled = spelled | {number: token.encode() for token, number in special.items()}
+    return Vocabulary([spelled.get(number, b"") for number in range(max(spelled) + 1)], merges, special)
+
+
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``tokenizer.json`` of plain byte-level BPE. Any option that would change the ids is refused."""
     with open(path, encoding="utf-8") as file:
@@ -66,10 +72,29 @@ def load_vocabulary(path: str) -> Vocabulary:
     ids, byte_of = model["vocab"], _byte_of_symbol()
     special = {token["content"]: token["id"] for token in added}
     spelled = {number: bytes(map(byte_of.__getitem__, token)) for token, number in ids.items() if token not in special}
-    spelled |= {number: token.encode() for token, number in special.items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    return Vocabulary([spelled.get(number, b"") for number in range(max(spelled) + 1)], merges, special)
+    return _vocabulary(spelled, [(ids[left], ids[right], ids[left + right]) for left, right in pairs], special)
+
+
+def load_ranks(path: str, special: Mapping[str, int] | None = None) -> Vocabulary:
+    """Read a ``.tiktoken`` file, with a token in base64 and its rank on each line, for words by ``WORD_PATTERN``.
+
+    A rank is the token's id too, and any two tokens that spell a third merge at the rank of that one. Such a file
+    names no ``special`` tokens, so they are given here, with ids that it leaves free.
+    """
+    special = dict(special or {})
+    with open(path, "rb") as file:
+        ids = {base64.b64decode(token): int(rank) for token, rank in filter(None, map(bytes.split, file))}
+    spelled = {number: token for token, number in ids.items()}
+    if any(number in spelled or not re.fullmatch(_SPECIAL_TOKEN, token) for token, number in special.items()):
+        raise ValueError("A special token needs a free id, opens with < or [, and holds no space, stop or comma.")
+    merges = [
+        (ids[token[:cut]], ids[token[cut:]], number)
+        for number, token in sorted(spelled.items())
+        for cut in range(1, len(token))
+        if token[:cut] in ids and token[cut:] in ids
+    ]
+    return _vocabulary(spelled, merges, special)
 
 
 class _Cache:
