@@ -15,6 +15,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,6 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 # Texts are never cut inside a special token of this form.
 _SPECIAL_TOKEN = r"[<\[][^ \n.,]+"
 
-_PIECE_BYTES = 2 << 20
 _CACHE_BYTES = 24 << 20
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
@@ -98,23 +98,30 @@ def load_ranks(path: str, special: Mapping[str, int] | None = None) -> Vocabular
 
 
 class _Cache:
-    """Remembers a function from bytes to bytes in two Arrow arrays, which take a quarter of a dictionary's memory."""
+    """Remembers a function from bytes to bytes in an Arrow table, which takes a quarter of a dictionary's memory."""
 
     def __init__(self, compute: Callable[[bytes], bytes]):
         self._compute = compute
-        self._keys = self._values = pa.array([], pa.large_binary())
+        self._known = self._entries(pa.array([], pa.large_binary()))
+
+    def _entries(self, keys: pa.Array) -> pa.Table:
+        values = pa.array(map(self._compute, keys.to_numpy(zero_copy_only=False)), pa.large_binary())
+        return pa.table({"key": keys, "value": values})
 
     def look_up(self, keys: pa.Array) -> pa.Array:
-        """The value of each key."""
-        while self._keys.nbytes + self._values.nbytes > _CACHE_BYTES:
+        """The value of each key. Only these keys go into hash tables; the known ones are scanned and never copied."""
+        while self._known.nbytes > _CACHE_BYTES:
             # The frequent keys are among those that came first.
-            self._keys, self._values = (part[: len(part) // 2] for part in (self._keys, self._values))
-        known = len(self._keys)
-        numbered = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        new_keys = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
-        computed = pa.array(map(self._compute, new_keys), pa.large_binary())
-        self._keys, self._values = numbered.dictionary, pa.concat_arrays([self._values, computed])
-        return self._values.take(numbered.indices[known:])
+            self._known = self._known[: len(self._known) // 2]
+        numbered = keys.dictionary_encode()
+        places = pc.index_in(self._known["key"], numbered.dictionary)
+        hits = places.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(numbered.dictionary)), hits)
+        found = self._known["value"].filter(places.is_valid())
+        computed = self._entries(numbered.dictionary.take(misses))
+        self._known = pa.concat_tables([self._known, computed])
+        values = pa.chunked_array(found.chunks + computed["value"].chunks, found.type).combine_chunks()
+        return values.take(np.argsort(np.concatenate([hits, misses]))).take(numbered.indices)
 
 
 class _Encoder:
@@ -246,7 +253,7 @@ def encode(
         return encode_piece
 
     outputs = f"n_tokens bigint, ids {'binary' if packed else 'array<int>'}{', decoded string' if round_trip else ''}"
-    return map_values(docs, valid_text(), make_worker, outputs, keep, _PIECE_BYTES)
+    return map_values(docs, valid_text(), make_worker, outputs, keep)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
