@@ -37,7 +37,7 @@ ODD_DOCS = [
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING_NAMES = (
     "key page dropped lines site line content rank range run size shard position score spans ids term words "
-    "doc_key fingerprint identity label secrets chat start end window tokens a.b c`d"
+    "doc_key fingerprint identity label secrets chat start end window tokens staying count a.b c`d"
 ).split()
 
 

@@ -1,11 +1,14 @@
 """Boilerplate is found site by site."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING_NAMES, ODD_DOCS, docs_of, run_corpus_sql, with_clashes
-from tests.support import assert_same_table, frame_of, in_order, rows_of
+from tests.support import assert_same_table, frame_of, in_order, plan_of, rows_of
 from watchmill.llm import queries, queries_sql
 from watchmill.llm.line_dedup import host_of, remove_boilerplate
+from watchmill.scaling.joins import BROADCAST_LIMIT_SETTING
+from watchmill.session import session_settings
 
 
 def cleaned(spark, pages, **options):
@@ -38,6 +41,25 @@ def test_a_page_of_very_many_lines(spark):
     assert cleaned(spark, pages, min_pages=2) == ["\n".join(lines[1::2]), ""]
 
 
+def test_lists_of_every_length_are_searched_to_both_ends(spark):
+    menus = [[f"menu {n}" for n in range(length)] for length in range(35)]
+    pages = [(f"site {len(menu)}", "\n".join([*menu, own])) for menu in menus for own in ("a", "b")]
+    assert cleaned(spark, pages, min_pages=2) == ["a", "b"] * len(menus)
+
+
+def test_many_pages_of_few_sites_are_cleaned_without_a_shuffle_of_their_texts(spark):
+    docs = docs_of(spark, [(n, f"menu\nstory {n}", None, f"site {n % 3}") for n in range(3_000)])
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        result = remove_boilerplate(docs)
+    assert "hashpartitioning" not in plan_of(result)
+    assert rows_of(result.select("doc_id", "text")) == [(n, f"story {n}") for n in range(3_000)]
+
+
+def test_a_ratio_that_bounds_nothing_is_refused(spark):
+    with pytest.raises(ValueError, match="ratio"):
+        cleaned(spark, [], max_ratio=0)
+
+
 def test_odd_rows_keep_all_their_columns(spark):
     docs = with_clashes(docs_of(spark, ODD_DOCS))
     result = remove_boilerplate(docs, min_pages=2)

@@ -1,7 +1,11 @@
 """Boilerplate removal: a line goes if it stands on too large a share of its own site's pages.
 
-Texts are read once to be reduced to line hashes, and once more to be rewritten. All counting shuffles partial
-counts per (site, line), so a site with a third of all pages is spread like any other.
+Texts are read once to count their lines, and once more to be rewritten. All counting shuffles partial counts per
+(site, line), so a site with a third of all pages is spread like any other.
+
+Each page then meets the list of its site's boilerplate. That list is shorter than the site's mean lines per page
+divided by the ratio, so the lists grow with the sites and not with their pages. Texts are shuffled only if there are
+too many sites to broadcast them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,14 +31,31 @@ def _line_hash(line: Column) -> Column:
     return F.when(content != "", F.xxhash64(content))
 
 
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Whether the sorted array holds ``value``, by binary search. False if either is null."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.ceil(F.log2(F.array_size(ordered))).cast("int"), F.lit(0))
+    return F.coalesce(F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == value, F.lit(False))
+
+
+def _outlines(docs: DataFrame, site_hash: Column) -> DataFrame:
+    """The hashes of each page's ``site``, ``content`` and distinct ``lines``. One of those is null on every page."""
+    hashes = F.array_append(F.coalesce(F.transform(_lines(), _line_hash), F.array()), F.lit(None).cast("bigint"))
+    return docs.select(site_hash, F.xxhash64("text"), F.array_distinct(hashes)).toDF("site", "content", "lines")
+
+
 def _boilerplate(outlines: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The (``site``, ``line``) hashes to drop. Every page also counts under the null line, for its site's total."""
-    once_each = F.explode(F.array_distinct(F.array_append("lines", F.lit(None).cast("bigint")))).alias("line")
-    counts = outlines.select("site", once_each).groupBy("site", "line").agg(F.count("*").alias("pages"))
-    counts = scratch_table(counts.where(F.col("pages") >= min_pages), "line-counts")
-    totals = counts.where(F.col("line").isNull()).select("site", F.col("pages").alias("site_pages"))
+    """Each ``site`` with the sorted hashes of the ``lines`` to drop. The null line's count is the site's total."""
+    counts = outlines.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").count()
+    counts = scratch_table(counts.where(F.col("count") >= min_pages), "line-counts")
+    totals = counts.where(F.col("line").isNull()).select("site", F.col("count").alias("site_pages"))
     shares = lookup_join(counts.where(F.col("line").isNotNull()), totals, "site")
-    return shares.where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line")
+    frequent = shares.where(F.col("count") / F.col("site_pages") > max_ratio)
+    return frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
 def remove_boilerplate(
@@ -57,25 +78,19 @@ def remove_boilerplate(
     A line counts once per page. Rows with a null site form one site. A null text is a page without lines and stays
     null. A page of nothing but boilerplate becomes empty. No rows give no rows.
     """
-    page, dropped, lines = (unused_name(docs, name) for name in ("page", "dropped", "lines"))
-    identity = F.struct("doc_id", F.xxhash64(site).alias("site"), F.xxhash64("text").alias("content"))
-    hashes = F.coalesce(F.transform(_lines(), _line_hash), F.array())
-    outlines = scratch_table(docs.select(identity.alias(page), hashes.alias("lines")), "outlines")
-    outlines = outlines.withColumn("site", F.col(page)["site"])
-
-    counted = outlines.select("site", F.col(page)["content"], "lines").distinct() if count_copies_once else outlines
-    boilerplate = scratch_table(_boilerplate(counted, max_ratio, min_pages), "boilerplate")
-    numbered = outlines.select(page, "site", F.posexplode("lines").alias("number", "line"))
-    found = lookup_join(numbered, boilerplate, ["site", "line"], "left_semi")
-    edits = scratch_table(found.groupBy(page).agg(F.collect_set("number").alias(dropped)), "line-edits")
-
-    edited = with_columns_once(lookup_join(docs.withColumn(page, identity), edits, page, "left"), **{lines: _lines()})
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), dropped)
-    cleaned = F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
-    return edited.withColumns(
-        {
-            "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(cleaned),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint"),
-            "n_lines_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint"),
-        }
-    ).drop(page, dropped, lines)
+    if not 0 < max_ratio <= 1:
+        raise ValueError("The ratio must be above 0 and at most 1.")
+    key, listed, lines, staying = (unused_name(docs, name) for name in ("site", "dropped", "lines", "staying"))
+    outlines = _outlines(docs, F.xxhash64(site))
+    lists = _boilerplate(outlines.distinct() if count_copies_once else outlines, max_ratio, min_pages)
+    lists = scratch_table(lists, "boilerplate").toDF(key, listed)
+
+    def unless_listed(line: Column, line_hash: Column) -> Column:
+        return F.when(~_is_among(line_hash, F.col(listed)), line)
+
+    pages = lookup_join(docs.withColumn(key, F.xxhash64(site)), lists, key, "left")
+    pages = with_columns_once(pages, **{lines: _lines()})
+    unlisted = F.array_compact(F.zip_with(lines, F.transform(lines, _line_hash), unless_listed))
+    n_lines, n_staying = (F.coalesce(F.array_size(name), F.lit(0)).cast("bigint") for name in (lines, staying))
+    cleaned = {"text": F.array_join(staying, "\n"), "n_lines": n_lines, "n_lines_dropped": n_lines - n_staying}
+    return with_columns_once(pages, **{staying: unlisted}).withColumns(cleaned).drop(key, listed, lines, staying)
