@@ -1,18 +1,22 @@
 """The warehouse's layout, and that no load, refresh or compaction loses or doubles a row."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, data_files, movies_of, plan_of, plays_of, rows_of, run_sql
+from tests.support import Stop, data_files, frame_of, movies_of, plan_of, plays_of, rows_of, run_sql
 from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW, refresh_year
+from watchmill.operators.audience import active_accounts
 from watchmill.operators.enrichment import enrich_plays, with_year
 from watchmill.plans.common_sql import WAREHOUSE
 from watchmill.plans.warehouse import warehouse_compaction
 from watchmill.schemas import WAREHOUSE_ROW
-from watchmill.sources.folders import Folder
+from watchmill.sources.erasure import ErasableWarehouse, IncompleteErasure
+from watchmill.sources.folders import Folder, WorkFolder
 from watchmill.sources.partitioned import PartitionedTable, RowCountMismatch
 from watchmill.sources.warehouse import UnwritableCountry, Warehouse
 
@@ -177,3 +181,54 @@ class TestCompaction:
         assert [row[:4] for row in folders] == rows_of(run_sql(f"WITH {WAREHOUSE} {totals}", odd_tables))
         assert {files_after for *_, files_after in folders} == {1}
         assert max(files_before for *_, files_before, _ in folders) > 1
+
+
+class TestErasure:
+    @pytest.fixture
+    def staying(self, spark):
+        return frame_of(spark, "user_id bigint", [(1,), (3,)])
+
+    @pytest.fixture
+    def warehouse(self, spark, rows, tmp_path):
+        """User 1 alone has rows in 2025, user 2 alone has those without a year, and they share 2024."""
+        dormant = rows.where("year IS DISTINCT FROM 2025").withColumn("user_id", F.lit(2).cast("bigint"))
+        warehouse = ErasableWarehouse(Folder(spark, str(tmp_path)))
+        warehouse.replace(rows.where("year IS NOT NULL").union(dormant).union(dormant))
+        return warehouse
+
+    @staticmethod
+    def users_in_any_file(folder: Path) -> set[int]:
+        return {user for path in folder.rglob("*.parquet") for user in pq.ParquetFile(path).read()[0].to_pylist()}
+
+    def test_only_folders_with_erased_rows_change(self, warehouse, rows, staying, tmp_path):
+        root = Path(warehouse.folder.path)
+        unaffected = {path for path in data_files(root) if path.parts[0] == "year=2025"}
+        erased = warehouse.erase_all_but(staying).drop("country")
+        assert rows_of(erased) == [(None, 2, 1)] * 4 + [(2024, 2, 1)] * 4 + [(2025, 0, 0)] * 4
+        assert rows_of(warehouse.read()) == rows_of(rows.where("year IS NOT NULL"))
+        assert unaffected < (files := data_files(root)) and self.users_in_any_file(tmp_path) == {1}
+        assert warehouse.erase_all_but(staying).where("erased_rows > 0").isEmpty() and data_files(root) == files
+
+    def test_stops_lose_no_row_and_leave_no_copy(self, warehouse, rows, staying, tmp_path, monkeypatch):
+        kept = rows_of(rows.where("year IS NOT NULL"))
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            stop_before_mark(patch, "STAGED")
+            warehouse.add_delivery("a", warehouse.read())
+        for state in ("VERIFIED", "APPLIED"):
+            with monkeypatch.context() as patch, pytest.raises(Stop):
+                stop_before_mark(patch, state)
+                warehouse.erase_all_but(staying)
+            assert rows_of(warehouse.read().where("user_id = 1")) == kept
+        warehouse.erase_all_but(staying)
+        assert rows_of(warehouse.read()) == kept and self.users_in_any_file(tmp_path) == {1}
+
+    def test_rows_that_still_read_back_are_an_error(self, warehouse, staying, monkeypatch):
+        monkeypatch.setattr(WorkFolder, "discard_files", lambda folder, is_unwanted: None)
+        with pytest.raises(IncompleteErasure, match="8 rows"):
+            warehouse.erase_all_but(staying)
+
+    def test_any_logged_play_or_a_recent_real_time_keeps_an_account(self, spark):
+        times = ["2025-01-31 23:59:59", "2025-02-01 00:00:00", "2025-02-30 10:00:00", "2025-03", "2037-01-01 00:00:00"]
+        archived = plays_of(spark, *((user, 8, 5, time) for user, time in enumerate(times)))
+        active = active_accounts(plays_of(spark, (9, 8, 5, "N/A"), (1, 8, 5, "")), archived, date(2025, 2, 1))
+        assert rows_of(active) == [(1,), (4,), (9,)]

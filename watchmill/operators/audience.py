@@ -4,12 +4,14 @@ Plays are first reduced to one row per user or movie and calendar period. The wi
 rows, so the calendar bounds each of their partitions, however much one account plays.
 """
 
+from datetime import date
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchmill.functions.numbers import total
-from watchmill.functions.times import month_label, month_number
+from watchmill.functions.times import logged_time, month_label, month_number
 from watchmill.operators.enrichment import with_genre
 from watchmill.operators.plays import dated_plays
 from watchmill.scaling.sampling import parallelism
@@ -137,3 +139,11 @@ def frequent_genre_sets(plays: DataFrame, movies: DataFrame, min_percent: float
             (F.col("freq") / basket_count).alias("support"),
         )
     )
+
+
+def active_accounts(logged: DataFrame, archived: DataFrame, since: date) -> DataFrame:
+    """The distinct users with any ``logged`` play, or with an ``archived`` one at a real time from ``since`` on."""
+    time = F.col("timestamp")
+    # Well-formed times sort as text, and that comparison reaches the scan.
+    recent = archived.where((time >= since.isoformat()) & logged_time(time).isNotNull())
+    return logged.select("user_id").union(recent.select("user_id")).distinct()

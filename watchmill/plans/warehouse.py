@@ -8,13 +8,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchmill.functions.numbers import total
 from watchmill.jobs.viewing_mart import build_mart
 from watchmill.jobs.warehouse_loading import MONTHLY_WAREHOUSE_ROW, load_month, load_new_months, refresh_year
 from watchmill.operators import enrichment
+from watchmill.operators.audience import active_accounts
 from watchmill.operators.plays import parse_plays, quality_profile
-from watchmill.scaling.scratch import checkpoint, scratch_path
+from watchmill.scaling.scratch import checkpoint, scratch_path, shared_folder
 from watchmill.schemas import MOVIE, WAREHOUSE_FOLDERS
 from watchmill.sources.catalogue_csv import parse_catalogue
+from watchmill.sources.erasure import ErasableWarehouse
+from watchmill.sources.folders import Folder
 from watchmill.sources.tables import export_lines, exported_movies, log_lines, play_history, stored_movies
 from watchmill.sources.warehouse import Warehouse
 
@@ -86,6 +90,23 @@ def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_account_erasure(
+    spark: SparkSession, data_dir: str, active_since: date = date(2025, 2, 1), folder: str | None = None
+) -> DataFrame:
+    """Store the archived plays, erase those of dormant accounts, and total what went and what reads back."""
+    warehouse = ErasableWarehouse(Folder(spark, folder or shared_folder(spark)))
+    plays, movies = play_history(spark, data_dir), stored_movies(spark, data_dir)
+    warehouse.replace(enrichment.enrich_plays(enrichment.with_year(plays), movies), movies)
+    active = active_accounts(parse_plays(log_lines(spark, data_dir).select("line")), plays, active_since)
+    erased = warehouse.erase_all_but(checkpoint(active))
+    figures = ("erased_rows", "erased_users", "row_count", "total_minutes")
+    return (
+        erased.unionByName(_folder_totals(warehouse.read()), allowMissingColumns=True)
+        .groupBy(*WAREHOUSE_FOLDERS)
+        .agg(*(total(F.col(name)).alias(name) for name in figures))
+    )
+
+
 def viewing_mart_build(
     spark: SparkSession, data_dir: str, effective: date = date(2025, 11, 1), folder: str | None = None
 ) -> DataFrame:

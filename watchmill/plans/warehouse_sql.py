@@ -76,6 +76,18 @@ FROM (
     SELECT filed.*, country FROM filed JOIN records ON movie_id = id WHERE "year" = 2025)
 GROUP BY 1, 2"""
 
+WAREHOUSE_ACCOUNT_ERASURE = f"""
+WITH {HISTORY}, {PLAYS},
+stored AS (
+    SELECT user_id, duration_watched, {filing_year("start_time")} AS "year", nullif(country, '') AS country,
+           user_id IN (SELECT user_id FROM plays UNION SELECT user_id FROM timed WHERE "day" >= '2025-02-01') AS stays
+    FROM play_history JOIN movies ON movie_id = id)
+SELECT "year", country, count(*) FILTER (NOT stays) AS erased_rows,
+       count(DISTINCT user_id) FILTER (NOT stays) AS erased_users, count(*) FILTER (stays) AS row_count,
+       coalesce(sum(duration_watched) FILTER (stays), 0)::BIGINT AS total_minutes
+FROM stored
+GROUP BY ALL"""
+
 VIEWING_MART_BUILD = f"""
 WITH {HISTORY}, {PLAYS}, merged AS MATERIALIZED ({CATALOGUE_UPSERT}),
 facts AS (

@@ -1,6 +1,7 @@
 """The few file operations that publishing a table needs, on whichever file system holds it."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -83,3 +84,12 @@ class WorkFolder(Folder):
         """Remove the folder with all that this run put in it."""
         system, location = self._locate()
         system.delete(location, True)
+
+    def discard_files(self, is_unwanted: Callable[[str], bool]) -> None:
+        """Go through the files that this run put in the folder, and remove some by their places below it."""
+        system, location = self._locate()
+        entries = system.listFiles(location, True)
+        while entries.hasNext():
+            file = entries.next().getPath()
+            if is_unwanted(file.toString().partition(f"/{self.name}/")[2]) and not system.delete(file, False):
+                raise OSError(f"Could not remove {file.toString()}.")

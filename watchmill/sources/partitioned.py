@@ -111,15 +111,19 @@ class PartitionedTable:
         sizes = self.folder_sizes()
         fragmented = sizes.where(F.col("files") > F.ceil(F.col("row_count") / rows_per_file))
         expected = dict(fragmented.select(self._folder_key, "row_count").collect())
+        self._rewrite(self._scan(self._root), expected, rows_per_file)
+        return sizes
+
+    def _rewrite(self, rows: DataFrame, expected: dict[str, int], rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Replace the folders that have an ``expected`` row count with their part of ``rows``, by way of a copy."""
         if expected:
             compaction = WorkFolder(self._compactions)
             copy = compaction / "rows"
-            self._scan(self._root).where(self._folder_key.isin(list(expected))).write.parquet(copy.path)
+            rows.where(self._folder_key.isin(list(expected))).write.parquet(copy.path)
             self._verify(copy, expected)
             compaction.mark(_VERIFIED)
             self._rewrite_from(compaction, expected, rows_per_file)
             compaction.discard()
-        return sizes
 
     @property
     def _folder_key(self) -> Column:
