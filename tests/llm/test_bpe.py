@@ -5,7 +5,6 @@ import hashlib
 import os
 import random
 import struct
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -47,8 +46,8 @@ def test_white_space_contractions_and_special_tokens(spark, vocabulary, library)
     assert_encodes_alike(spark, vocabulary, library, list(enumerate(texts)))
 
 
-def test_every_assigned_character_splits_alike(spark, vocabulary, library):
-    signs = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
+def test_every_character_splits_alike_whether_assigned_or_not(spark, vocabulary, library):
+    signs = [chr(code) for code in range(0x40000) if not 0xD800 <= code <= 0xDFFF]
     texts = [" ".join(f"{sign}'s\n\n{sign}" for sign in signs[first::200]) for first in range(200)]
     assert_encodes_alike(spark, vocabulary, library, list(enumerate(texts)))
 

@@ -25,6 +25,15 @@ from watchmill.llm.batches import Worker, binary_array, bytes_and_offsets, map_v
 # How byte-level vocabularies split a text into words: contractions, letters, digits, other signs and white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16.0. The vocabularies' own libraries take them for other signs.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 # Texts are never cut inside a special token of this form.
 _SPECIAL_TOKEN = r"[<\[][^ \n.,]+"
 
@@ -124,6 +133,13 @@ class _Cache:
         return values.take(np.argsort(np.concatenate([hits, misses]))).take(numbered.indices)
 
 
+def _word_finder() -> Callable[[str], list[str]]:
+    """``WORD_PATTERN`` with the letters and digits of Unicode 16.0. Latin letters pass before the list is searched."""
+    newer = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS)
+    narrowed = re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer[0]}-{newer[-1]}&&{newer}]]", WORD_PATTERN)
+    return regex.compile(narrowed, regex.VERSION1).findall
+
+
 class _Encoder:
     """Turns texts into their ids, packed as 32-bit integers."""
 
@@ -131,7 +147,7 @@ class _Encoder:
         self._special = vocabulary.special
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._split_special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        self._find_words = regex.compile(WORD_PATTERN).findall
+        self._find_words = _word_finder()
         self._is_one_word = re.compile(rb" ?[A-Za-z]+").fullmatch
         numbers = {token: number for number, token in enumerate(vocabulary.tokens) if len(token) == 1}
         self._byte_ids = [numbers[bytes([byte])] for byte in range(256)]
