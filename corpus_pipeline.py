@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 
 Each stage takes the session, all documents that the stage before it kept, and the data folder. All but the last
-return the columns of the documents. No rows give no rows, and the operators state what becomes of odd ones.
+return the columns of the documents. Every stage reads texts of any length whole, leaves out any further columns
+whatever their names, and gives no rows for no rows.
 """
 
 import argparse
@@ -41,7 +42,8 @@ def _keep_batches_small(spark: SparkSession) -> None:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that no known language clearly dominates, and fill in a missing ``lang``.
 
-    The languages are learned from the documents that have one. Null and empty texts go, as do those without letters.
+    The languages are learned from the documents that have one, so without any, all go. Null and empty texts go, as do
+    those without letters. A tie goes to the commoner language, repeated rows fare alike, and other nulls stay null.
     """
     _keep_batches_small(spark)
     labelled = identify_languages(docs, fit_languages(docs), keep=_COLUMNS)
@@ -53,6 +55,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Take each source's boilerplate lines out of its documents, and drop those that held nothing else.
 
     Copies of a text count as one page, so that a much-copied document reaches the next stage, which keeps one.
+    Repeated rows are cleaned alike, null sources are one site, and a line on exactly the ratio of the pages stays.
+    Null and empty texts pass unchanged. ``n_chars`` is counted anew only where a line went.
     """
     cleaned = remove_boilerplate(docs.select(_COLUMNS), site="source", count_copies_once=True)
     is_untouched = F.col("n_lines_dropped") == 0
@@ -61,18 +65,29 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
+    """Keep the document with the smallest id of each class of near copies: 4-word shingles, at most 4 bits apart.
+
+    Null and empty texts are one class. A null id comes last, a hash of the text decides between equal ids, and of
+    repeated rows one stays. The other columns play no part and may be null.
+    """
     _keep_batches_small(spark)
     return drop_near_duplicates(docs.select(_COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of the data folder's benchmark."""
+    """Drop the documents that contain ten consecutive words, or all, of an item of the data folder's benchmark.
+
+    Each row is judged by its own text, whatever else is null or repeated. Null and empty texts stay, and so does
+    everything if the benchmark is empty.
+    """
     return drop_contaminated(docs.select(_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, and whether they decode to its text again (``lossless``)."""
+    """Each document's token ``ids``, and whether they decode to its text again (``lossless``).
+
+    A null or empty text has no ids and is lossless. Repeated rows get a row each, and other nulls stay null.
+    """
     _keep_batches_small(spark)
     encoded = encode(docs, default_vocabulary(), keep=["doc_id", "text", "lang", "source"], round_trip=True)
     lossless = (F.col("decoded") == whole_text()).alias("lossless")
