@@ -64,6 +64,13 @@ class TestRecommendations:
         assert Counter(user for user, _ in chosen) == {2: 3, 3: 10}
         assert all(movie in unseen[user] for user, movie in chosen)
 
+    def test_a_blockbuster_is_factorised_in_parts_that_hold_all_its_views(self, spark, as_if_large):
+        plays = plays_of(spark, *((user, movie, 0, "") for user in range(1_000) for movie in (-1, user % 50)))
+        itemised = recommendations.with_items(plays, plays.groupBy("movie_id").count(), item_views=100)
+        items, movies, sizes = zip(*rows_of(itemised.groupBy("item", "movie_id").count()))
+        assert items == tuple(range(1, 61)) and movies == (-1,) * 10 + tuple(range(50))
+        assert sum(sizes) == 2_000 and max(sizes) < 150
+
     def test_viewers_of_different_long_tail_movies_get_their_own_kind(self, spark):
         rng, niches = random.Random(0), {first: range(first, first + 12) for first in (2_000, 3_000)}
         mainstream = [(user, movie) for user in range(80) for movie in rng.sample(range(1_200), 600)]
