@@ -1,8 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +64,33 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class Cost(NamedTuple):
+    shuffled_rows: int
+    driver_bytes: int
+    task_memory: int
+
+
+def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
+    """What the tasks of ``action`` shuffle and send to the driver in all, and the most memory that one of them uses."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    lists = [store.taskList(stage, 0, 10_000) for stage in stages]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in lists for n in range(tasks.size())]
+    finished = [task.get() for task in metrics if task.isDefined()]
+    return Cost(
+        sum(task.shuffleWriteMetrics().recordsWritten() for task in finished),
+        sum(task.resultSize() for task in finished),
+        max(task.peakExecutionMemory() for task in finished),
+    )
+
+
 def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the archive tables and over ``results``, each under its name."""
     with duckdb.connect() as database:

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.support import plan_of, plays_of, rows_of
+from tests.support import cost_of, plan_of, plays_of, rows_of
 from watchmill.operators.similarity import candidate_partners, co_watched_movies
 
 
@@ -59,3 +59,18 @@ def test_a_blockbuster_sends_on_only_its_best_partners_of_each_band(spark, as_if
     candidates = candidate_partners(plays, partners=5, min_shared=3, band_movies=250, band_views=750)
     assert candidates.where("movie_id = -1").count() == 5 * 4
     assert not re.search(r"Join \[user_id#\w+\]", plan_of(candidates))
+
+
+@pytest.mark.parametrize("large_accounts", [1, 2, 3, 70])
+def test_large_accounts_count_in_full(spark, large_accounts):
+    views = views_with(large_accounts) + [(-1 - n, movie) for n in range(large_accounts) for movie in range(100, 200)]
+    plays = plays_of(spark, *((user, movie, 0, "") for user, movie in views))
+    assert rows_of(co_watched_movies(plays)) == by_comparing_audiences(views)
+
+
+def test_more_bands_do_not_shuffle_the_views_more_often(spark):
+    rng = random.Random(0)
+    plays = plays_of(spark, *((user, movie, 0, "") for user in range(5_000) for movie in rng.sample(range(60), 20)))
+    one_band = cost_of(spark, lambda: rows_of(co_watched_movies(plays)))
+    ten_bands = cost_of(spark, lambda: rows_of(co_watched_movies(plays, band_movies=6)))
+    assert ten_bands.shuffled_rows < 1.1 * one_band.shuffled_rows

@@ -1,14 +1,16 @@
 """Movies with similar audiences, exactly, without making a row for every two movies of a user.
 
 Shared viewers are a sparse matrix product, taken block by block. Movies are divided into *bands* of a bounded number
-of movies and views, and a user has one list per band. The *tile* of two bands gets the lists of the users who have
-both, so every count in it is complete, and it sends on only each movie's best partners.
+of movies and views, and each band is stored once, as one packed row. The task for the *tile* of two bands reads those
+two rows, so no view is shuffled or written again for each partner. Every count in a tile is complete, and it sends on
+only each movie's best partners.
 
-* A blockbuster is a band of its own. Its tile with an ordinary band holds no more users than that band has. Two
-  blockbusters are a single pair, which Spark counts in parts like any other sum.
-* The bands of a large account are dealt into pieces, and its lists are paired piece by piece in different tasks.
+A blockbuster has too many viewers for one band. They are dealt into several, and Spark adds up their counts.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -17,46 +19,52 @@ from pyspark.sql import functions as F
 from watchmill.functions.numbers import floor_div
 from watchmill.operators import similarity_tile
 from watchmill.scaling.joins import lookup_join
-from watchmill.scaling.sampling import parallelism
-from watchmill.scaling.scratch import checkpoint
+from watchmill.scaling.scratch import checkpoint, scratch_table
+from watchmill.scaling.tasks import task_count
 from watchmill.scaling.windows import top_per_group, with_running
 
-_BANDS_PER_PIECE = 16
-
 # The counting code travels with its tasks, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(similarity_tile)
 
 
 def co_watched_movies(
-    plays: DataFrame, partners: int = 5, min_shared: int = 3, band_movies: int = 1_024, band_views: int = 1 << 20
+    plays: DataFrame, partners: int = 5, min_shared: int = 3, band_movies: int = 1 << 16, band_views: int = 1 << 21
 ) -> DataFrame:
     """Each movie's best partners by Jaccard ``similarity``, among those that share ``min_shared`` viewers.
 
     ``band_movies`` and ``band_views`` bound the memory of a task and do not affect the result.
     """
-    shared = F.col("shared_viewers")
-    candidates = candidate_partners(plays, partners, min_shared, band_movies, band_views)
-    scored = candidates.withColumn("similarity", shared / (F.col("both_sizes") - shared))
-    best = top_per_group(scored, ["movie_id"], [F.desc("similarity"), "other_movie_id"], partners)
-    return best.select("movie_id", "position", "other_movie_id", shared, "similarity")
+    best = _most_similar(candidate_partners(plays, partners, min_shared, band_movies, band_views), [], partners)
+    return best.select("movie_id", "position", "other_movie_id", "shared_viewers", "similarity")
 
 
 def candidate_partners(
     plays: DataFrame, partners: int, min_shared: int, band_movies: int, band_views: int
 ) -> DataFrame:
     """At most ``partners`` rows for each movie and band, among which are the movie's best partners of all."""
-
-    def count_tile(rows: pa.Table) -> pa.Table:
-        return similarity_tile.best_partners(rows, partners, min_shared)
-
-    views = checkpoint(plays.select("user_id", "movie_id").distinct())
-    lists = _lists(views, _banded(views, min_shared, band_movies, band_views))
-    is_blockbuster, tile = F.col("movies")[0]["size"] > band_views, ["left_band", "right_band"]
-    # Blockbusters have the last bands, so a pair has two of them if the first band is one.
-    tiles = _paired(lists.where(~is_blockbuster), lists).repartition(parallelism(plays.sparkSession), *tile)
-    blockbusters = lists.where(is_blockbuster)
-    counted = _between_blockbusters(_paired(blockbusters, blockbusters), min_shared)
-    return tiles.groupBy(*tile).applyInArrow(count_tile, similarity_tile.RESULT).unionByName(counted)
+    view, tasks = ["user_id", "movie_id"], task_count(plays)
+    views = plays.select(view).dropna(subset="movie_id").repartition(tasks, *view).distinct()
+    views = scratch_table(views.sortWithinPartitions("movie_id"), "views")
+    movies = _banded(views, min_shared, min(band_movies, similarity_tile.MAX_MOVIES), band_views)
+    is_blockbuster = F.col("size") > band_views
+    bands = _packed(views, movies.where(~is_blockbuster), F.col("band"), tasks)
+    best_partners = partial(similarity_tile.best_partners, partners=partners, min_shared=min_shared)
+    candidates = _over_tiles(bands, bands, best_partners).drop("band")
+    blockbusters = movies.where(is_blockbuster)
+    if blockbusters.isEmpty():
+        return candidates
+
+    # A blockbuster fills the bands before its own too, so no other movie has their numbers.
+    part = F.col("band") - F.pmod(F.xxhash64("user_id"), floor_div(F.col("size"), band_views))
+    parts = _packed(views, blockbusters, part, tasks)
+    counts = _over_tiles(bands.unionByName(parts), parts, similarity_tile.all_partners)
+    return candidates.unionByName(_added_up(counts, partners, min_shared))
+
+
+def _most_similar(pairs: DataFrame, keys: list[str], partners: int) -> DataFrame:
+    shared = F.col("shared_viewers")
+    scored = pairs.withColumn("similarity", shared / (F.col("both_sizes") - shared))
+    return top_per_group(scored, ["movie_id", *keys], [F.desc("similarity"), "other_movie_id"], partners)
 
 
 def _banded(views: DataFrame, min_shared: int, band_movies: int, band_views: int) -> DataFrame:
@@ -68,36 +76,35 @@ def _banded(views: DataFrame, min_shared: int, band_movies: int, band_views: int
     return checkpoint(filled.select("movie_id", size, floor_div(F.col("filled") - 1, band_views).alias("band")))
 
 
-def _lists(views: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each user's ``movies`` in each ``band``, and the number of ``pieces`` that the user's bands are dealt into."""
-    listed = F.collect_list(F.struct("movie_id", "size")).alias("movies")
-    lists = checkpoint(lookup_join(views, movies, "movie_id").groupBy("user_id", "band").agg(listed))
-    pieces = lists.groupBy("user_id").agg(F.ceil(F.count("*") / _BANDS_PER_PIECE).alias("pieces"))
-    return checkpoint(lookup_join(lists, pieces.where(F.col("pieces") > 1), "user_id", "left").fillna({"pieces": 1}))
+def _packed(views: DataFrame, movies: DataFrame, band: Column, tasks: int) -> DataFrame:
+    """The views of ``movies`` as one row per ``band``, each in a partition of its own as far as ``tasks`` go."""
+    banded = lookup_join(views.dropna(subset="user_id"), movies, "movie_id").withColumn("band", band.cast("int"))
+    last_band = movies.agg(F.max("band")).first()[0] or 0
+    bands = banded.repartitionById(min(last_band + 1, tasks), "band").groupBy("band")
+    return checkpoint(bands.applyInArrow(similarity_tile.pack, similarity_tile.BAND))
 
 
-def _paired(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Every two lists of a user, the ``left`` one of a band that is not after that of the ``right`` one."""
+def _over_tiles(left: DataFrame, right: DataFrame, count: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Apply ``count`` to every two bands of which the ``left`` one is not after the ``right`` one."""
 
-    def side(lists: DataFrame, name: str, piece: Column) -> DataFrame:
-        columns = F.col("band").alias(f"{name}_band"), F.col("movies").alias(name)
-        return lists.select("user_id", piece.alias("piece"), *columns)
+    def count_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in zip(*batch.columns):
+                yield from count(*map(similarity_tile.unpack, tile))
 
-    to_all = side(left, "left", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    to_one = side(right, "right", F.pmod(F.xxhash64("band"), F.col("pieces")))
-    pairs = to_all.join(to_one.hint("merge"), ["user_id", "piece"])
-    return pairs.where(F.col("left_band") <= F.col("right_band")).drop("user_id", "piece")
+    left, right = left.select(F.struct("*").alias("left")), right.select(F.struct("*").alias("right"))
+    tiles = left.crossJoin(right.hint("shuffle_replicate_nl")).where(F.col("left.band") <= F.col("right.band"))
+    return tiles.mapInArrow(count_tiles, similarity_tile.RESULT)
 
 
-def _between_blockbusters(pairs: DataFrame, min_shared: int) -> DataFrame:
-    first, second = F.col("left")[0], F.col("right")[0]
-    ids, side = F.col("ids"), F.col("side")
-    return (
-        pairs.where(F.col("left_band") != F.col("right_band"))
-        .withColumn("ids", F.array(first["movie_id"], second["movie_id"]))
-        .groupBy(ids, (first["size"] + second["size"]).alias("both_sizes"))
-        .agg(F.count("*").alias("shared_viewers"))
+def _added_up(counts: DataFrame, partners: int, min_shared: int) -> DataFrame:
+    """The candidates in both directions, from the ``counts`` with each part of a blockbuster's audience."""
+    ids, side = F.array("movie_id", "other_movie_id"), F.col("side")
+    pairs = (
+        counts.groupBy("movie_id", "other_movie_id", "both_sizes")
+        .agg(F.sum("shared_viewers").alias("shared_viewers"), F.max("band").alias("band"))
         .where(F.col("shared_viewers") >= min_shared)
-        .select("*", F.posexplode(ids).alias("side", "movie_id"))
-        .select("movie_id", ids[1 - side].alias("other_movie_id"), "shared_viewers", "both_sizes")
+        .withColumn("side", F.explode(F.lit([0, 1])))
+        .withColumns({"movie_id": ids[side], "other_movie_id": ids[1 - side]})
     )
+    return _most_similar(pairs, ["band"], partners).select("movie_id", "other_movie_id", "shared_viewers", "both_sizes")

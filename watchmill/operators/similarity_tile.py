@@ -1,86 +1,144 @@
 """One block of the matrix product in ``similarity``.
 
-Each input row belongs to one user, and lists the movies that they watched in the ``left`` band and in the ``right``
-one, with the sizes of those movies' audiences.
+Within a band, a movie goes by its place in the order of ids. That takes 16 bits, so a pair of movies is a 32-bit
+number, and shared viewers are counted by sorting those numbers, a bounded amount at a time.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-RESULT = "movie_id bigint, other_movie_id bigint, shared_viewers bigint, both_sizes bigint"
+MAX_MOVIES = 1 << 16
+BAND = "band int, ids binary, sizes binary, users binary, lengths binary, movies binary"
+RESULT = "movie_id bigint, other_movie_id bigint, shared_viewers bigint, both_sizes bigint, band bigint"
 
-_USERS_AT_ONCE = 2_048
-# A matrix product does about so many multiplications in the time that counting one pair takes.
-_PRODUCT_SPEEDUP = 512
+_TYPES = {"ids": np.int64, "sizes": np.int64, "users": np.int64, "lengths": np.int32, "movies": np.uint16}
+_PAIRS_AT_ONCE = 1 << 19
+_MASK_BITS = 64
 
 
-class _Side(NamedTuple):
-    """A band's movies by id, and its views as (user, movie) numbers by user."""
+class Band(NamedTuple):
+    """Movies' ``ids`` and audience ``sizes``, and the lists of ``movies`` of its ``users``, one after another."""
 
+    number: int
     ids: np.ndarray
     sizes: np.ndarray
     users: np.ndarray
+    lengths: np.ndarray
     movies: np.ndarray
 
-    def of_users(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each view of the ``chosen`` users: the user's place among them, and the movie."""
-        starts, ends = np.searchsorted(self.users, [chosen, chosen + 1])
-        places = np.repeat(np.arange(len(chosen)), ends - starts)
-        return places, self.movies[np.arange(len(places)) + (ends - np.cumsum(ends - starts))[places]]
-
-    def matrix(self, chosen: np.ndarray) -> np.ndarray:
-        watched = np.zeros((len(chosen), len(self.ids)), np.float32)
-        watched[self.of_users(chosen)] = 1
-        return watched
-
-
-def _read_side(lists: pa.Array, min_shared: int) -> _Side:
-    """Movies with fewer than ``min_shared`` viewers in this tile can have no partner in it, and are left out."""
-    ids, sizes = (field.to_numpy() for field in lists.flatten().flatten())
-    ids, firsts, movies, viewers = np.unique(ids, return_index=True, return_inverse=True, return_counts=True)
-    users, enough = lists.value_parent_indices().to_numpy(), viewers >= min_shared
-    counted = enough[movies]
-    return _Side(ids[enough], sizes[firsts[enough]], users[counted], (np.cumsum(enough) - 1)[movies[counted]])
-
-
-def _shared_viewers(left: _Side, right: _Side, user_count: int) -> np.ndarray:
-    """Users with few pairs add them one by one, and the others go through a dense product."""
-    shared = np.zeros((len(left.ids), len(right.ids)))
-    pairs = np.bincount(left.users, minlength=user_count) * np.bincount(right.users, minlength=user_count)
-    for start in range(0, user_count, _USERS_AT_ONCE):
-        users = np.arange(start, min(start + _USERS_AT_ONCE, user_count))
-        is_large = pairs[users] * _PRODUCT_SPEEDUP > shared.size
-        places, own = left.of_users(users[~is_large])
-        views, other = right.of_users(users[~is_large][places])
-        np.add.at(shared.ravel(), own[views] * len(right.ids) + other, 1.0)
-        if is_large.any():
-            shared += left.matrix(users[is_large]).T @ right.matrix(users[is_large])
-    return shared
-
-
-def _best(own: _Side, other: _Side, shared: np.ndarray, partners: int, min_shared: int) -> list[np.ndarray]:
-    both_sizes = own.sizes[:, None] + other.sizes
-    qualifies = (shared >= min_shared) & (own.ids[:, None] != other.ids)
-    similarity, found = np.ascontiguousarray(qualifies * shared / (both_sizes - shared)), []
-    for _ in range(partners):
-        # Of equal values, argmax takes the first, which has the lower id.
-        best = similarity.argmax(axis=1)
-        movies = np.flatnonzero(similarity[np.arange(len(best)), best])
-        pair = movies, best[movies]
-        found.append(np.stack([own.ids[movies], other.ids[pair[1]], shared[pair].astype(np.int64), both_sizes[pair]]))
-        similarity[pair] = 0
-    return found
-
-
-def best_partners(rows: pa.Table, partners: int, min_shared: int) -> pa.Table:
+    def lists(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the lists of the users at these places."""
+        lengths = self.lengths[users].astype(np.int64)
+        return np.cumsum(self.lengths)[users] - lengths, lengths
+
+
+def pack(views: pa.Table) -> pa.Table:
+    """The views of one band as a single row."""
+    user_ids = views["user_id"].to_numpy()
+    ids, firsts, movies = np.unique(views["movie_id"].to_numpy(), return_index=True, return_inverse=True)
+    sizes = views["size"].to_numpy()[firsts]
+    arrays = ids, sizes, *np.unique(user_ids, return_counts=True), movies[np.argsort(user_ids)]
+    packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_TYPES.items(), arrays)}
+    return pa.table({"band": views["band"][:1], **packed})
+
+
+def unpack(row: pa.StructScalar) -> Band:
+    """The band in a row of ``pack``."""
+    return Band(row["band"].as_py(), *(np.frombuffer(row[name].as_buffer(), kind) for name, kind in _TYPES.items()))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _set_aside(band: Band, accounts: np.ndarray, per_movie: int) -> tuple[Band, np.ndarray, np.ndarray]:
+    """Take out each movie's first views by these ``accounts``. Bit masks tell who saw it, and who was taken out."""
+    seen, aside = np.zeros((2, len(band.ids)), np.uint64)
+    lengths, stays = band.lengths.copy(), np.ones(len(band.movies), bool)
+    for bit, (account, start, length) in enumerate(zip(accounts, *band.lists(accounts))):
+        movies = band.movies[start : start + length]
+        goes = np.bitwise_count(seen[movies]) < per_movie
+        seen[movies] |= np.uint64(1 << bit)
+        aside[movies[goes]] |= np.uint64(1 << bit)
+        stays[start : start + length] = ~goes
+        lengths[account] -= goes.sum()
+    return band._replace(lengths=lengths, movies=band.movies[stays]), seen, aside
+
+
+def _sorted_pairs(left: Band, right: Band, in_left: np.ndarray, in_right: np.ndarray) -> Iterator[np.ndarray]:
+    """Each pair's number, once per viewer. A left movie has all its pairs in one array, and one per view at most."""
+    starts, lengths = left.lists(in_left)
+    movies = left.movies[_ranges(starts, lengths)]
+    order = np.argsort(movies, kind="stable")
+    movies, users = movies[order].astype(np.uint32) * MAX_MOVIES, np.repeat(np.arange(len(in_left)), lengths)[order]
+    starts, lengths = (values[users] for values in right.lists(in_right))
+    cuts = np.searchsorted(np.cumsum(lengths), np.arange(0, lengths.sum(), _PAIRS_AT_ONCE))
+    for first, end in pairwise([*np.unique(np.searchsorted(movies, movies[cuts])), len(movies)]):
+        some = slice(first, end)
+        yield np.sort(np.repeat(movies[some], lengths[some]) + right.movies[_ranges(starts[some], lengths[some])])
+
+
+def _shared_viewers(left: Band, right: Band, min_shared: int) -> Iterator[np.ndarray]:
+    """The left movies, right movies and counts of the pairs with at least ``min_shared`` viewers.
+
+    Such a pair still has a shared viewer when each movie does without its ``min_shared - 1`` largest accounts. Their
+    views are therefore not paired up, but only added to the pairs that the others lead to.
+    """
+    places = np.minimum(np.searchsorted(right.users, left.users), len(right.users) - 1)
+    in_left = np.flatnonzero(right.users[places] == left.users)
+    in_right = places[in_left]
+    work = left.lengths[in_left].astype(np.int64) * right.lengths[in_right]
+    large = np.flatnonzero(work > len(left.movies) + len(right.movies))
+    large = large[np.argsort(-work[large])[:_MASK_BITS]]
+    spare = max(min_shared - 1, 0)
+    left, left_seen, left_aside = _set_aside(left, in_left[large], spare)
+    right, right_seen, right_aside = _set_aside(right, in_right[large], spare)
+    repeats = max(spare - len(large), 0)
+    for pairs in _sorted_pairs(left, right, in_left, in_right):
+        later = pairs[repeats:]
+        pairs, counts = np.unique(later[later == pairs[: len(later)]], return_counts=True)
+        own, other = (pairs // MAX_MOVIES).astype(np.int64), (pairs % MAX_MOVIES).astype(np.int64)
+        unpaired = (left_aside[own] & right_seen[other]) | (left_seen[own] & right_aside[other])
+        shared = counts + repeats + np.bitwise_count(unpaired)
+        qualifies = (shared >= min_shared) & (left.ids[own] != right.ids[other])
+        yield np.stack([own[qualifies], other[qualifies], shared[qualifies]])
+
+
+def _best(own: Band, other: Band, pairs: np.ndarray, partners: int) -> np.ndarray:
+    movies, others, shared = pairs
+    similarity = shared / (own.sizes[movies] + other.sizes[others] - shared)
+    # With a movie's pairs in as many heats as it has places, none below the weakest winner needs sorting.
+    winners = np.zeros((max(partners, 1), len(own.ids)))
+    np.maximum.at(winners.ravel(), others % len(winners) * len(own.ids) + movies, similarity)
+    good = np.flatnonzero(similarity >= winners.min(axis=0)[movies])
+    good = good[np.lexsort((others[good].astype(np.uint16), -similarity[good], movies[good].astype(np.uint16)))]
+    return pairs[:, good[np.arange(len(good)) - np.searchsorted(movies[good], movies[good]) < partners]]
+
+
+def _as_rows(own: Band, other: Band, pairs: np.ndarray) -> pa.RecordBatch:
+    movies, others, shared = pairs
+    figures = shared, own.sizes[movies] + other.sizes[others], np.full_like(shared, own.number)
+    names = ["movie_id", "other_movie_id", "shared_viewers", "both_sizes", "band"]
+    return pa.record_batch([own.ids[movies], other.ids[others], *figures], names)
+
+
+def all_partners(left: Band, right: Band) -> Iterator[pa.RecordBatch]:
+    """For each movie of the left band, all movies of the right one that share a viewer with it."""
+    return (_as_rows(left, right, pairs) for pairs in _shared_viewers(left, right, 1))
+
+
+def best_partners(left: Band, right: Band, partners: int, min_shared: int) -> Iterator[pa.RecordBatch]:
     """For each movie of either band, its best ``partners`` in the other."""
-    left, right = (_read_side(rows[name].combine_chunks(), min_shared) for name in ("left", "right"))
-    found = [np.empty((4, 0), np.int64)]
-    if len(left.ids) and len(right.ids):
-        shared = _shared_viewers(left, right, rows.num_rows)
-        found += _best(left, right, shared, partners, min_shared)
-        if rows["left_band"][0] != rows["right_band"][0]:
-            found += _best(right, left, shared.T, partners, min_shared)
-    return pa.table(list(np.concatenate(found, axis=1)), ["movie_id", "other_movie_id", "shared_viewers", "both_sizes"])
+    turned = []
+    for pairs in _shared_viewers(left, right, min_shared):
+        yield _as_rows(left, right, _best(left, right, pairs, partners))
+        if left.number != right.number:
+            turned.append(pairs[[1, 0, 2]])
+            if sum(some.shape[1] for some in turned) > _PAIRS_AT_ONCE + 2 * partners * len(right.ids):
+                turned = [_best(right, left, np.hstack(turned), partners)]
+    if turned:
+        yield _as_rows(right, left, _best(right, left, np.hstack(turned), partners))
