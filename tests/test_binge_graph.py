@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import frame_of, rows_of
+from tests.support import cost_of, frame_of, rows_of
 from watchmill.operators import binge_graph
 
 
@@ -26,6 +26,14 @@ def test_pagerank_equals_the_dense_power_iteration(spark):
     assert [row[3] for row in found] == pytest.approx(expected)
 
 
+def test_pagerank_keeps_the_scores_away_from_the_driver(spark):
+    def driver_bytes(movies: int) -> int:
+        steps = spark.range(movies).selectExpr("xxhash64(id) movie_id", "id next_movie_id", "id + 1 step_count")
+        return cost_of(spark, lambda: binge_graph.pagerank(steps, iterations=2)).driver_bytes
+
+    assert driver_bytes(50_000) < driver_bytes(500) + 500_000
+
+
 def test_a_link_needs_three_steps_and_a_fifth_of_all(spark):
     steps = steps_of(spark, (1, 2, 3), (1, 3, 12), (4, 5, 3), (4, 6, 13), (7, 8, 2))
     assert rows_of(binge_graph.habitual_links(steps)) == [(1, 2), (1, 3), (4, 6)]

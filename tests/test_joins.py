@@ -45,6 +45,13 @@ def test_a_repeated_join_goes_by_the_stated_number_of_rows(spark, facts):
     assert "SortMergeJoin" in plan_of(join.join(lookup, max_rows=10**9))
 
 
+def test_the_broadcast_limit_holds_for_all_the_lookups_of_a_loop_together(spark, facts):
+    join, lookup = RepeatedJoin(facts, "key"), spark.range(5).toDF("key")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "300"}):
+        broadcast = ["BroadcastHashJoin" in plan_of(join.join(lookup, max_rows=5)) for _ in range(3)]
+    assert broadcast == [True, True, False]
+
+
 def test_a_loop_shuffles_and_sorts_its_facts_only_once(spark, facts, as_if_large):
     lookup = spark.range(5).toDF("key")
     with RepeatedJoin(facts, "key") as join:

@@ -56,7 +56,7 @@ def pagerank(steps: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         for _ in range(iterations if movie_count else 0):
             stranded = scores.where(F.col("steps_out") == 0).agg(total(score)).scalar()
             per_step = scores.select("movie_id", F.try_divide(score, "steps_out").alias("per_step"))
-            sent = outgoing.join(per_step, max_rows=movie_count).select(
+            sent = outgoing.shuffle_join(per_step).select(
                 F.col("next_movie_id").alias("movie_id"), (F.col("per_step") * step_count).alias("received")
             )
             gathered = sent.unionByName(movies, allowMissingColumns=True).groupBy("movie_id").agg(

@@ -106,12 +106,14 @@ def lookup_join(
 class RepeatedJoin:
     """``lookup_join`` for loops, which know the size of each lookup and may keep joining the same facts.
 
-    Inside a ``with`` block the facts are shuffled and sorted at most once, and kept until the block ends.
+    Inside a ``with`` block the facts are shuffled and sorted at most once, and kept until the block ends. Every
+    broadcast passes through the driver, so the broadcast limit holds for all the lookups together.
     """
 
     def __init__(self, facts: DataFrame, key: str):
         self._facts = facts
         self._keys = [key]
+        self._broadcast_bytes = 0
         self._keeps_facts = False
 
     def __enter__(self) -> "RepeatedJoin":
@@ -137,8 +139,14 @@ class RepeatedJoin:
 
     def join(self, lookup: DataFrame, max_rows: int, how: JoinKind = "inner") -> DataFrame:
         """Join a lookup that has only numeric columns and is known to have at most ``max_rows`` rows."""
-        if max_rows * (len(lookup.columns) + 2) * _WORD_BYTES <= broadcast_limit(lookup.sparkSession):
-            return self._facts.join(F.broadcast(lookup), self._keys, how)
+        size = max_rows * (len(lookup.columns) + 2) * _WORD_BYTES
+        if self._broadcast_bytes + size > broadcast_limit(lookup.sparkSession):
+            return self.shuffle_join(lookup, how)
+        self._broadcast_bytes += size
+        return self._facts.join(F.broadcast(lookup), self._keys, how)
+
+    def shuffle_join(self, lookup: DataFrame, how: JoinKind = "inner") -> DataFrame:
+        """Join a lookup of any size, of which nothing passes through the driver."""
         if self._keeps_facts:
             return _join_lanes(self._partitioned, lookup, self._keys, how, _lane_count(self._keys, self._hot))
         return _salted_join(self._facts, lookup, self._keys, how, self._hot)
