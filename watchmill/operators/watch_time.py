@@ -12,8 +12,9 @@ from watchmill.functions.times import month_label
 from watchmill.operators import catalogue
 from watchmill.operators.enrichment import with_year
 from watchmill.operators.plays import dated_plays
-from watchmill.scaling.joins import lookup_join
+from watchmill.scaling.joins import lookup_join, with_lane
 from watchmill.scaling.scratch import checkpoint
+from watchmill.scaling.tasks import task_count
 from watchmill.scaling.windows import top_per_group, with_position
 
 
@@ -67,24 +68,30 @@ def genre_monthly_trend(plays: DataFrame, movies: DataFrame) -> DataFrame:
 def year_country_rollup(plays: DataFrame, movies: DataFrame) -> DataFrame:
     """Enriched plays, exact viewers and minutes by year and country, with subtotals and a grand total.
 
-    ``grain`` tells a subtotal from the group of an unknown year or country.
+    ``grain`` tells a subtotal from the group of an unknown year or country. Each viewer is counted by one task
+    at all four grains, and the tasks grow in number with the plays, so none holds more than a bounded share of them.
     """
     listings = catalogue.listed_movies(movies).groupBy("movie_id", _filed_country()).count()
-    per_viewer = (
-        lookup_join(with_year(plays), listings, "movie_id")
-        .groupBy("year", "country", "user_id")
+    tasks, group = task_count(plays), ["grain", "year", "country"]
+    per_lane = (
+        lookup_join(with_year(with_lane(plays, ["user_id"])), listings, "movie_id")
+        .repartition(tasks, "user_id", "lane")
+        .groupBy("user_id", "lane", "year", "country")
         .agg(F.sum("count").alias("plays"), F.sum(F.col("count") * F.col("duration_watched")).alias("minutes"))
     )
-    grain = F.get(F.lit(["year_country", "year", "country", "total"]), F.grouping_id().cast("int"))
+    # The grains are numbered as in a cube, which would shuffle the viewers again at each of them.
+    grain, all_plays = F.col("grain"), F.sum("plays").alias("plays")
+    per_viewer = (
+        per_lane.repartition(tasks, "user_id")
+        .withColumn("grain", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumns({"year": F.when(grain < 2, F.col("year")), "country": F.when(grain % 2 == 0, F.col("country"))})
+        .groupBy("user_id", *group)
+        .agg(all_plays, F.sum("minutes").alias("minutes"))
+    )
     return (
-        per_viewer.cube("year", "country")
-        .agg(
-            grain.alias("grain"),
-            F.sum("plays").alias("plays"),
-            F.count_distinct("user_id").alias("viewers"),
-            F.sum("minutes").alias("total_minutes"),
-        )
-        .select("grain", "year", "country", "plays", "viewers", "total_minutes")
+        per_viewer.groupBy(*group)
+        .agg(all_plays, F.count("user_id").alias("viewers"), F.sum("minutes").alias("total_minutes"))
+        .withColumn("grain", F.get(F.lit(["year_country", "year", "country", "total"]), grain))
     )
 
 

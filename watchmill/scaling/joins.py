@@ -71,6 +71,11 @@ def _in_one_lane(facts: DataFrame, lanes: Column) -> DataFrame:
     return facts.withColumn(_LANE, lane)
 
 
+def with_lane(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a ``lane`` that divides the rows of each key that is too frequent for one task. It is 0 for the others."""
+    return _in_one_lane(rows, _lane_count(keys, _hot_key_lanes(thin(rows), keys))).withColumnRenamed(_LANE, "lane")
+
+
 def _join_lanes(salted: DataFrame, lookup: DataFrame, keys: list[str], how: JoinKind, lanes: Column) -> DataFrame:
     copied = lookup.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copied.hint("merge"), [*keys, _LANE], how).drop(_LANE)
