@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.support import cost_of, movies_of, rows_of
+from watchmill.operators.audience import trending_movies
 from watchmill.operators.watch_time import year_country_rollup
 from watchmill.scaling.tasks import ROWS_PER_TASK_SETTING
 from watchmill.session import session_settings
@@ -27,3 +28,7 @@ def memory_growth(spark, report) -> int:
 def test_the_rollup_needs_no_more_memory_for_more_plays(spark):
     movies = movies_of(spark, *((movie, "", None, None, None, "US") for movie in range(100)))
     assert memory_growth(spark, lambda plays: year_country_rollup(plays, movies)) < 4_000_000
+
+
+def test_trending_movies_need_no_more_memory_for_more_plays(spark):
+    assert memory_growth(spark, trending_movies) < 4_000_000

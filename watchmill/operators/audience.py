@@ -16,6 +16,7 @@ from watchmill.operators.enrichment import with_genre
 from watchmill.operators.plays import dated_plays
 from watchmill.scaling.sampling import parallelism
 from watchmill.scaling.scratch import checkpoint
+from watchmill.scaling.tasks import task_count
 from watchmill.scaling.windows import top_per_group
 
 WEEK_DAYS = 7
@@ -102,9 +103,21 @@ def cohort_retention(plays: DataFrame) -> DataFrame:
 
 
 def trending_movies(plays: DataFrame, count: int = 10) -> DataFrame:
-    """For each week from Monday, the movies that gained the most viewers on the week before."""
-    weekly = dated_plays(plays).groupBy(F.trunc("day", "week").alias("week_start"), "movie_id").agg(
-        F.count_distinct("user_id").alias("viewers")
+    """For each week from Monday, the movies that gained the most viewers on the week before.
+
+    The tasks grow in number with the plays, so none holds more than a bounded share of them. A week's viewers of a
+    movie are counted in lanes of different users, so a blockbuster's do not meet in one task either.
+    """
+    tasks, keys = task_count(plays), ["week_start", "movie_id"]
+    weekly = (
+        dated_plays(plays)
+        .withColumns({"week_start": F.trunc("day", "week"), "lane": F.pmod(F.hash("user_id"), F.lit(tasks))})
+        .repartition(tasks, *keys, "lane")
+        .groupBy(*keys, "lane")
+        .agg(F.count_distinct("user_id").alias("viewers"))
+        .repartition(tasks, "movie_id")
+        .groupBy(*keys)
+        .agg(total("viewers").alias("viewers"))
     )
     over_time = Window.partitionBy("movie_id").orderBy("week_start")
     follows_on = F.datediff("week_start", F.lag("week_start").over(over_time)) == WEEK_DAYS
