@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from watchmill.models import anomalies, churn, continuation, demand, genres, rec
 from watchmill.plans import predictions
 from watchmill.plans.common_sql import GENRES, HISTORY
 from watchmill.plans.predictions import FORECAST_CUTOFF, TRAINING_CUTOFF
+from watchmill.scaling.scratch import shared_folder
 from watchmill.sources.tables import play_history, stored_movies
 
 
@@ -80,6 +82,16 @@ class TestRecommendations:
         assert set(Counter(user for user, *_ in rows).values()) == {70}
         assert all(movie in niches[user // 1_000 * 1_000] for user, n, movie, _ in rows if user >= 2_000 and n <= 3)
 
+    def test_intermediate_results_take_few_bytes_per_view(self, spark):
+        def stored_bytes() -> int:
+            return sum(path.stat().st_size for path in Path(shared_folder(spark)).rglob("*") if path.is_file())
+
+        rng, earlier = random.Random(0), stored_bytes()
+        views = [(user, movie, 1, "") for user in range(1_000) for movie in rng.sample(range(150), 40 + user // 10)]
+        chosen = rows_of(recommendations.recommend(plays_of(spark, *views)).select("user_id", "movie_id"))
+        assert len(set(chosen) - {view[:2] for view in views}) == 10_000
+        assert stored_bytes() - earlier < 25 * len(views)
+
     def test_a_viewer_of_only_what_everyone_saw_gets_the_rest(self, spark):
         chosen = recommendations.recommend(plays_of(spark, (1, 7, 1, ""), (2, 7, 1, ""), (2, 8, 1, "")))
         assert rows_of(chosen.drop("score")) == [(1, 1, 8)]
